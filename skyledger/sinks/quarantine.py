@@ -1,6 +1,6 @@
 """Where unusable requests and responses are kept, each with the reason for its rejection."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.functions.times import instant_date
@@ -15,6 +15,11 @@ class Quarantine:
         self.requests = _rejects(spark, f"{path}/requests", "forecast_requests", "request_id", "submitted_at")
         self.responses = _rejects(spark, f"{path}/responses", "forecast_responses", "response_id", "fetched_at")
 
+    def reasons(self) -> DataFrame:
+        """The ``request_id`` and ``reason`` of everything that was set aside."""
+        requests, responses = (table.read().select("request_id", "reason") for table in (self.requests, self.responses))
+        return requests.union(responses)
+
 
 def _rejects(spark: SparkSession, path: str, source: str, key: str, arrival: str) -> KeyedTable:
     return KeyedTable(spark, path, f"{SCHEMAS[source]}, reason string", [key], F.trunc(instant_date(arrival), "month"))

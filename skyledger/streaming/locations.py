@@ -31,7 +31,8 @@ class LatestConditions:
             .groupBy("location_id")
             .agg(F.max("time").alias("latest_time"), *last_readings("struct(time, fetched_at, fetch_id)"))
         )
-        return each_batch(latest, self.table.upsert)
+        # Spark 4.1 cannot cache a batch that comes straight from a sorted aggregation. Packing hides its order.
+        return each_batch(latest.selectExpr("struct(*) AS row"), lambda batch: self.table.upsert(batch.select("row.*")))
 
     def read(self) -> DataFrame:
         """One row per location."""

@@ -7,11 +7,13 @@ import pytest
 from pyspark.sql import SparkSession
 
 import skyledger
+from tests.builders import write_tables
+from tests.odd_tables import odd_tables
 
 pytest.register_assert_rewrite("tests.comparing")
 
 
-@pytest.fixture(scope="session")
+@pytest.fixture(scope="session", autouse=True)
 def spark(tmp_path_factory):
     """A local session in a zone with daylight saving, so that any reliance on the session zone shows."""
     package_root = str(Path(skyledger.__file__).parent.parent)
@@ -37,3 +39,9 @@ def spark(tmp_path_factory):
 def samples() -> Path:
     """The folder that holds the sample tables at several sizes."""
     return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session")
+def odd_folder(spark, tmp_path_factory) -> Path:
+    """A folder of small, awkward input tables."""
+    return write_tables(tmp_path_factory.mktemp("odd"), **odd_tables())

@@ -1,5 +1,7 @@
 """Every job that plain SQL can state returns the same rows as that SQL."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from skyledger.catalogue import jobs
@@ -9,7 +11,27 @@ from tests.comparing import assert_same_rows, run_sql
 STATED = sorted(set(jobs()) & statement_names())
 
 
+@pytest.fixture(scope="module")
+def folders(samples, odd_folder):
+    return {"samples": samples / "sf0.01", "odd": odd_folder}
+
+
+@pytest.fixture(scope="module")
+def results(request, spark, folders):
+    """The selected jobs, started side by side: on inputs this small each one leaves most cores idle."""
+
+    def run(name, tables):
+        return jobs()[name](spark, str(folders[tables])).toArrow()
+
+    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield {(case["name"], case["tables"]): pool.submit(run, **case) for case in cases}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("tables", ["samples", "odd"])
 @pytest.mark.parametrize("name", STATED)
-def test_job_matches_its_sql_on_the_samples(spark, samples, name):
-    folder = samples / "sf0.01"
-    assert_same_rows(jobs()[name](spark, str(folder)), run_sql(statement(name), folder))
+def test_job_matches_its_sql(results, folders, name, tables):
+    expected = run_sql(statement(name), folders[tables])
+    assert expected.num_rows > 0
+    assert_same_rows(results[name, tables].result(), expected)
