@@ -79,9 +79,12 @@ def decode_responses(responses: DataFrame) -> DataFrame:
         "fitted IS NOT NULL OR try_cast(loose AS map<string, variant>) IS NOT NULL AS is_object",
         f"loose IS NOT NULL AND ({' OR '.join(map(_has_strays, REQUIRED_ARRAYS))}) AS has_strays",
     )
-    # As the output of a generator, the reason stops filters, which would each parse the body again.
-    judged = decoded.withColumn("reason", F.explode(F.array(_rejection())))
-    return judged.withColumn("body", F.expr("if(reason IS NULL, NULL, body)")).drop("is_object", "has_strays")
+    # Spark moves later filters down through projections, where each would parse the body again.
+    # It cannot move them through a generator.
+    verdicts = decoded.withColumn("reason", _rejection()).selectExpr(
+        *responses.columns, "inline(array(struct(reason, utc_offset_seconds, hourly, daily)))"
+    )
+    return verdicts.withColumn("body", F.expr("if(reason IS NULL, NULL, body)"))
 
 
 def accepted(decoded: DataFrame) -> DataFrame:

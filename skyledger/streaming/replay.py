@@ -6,12 +6,16 @@ from typing import Protocol
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructType
 
+from skyledger.sinks.table import KeyedTable
 from skyledger.workspace import new_folder
 
 
 class StreamingJob(Protocol):
-    """What all streaming jobs offer."""
+    """What all streaming jobs offer. ``table`` is the one they keep current."""
+
+    table: KeyedTable
 
     def writer(self, *streams: DataFrame) -> DataStreamWriter:
         """The job over its input streams, ready for a checkpoint location and a trigger."""
@@ -42,12 +46,15 @@ class Replay:
         self._folder = folder
 
     def deliver(self, *arrivals: DataFrame) -> None:
-        """Put rows into the inbox of each of the job's streams, then start the job and let it catch up."""
-        streams = []
+        """Put rows into the inbox of each of the job's streams, and let the job work them off."""
         for number, rows in enumerate(arrivals):
-            inbox = f"{self._folder}/inbox-{number}"
-            rows.write.parquet(inbox, mode="append")
-            streams.append(rows.sparkSession.readStream.schema(rows.schema).parquet(inbox))
+            rows.write.parquet(f"{self._folder}/inbox-{number}", mode="append")
+        self.resume(*(rows.schema for rows in arrivals))
+
+    def resume(self, *schemas: StructType) -> None:
+        """Start the job on inboxes with these schemas, from its saved progress, and stop it once it has caught up."""
+        spark = self._job.table.spark
+        streams = [spark.readStream.schema(s).parquet(f"{self._folder}/inbox-{n}") for n, s in enumerate(schemas)]
         catch_up(self._job.writer(*streams), f"{self._folder}/progress")
 
     def run(self, *tables: DataFrame, deliveries: int = 3) -> None:

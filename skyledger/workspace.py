@@ -40,7 +40,7 @@ def pinned(rows: DataFrame) -> DataFrame:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep the rows cached while a block runs several actions on them."""
-    if rows.is_cached:
+    if rows.storageLevel.useMemory or rows.storageLevel.useDisk:
         yield rows
         return
     try:

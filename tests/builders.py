@@ -2,6 +2,8 @@
 
 import datetime
 import json
+from collections.abc import Iterator
+from contextlib import contextmanager
 from pathlib import Path
 
 import pyarrow as pa
@@ -111,3 +113,15 @@ def write_tables(folder: Path, **tables: list[dict]) -> Path:
 def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
     """The given columns of a result, as sorted tuples."""
     return [tuple(row) for row in result.select(*columns).orderBy(*columns).collect()]
+
+
+@contextmanager
+def setting(name: str, value: str) -> Iterator[None]:
+    """Change a session setting for the length of a block."""
+    conf = SparkSession.active().conf
+    before = conf.get(name)
+    conf.set(name, value)
+    try:
+        yield
+    finally:
+        conf.set(name, before)

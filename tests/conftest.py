@@ -45,3 +45,9 @@ def samples() -> Path:
 def odd_folder(spark, tmp_path_factory) -> Path:
     """A folder of small, awkward input tables."""
     return write_tables(tmp_path_factory.mktemp("odd"), **odd_tables())
+
+
+@pytest.fixture(scope="module", params=["samples", "odd"])
+def data_dir(request, samples, odd_folder) -> str:
+    """In turn, the sample tables and the awkward ones."""
+    return str(samples / "sf0.01" if request.param == "samples" else odd_folder)
