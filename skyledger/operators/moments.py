@@ -18,16 +18,18 @@ class Moments(NamedTuple):
 
 
 def moments(rows: DataFrame, columns: Sequence[str]) -> Moments:
-    """The moments of columns that hold no missing values."""
-    pairs = combinations_with_replacement(columns, 2)
-    totals = rows.selectExpr(
-        "count(*) AS rows",
-        f"array({', '.join(f'coalesce(avg({name}), 0D)' for name in columns)}) AS mean",
-        f"array({', '.join(f'coalesce(covar_pop({a}, {b}), 0D)' for a, b in pairs)}) AS upper",
-    ).first()
-    covariance = np.zeros((len(columns), len(columns)))
-    covariance[np.triu_indices(len(columns))] = totals.upper
-    return Moments(totals.rows, np.array(totals.mean), covariance + np.triu(covariance, 1).T)
+    """The moments of columns that hold no missing values.
+
+    They come from plain sums of products, which are several times faster than ``covar_pop`` for
+    every pair. Standardise first any column whose mean is large beside its spread.
+    """
+    products = [f"{a} * {b}" for a, b in combinations_with_replacement(columns, 2)]
+    sums = ", ".join(f"coalesce(sum({term}), 0D)" for term in (*columns, *products))
+    count, totals = rows.selectExpr("count(*)", f"array({sums}) AS totals").first()
+    mean, upper = np.split(np.array(totals) / max(count, 1), [len(columns)])
+    second = np.zeros((len(columns), len(columns)))
+    second[np.triu_indices(len(columns))] = upper
+    return Moments(count, mean, second + np.triu(second, 1).T - np.outer(mean, mean))
 
 
 def weighted_sum(columns: Sequence[str], weights: Sequence[float], offset: float = 0.0) -> Column:
@@ -46,9 +48,9 @@ def fit_linear(rows: DataFrame, features: Sequence[str], target: str, penalty: f
 
 def standardise(rows: DataFrame, names: Mapping[str, str]) -> DataFrame:
     """Replace columns by their z-scores under new ``names``. A constant column becomes 0."""
-    _, mean, covariance = moments(rows, list(names))
+    scales = rows.selectExpr(*(f"array(avg({column}), stddev_pop({column}))" for column in names)).first()
     scores = {
-        score: F.expr(f"({column} - {centre}D) / {spread}D") if spread > 0 else F.lit(0.0)
-        for (column, score), centre, spread in zip(names.items(), mean, np.sqrt(np.diag(covariance)))
+        score: F.expr(f"({column} - {mean}D) / {spread}D") if spread else F.lit(0.0)
+        for (column, score), (mean, spread) in zip(names.items(), scales)
     }
     return rows.withColumns(scores).drop(*names)

@@ -18,8 +18,11 @@ def with_opening_level(
     """Add ``opening``: the level before the row's ``change``. ``days`` has one row per key and ``date``."""
     others = [name for name in days.columns if name not in (*keys, "date")]
     step = f"struct(date, {change} AS shift, 0D AS low, {capacity}D AS high, {', '.join(others)})"
-    blocks = days.groupBy(*keys, F.expr(f"floor(unix_date(date) / {block_days}) AS block")).agg(
-        F.expr(f"sort_array(collect_list({step})) AS steps")
+    blocks = (
+        days.withColumn("block", F.expr(f"floor(unix_date(date) / {block_days})"))
+        .where("block IS NOT NULL")
+        .groupBy(*keys, "block")
+        .agg(F.expr(f"sort_array(collect_list({step})) AS steps"))
     )
     block_step = f"""struct(
         block,

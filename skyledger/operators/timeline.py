@@ -29,9 +29,9 @@ def with_adjacent(rows: DataFrame, keys: Sequence[str], order: Sequence[str], bl
     ``order`` must be unique within a series, and ``block`` must never fall along it.
     """
     others = [name for name in rows.columns if name not in (*keys, *order)]
-    # Packed into one column, the rows look the same to both branches, which then share one shuffle.
+    # Packed and filtered like this, the rows look the same to both sides of the join, which then share one shuffle.
     packed = rows.select(*keys, block.alias("block"), F.struct(*order, *others).alias("entry"))
-    blocked = packed.repartition(*keys, "block")
+    blocked = packed.where("block IS NOT NULL").repartition(*keys, "block")
 
     inside = Window.partitionBy(*keys, "block").orderBy(*(f"entry.{name}" for name in order))
     local = blocked.withColumns(
@@ -84,15 +84,17 @@ def run_pieces(
     inside = Window.partitionBy(*keys, "block").orderBy(position)
     pieces = (
         rows.withColumns({"block": F.expr(f"floor({position} / {width})"), "current": F.struct(position, *compared)})
-        .withColumns({"previous": F.lag("current").over(inside), "next_position": F.lead(position).over(inside)})
-        .withColumn("piece", F.count_if(breaks).over(inside))
+        .withColumn("previous", F.lag("current").over(inside))
+        .withColumns({"piece": F.count_if(breaks).over(inside), "opens": breaks, "closes": F.lead(breaks).over(inside)})
+        .withColumn("at_seam", F.expr("piece = 1 OR closes IS NULL"))
+        .where("true" if min_rows == 1 else "at_seam OR NOT (opens AND closes)")
         .groupBy(*keys, "block", "piece")
         .agg(
             F.expr("min(current) AS current"),
             F.expr("max(current) AS tail"),
             F.expr("count(*) AS piece_rows"),
             F.expr(f"min_by(previous.{position}, {position}) AS previous_end"),
-            F.expr("piece = 1 OR any(next_position IS NULL) AS at_seam"),
+            F.expr("any(at_seam) AS at_seam"),
             *aggregates,
         )
         .where(f"at_seam OR piece_rows >= {min_rows}")

@@ -18,7 +18,7 @@ from skyledger.operators.revisions import LEAD_MICROS, VERSION_KEY, current_hour
 from skyledger.plans.forecasts.verification import forecasts_with_outcomes
 from skyledger.schema import HOUR_KEY
 from skyledger.sources.tables import load
-from skyledger.workspace import cached, pinned
+from skyledger.workspace import pinned
 
 TRAINING_END = datetime.datetime(2024, 12, 25, tzinfo=datetime.UTC)
 
@@ -46,16 +46,15 @@ class BiasModel(NamedTuple):
 def learn_bias(readings: DataFrame) -> BiasModel:
     """Learn how the error of temperature forecasts depends on lead, time of day and location."""
     features = _bias_features()
-    pairs = (
+    pairs = pinned(
         forecasts_with_outcomes(readings, ["temperature_2m"])
         .withColumns({"error": F.expr("temperature_2m - outcome_temperature_2m"), **features})
         .where(f"abs(error) <= {_CREDIBLE_C}")
         .select("location_id", "error", *features)
     )
-    with cached(pairs):
-        common = fit_linear(pairs, list(features), "error", penalty=_HALF_TRUST_PAIRS)
-        offset = F.sum(F.col("error") - common) / (F.count("*") + _HALF_TRUST_PAIRS)
-        return BiasModel(common, pinned(pairs.groupBy("location_id").agg(offset.alias("offset"))))
+    common = fit_linear(pairs, list(features), "error", penalty=_HALF_TRUST_PAIRS)
+    offset = F.sum(F.col("error") - common) / (F.count("*") + _HALF_TRUST_PAIRS)
+    return BiasModel(common, pinned(pairs.groupBy("location_id").agg(offset.alias("offset"))))
 
 
 def forecast_bias_correction(
@@ -84,7 +83,7 @@ def estimate_aloft(hours: DataFrame, training_end: datetime.datetime) -> DataFra
         "over_ground": clipped("temperature_2m - soil_temperature_0cm", -_CREDIBLE_C, _CREDIBLE_C),
         "over_soil": clipped("temperature_2m - soil_temperature_6cm", -_CREDIBLE_C, _CREDIBLE_C),
         "drying": clipped("evapotranspiration", 0, 1),
-        **_daily_waves(),
+        **_time_of_day(),
     }
     features = {"calm": calm, **signs, **{f"calm_{name}": calm * sign for name, sign in signs.items()}}
     used = (
@@ -108,15 +107,11 @@ def temperature_80m_imputation(
     return estimate_aloft(current_hours(load(spark, data_dir, "hourly_readings")), training_end)
 
 
-def _daily_waves() -> dict[str, Column]:
-    """Waves of one and two cycles per local day; all 0 if the offset is unknown."""
+def _time_of_day() -> dict[str, Column]:
+    """The local time as a point on a circle; its centre if the offset is unknown."""
     phase = f"2 * pi() * pmod(time + utc_offset_seconds, {DAY}) / {DAY}"
-    return {
-        f"{wave}_{cycles}": F.expr(f"coalesce({wave}({cycles} * {phase}), 0D)")
-        for cycles in (1, 2)
-        for wave in ("cos", "sin")
-    }
+    return {f"clock_{wave}": F.expr(f"coalesce({wave}({phase}), 0D)") for wave in ("cos", "sin")}
 
 
 def _bias_features() -> dict[str, Column]:
-    return {"lead_days": clipped(f"{LEAD_MICROS} / {DAY * MICROS}", 0, 16), **_daily_waves()}
+    return {"lead_days": clipped(f"{LEAD_MICROS} / {DAY * MICROS}", 0, 16), **_time_of_day()}

@@ -21,12 +21,9 @@ BODY_HOURS_SCHEMA = (
 
 def screen_responses(responses: DataFrame, quarantine: Quarantine) -> DataFrame:
     """Put unusable responses into quarantine, and return the verdict on every response."""
-    lengths = {
-        "hour_count": F.expr("if(reason IS NULL, array_size(hourly['time']), NULL)"),
-        "day_count": F.expr("if(reason IS NULL, array_size(daily['time']), NULL)"),
-    }
+    lengths = {"hour_count": F.expr("array_size(hourly['time'])"), "day_count": F.expr("array_size(daily['time'])")}
     verdicts = pinned(payloads.decode_responses(responses).withColumns(lengths).drop("hourly", "daily"))
-    quarantine.responses.insert_new(payloads.rejected(verdicts))
+    quarantine.responses.insert_new(verdicts.where("reason IS NOT NULL"))
     return verdicts.selectExpr("response_id", "request_id", "reason IS NULL AS accepted", "reason", *lengths)
 
 
@@ -105,4 +102,4 @@ def payload_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _located_bodies(requests: DataFrame, responses: DataFrame) -> DataFrame:
     locations = accepted_requests(requests).select("request_id", "location_id")
-    return payloads.accepted(payloads.decode_responses(responses)).join(locations, "request_id")
+    return payloads.decode_responses(responses).where("reason IS NULL").join(locations, "request_id")

@@ -53,7 +53,7 @@ def fulfilment(requests: DataFrame, responses: DataFrame) -> DataFrame:
         decode_responses(responses).selectExpr(
             "request_id",
             "if(reason IS NULL, unix_seconds(fetched_at), NULL) AS answered_at",
-            f"if(reason IS NULL, array_intersect({', '.join(days_in)}), NULL) AS days",
+            f"array_intersect({', '.join(days_in)}) AS days",
         )
     )
     wanted = accepted_requests(requests)

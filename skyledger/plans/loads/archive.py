@@ -13,7 +13,7 @@ from skyledger.workspace import new_folder
 
 def archive_days(stored: DataFrame, path: str) -> CsvExport:
     """Write stored days as one CSV folder per month, in place of an earlier archive."""
-    archive = CsvExport(stored.sparkSession, path, SUMMARY_SCHEMA, DAY_KEY)
+    archive = CsvExport(stored.sparkSession, path, SUMMARY_SCHEMA, DAY_KEY, split_by=["location_id"])
     archive.write(with_sun_text(stored), F.trunc("date", "month"))
     return archive
 

@@ -9,14 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.functions.times import instant_date, month_bounds
-from skyledger.plans.daily.ranges import newest_days, summarise_runs
+from skyledger.plans.daily.ranges import Digest, newest_days
 from skyledger.schema import DAY_KEY
 from skyledger.sinks.records import RecordFolder
 from skyledger.sinks.table import KeyedTable, day_table
-from skyledger.sources import payloads
-from skyledger.sources.requests import accepted_requests
 from skyledger.sources.tables import load_all
-from skyledger.workspace import cached, new_folder
+from skyledger.workspace import new_folder
 
 _LOG = logging.getLogger(__name__)
 
@@ -42,15 +40,16 @@ class Backlog:
 
     def steps(self) -> Iterator[datetime.date]:
         """Load the open months, oldest first. Each is yielded once it is in the table, and confirmed after."""
-        for month in self._open_months():
+        for month, size in self._open_months():
             name = month.isoformat()
             start, end = month_bounds(month)
             responses = self._responses.where((F.col("fetched_at") >= start) & (F.col("fetched_at") < end))
-            with cached(payloads.decode_responses(responses)) as decoded:
-                with cached(newest_days(summarise_runs(self._requests, payloads.accepted(decoded)))) as batch:
-                    if name not in self._begun.names():
-                        self._begun.add(name, {"batch_month": name, **self._count(decoded, batch)})
-                    self._table.upsert(batch)
+            digest = Digest.of(responses).pinned()
+            days = digest.requested_days(self._requests)
+            if name not in self._begun.names():
+                runs = digest.runs(self._requests).count()
+                self._begun.add(name, {"batch_month": name, "responses": size, "runs": runs, **self._changes(days)})
+            self._table.upsert(newest_days(days))
             yield month
             self._done.add(name, {**self._begun.read(name), "table_rows": self._table.read().count()})
 
@@ -63,21 +62,19 @@ class Backlog:
         """One row for each finished month."""
         return self._done.frame(RECORD_SCHEMA)
 
-    def _open_months(self) -> list[datetime.date]:
+    def _open_months(self) -> list[tuple[datetime.date, int]]:
+        """The unfinished months, each with its number of responses."""
         done = self._done.names()
-        months = self._responses.select(F.trunc(instant_date("fetched_at"), "month")).distinct().collect()
-        return sorted(month for (month,) in months if month.isoformat() not in done)
-
-    def _count(self, decoded: DataFrame, batch: DataFrame) -> dict[str, int]:
-        wanted = accepted_requests(self._requests).selectExpr("request_id", "true AS wanted")
-        answers = decoded.join(wanted, "request_id", "left").selectExpr(
-            "count(*) AS responses", "count_if(wanted AND reason IS NULL) AS runs"
-        )
-        stored = self._table.read(self._table.parts_of(batch)).selectExpr(*DAY_KEY, "true AS stored")
-        changes = batch.join(stored, list(DAY_KEY), "left").selectExpr(
-            "count_if(stored IS NULL) AS rows_inserted", "count(stored) AS rows_replaced"
-        )
-        return {**answers.first().asDict(), **changes.first().asDict()}
+        months = self._responses.groupBy(F.trunc(instant_date("fetched_at"), "month"))
+        sizes = months.agg(F.count_distinct("response_id")).collect()
+        return sorted((month, size) for month, size in sizes if month.isoformat() not in done)
+
+    def _changes(self, days: DataFrame) -> dict[str, int]:
+        """How many rows the days would add to the table, and how many they would replace."""
+        stored = self._table.read(self._table.parts_of(days)).selectExpr(*DAY_KEY, "true AS stored")
+        matched = days.select(*DAY_KEY).distinct().join(stored, list(DAY_KEY), "left")
+        counts = matched.selectExpr("count_if(stored IS NULL) AS rows_inserted", "count(stored) AS rows_replaced")
+        return counts.first().asDict()
 
 
 def range_refresh_resume(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

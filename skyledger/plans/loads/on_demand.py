@@ -3,12 +3,10 @@
 from pyspark.sql import DataFrame
 
 from skyledger.functions.times import DayBasis
-from skyledger.plans.daily.ranges import summarise_runs
 from skyledger.plans.ingest.fetch import fetch
-from skyledger.plans.loads.refresh import WeatherTable, day_exports, save_by_choice, usable_bodies
+from skyledger.plans.loads.refresh import WeatherTable, day_exports, save_by_choice, take_in
 from skyledger.sinks.quarantine import Quarantine
 from skyledger.sinks.table import day_table
-from skyledger.sources.requests import rejected_requests
 from skyledger.sources.service import Landing, Service
 
 
@@ -26,10 +24,7 @@ def serve_requests(
     """
     spark = requests.sparkSession
     landing, quarantine = Landing(spark, f"{output}/landing"), Quarantine(spark, f"{output}/quarantine")
-    quarantine.requests.insert_new(rejected_requests(requests))
     fetch(requests, service, landing)
-
-    with usable_bodies(landing.read().join(requests, "request_id", "left_semi"), quarantine) as bodies:
-        days = summarise_runs(requests, bodies, basis)
-        save_by_choice(days, day_exports(spark, f"{output}/exports"), table or day_table(spark, f"{output}/weather"))
+    days = take_in(requests, landing.read().join(requests, "request_id", "left_semi"), quarantine, basis)
+    save_by_choice(days, day_exports(spark, f"{output}/exports"), table or day_table(spark, f"{output}/weather"))
     return quarantine.reasons().join(requests, "request_id", "left_semi")

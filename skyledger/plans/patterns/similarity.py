@@ -12,7 +12,7 @@ from skyledger.operators.proximity import nearby_candidates
 from skyledger.operators.revisions import newest, top_rows
 from skyledger.schema import DAY_KEY
 from skyledger.sources.tables import load
-from skyledger.workspace import cached, pinned
+from skyledger.workspace import pinned
 
 _SCORES = {
     "avg_temperature_2m_24h": "warmth",
@@ -66,16 +66,16 @@ def approx_similar_days(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def classify(days: DataFrame, types: int = 6, seed: int = 1) -> DataFrame:
     """Sort days into ``types`` by k-means, with each day's distance from the mean of its type."""
-    with cached(days.groupBy(*FEATURES).agg(F.expr("double(count(*)) AS weight"))) as points:
-        centres = [tuple(row) for row in points.select(*FEATURES).take(types + 1)]
-        if not centres:
-            return days.selectExpr(*DAY_KEY, "0 AS weather_type", "0D AS distance")
-        if len(centres) > types:
-            # Beside a far outlier a seeding step may add only one centre, so there is a step for each.
-            kmeans = KMeans(k=types, initSteps=types - 1, seed=seed, weightCol="weight", maxIter=40, tol=0.01)
-            vectors = points.select(array_to_vector(F.array(*FEATURES)).alias("features"), "weight")
-            centres = [tuple(centre) for centre in kmeans.fit(vectors).clusterCenters()]
-        centres, means = _occupied(points, sorted(centres), types)
+    points = pinned(days.groupBy(*FEATURES).agg(F.expr("double(count(*)) AS weight")))
+    centres = [tuple(row) for row in points.select(*FEATURES).take(types + 1)]
+    if not centres:
+        return days.selectExpr(*DAY_KEY, "0 AS weather_type", "0D AS distance")
+    if len(centres) > types:
+        # Beside a far outlier a seeding step may add only one centre, so there is a step for each.
+        kmeans = KMeans(k=types, initSteps=types - 1, seed=seed, weightCol="weight", maxIter=40, tol=0.01)
+        vectors = points.select(array_to_vector(F.array(*FEATURES)).alias("features"), "weight")
+        centres = [tuple(centre) for centre in kmeans.fit(vectors).clusterCenters()]
+    centres, means = _occupied(points, sorted(centres), types)
     typed = days.withColumn("weather_type", _nearest(centres))
     return typed.select(*DAY_KEY, "weather_type", _distances(means)[F.col("weather_type")].alias("distance"))
 

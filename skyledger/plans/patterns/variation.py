@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.geo import is_placed
 from skyledger.functions.missing import present
-from skyledger.operators.moments import Moments, moments, weighted_sum
+from skyledger.operators.moments import Moments, moments, standardise, weighted_sum
 from skyledger.schema import AVERAGED, DAY_KEY, mean_name
 from skyledger.sources.tables import load, load_all
 from skyledger.workspace import pinned
@@ -40,11 +40,11 @@ def principal_components(stored: DataFrame, count: int = 3, min_days: int = 10)
     Each is signed so that its largest loading is positive. Too few days or a constant column give no rows.
     """
     columns = [mean_name(variable) for variable in AVERAGED]
-    days, _, covariance = moments(stored.select(*columns).dropna(), columns)
-    spread = np.sqrt(np.diag(covariance))
+    scores = standardise(stored.select(*columns).dropna(), {name: f"{name}_score" for name in columns})
+    days, _, correlation = moments(scores, scores.columns)
     rows = []
-    if days >= min_days and spread.all():
-        values, vectors = np.linalg.eigh(covariance / np.outer(spread, spread))
+    if days >= min_days and correlation.diagonal().all():
+        values, vectors = np.linalg.eigh(correlation)
         for component in range(1, count + 1):
             vector, share = vectors[:, -component], values[-component] / len(columns)
             loadings = vector * np.sign(vector[np.abs(vector).argmax()])
@@ -125,8 +125,8 @@ def unusual_day_detection(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _spread(fitted: Moments) -> np.ndarray:
     """Standard deviations, with 1 for a constant trait."""
-    spread = np.sqrt(np.diag(fitted.covariance))
-    return np.where(spread > 1e-9, spread, 1.0)
+    variance = fitted.covariance.diagonal()
+    return np.sqrt(np.where(variance > 1e-12, variance, 1.0))
 
 
 def _mahalanobis(fitted: Moments) -> Column:

@@ -9,12 +9,12 @@ from pyspark.sql import functions as F
 from skyledger.functions.missing import nan_to_null, present
 from skyledger.functions.times import DAY, HOUR
 from skyledger.functions.units import metric
-from skyledger.operators.revisions import current_hours
+from skyledger.operators.revisions import VERSION_KEY, current_hours
 from skyledger.operators.timeline import count_off, run_pieces, with_adjacent, with_margins
 from skyledger.schema import HOUR_KEY, HOURLY_VARIABLES
 from skyledger.sinks.table import KeyedTable, hour_table
 from skyledger.sources.tables import SCHEMAS, load, load_all
-from skyledger.workspace import cached, new_folder
+from skyledger.workspace import new_folder
 
 BLOCK_SECONDS = 32 * DAY
 OFFENCE_SCHEMA = (
@@ -62,9 +62,10 @@ def limit_quarantine(spark: SparkSession, data_dir: str, output: str | None = No
     readings, variable_limits = load_all(spark, data_dir, "hourly_readings", "variable_limits")
     limits = read_limits(variable_limits)
     quarantine, cleaned = limit_tables(spark, output or new_folder(spark, "limits"))
-    with cached(current_hours(readings)) as hours:
-        quarantine.replace(offences(hours, limits))
-        cleaned.replace(within_limits(hours, limits))
+    hours = current_hours(readings)
+    # Offences are rare. Found in the raw rows, they need only the keys of the current hours, not their values.
+    quarantine.replace(offences(readings, limits).distinct().join(hours, list(VERSION_KEY), "left_semi"))
+    cleaned.replace(within_limits(hours, limits))
     return quarantine.read()
 
 

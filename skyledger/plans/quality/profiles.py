@@ -12,9 +12,9 @@ from skyledger.sources.tables import load
 
 PERCENTILES = (1, 5, 25, 50, 75, 95, 99)
 
-# Sketch sizes. They give a rank error of 0.5%, a standard error of 0.4% on distinct counts, and a
+# Sketch sizes. They give a rank error of 0.15%, a standard error of 0.4% on distinct counts, and a
 # count error below 0.1% of a week's rows.
-_QUANTILE_ACCURACY = 200
+_QUANTILE_ITEMS = 2000
 _DISTINCT_PRECISION = 16
 _TRACKED_LOCATIONS = 3000
 
@@ -45,20 +45,20 @@ def variable_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monthly_quantiles(readings: DataFrame, percentiles: Sequence[int] = PERCENTILES) -> DataFrame:
     """Estimated percentiles of each required variable per UTC month, in raw units."""
-    fractions = ", ".join(f"{percentile / 100}D" for percentile in percentiles)
     sketches = ", ".join(
-        f"""struct('{name}' AS variable_name, count({name}) AS value_count,
-                   percentile_approx({name}, array({fractions}), {_QUANTILE_ACCURACY}) AS estimates)"""
+        f"'{name}', struct(count({name}) AS size, kll_sketch_agg_double({name}, {_QUANTILE_ITEMS}) AS sketch)"
         for name in REQUIRED_VARIABLES
     )
-    labelled = f"arrays_zip(array({', '.join(map(str, percentiles))}), estimates)"
+    fractions = F.lit([percentile / 100 for percentile in percentiles])
+    estimates = F.map_from_arrays(F.lit(list(percentiles)), F.kll_sketch_get_quantile_double("seen.sketch", fractions))
     return (
         nan_to_null(readings, REQUIRED_VARIABLES)
         .groupBy(F.trunc(utc_date("time"), "month").alias("month_start"))
-        .agg(F.expr(f"array({sketches}) AS variables"))
-        .selectExpr("month_start", "inline(variables)")
-        .selectExpr("*", f"inline({labelled}) AS (percentile, estimate)")
-        .select("month_start", "variable_name", "percentile", "value_count", "estimate")
+        .agg(F.expr(f"map({sketches}) AS variables"))
+        .selectExpr("month_start", "explode(variables) AS (variable_name, seen)")
+        .where("seen.size > 0")
+        .select("*", F.explode(estimates).alias("percentile", "estimate"))
+        .selectExpr("month_start", "variable_name", "percentile", "seen.size AS value_count", "estimate")
     )
 
 

@@ -82,6 +82,9 @@ def _statistics(span: str) -> tuple[str, ...]:
 HOUR_KEY = ("location_id", "time")
 DAY_KEY = ("location_id", "date")
 
+RUN_COLUMNS = ("response_id", "request_id", "fetched_at")
+RESPONSE_COLUMNS = (*RUN_COLUMNS, "http_status", "elapsed_ms", "body")
+
 WHOLE_DAY_COLUMNS = _statistics("24h")
 DAYLIGHT_COLUMNS = _statistics("daylight")
 LAST_READING_COLUMNS = tuple(metric_name(name) for name in LAST_READ)

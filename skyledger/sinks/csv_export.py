@@ -7,20 +7,26 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from skyledger.functions.missing import nan_to_null
-from skyledger.sinks.table import KeyedTable
+from skyledger.sinks.table import KeyedTable, no_rows
 from skyledger.sinks.versions import PART, VersionedFolder
 
 DEFAULT_NAME = "weather.csv"
 
 
 class CsvExport:
-    """A folder of CSV files, optionally in parts. Taken in name order, a part's files follow ``order``."""
+    """A folder of CSV files, optionally in parts. Taken in name order, a part's files follow ``order``.
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, order: Sequence[str]):
+    A new file may begin wherever a column of ``split_by`` changes, by default any column of ``order``.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str, order: Sequence[str], split_by: Sequence[str] | None = None
+    ):
         self.folder = VersionedFolder(spark, path)
         self._spark = spark
         self._schema = StructType.fromDDL(schema)
         self._order = order
+        self._split_by = split_by or order
 
     def write(self, rows: DataFrame, part: Column | None = None, keep_other_parts: bool = False) -> None:
         """Export the rows in place of the earlier export, or only of the parts that they fall into."""
@@ -29,7 +35,7 @@ class CsvExport:
         # Ranges keep the files ordered and even in size, however many rows one part or location has.
         arranged = (
             nan_to_null(labelled.selectExpr(PART, *self._schema.names))
-            .repartitionByRange(PART, *self._order)
+            .repartitionByRange(PART, *self._split_by)
             .sortWithinPartitions(PART, *self._order)
         )
         writer = arranged.write.format("csv").option("header", True)
@@ -43,7 +49,7 @@ class CsvExport:
         """The exported rows and their ``part``. A file that does not fit the schema raises."""
         paths = self.paths()
         if not paths:
-            return self._spark.createDataFrame([], self._schema).withColumn(PART, F.lit(""))
+            return no_rows(self._spark, self._schema).withColumn(PART, F.expr("string(NULL)"))
         rows = self._spark.read.csv(paths, self._schema, header=True, enforceSchema=False, mode="FAILFAST")
         return rows.withColumn(PART, F.regexp_extract("_metadata.file_path", f"/{PART}=([^/]+)/[^/]+$", 1))
 

@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 from skyledger.functions.times import utc_date
 from skyledger.schema import DAY_KEY, HOUR_KEY, WEATHER_SCHEMA
 from skyledger.sinks.versions import PART, Version, VersionedFolder
-from skyledger.workspace import cached
+from skyledger.workspace import pinned
 
 
 class KeyViolation(ValueError):
@@ -26,6 +26,12 @@ def check_keys(batch: DataFrame, keys: Sequence[str], part: Column | None = None
     return {row[PART] for row in per_part}
 
 
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """An empty DataFrame that the optimizer knows to be empty, so that it drops joins and unions with it."""
+    nulls = ", ".join(f"cast(NULL AS {field.dataType.simpleString()}) AS {field.name}" for field in schema)
+    return spark.sql(f"SELECT {nulls} WHERE false")
+
+
 class KeyedTable:
     """A partitioned Parquet table. Every change is all or nothing and safe to repeat.
 
@@ -65,10 +71,10 @@ class KeyedTable:
         Raises ``KeyViolation`` and changes nothing if the batch has a NULL or repeated key.
         """
         base = self.folder.latest()
-        with cached(self._conform(batch)) as rows:
-            parts = check_keys(rows, self.keys, self._part)
-            kept = self._read(base, parts).join(rows.select(*self.keys), self.keys, "left_anti")
-            self.folder.publish(base, self._writer(rows.unionByName(kept)))
+        rows = pinned(self._conform(batch))
+        parts = check_keys(rows, self.keys, self._part)
+        kept = self._read(base, parts).join(rows.select(*self.keys), self.keys, "left_anti")
+        self.folder.publish(base, self._writer(rows.unionByName(kept)))
 
     def merge(self, batch: DataFrame, resolve: Callable[[DataFrame], DataFrame]) -> set[str]:
         """Let ``resolve`` reduce the stored and new rows to one per key. Returns the touched parts."""
@@ -93,10 +99,7 @@ class KeyedTable:
 
     def _read(self, version: Version, parts: Collection[str] | None = None) -> DataFrame:
         paths = self.folder.paths(version, parts)
-        if not paths:
-            nulls = (f"cast(NULL AS {field.dataType.simpleString()}) AS {field.name}" for field in self.schema)
-            return self.spark.sql(f"SELECT {', '.join(nulls)} WHERE false")
-        return self.spark.read.schema(self.schema).parquet(*paths)
+        return self.spark.read.schema(self.schema).parquet(*paths) if paths else no_rows(self.spark, self.schema)
 
     def _conform(self, rows: DataFrame) -> DataFrame:
         return rows.selectExpr(*self.schema.names).to(self.schema)

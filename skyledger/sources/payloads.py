@@ -14,7 +14,6 @@ from skyledger.functions.times import DAY, DayBasis, date_on
 from skyledger.schema import DAILY_VARIABLES, HOURLY_VARIABLES, REQUIRED_VARIABLES
 
 REQUIRED_ARRAYS = {"hourly": ("time", *REQUIRED_VARIABLES), "daily": ("time", *DAILY_VARIABLES)}
-RUN_COLUMNS = ("response_id", "request_id", "fetched_at")
 
 # Spark's JSON readers stop after the first value and ignore whatever follows. So a body is read
 # inside a frame that ends with its hash: the hash is in second place only if the body is one value.
@@ -56,8 +55,8 @@ def distinct_responses(responses: DataFrame) -> DataFrame:
 def decode_responses(responses: DataFrame) -> DataFrame:
     """One row per response with its ``hourly`` and ``daily`` arrays by name and its offset.
 
-    ``reason`` says why a response is unusable and is NULL for a sound one. Only rejected rows keep
-    their ``body``. No body, however broken, raises an error.
+    ``reason`` says why a response is unusable and is NULL for a sound one. Sound rows have only the
+    arrays and rejected rows only their ``body``, so nothing is ever half read. No body raises an error.
     """
     parsed = (
         distinct_responses(responses)
@@ -84,60 +83,48 @@ def decode_responses(responses: DataFrame) -> DataFrame:
     verdicts = decoded.withColumn("reason", _rejection()).selectExpr(
         *responses.columns, "inline(array(struct(reason, utc_offset_seconds, hourly, daily)))"
     )
-    return verdicts.withColumn("body", F.expr("if(reason IS NULL, NULL, body)"))
+    series = {name: F.expr(f"if(reason IS NULL, {name}, NULL)") for name in REQUIRED_ARRAYS}
+    return verdicts.withColumns({"body": F.expr("if(reason IS NULL, NULL, body)"), **series})
 
 
-def accepted(decoded: DataFrame) -> DataFrame:
-    """The sound ones among decoded responses."""
-    return decoded.where("reason IS NULL").select(*RUN_COLUMNS, "utc_offset_seconds", "hourly", "daily")
+def unnest_hours(decoded: DataFrame) -> DataFrame:
+    """One row per sound response and hour, in raw units. An absent optional variable is NULL."""
+    hours = _unnest(decoded, "hourly", HOURLY_VARIABLES)
+    return hours.withColumn("weather_code", F.col("weather_code").try_cast("int"))
 
 
-def rejected(decoded: DataFrame) -> DataFrame:
-    """The unusable ones among decoded responses, each with its body and ``reason``."""
-    return decoded.where("reason IS NOT NULL").drop("utc_offset_seconds", "hourly", "daily")
-
-
-def unnest_hours(bodies: DataFrame, variables: Sequence[str] = HOURLY_VARIABLES) -> DataFrame:
-    """One row per accepted body and hour, in raw units. An absent optional variable is NULL."""
-    hours = _unnest(bodies, "hourly", variables)
-    if "weather_code" in variables:
-        hours = hours.withColumn("weather_code", F.col("weather_code").try_cast("int"))
-    return hours
-
-
-def unnest_days(bodies: DataFrame) -> DataFrame:
-    """One row per accepted body and day, with the sun times in epoch seconds."""
-    days = _unnest(bodies, "daily", DAILY_VARIABLES)
+def unnest_days(decoded: DataFrame) -> DataFrame:
+    """One row per sound response and day, with the sun times in epoch seconds."""
+    days = _unnest(decoded, "daily", DAILY_VARIABLES)
     return days.withColumns({bound: F.floor(bound) for bound in ("sunrise", "sunset")})
 
 
-def unnest_hours_with_sun(bodies: DataFrame, basis: DayBasis = DayBasis.UTC) -> DataFrame:
-    """The hours of accepted bodies with their ``date`` and its sun times; hours without are left out.
+def unnest_hours_with_sun(decoded: DataFrame, basis: DayBasis = DayBasis.UTC) -> DataFrame:
+    """The hours of decoded responses, with the ``date`` and sun times of their day in the daily series.
 
-    Both series sit in the same row, so an hour finds its day by position. A join would decode every
-    body twice.
+    These are NULL for an hour whose day is not there, and for the one row that a response without
+    hours leaves. Both series sit in the same row, so an hour finds its day by position; a join would
+    decode every body twice.
     """
     clock = DayBasis(basis).clock
     calendar = {f"all_{name}": F.expr(f"daily['{name}']") for name in DAILY_VARIABLES}
     calendar["all_days"] = F.expr(f"transform(daily['time'], midnight -> floor({clock('midnight')} / {DAY}))")
-    hours = unnest_hours(bodies.withColumns(calendar), REQUIRED_VARIABLES)
-    position = F.expr(f"cast(array_position(all_days, floor({clock('time')} / {DAY})) AS int) - 1")
-    matched = hours.withColumn("position", position).where("position >= 0")
-    return matched.withColumns(
-        {
-            "date": date_on(basis),
-            "sunrise": F.expr("floor(all_sunrise[position])"),
-            "sunset": F.expr("floor(all_sunset[position])"),
-            "daylight_duration": F.expr("all_daylight_duration[position]"),
-        }
-    ).drop("position", *calendar)
-
-
-def _unnest(bodies: DataFrame, series: str, variables: Sequence[str]) -> DataFrame:
+    position = F.expr(f"int(array_position(all_days, floor({clock('time')} / {DAY}))) - 1")
+    day = {
+        "date": F.when(F.expr("position >= 0"), date_on(basis)),
+        "sunrise": F.expr("floor(get(all_sunrise, position))"),
+        "sunset": F.expr("floor(get(all_sunset, position))"),
+        "daylight_duration": F.expr("get(all_daylight_duration, position)"),
+    }
+    hours = _unnest(decoded.withColumns(calendar), "hourly", REQUIRED_VARIABLES, "inline_outer")
+    return hours.withColumn("position", position).withColumns(day).drop("position", *calendar)
+
+
+def _unnest(decoded: DataFrame, series: str, variables: Sequence[str], generator: str = "inline") -> DataFrame:
     names = ("time", *variables)
     arrays = ", ".join(f"coalesce({series}['{name}'], array())" for name in names)
-    others = [name for name in bodies.columns if name not in REQUIRED_ARRAYS]
-    rows = bodies.selectExpr(*others, f"inline(arrays_zip({arrays})) AS ({', '.join(names)})")
+    others = [name for name in decoded.columns if name not in REQUIRED_ARRAYS]
+    rows = decoded.selectExpr(*others, f"{generator}(arrays_zip({arrays})) AS ({', '.join(names)})")
     return rows.withColumn("time", F.floor("time"))
 
 

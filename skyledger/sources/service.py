@@ -10,10 +10,11 @@ from dataclasses import dataclass
 from datetime import UTC, datetime
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.operators.revisions import top_rows
+from skyledger.schema import RESPONSE_COLUMNS
 from skyledger.sinks.records import list_folder
 from skyledger.sources.requests import PARAMETERS
 from skyledger.sources.tables import SCHEMAS
@@ -21,8 +22,6 @@ from skyledger.sources.tables import SCHEMAS
 # A service turns rows of ``request_id`` and parameters into one ``forecast_responses`` row each.
 Service = Callable[[DataFrame], DataFrame]
 
-RESPONSE_COLUMNS = ("response_id", "request_id", "fetched_at", "http_status", "elapsed_ms", "body")
-
 
 def http_get(url: str, timeout: float) -> tuple[int, str]:
     """The status and body of one GET, also when the status is an error."""
@@ -109,5 +108,5 @@ class Landing:
         return self._spark.readStream.options(**self._OPTIONS).json(self.path, SCHEMAS["forecast_responses"])
 
 
-def _new_response_id():
+def _new_response_id() -> Column:
     return F.xxhash64("request_id", "fetched_at")

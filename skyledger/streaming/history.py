@@ -12,7 +12,7 @@ from skyledger.operators.timeline import join_intervals
 from skyledger.sinks.table import KeyedTable, id_ranges
 from skyledger.sources.tables import SCHEMAS, load, load_all
 from skyledger.streaming.replay import each_batch, replayed
-from skyledger.workspace import cached
+from skyledger.workspace import pinned
 
 POLL_KEY = ["location_id", "fetch_id"]
 
@@ -101,9 +101,9 @@ class DaylightJoin:
 
     def _load(self, arrivals: DataFrame) -> None:
         self.sides.insert_new(arrivals)
-        polls = arrivals.select(*POLL_KEY).distinct()
-        with cached(self.sides.read(self.sides.parts_of(arrivals)).join(polls, POLL_KEY, "left_semi")) as rows:
-            self.table.upsert(poll_daylight(rows.where("NOT is_sun"), rows.where("is_sun")))
+        polls = pinned(arrivals.select(*POLL_KEY).distinct())
+        rows = self.sides.read(self.sides.parts_of(polls)).join(polls, POLL_KEY, "left_semi")
+        self.table.upsert(poll_daylight(rows.where("NOT is_sun"), rows.where("is_sun")))
 
 
 def stream_daylight_join(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,15 +7,14 @@ from pyspark.sql.streaming import DataStreamWriter
 from skyledger.functions.times import instant_date
 from skyledger.operators.revisions import RUN_ORDER, newest
 from skyledger.operators.summary import with_sun_instants
-from skyledger.plans.daily.ranges import summarise_runs
-from skyledger.plans.loads.refresh import usable_bodies
+from skyledger.plans.daily.ranges import Digest
 from skyledger.schema import DAY_KEY, VALUE_COLUMNS, WEATHER_SCHEMA
 from skyledger.sinks.quarantine import Quarantine
 from skyledger.sinks.table import KeyedTable, day_table
 from skyledger.sources.payloads import call_failed
 from skyledger.sources.tables import load, load_all
 from skyledger.streaming.replay import Replay, each_batch, replayed
-from skyledger.workspace import cached, new_folder
+from skyledger.workspace import new_folder
 
 
 class ContinuousRefresh:
@@ -43,9 +42,10 @@ class ContinuousRefresh:
         return self.table.read().selectExpr(*DAY_KEY, "response_id", *VALUE_COLUMNS)
 
     def _load(self, responses: DataFrame) -> None:
-        with usable_bodies(responses, self.quarantine) as bodies:
-            with cached(with_sun_instants(summarise_runs(self._requests, bodies))) as days:
-                self.table.merge(days, lambda rows: newest(rows, DAY_KEY, RUN_ORDER))
+        digest = Digest.of(responses).pinned()
+        self.quarantine.responses.insert_new(digest.rejected())
+        days = with_sun_instants(digest.requested_days(self._requests))
+        self.table.merge(days, lambda rows: newest(rows, DAY_KEY, RUN_ORDER))
 
 
 def stream_range_refresh(spark: SparkSession, data_dir: str) -> DataFrame:

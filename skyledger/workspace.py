@@ -2,8 +2,6 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -32,18 +30,6 @@ def new_folder(spark: SparkSession, label: str) -> str:
 
 
 def pinned(rows: DataFrame) -> DataFrame:
-    """Compute the rows once into the shared folder and cut their lineage."""
+    """Compute the rows once into the shared folder. Unlike a cache, this survives the loss of executors."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
-
-
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep the rows cached while a block runs several actions on them."""
-    if rows.storageLevel.useMemory or rows.storageLevel.useDisk:
-        yield rows
-        return
-    try:
-        yield rows.persist()
-    finally:
-        rows.unpersist()

@@ -5,6 +5,7 @@ import itertools
 import pytest
 
 from skyledger.operators.revisions import current_hours
+from skyledger.plans.daily.ranges import Digest
 from skyledger.plans.loads import refresh
 from skyledger.plans.loads.backlog import Backlog
 from skyledger.plans.loads.polls import CURRENT_HOURS_SCHEMA, merge_polls, summarise_touched_days
@@ -62,9 +63,8 @@ def test_a_refresh_sets_rejects_aside_and_can_be_run_again(spark, folder, tmp_pa
 def test_a_rerun_without_days_empties_its_request_in_the_export(spark, tmp_path):
     responses = [response(1, content()), response(2, content(days=0)), response(3, content(), request_id=2)]
     export = refresh.request_export(spark, str(tmp_path))
-    refresh.export_requests(
-        frame("forecast_requests", [request(1), request(2)]), frame("forecast_responses", responses), export
-    )
+    requests = frame("forecast_requests", [request(1), request(2)])
+    export.write(refresh.latest_answers(requests, Digest.of(frame("forecast_responses", responses))))
     assert rows_of(export.read(), "request_id", "date") == [(2, day("2025-07-02")), (2, day("2025-07-03"))]
 
 

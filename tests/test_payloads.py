@@ -2,7 +2,7 @@
 
 import json
 
-from skyledger.plans.daily.ranges import summarise_runs
+from skyledger.plans.daily.ranges import Digest
 from skyledger.plans.ingest.bodies import body_hours, body_sun_times, carried_variables, screen_responses
 from skyledger.sinks.quarantine import Quarantine
 from skyledger.sources import payloads
@@ -136,7 +136,7 @@ def test_absurd_numbers_stop_no_job():
     responses = frame("forecast_responses", [response(1, body)])
     assert len(body_hours(requests, responses).collect()) == 24
     assert rows_of(body_sun_times(requests, responses), "sunrise_iso", "local_date") == [(None, None)]
-    days = summarise_runs(requests, payloads.accepted(payloads.decode_responses(responses)))
+    days = Digest.of(responses).requested_days(requests)
     assert rows_of(days, "avg_temperature_2m_daylight", "sunset_iso") == [(10, None)]
 
 

@@ -7,10 +7,9 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.times import DayBasis, iso_text, utc_date
 from skyledger.operators.summary import attach_sun, summarise
-from skyledger.plans.daily.ranges import summarise_runs
+from skyledger.plans.daily.ranges import Digest
 from skyledger.plans.daily.summaries import summarise_day_ahead, summarise_period, summarise_polls
 from skyledger.schema import DAILY_VARIABLES, DAYLIGHT_COLUMNS, REQUIRED_VARIABLES, VALUE_COLUMNS
-from skyledger.sources import payloads
 from tests.builders import DAY, HOUR, NAN, at, day, epoch, frame, reading, request, response, rows_of
 from tests.comparing import assert_same_rows
 
@@ -106,8 +105,8 @@ def test_a_body_gives_the_same_summary_as_polled_rows():
         return {name: [row[name] for row in rows] for name in ("time", *names)}
 
     body = {"hourly": arrays(week_hours(), REQUIRED_VARIABLES), "daily": arrays(week_sun(), DAILY_VARIABLES)}
-    bodies = payloads.accepted(payloads.decode_responses(frame("forecast_responses", [response(body=body)])))
-    days = summarise_runs(frame("forecast_requests", [request(end_date="2025-07-06")]), bodies)
+    digest = Digest.of(frame("forecast_responses", [response(body=body)]))
+    days = digest.requested_days(frame("forecast_requests", [request(end_date="2025-07-06")]))
     assert_same_rows(days.select("location_id", "date", *VALUE_COLUMNS), week_summary(week_hours(), week_sun()))
 
 

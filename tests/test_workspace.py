@@ -5,7 +5,7 @@ from unittest.mock import Mock
 import pytest
 
 from skyledger.sinks.database import embedded_database
-from skyledger.workspace import cached, new_folder, shared_folder
+from skyledger.workspace import new_folder, shared_folder
 
 
 def session_without_shared_folder(master: str) -> Mock:
@@ -30,12 +30,3 @@ def test_a_local_session_gets_a_temporary_folder():
     session = session_without_shared_folder("local[2]")
     folder = shared_folder(session)
     session.sparkContext.setCheckpointDir.assert_called_once_with(folder)
-
-
-def test_only_the_block_that_cached_rows_releases_them(spark):
-    rows = spark.range(3)
-    with cached(rows):
-        with cached(rows.select("*")):
-            pass
-        assert rows.storageLevel.useMemory
-    assert not rows.storageLevel.useMemory
