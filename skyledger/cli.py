@@ -129,9 +129,8 @@ def _backlog(arguments: argparse.Namespace) -> None:
 
 def _watch(arguments: argparse.Namespace) -> None:
     """Keep the weather table current as responses land."""
-    writer = ContinuousRefresh(_requests(arguments), arguments.output).writer(
-        Landing(_spark(), arguments.landing).stream()
-    )
+    job = ContinuousRefresh(_spark(), arguments.output, lambda: _requests(arguments))
+    writer = job.writer(Landing(_spark(), arguments.landing).stream())
     progress = f"{arguments.output}/progress"
     if arguments.every:
         writer.option("checkpointLocation", progress).trigger(processingTime=arguments.every).start().awaitTermination()

@@ -6,6 +6,7 @@ least a quarter of the nodes, whatever the shape of the graph. Tasks follow whol
 their own share of the edges, which usually removes far more.
 """
 
+import math
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -13,20 +14,23 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skyledger.operators.joins import lookup
 from skyledger.workspace import pinned
 
 
-def label_components(nodes: DataFrame, node: str, edges: DataFrame, chunk_edges: int = 2_000_000) -> DataFrame:
+def label_components(nodes: DataFrame, node: str, edges: DataFrame, task_edges: int = 500_000) -> DataFrame:
     """Add ``component`` to ``nodes``: one id for all that chains of edges join.
 
-    ``edges`` has two bigint columns, ``source`` and ``target``, and no direction. No task holds
-    more than ``chunk_edges`` edges and one Arrow batch at a time.
+    ``edges`` has two bigint columns, ``source`` and ``target``, and no direction. Each task holds
+    about ``task_edges`` of them, also where one node has far more.
     """
     passes = []
-    while not (edges := pinned(_simplified(edges))).isEmpty():
+    while remaining := (edges := pinned(_simplified(edges))).count():
         seed = len(passes)
-        ranked = edges.selectExpr("source", "target", f"xxhash64(source, {seed})", f"xxhash64(target, {seed})")
-        roots = ranked.mapInArrow(_local_roots(chunk_edges), "member bigint, root bigint, rank bigint")
+        # Nodes with near ids tend to be linked, so ranges of ids give each task long chains to follow.
+        shares = edges.repartitionByRange(math.ceil(remaining / task_edges), "source", "target")
+        ranked = shares.selectExpr("source", "target", f"xxhash64(source, {seed})", f"xxhash64(target, {seed})")
+        roots = ranked.mapInArrow(_local_roots(), "member bigint, root bigint, rank bigint")
         labels = pinned(roots.groupBy("member").agg(F.expr("min_by(root, rank) AS label")))
         passes.append(labels)
         edges = _relabel(_relabel(edges, "source", labels), "target", labels)
@@ -46,15 +50,17 @@ def _simplified(edges: DataFrame) -> DataFrame:
 
 
 def _relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
-    found = rows.join(labels.selectExpr(f"member AS {column}", "label AS new_label"), column, "left")
+    found = lookup(rows, labels.selectExpr(f"member AS {column}", "label AS new_label"), [column], "left")
     return found.withColumn(column, F.coalesce("new_label", column)).drop("new_label")
 
 
-def _local_roots(chunk_edges: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _local_roots() -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """The task function. As a closure it travels by value, so executors need not import this package."""
 
-    def roots_of(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
-        source, target, *ranks = (column.to_numpy() for column in pa.Table.from_batches(batches).columns)
+    def roots_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if not (share := list(batches)):
+            return
+        source, target, *ranks = (column.to_numpy() for column in pa.Table.from_batches(share).columns)
         # For a fixed seed xxhash64 permutes the 64-bit numbers, so a rank identifies its node.
         rank, first, ends = np.unique(np.concatenate(ranks), return_index=True, return_inverse=True)
         member = np.concatenate([source, target])[first]
@@ -64,17 +70,6 @@ def _local_roots(chunk_edges: int) -> Callable[[Iterator[pa.RecordBatch]], Itera
             np.minimum.at(root, np.maximum(root[left], root[right]), np.minimum(root[left], root[right]))
             while (root[root] != root).any():
                 root = root[root]
-        return pa.record_batch({"member": member, "root": member[root], "rank": rank[root]})
-
-    def by_chunk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        chunk, size = [], 0
-        for batch in batches:
-            chunk.append(batch)
-            size += batch.num_rows
-            if size >= chunk_edges:
-                yield roots_of(chunk)
-                chunk, size = [], 0
-        if size:
-            yield roots_of(chunk)
-
-    return by_chunk
+        yield pa.record_batch({"member": member, "root": member[root], "rank": rank[root]})
+
+    return roots_of

@@ -1,12 +1,14 @@
 """Finding what lies near a point, without pairing everything in a crowded place."""
 
 from collections.abc import Sequence
+from itertools import pairwise
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.geo import AXES, cartesian, chord_km, is_placed
+from skyledger.operators.joins import lookup
 from skyledger.workspace import pinned
 
 # Sides of the nested grid cubes, as multiples of the radius. The first only finds the second, whose
@@ -21,7 +23,7 @@ class Neighbourhoods(NamedTuple):
     within the radius, itself included. Members of one cell are all within the radius of each other.
 
     ``reach`` has ``location_id``, ``cell`` and the cell's ``size`` and least member, ``leader``.
-    ``members`` has ``location_id`` and ``cell``.
+    ``members`` has ``location_id``, ``cell`` and ``size``.
     """
 
     reach: DataFrame
@@ -41,35 +43,43 @@ def neighbourhoods(locations: DataFrame, radius_km: float) -> Neighbourhoods:
     """
     chord = chord_km(radius_km)
     sides = [chord * factor for factor in _CELL_SIDES]
-    path = [_cell(level, [f"floor({axis} / {side}D)" for axis in AXES]) for level, side in enumerate(sides)]
-    path.append(_cell(len(sides), AXES))
-
-    points = placed(locations).select("location_id", *AXES)
-    nesting = ", ".join(f"struct({parent} AS parent, {cell} AS cell)" for parent, cell in zip(path, path[1:]))
-    members = points.selectExpr("*", f"inline(array({nesting}))")
+    path = [_cube(level, [f"floor({axis} / {side}D)" for axis in AXES]) for level, side in enumerate(sides)]
+    path.append(_cube(len(sides), AXES))
+    nesting = ", ".join(f"struct({parent} AS parent, {cube} AS cube)" for parent, cube in pairwise(path))
     bounds = ", ".join(f"min({axis}) AS low_{axis}, max({axis}) AS high_{axis}" for axis in AXES)
-    box = F.expr(f"struct(cell, count(*) AS size, min(location_id) AS leader, {bounds}) AS child")
-    boxes = pinned(members.groupBy("parent", "cell").agg(box).drop("cell"))
 
-    nearest = " + ".join(f"pow(greatest(child.low_{a} - {a}, {a} - child.high_{a}, 0D), 2)" for a in AXES)
-    farthest = " + ".join(f"pow(greatest({a} - child.low_{a}, child.high_{a} - {a}), 2)" for a in AXES)
+    points = placed(locations).select("location_id", *AXES)
+    filed = points.selectExpr("*", f"inline(array({nesting}))")
+    # Pinning keeps the generated ids the same for every reader and every retry.
+    cells = pinned(
+        filed.groupBy("parent", "cube")
+        .agg(F.expr(f"struct(count(*) AS size, min(location_id) AS leader, {bounds}) AS box"))
+        .selectExpr("parent", "cube", "monotonically_increasing_id() AS cell", "box.*")
+    )
     reach = _surrounding_cells(points, AXES, f"{sides[0]}D").selectExpr(
-        *points.columns, f"{_cell(0, _indexes(AXES))} AS cell", "0L AS size", "0L AS leader", "true AS on_rim"
+        *points.columns, f"{_cube(0, _indexes(AXES))} AS cube", "0L AS cell", "0L AS size", "0L AS leader", "true AS on_rim"
     )
     for level in range(len(sides)):
-        children = boxes.where(f"parent.level = {level}")
-        reach = (
-            reach.join(children, F.expr("on_rim AND cell = parent"), "left")
-            .where(f"NOT on_rim OR (child IS NOT NULL AND {nearest} <= {chord**2}D)")
-            .selectExpr(
-                *points.columns,
-                *(f"coalesce(child.{name}, {name}) AS {name}" for name in ("cell", "size", "leader")),
-                f"on_rim AND {farthest} > {chord**2}D AS on_rim",
-            )
-        )
+        reach = _split_rim(reach, cells.where(f"parent.level = {level}"), chord)
     reach = pinned(reach.select("location_id", "cell", "size", "leader"))
-    reached = reach.select("cell").distinct()
-    return Neighbourhoods(reach, members.select("location_id", "cell").join(reached, "cell", "left_semi"))
+    reached = cells.join(reach.select("cell").distinct(), "cell", "left_semi")
+    return Neighbourhoods(reach, lookup(filed, reached, ["cube"]).select("location_id", "cell", "size"))
+
+
+def _split_rim(reach: DataFrame, cells: DataFrame, chord: float) -> DataFrame:
+    """Replace each cell on a location's rim by those of its children that are not wholly outside."""
+    nearest = " + ".join(f"pow(greatest(child.low_{a} - {a}, {a} - child.high_{a}, 0D), 2)" for a in AXES)
+    farthest = " + ".join(f"pow(greatest({a} - child.low_{a}, child.high_{a} - {a}), 2)" for a in AXES)
+    return (
+        reach.join(cells.selectExpr("struct(*) AS child"), F.expr("on_rim AND cube = child.parent"), "left")
+        .where(f"NOT on_rim OR (child IS NOT NULL AND {nearest} <= {chord**2}D)")
+        .selectExpr(
+            "location_id",
+            *AXES,
+            *(f"coalesce(child.{name}, {name}) AS {name}" for name in ("cube", "cell", "size", "leader")),
+            f"on_rim AND {farthest} > {chord**2}D AS on_rim",
+        )
+    )
 
 
 def nearby_candidates(
@@ -97,8 +107,7 @@ def nearby_candidates(
     locations = F.expr("bit_count(bit_or(shiftleft(1L, hash(candidate.location_id) & 63))) AS locations")
     crowded = filed.groupBy(*cell).agg(locations).where(f"locations >= {crowd}")
     chosen = (
-        in_every_grid(probes, "probe")
-        .join(crowded, cell, "left")
+        lookup(in_every_grid(probes, "probe"), crowded, cell, "left")
         .groupBy("probe")
         .agg(F.expr(f"least(min(grid) FILTER (WHERE locations IS NOT NULL) + {widen}, {len(sides) - 1}) AS grid"))
         .selectExpr("probe.*", "grid", f"array({grids})[grid] / 2 AS searched")
@@ -110,7 +119,7 @@ def _indexes(axes: Sequence[str]) -> list[str]:
     return [f"{axis}_index" for axis in axes]
 
 
-def _cell(level: int, indexes: Sequence[str]) -> str:
+def _cube(level: int, indexes: Sequence[str]) -> str:
     fields = ", ".join(f"double({index}) AS {axis}" for axis, index in zip(AXES, indexes))
     return f"struct({level} AS level, {fields})"
 

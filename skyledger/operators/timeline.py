@@ -116,7 +116,7 @@ def run_pieces(
     )
 
 
-def merge_ranges(ranges: DataFrame, keys: Sequence[str], totals: Sequence[str]) -> DataFrame:
+def merge_ranges(ranges: DataFrame, keys: Sequence[str], totals: Sequence[str] = ()) -> DataFrame:
     """Merge date ranges (``range_start`` to ``range_end``) that overlap or adjoin, adding up ``totals``."""
     merged = [F.expr("max(range_end) AS range_end"), *(F.expr(f"sum({name}) AS {name}") for name in totals)]
 
@@ -134,6 +134,18 @@ def merge_ranges(ranges: DataFrame, keys: Sequence[str], totals: Sequence[str])
     return sweep(sweep(per_start.withColumn("block", F.year("range_start")), [*keys, "block"]), keys)
 
 
+def within_ranges(days: DataFrame, ranges: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The days whose ``date`` lies in any range of their key, both ends included.
+
+    Ranges are merged and listed under each year they touch, so a day meets few of them however
+    many there were.
+    """
+    years = F.explode(F.expr("sequence(year(range_start), year(range_end))"))
+    listed = merge_ranges(ranges, keys).withColumn("year", years)
+    paired = days.withColumn("year", F.year("date")).join(listed, [*keys, "year"])
+    return paired.where("date >= range_start AND date <= range_end").select(*days.columns)
+
+
 def join_intervals(points: DataFrame, intervals: DataFrame, keys: Sequence[str], first: str, last: str) -> DataFrame:
     """Pair each point with the intervals of its key that hold its ``time``, both ends included.
 

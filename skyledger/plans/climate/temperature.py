@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions.missing import present
+from skyledger.operators.joins import lookup
 from skyledger.operators.summary import daily_temperatures
 from skyledger.operators.timeline import with_margins
 from skyledger.schema import DAY_KEY
@@ -134,7 +135,8 @@ def seasonal_curves(
     )
     # Residuals come from the rows: taken from the covariances, a close fit would drown in cancellation.
     residual = f"temperature_c - level_c - {' - '.join(f'{term}_c * {term}' for term in terms)}"
-    return days.join(fits, "location_id").groupBy(*fits.columns).agg(F.expr(f"sqrt(avg(pow({residual}, 2))) AS rmse"))
+    rmse = F.expr(f"sqrt(avg(pow({residual}, 2))) AS rmse")
+    return lookup(days, fits, ["location_id"]).groupBy(*fits.columns).agg(rmse)
 
 
 def seasonal_curve_fit(spark: SparkSession, data_dir: str) -> DataFrame:

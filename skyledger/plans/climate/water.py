@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from skyledger.functions.missing import present
 from skyledger.functions.times import DAY, HOUR
 from skyledger.functions.units import INCHES, convert
+from skyledger.operators.joins import lookup
 from skyledger.operators.reservoir import with_opening_level
 from skyledger.operators.revisions import current_hours
 from skyledger.operators.timeline import run_pieces
@@ -33,11 +34,8 @@ def find_dry_spells(stored: DataFrame, min_days: int = 5, dry_below_mm: float =
         F.expr("try_divide(sum(degrees), sum(measured)) AS avg_temperature_c"),
     )
     latest = stored.groupBy("location_id").agg(F.max("date").alias("latest"))
-    return (
-        spells.where(f"days >= {min_days}")
-        .join(latest, "location_id")
-        .selectExpr(*spells.columns, "end_date = latest AS ongoing")
-    )
+    long_spells = lookup(spells.where(f"days >= {min_days}"), latest, ["location_id"])
+    return long_spells.selectExpr(*spells.columns, "end_date = latest AS ongoing")
 
 
 def dry_spells(spark: SparkSession, data_dir: str) -> DataFrame:

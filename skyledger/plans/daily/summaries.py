@@ -9,7 +9,9 @@ from skyledger.functions.times import DAY, DayBasis, instant
 from skyledger.functions.units import metric, metric_name, to_metric
 from skyledger.operators import summary
 from skyledger.operators.revisions import current_hours, current_sun
+from skyledger.operators.timeline import within_ranges
 from skyledger.schema import AVERAGED, DAY_KEY, LAST_READ, TOTALLED
+from skyledger.sources.requests import accepted_requests
 from skyledger.sources.tables import load, load_all
 
 _LOCATION = ["location_id"]
@@ -38,6 +40,18 @@ def daily_summary_local(spark: SparkSession, data_dir: str) -> DataFrame:
     return summarise_polls(*load_all(spark, data_dir, "hourly_readings", "daily_sun"), DayBasis.LOCAL)
 
 
+def summarise_requested(readings: DataFrame, sun: DataFrame, requests: DataFrame) -> DataFrame:
+    """The summary of the polled days that lie in any accepted request's range for their location."""
+    ranges = accepted_requests(requests).selectExpr("location_id", "start_day AS range_start", "end_day AS range_end")
+    days = within_ranges(current_sun(sun), ranges, _LOCATION)
+    return summary.summarise(summary.attach_sun(current_hours(readings), days, _LOCATION), _LOCATION)
+
+
+def date_range_trim(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The requested days that the polls already cover, and that therefore need no fetch."""
+    return summarise_requested(*load_all(spark, data_dir, "hourly_readings", "daily_sun", "forecast_requests"))
+
+
 def summarise_day_ahead(readings: DataFrame, sun: DataFrame) -> DataFrame:
     """Each day's summary from the rows fetched before it began, with their number and latest fetch."""
     in_advance = f"unix_seconds(fetched_at) < floor(time / {DAY}) * {DAY}"

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from skyledger.functions.missing import clipped
 from skyledger.functions.times import DAY, MICROS
 from skyledger.functions.units import to_metric
+from skyledger.operators.joins import lookup
 from skyledger.operators.moments import fit_linear
 from skyledger.operators.revisions import LEAD_MICROS, VERSION_KEY, current_hours
 from skyledger.plans.forecasts.verification import forecasts_with_outcomes
@@ -38,7 +39,7 @@ class BiasModel(NamedTuple):
 
     def correct(self, forecasts: DataFrame) -> DataFrame:
         """Add ``corrected_c`` to metric forecasts. An unknown location gets the common part alone."""
-        known = forecasts.withColumns(_bias_features()).join(self.offsets, "location_id", "left")
+        known = lookup(forecasts.withColumns(_bias_features()), self.offsets, ["location_id"], "left")
         corrected = F.expr("temperature_2m - coalesce(offset, 0D)") - self.common
         return known.select(*forecasts.columns, corrected.alias("corrected_c"))
 
@@ -54,7 +55,7 @@ def learn_bias(readings: DataFrame) -> BiasModel:
     )
     common = fit_linear(pairs, list(features), "error", penalty=_HALF_TRUST_PAIRS)
     offset = F.sum(F.col("error") - common) / (F.count("*") + _HALF_TRUST_PAIRS)
-    return BiasModel(common, pinned(pairs.groupBy("location_id").agg(offset.alias("offset"))))
+    return BiasModel(common, pairs.groupBy("location_id").agg(offset.alias("offset")))
 
 
 def forecast_bias_correction(

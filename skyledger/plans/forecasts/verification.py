@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from skyledger.functions.missing import nan_to_null
 from skyledger.functions.times import DAY, HOUR, MICROS
 from skyledger.functions.units import metric, to_metric
+from skyledger.operators.joins import lookup
 from skyledger.operators.revisions import LEAD_MICROS, current_hours, distinct_versions, is_forecast
 from skyledger.schema import HOUR_KEY
 from skyledger.sources.tables import load
@@ -23,7 +24,7 @@ def forecasts_with_outcomes(readings: DataFrame, variables: Sequence[str], how:
     outcomes = current_hours(readings.where(~is_forecast())).select(
         *HOUR_KEY, *(metric(variable).alias(f"outcome_{variable}") for variable in variables)
     )
-    return forecasts.join(outcomes, list(HOUR_KEY), how)
+    return lookup(forecasts, outcomes, HOUR_KEY, how)
 
 
 def errors_by_lead(

@@ -3,7 +3,7 @@
 import datetime
 import logging
 from collections.abc import Iterator
-from contextlib import closing
+from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,7 +40,7 @@ class Backlog:
 
     def steps(self) -> Iterator[datetime.date]:
         """Load the open months, oldest first. Each is yielded once it is in the table, and confirmed after."""
-        for month, size in self._open_months():
+        for month, size in self.open_months():
             name = month.isoformat()
             start, end = month_bounds(month)
             responses = self._responses.where((F.col("fetched_at") >= start) & (F.col("fetched_at") < end))
@@ -62,7 +62,7 @@ class Backlog:
         """One row for each finished month."""
         return self._done.frame(RECORD_SCHEMA)
 
-    def _open_months(self) -> list[tuple[datetime.date, int]]:
+    def open_months(self) -> list[tuple[datetime.date, int]]:
         """The unfinished months, each with its number of responses."""
         done = self._done.names()
         months = self._responses.groupBy(F.trunc(instant_date("fetched_at"), "month"))
@@ -78,7 +78,10 @@ class Backlog:
 
 
 def range_refresh_resume(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Load the backlog with one stop at the worst moment and a restart, and return the load record."""
+    """Load the backlog with a stop and a restart halfway, and return the load record.
+
+    The stop comes at the worst moment: when a month is in the table but not yet confirmed.
+    """
     requests, responses, stored = load_all(spark, data_dir, "forecast_requests", "forecast_responses", "stored_weather")
     output = output or new_folder(spark, "backlog")
 
@@ -87,8 +90,9 @@ def range_refresh_resume(spark: SparkSession, data_dir: str, output: str | None
         table.create_if_absent(stored)
         return Backlog(requests, responses, table, f"{output}/ledger")
 
-    with closing(start().steps()) as interrupted:
-        next(interrupted, None)
+    interrupted = start()
+    halfway = len(interrupted.open_months()) // 2
+    next(islice(interrupted.steps(), halfway, None), None)
     restarted = start()
     restarted.run()
     return restarted.record()

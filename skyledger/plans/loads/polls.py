@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.missing import nan_to_null
 from skyledger.functions.times import month_bounds, utc_date
-from skyledger.operators.revisions import POLL_ORDER, newest_with_earliest
-from skyledger.operators.summary import around_dates, with_sun_instants
+from skyledger.operators.revisions import POLL_ORDER, current_hours, current_sun, newest_with_earliest
+from skyledger.operators.summary import around_dates, attach_sun, summarise, with_sun_instants
 from skyledger.plans.daily.summaries import summarise_polls
 from skyledger.schema import DAY_KEY, HOUR_KEY, NUMERIC_COLUMNS, VALUE_COLUMNS, VARIABLES_SCHEMA
 from skyledger.sinks.table import KeyedTable, day_table, hour_table
@@ -49,12 +49,11 @@ def summarise_touched_days(readings: DataFrame, sun: DataFrame, since: datetime.
     fresh = arrivals.where(F.col("fetched_at") >= since)
     touched = pinned(fresh.select("location_id", utc_date("time").alias("date")).distinct())
     first, last = touched.selectExpr("min(date)", "max(date)").first()
-
-    def of_touched_days(polled: DataFrame) -> DataFrame:
-        near = polled.where("false") if first is None else around_dates(polled, first, last)
-        return near.withColumn("date", utc_date("time")).join(touched, list(DAY_KEY), "left_semi")
-
-    return summarise_polls(of_touched_days(readings), of_touched_days(sun))
+    readings, sun = (around_dates(rows, first, last) if first else rows.where("false") for rows in (readings, sun))
+    # Hours drop out with the sun row of their day. Joining them to the touched days as delivered would
+    # send every copy of a row to one task.
+    days = current_sun(sun).join(touched, list(DAY_KEY), "left_semi")
+    return summarise(attach_sun(current_hours(readings), days, ["location_id"]), ["location_id"])
 
 
 def upsert_with_actions(batch: DataFrame, table: KeyedTable) -> DataFrame:

@@ -82,7 +82,8 @@ def departures(locations: DataFrame, stored: DataFrame) -> DataFrame:
         return f"coalesce({name} - ({others}) / ({name}_count - 1 + {_BAND_WEIGHT_DAYS}), 0D) AS {name}"
 
     known = " + ".join(f"int({name} IS NOT NULL)" for name in TRAITS)
-    normals = own.join(regional, ["band", "month"])
+    # There are at most 20 bands of 12 months.
+    normals = own.join(F.broadcast(regional), ["band", "month"])
     return days.join(normals, ["location_id", "month"]).selectExpr(
         *DAY_KEY, f"{known} AS known_traits", *map(departure, TRAITS)
     )

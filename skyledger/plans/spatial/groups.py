@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.missing import present
 from skyledger.operators.components import label_components
+from skyledger.operators.joins import lookup
 from skyledger.operators.proximity import neighbourhoods
 from skyledger.schema import DAY_KEY
 from skyledger.sources.tables import load, load_all
@@ -21,7 +22,7 @@ def fetch_groups(locations: DataFrame, radius_km: float = 5) -> DataFrame:
     nodes = locations.select("location_id").join(links, "location_id", "left").fillna(0)
     labelled = label_components(nodes, "location_id", reach.selectExpr("location_id AS source", "leader AS target"))
     groups = labelled.groupBy("component").agg(F.expr("min(location_id) AS group_id"), F.expr("count(*) AS group_size"))
-    return labelled.join(groups, "component").select("location_id", "group_id", "group_size", "links")
+    return lookup(labelled, groups, ["component"]).select("location_id", "group_id", "group_size", "links")
 
 
 def shared_fetch_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,7 +38,7 @@ def trace_rain(locations: DataFrame, stored: DataFrame, radius_km: float = 30, w
     reach, members = neighbourhoods(locations, radius_km)
     # The wet days of one cell and date all touch each other, so one of them stands for the rest.
     delegates = wet.join(members, "location_id").groupBy("cell", "date").agg(F.min("source").alias("target"))
-    sideways = wet.join(reach, "location_id").join(delegates, ["cell", "date"])
+    sideways = lookup(wet.join(reach, "location_id"), delegates, ["cell", "date"])
     onwards = wet.join(wet.selectExpr("location_id", "date - 1 AS date", "source AS target"), list(DAY_KEY))
     edges = sideways.select("source", "target").union(onwards.select("source", "target"))
     return (

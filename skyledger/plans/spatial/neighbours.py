@@ -2,11 +2,12 @@
 
 import math
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.functions.geo import AXES, distance_km
 from skyledger.functions.missing import nan_to_null
+from skyledger.operators.medians import with_neighbour_median
 from skyledger.operators.proximity import nearby_candidates, neighbourhoods, placed
 from skyledger.operators.revisions import top_rows
 from skyledger.operators.summary import daily_temperatures
@@ -52,40 +53,12 @@ def nearest_locations(spark: SparkSession, data_dir: str) -> DataFrame:
 def compare_with_neighbours(
     locations: DataFrame, stored: DataFrame, radius_km: float = 50, min_neighbours: int = 3, max_difference: float = 5
 ) -> DataFrame:
-    """Each stored temperature against the exact median of the other locations within ``radius_km`` that day.
-
-    Locations with the same circle form a zone and share its work. Per zone and date, the three
-    values in the middle are enough to give every member the median of all but itself.
-    """
-    reach, members = neighbourhoods(locations, radius_km)
-    circles = reach.groupBy("location_id").agg(F.expr("sort_array(collect_list(cell)) AS cells"))
-    zones = circles.withColumn("zone", F.expr("unhex(sha2(to_json(cells), 224))"))
-    temperatures = daily_temperatures(stored)
-
-    tallies = temperatures.join(members, "location_id").groupBy("cell", "date", "temperature_c").count()
-    zone_day = Window.partitionBy("zone", "date")
-    middles = (
-        zones.dropDuplicates(["zone"])
-        .selectExpr("zone", "explode(cells) AS cell")
-        .join(tallies, "cell")
-        .withColumn("rank", F.sum("count").over(zone_day.orderBy("temperature_c")))
-        .withColumn("total", F.sum("count").over(zone_day))
-        .where("total > 1")
-        .groupBy("zone", "date")
-        .agg(
-            F.expr("max(total) - 1 AS neighbours"),
-            *(F.expr(f"min(if(rank >= total DIV 2 + {i}, temperature_c, NULL)) AS middle_{i}") for i in range(3)),
-        )
-    )
-    # Leaving a row's own value out moves every value from there on down by one place.
-    lower, upper = (f"if(middle_{i} < temperature_c, middle_{i}, middle_{i + 1})" for i in range(2))
+    """Each stored temperature against the exact median of the other locations within ``radius_km`` that day."""
+    suspect = f"neighbours >= {min_neighbours} AND round(abs(difference), 3) > {max_difference}"
     return (
-        temperatures.join(zones.drop("cells"), "location_id")
-        .join(middles, ["zone", "date"])
-        .withColumn("neighbour_median", F.expr(f"if(neighbours % 2 = 1, {lower}, ({lower} + {upper}) / 2)"))
+        with_neighbour_median(daily_temperatures(stored), "temperature_c", neighbourhoods(locations, radius_km))
         .withColumn("difference", F.expr("temperature_c - neighbour_median"))
-        .withColumn("suspect", F.expr(f"neighbours >= {min_neighbours} AND round(abs(difference), 3) > {max_difference}"))
-        .select(*temperatures.columns, "neighbours", "neighbour_median", "difference", "suspect")
+        .withColumn("suspect", F.expr(suspect))
     )
 
 

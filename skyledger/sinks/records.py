@@ -18,6 +18,12 @@ class RecordFolder:
         files = list_folder(self._spark, self.folder)
         return [name.removesuffix(".json") for name in files if name.endswith(".json")]
 
+    def last_name(self) -> str | None:
+        """The greatest name, found without fetching the others from the JVM."""
+        file_system, pattern = _locate(self._spark, f"{self.folder}/*.json")
+        in_order = file_system.globStatus(pattern)
+        return in_order[-1].getPath().getName().removesuffix(".json") if in_order else None
+
     def read(self, name: str) -> dict:
         """The content of one record."""
         file_system, path = _locate(self._spark, f"{self.folder}/{name}.json")

@@ -45,7 +45,7 @@ class KeyedTable:
         self.folder = VersionedFolder(spark, path)
         self.schema = StructType.fromDDL(schema)
         self.keys = list(keys)
-        self._part = partition.cast("string")
+        self._part = F.coalesce(partition.cast("string"), F.lit("none"))
 
     def exists(self) -> bool:
         """Whether anything, even an empty batch, has been committed."""
@@ -84,13 +84,19 @@ class KeyedTable:
         self.folder.publish(base, self._writer(merged), replacing=parts)
         return parts
 
-    def insert_new(self, batch: DataFrame) -> None:
-        """Append one row for each key that the table lacks, without rewriting any stored row."""
+    def insert_new(self, batch: DataFrame, max_appends: int = 32) -> None:
+        """Append one row for each key that the table lacks.
+
+        Stored rows are rewritten only to gather a part that has already reached ``max_appends`` pieces.
+        """
         base = self.folder.latest()
         fresh = batch.dropDuplicates(self.keys)
         if base.parts:
             fresh = fresh.join(self._read(base, self.parts_of(batch)).select(*self.keys), self.keys, "left_anti")
         self.folder.publish(base, self._writer(fresh), append=True)
+        if scattered := [part for part, folders in base.parts.items() if len(folders) >= max_appends]:
+            appended = self.folder.latest()
+            self.folder.publish(appended, self._writer(self._read(appended, scattered)))
 
     def replace(self, rows: DataFrame) -> None:
         """Make rows whose keys are unique the whole content."""

@@ -39,8 +39,8 @@ class VersionedFolder:
 
     def latest(self) -> Version:
         """The current version."""
-        commits = self._commits.names()
-        return Version(int(commits[-1]), self._commits.read(commits[-1])) if commits else Version(0, {})
+        commit = self._commits.last_name()
+        return Version(int(commit), self._commits.read(commit)) if commit else Version(0, {})
 
     def paths(self, version: Version, parts: Collection[str] | None = None) -> list[str]:
         """The folders that hold the given parts of a version, or all of it."""

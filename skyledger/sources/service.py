@@ -103,9 +103,10 @@ class Landing:
         """All landed responses."""
         return self._spark.read.options(**self._OPTIONS).json(self.path, SCHEMAS["forecast_responses"])
 
-    def stream(self) -> DataFrame:
-        """The responses as they land."""
-        return self._spark.readStream.options(**self._OPTIONS).json(self.path, SCHEMAS["forecast_responses"])
+    def stream(self, files_per_batch: int = 2000) -> DataFrame:
+        """The responses as they land. A backlog comes in several batches."""
+        reader = self._spark.readStream.options(maxFilesPerTrigger=files_per_batch, **self._OPTIONS)
+        return reader.json(self.path, SCHEMAS["forecast_responses"])
 
 
 def _new_response_id() -> Column:

@@ -1,9 +1,9 @@
 """Jobs that keep tables current while data streams in.
 
-The feed delivers rows twice and days late, and all of them must count, so no job drops rows by a
-watermark. Where the state is small, it lives in Spark's state store. Where it would be as large as
-the feed, it lives in keyed tables, of which a batch reads only the parts that it touches. Every
-write can be repeated, so a batch that is run again after a failure doubles nothing.
+The feed delivers rows twice and days late, and all of them must count, so by default no job drops
+rows by a watermark. Where the state is small, it lives in Spark's state store. Where it would be as
+large as the feed, it lives in keyed tables, of which a batch reads only the parts that it touches.
+Every write can be repeated, so a batch that is run again after a failure doubles nothing.
 
 Each job returns its ``DataStreamWriter``; the caller adds a checkpoint location and a trigger.
 """

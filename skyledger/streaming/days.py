@@ -86,7 +86,8 @@ class FrostAlerts:
 
 def stream_frost_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Standing and withdrawn frost alerts, kept current from the hourly stream."""
-    return replayed(FrostAlerts, load(spark, data_dir, "hourly_readings"))
+    readings = load(spark, data_dir, "hourly_readings")
+    return replayed(FrostAlerts, readings.select(*HOUR_KEY, *POLL_ORDER, "temperature_2m"))
 
 
 def _hours_of_touched_days(hours: KeyedTable, parts: set[str], batch: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from skyledger.functions.missing import nan_to_null
 from skyledger.functions.times import instant_date
 from skyledger.functions.units import to_metric
+from skyledger.operators.joins import lookup
 from skyledger.operators.revisions import VERSION_KEY, is_forecast
 from skyledger.operators.timeline import join_intervals
 from skyledger.sinks.table import KeyedTable, id_ranges
@@ -55,12 +56,8 @@ def poll_daylight(hours: DataFrame, sun: DataFrame) -> DataFrame:
     """For each sun row, the statistics of its own poll's metric hours from sunrise to sunset."""
     # A faulty bound can lie decades away. Cut to the poll's hours, a day spans few dates in the join.
     spans = hours.groupBy(*POLL_KEY).agg(F.min("time").alias("first_time"), F.max("time").alias("last_time"))
-    days = (
-        sun.where("sunrise <= sunset")
-        .join(spans, POLL_KEY)
-        .selectExpr(
-            *POLL_KEY, "time AS day_time", "greatest(sunrise, first_time) AS dawn", "least(sunset, last_time) AS dusk"
-        )
+    days = lookup(sun.where("sunrise <= sunset"), spans, POLL_KEY).selectExpr(
+        *POLL_KEY, "time AS day_time", "greatest(sunrise, first_time) AS dawn", "least(sunset, last_time) AS dusk"
     )
     return (
         join_intervals(hours, days, POLL_KEY, "dawn", "dusk")
@@ -79,6 +76,8 @@ class DaylightJoin:
     Both sides wait in one table. Whenever a poll gets a row on either side, its days are worked out again.
     """
 
+    VARIABLES = ("temperature_2m", "rain")
+
     _POLL = "location_id bigint, fetch_id bigint"
     _SIDES = "is_sun boolean, time bigint, temperature_2m double, rain double, sunrise bigint, sunset bigint"
     _DAYS = "day_time bigint, daylight_readings bigint, avg_temperature_2m_daylight double, total_rain_daylight double"
@@ -90,8 +89,7 @@ class DaylightJoin:
 
     def writer(self, readings: DataFrame, sun: DataFrame) -> DataStreamWriter:
         """The job over a stream of hourly readings and a stream of sun rows."""
-        variables = ["temperature_2m", "rain"]
-        hours = to_metric(readings, variables).selectExpr("false AS is_sun", *VERSION_KEY, *variables)
+        hours = to_metric(readings, self.VARIABLES).selectExpr("false AS is_sun", *VERSION_KEY, *self.VARIABLES)
         days = sun.selectExpr("true AS is_sun", *VERSION_KEY, "sunrise", "sunset")
         return each_batch(hours.unionByName(days, allowMissingColumns=True), self._load)
 
@@ -108,4 +106,5 @@ class DaylightJoin:
 
 def stream_daylight_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each poll's daylight statistics, from the hourly stream and the sun stream."""
-    return replayed(DaylightJoin, *load_all(spark, data_dir, "hourly_readings", "daily_sun"))
+    readings, sun = load_all(spark, data_dir, "hourly_readings", "daily_sun")
+    return replayed(DaylightJoin, readings.select(*VERSION_KEY, "fetched_at", *DaylightJoin.VARIABLES), sun)

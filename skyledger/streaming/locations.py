@@ -47,17 +47,21 @@ class FeedSilences:
     """Finds the locations whose polls stop for more than ``patience_hours``.
 
     No such silence fits inside a window of that length. So the state is only the first and last poll
-    of each location and window, and a late poll still shortens, splits or removes a silence.
+    of each location and window, and a late poll still shortens, splits or removes a silence. With a
+    ``lateness`` such as ``"14 days"`` older state is freed, and polls later than that are ignored.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, patience_hours: int = 180):
+    def __init__(self, spark: SparkSession, folder: str, patience_hours: int = 180, lateness: str | None = None):
         schema = "location_id bigint, window_start timestamp, first_poll timestamp, last_poll timestamp"
         month = F.trunc(instant_date("window_start"), "month")
         self.table = KeyedTable(spark, f"{folder}/activity", schema, ["location_id", "window_start"], month)
         self._patience_hours = patience_hours
+        self._lateness = lateness
 
     def writer(self, polled: DataFrame) -> DataStreamWriter:
         """The job over a stream of polled rows."""
+        if self._lateness:
+            polled = polled.withWatermark("fetched_at", self._lateness)
         activity = (
             polled.groupBy("location_id", F.window("fetched_at", f"{self._patience_hours} hours"))
             .agg(F.min("fetched_at").alias("first_poll"), F.max("fetched_at").alias("last_poll"))

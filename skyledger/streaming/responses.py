@@ -1,5 +1,7 @@
 """Streaming jobs over the answers of the forecast service."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -21,17 +23,19 @@ class ContinuousRefresh:
     """Keeps a weather table current as bodies land.
 
     Each row remembers the run it came from, so a run that arrives late cannot overwrite a newer one.
+    ``read_requests`` is called for every batch, so that requests made after the start are served too.
     """
 
-    def __init__(self, requests: DataFrame, folder: str):
-        spark = requests.sparkSession
-        self.table = day_table(spark, f"{folder}/weather", f"{WEATHER_SCHEMA}, fetched_at timestamp, response_id bigint")
+    def __init__(self, spark: SparkSession, folder: str, read_requests: Callable[[], DataFrame]):
+        schema = f"{WEATHER_SCHEMA}, fetched_at timestamp, response_id bigint"
+        self.table = day_table(spark, f"{folder}/weather", schema)
         self.quarantine = Quarantine(spark, f"{folder}/quarantine")
-        self._requests = requests
+        self._read_requests = read_requests
 
     def start_from(self, stored: DataFrame) -> None:
         """Fill a table that does not exist yet with stored days. Any run replaces them."""
-        self.table.create_if_absent(stored.selectExpr("*", "timestamp(NULL) AS fetched_at", "bigint(NULL) AS response_id"))
+        without_run = stored.selectExpr("*", "timestamp(NULL) AS fetched_at", "bigint(NULL) AS response_id")
+        self.table.create_if_absent(without_run)
 
     def writer(self, responses: DataFrame) -> DataStreamWriter:
         """The job over a stream of responses."""
@@ -44,7 +48,7 @@ class ContinuousRefresh:
     def _load(self, responses: DataFrame) -> None:
         digest = Digest.of(responses).pinned()
         self.quarantine.responses.insert_new(digest.rejected())
-        days = with_sun_instants(digest.requested_days(self._requests))
+        days = with_sun_instants(digest.requested_days(self._read_requests()))
         self.table.merge(days, lambda rows: newest(rows, DAY_KEY, RUN_ORDER))
 
 
@@ -52,7 +56,7 @@ def stream_range_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the responses into a copy of the stored days."""
     requests, responses, stored = load_all(spark, data_dir, "forecast_requests", "forecast_responses", "stored_weather")
     folder = new_folder(spark, "continuous-refresh")
-    job = ContinuousRefresh(requests, folder)
+    job = ContinuousRefresh(spark, folder, lambda: requests)
     job.start_from(stored)
     Replay(job, folder).run(responses)
     return job.read()
@@ -61,7 +65,8 @@ def stream_range_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 class ServiceHealth:
     """Keeps failures, throttling and response times for 24-hour windows that start every 6 hours.
 
-    Its state is one id per response and one row per window; bodies never enter it.
+    Its state is one id per response and one row per window; bodies never enter it. With a
+    ``lateness`` such as ``"14 days"`` older state is freed, and responses later than that are ignored.
     """
 
     _SCHEMA = (
@@ -69,16 +74,19 @@ class ServiceHealth:
         "avg_elapsed_ms double, max_elapsed_ms int, body_bytes bigint"
     )
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, lateness: str | None = None):
         year = F.trunc(instant_date("window_start"), "year")
         self.table = KeyedTable(spark, f"{folder}/health", self._SCHEMA, ["window_start"], year)
+        self._lateness = lateness
 
     def writer(self, responses: DataFrame) -> DataStreamWriter:
         """The job over a stream of responses."""
+        if self._lateness:
+            responses = responses.withWatermark("fetched_at", self._lateness)
         windows = (
             responses.withColumn("body_bytes", F.expr("coalesce(octet_length(body), 0)"))
             .drop("body")
-            .dropDuplicates(["response_id"])
+            .dropDuplicates(["response_id", "fetched_at"])
             .groupBy(F.window("fetched_at", "24 hours", "6 hours"))
             .agg(
                 F.count("*").alias("calls"),

@@ -7,16 +7,18 @@ import datetime
 import itertools
 import math
 import random
+import statistics
 
 import pytest
 from pyspark.sql import functions as F
 
 from skyledger.operators.components import label_components
+from skyledger.operators.medians import with_neighbour_median
 from skyledger.operators.proximity import neighbourhoods
 from skyledger.operators.reservoir import with_opening_level
 from skyledger.operators.timeline import count_off, merge_ranges, run_pieces, with_adjacent
 from skyledger.plans.spatial.neighbours import nearest_neighbours
-from tests.builders import day, frame, rows_of, setting
+from tests.builders import day, frame, rows_of
 
 
 def date(number: int) -> datetime.date:
@@ -103,8 +105,7 @@ def test_components_are_whole_when_no_task_sees_more_than_a_few_edges():
     chain, star, rising, lone = nodes[:200], nodes[200:300], sorted(nodes[300:400]), nodes[400:]
     pairs = [*itertools.pairwise(chain), *((star[0], leaf) for leaf in star), *itertools.pairwise(rising)]
     edges = frame("source bigint, target bigint", [{"source": a, "target": b} for a, b in pairs * 2])
-    with setting("spark.sql.execution.arrow.maxRecordsPerBatch", "10"):
-        labelled = label_components(frame("id bigint", [{"id": n} for n in nodes]), "id", edges, chunk_edges=20)
+    labelled = label_components(frame("id bigint", [{"id": n} for n in nodes]), "id", edges, task_edges=20)
     groups = labelled.groupBy("component").agg(F.collect_list("id").alias("ids")).collect()
     expected = [chain, star, rising, *([node] for node in lone)]
     assert sorted(sorted(group.ids) for group in groups) == sorted(map(sorted, expected))
@@ -148,6 +149,26 @@ def test_a_crowd_is_reached_without_pairing_its_members():
     assert reach.agg(F.sum("size")).first()[0] == 3000**2
 
 
+@pytest.mark.parametrize("list_limit", [0, 70, 1000])
+def test_neighbour_medians_are_exact_whether_listed_or_counted(list_limit):
+    chance = random.Random(6)
+    places = scattered(150, [0, 0.02, 0.1, 0.4])
+    rows = [
+        place | {"date": date(number), "value": chance.randint(-9, 9) / chance.choice([1, 70])}
+        for place in places
+        for number in (0, 1, 40)
+        if chance.random() < 0.7
+    ]
+    expected = []
+    for row in rows:
+        others = [o["value"] for o in rows if o is not row and o["date"] == row["date"] and kilometres(row, o) <= 5]
+        expected += [(row["location_id"], row["date"], len(others), statistics.median(others))] if others else []
+
+    values = frame("location_id bigint, date date, value double", rows)
+    found = with_neighbour_median(values, "value", neighbourhoods(frame("locations", places), 5), list_limit)
+    assert rows_of(found, "location_id", "date", "neighbours", "neighbour_median") == expected
+
+
 def test_nearest_neighbours_are_exact_at_every_density():
     places = scattered(400, [0, 1e-6, 1e-5, 1e-4, 0.01, 0.3, 8])
     expected = []

@@ -4,8 +4,10 @@ import re
 
 import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from skyledger.catalogue import jobs
+from skyledger.operators.joins import lookup
 from skyledger.plans.daily.summaries import summarise_period
 from skyledger.sources.tables import load_all
 from tests.builders import day, setting
@@ -67,3 +69,16 @@ def test_a_body_is_decoded_once(plan, job):
 )
 def test_joins_are_by_key_with_no_forced_broadcast_and_no_python(plan, job):
     assert not re.search("Cartesian|NestedLoop|Broadcast|Python|InArrow|InPandas", plan(job))
+
+
+def test_a_lookup_of_own_aggregates_splits_a_hot_key(spark, plan):
+    rows = spark.range(60_000, numPartitions=8).selectExpr("id", "if(id % 3 = 0, -1, id DIV 9) AS key")
+    totals = rows.groupBy("key").count()
+    shares = lookup(rows, totals, ["key"]).groupBy("key").agg(F.expr("sum(id / count)"))
+    with (
+        setting("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k"),
+        setting("spark.sql.adaptive.skewJoin.skewedPartitionFactor", "2"),
+        setting("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k"),
+    ):
+        assert len(shares.collect()) == totals.count()
+    assert "SortMergeJoin(skew=true)" in plan(shares)

@@ -12,7 +12,7 @@ from skyledger.streaming.history import DaylightJoin, HourlyHistory
 from skyledger.streaming.locations import FeedSilences, LatestConditions
 from skyledger.streaming.replay import Replay
 from skyledger.streaming.responses import ContinuousRefresh, ServiceHealth
-from tests.builders import at, epoch, frame, reading, rows_of
+from tests.builders import at, epoch, frame, reading, response, rows_of
 from tests.comparing import assert_same_rows, run_sql
 
 
@@ -55,7 +55,7 @@ def test_nothing_is_lost_or_doubled(spark, odd_folder, tmp_path, monkeypatch, jo
 
 def test_the_continuous_refresh_keeps_the_newest_run_and_quarantines_once(spark, odd_folder, tmp_path, monkeypatch):
     folder = str(odd_folder)
-    job = ContinuousRefresh(load(spark, folder, "forecast_requests"), str(tmp_path))
+    job = ContinuousRefresh(spark, str(tmp_path), lambda: load(spark, folder, "forecast_requests"))
     job.start_from(load(spark, folder, "stored_weather"))
     deliver_roughly(job, str(tmp_path), [load(spark, folder, "forecast_responses")], monkeypatch)
     assert_same_rows(job.read(), run_sql(statement("stream_range_refresh"), odd_folder))
@@ -82,3 +82,11 @@ def test_a_late_poll_shortens_a_silence(spark, tmp_path):
     for polls, hours in [(["2025-01-01", "2025-01-21"], 480), (["2025-01-08 12:00"], 300)]:
         Replay(job, str(tmp_path)).deliver(frame("daily_sun", [reading(0, fetched_at=at(poll)) for poll in polls]))
         assert rows_of(job.read(), "silent_hours") == [(hours,)]
+
+
+def test_a_limit_on_lateness_ignores_only_what_comes_later(spark, tmp_path):
+    job = ServiceHealth(spark, str(tmp_path), lateness="14 days")
+    for arrivals in [{1: "2025-03-01"}, {1: "2025-03-01", 2: "2025-02-20", 3: "2025-01-01"}]:
+        rows = [response(number, fetched_at=at(fetched)) for number, fetched in arrivals.items()]
+        Replay(job, str(tmp_path)).deliver(frame("forecast_responses", rows))
+    assert rows_of(job.read(), "calls") == [(1,)] * 8
