@@ -4,6 +4,7 @@ import argparse
 import datetime
 import inspect
 import json
+import logging
 import sys
 from collections.abc import Sequence
 from pathlib import Path
@@ -17,7 +18,7 @@ from skyledger.plans.daily.summaries import summarise_period
 from skyledger.plans.ingest.fetch import fetch
 from skyledger.plans.loads.backlog import Backlog
 from skyledger.plans.loads.on_demand import serve_requests
-from skyledger.plans.loads.refresh import WeatherTable, refresh
+from skyledger.plans.loads.refresh import CSV_CHOICES, WeatherTable, day_exports, refresh
 from skyledger.sinks.database import Database, DatabaseTable
 from skyledger.sinks.quarantine import Quarantine
 from skyledger.sinks.table import day_table
@@ -46,6 +47,8 @@ _OPTIONS = {
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and return the exit status."""
     arguments = _parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("skyledger").setLevel(logging.INFO)
     return arguments.command(arguments) or 0
 
 
@@ -92,7 +95,7 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def _get(arguments: argparse.Namespace) -> int:
-    """Fetch, summarise and save the requests of a settings file."""
+    """Fetch, summarise and save the requests of a settings file. Prints the folders of the CSV exports."""
     requests = read_settings(
         _spark(),
         arguments.settings,
@@ -102,6 +105,9 @@ def _get(arguments: argparse.Namespace) -> int:
         csv_name=arguments.csv_name,
     )
     unserved = serve_requests(requests, _service(arguments), arguments.output, _table(arguments), arguments.day_basis)
+    if SAVE_CHOICES[arguments.save] in CSV_CHOICES:
+        for folder in day_exports(_spark(), f"{arguments.output}/exports").files.paths():
+            print(folder)
     failures = unserved.groupBy("reason").count().collect()
     for reason, count in failures:
         print(f"{count} request(s) not served: {reason}", file=sys.stderr)

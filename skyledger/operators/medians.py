@@ -23,7 +23,7 @@ def with_neighbour_median(days: DataFrame, value: str, circles: Neighbourhoods,
     zones = pinned(
         circles.reach.groupBy("location_id")
         .agg(F.expr("sort_array(collect_list(cell)) AS cells"), F.expr(f"sum(size) <= {list_limit} AS fits"))
-        .withColumn("zone", F.expr("unhex(md5(to_json(cells)))"))
+        .withColumn("zone", F.expr("unhex(sha2(to_json(cells), 224))"))
     )
     dated = days.withColumns({"month": F.trunc("date", "month"), "own": F.col(value)})
     zoned = dated.join(zones.select("location_id", "zone"), "location_id")
@@ -41,7 +41,8 @@ def with_neighbour_median(days: DataFrame, value: str, circles: Neighbourhoods,
     # Leaving a row's own value out moves every value from there on down by one place.
     lower, upper = (f"if(middle_{place} < own, middle_{place}, middle_{place + 1})" for place in (0, 1))
     median = f"if(neighbours % 2 = 1, {lower}, ({lower} + {upper}) / 2) AS neighbour_median"
-    return lookup(zoned, middles.where("neighbours > 0"), ["zone", "date"]).selectExpr(*days.columns, "neighbours", median)
+    surrounded = lookup(zoned, middles.where("neighbours > 0"), ["zone", "date"])
+    return surrounded.selectExpr(*days.columns, "neighbours", median)
 
 
 def _sorted_middles(wanted: DataFrame, filed: DataFrame) -> DataFrame:

@@ -56,9 +56,9 @@ def neighbourhoods(locations: DataFrame, radius_km: float) -> Neighbourhoods:
         .agg(F.expr(f"struct(count(*) AS size, min(location_id) AS leader, {bounds}) AS box"))
         .selectExpr("parent", "cube", "monotonically_increasing_id() AS cell", "box.*")
     )
-    reach = _surrounding_cells(points, AXES, f"{sides[0]}D").selectExpr(
-        *points.columns, f"{_cube(0, _indexes(AXES))} AS cube", "0L AS cell", "0L AS size", "0L AS leader", "true AS on_rim"
-    )
+    unsplit = ("true AS on_rim", "0L AS cell", "0L AS size", "0L AS leader")
+    around = _surrounding_cells(points, AXES, f"{sides[0]}D")
+    reach = around.selectExpr(*points.columns, f"{_cube(0, _indexes(AXES))} AS cube", *unsplit)
     for level in range(len(sides)):
         reach = _split_rim(reach, cells.where(f"parent.level = {level}"), chord)
     reach = pinned(reach.select("location_id", "cell", "size", "leader"))

@@ -11,5 +11,7 @@ LEFT JOIN (
         GROUP BY ALL
     )
 ) USING (series, date)
-JOIN (SELECT series, date, {{last_values}} FROM (SELECT *, time AS recency FROM hours) GROUP BY ALL) USING (series, date)
+JOIN (
+    SELECT series, date, {{last_values}} FROM (SELECT *, time AS recency FROM hours) GROUP BY ALL
+) USING (series, date)
 JOIN (SELECT series, date, {{sun_values}} FROM sun) USING (series, date)

@@ -117,10 +117,7 @@ def seasonal_curves(
     )
     normal = [[f"covar_pop({', '.join(sorted((a, b)))})" for b in terms] for a in terms]
     target = [f"covar_pop({term}, temperature_c)" for term in terms]
-    slopes = [
-        F.expr(f"try_divide({_determinant([*normal[:i], target, *normal[i + 1 :]])}, {_determinant(normal)}) AS {term}_c")
-        for i, term in enumerate(terms)
-    ]
+    slopes = [F.expr(f"{slope} AS {term}_c") for term, slope in zip(terms, _solve(normal, target))]
     means = [F.avg(name).alias(f"mean_{name}") for name in (*terms, "temperature_c")]
     fits = (
         days.groupBy("location_id")
@@ -136,7 +133,8 @@ def seasonal_curves(
     # Residuals come from the rows: taken from the covariances, a close fit would drown in cancellation.
     residual = f"temperature_c - level_c - {' - '.join(f'{term}_c * {term}' for term in terms)}"
     rmse = F.expr(f"sqrt(avg(pow({residual}, 2))) AS rmse")
-    return lookup(days, fits, ["location_id"]).groupBy(*fits.columns).agg(rmse)
+    carried = (F.first(name).alias(name) for name in fits.columns[1:])
+    return lookup(days, fits, ["location_id"]).groupBy("location_id").agg(*carried, rmse)
 
 
 def seasonal_curve_fit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -144,6 +142,12 @@ def seasonal_curve_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     return seasonal_curves(load(spark, data_dir, "stored_weather"))
 
 
+def _solve(matrix: list[list[str]], target: list[str]) -> list[str]:
+    """SQL for the solution of three symmetric linear equations, by Cramer's rule."""
+    swapped = ([*matrix[:row], target, *matrix[row + 1 :]] for row in range(3))
+    return [f"try_divide({_determinant(numerator)}, {_determinant(matrix)})" for numerator in swapped]
+
+
 def _determinant(matrix: list[list[str]]) -> str:
     (a, b, c), (d, e, f), (g, h, i) = matrix
     return f"({a} * ({e} * {i} - {f} * {h}) - {b} * ({d} * {i} - {f} * {g}) + {c} * ({d} * {h} - {e} * {g}))"

@@ -75,11 +75,11 @@ def summarise_nights(hours: DataFrame, sun: DataFrame) -> DataFrame:
         sun.select(*DAY_KEY, "sunset")
         .join(mornings, list(DAY_KEY))
         .where(f"sunrise - sunset BETWEEN 1 AND {DAY}")
-        .selectExpr(*DAY_KEY, f"(sunrise - sunset) / {HOUR} AS night_hours", "sunset + 1 AS dusk", "sunrise - 1 AS dawn")
+        .withColumn("night_hours", F.expr(f"(sunrise - sunset) / {HOUR}"))
     )
     readings = to_metric(hours.drop("date"), ["temperature_2m", "rain"])
     return (
-        join_intervals(readings, nights, ["location_id"], "dusk", "dawn")
+        join_intervals(readings, nights, ["location_id"], "(sunset + 1)", "(sunrise - 1)")
         .groupBy(*DAY_KEY, "night_hours")
         .agg(
             F.expr("count(*) AS readings"),

@@ -102,4 +102,4 @@ def payload_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _located_bodies(requests: DataFrame, responses: DataFrame) -> DataFrame:
     locations = accepted_requests(requests).select("request_id", "location_id")
-    return payloads.decode_responses(responses).where("reason IS NULL").join(locations, "request_id")
+    return payloads.decode_responses(responses.join(locations, "request_id"))

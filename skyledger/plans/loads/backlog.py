@@ -71,7 +71,7 @@ class Backlog:
 
     def _changes(self, days: DataFrame) -> dict[str, int]:
         """How many rows the days would add to the table, and how many they would replace."""
-        stored = self._table.read(self._table.parts_of(days)).selectExpr(*DAY_KEY, "true AS stored")
+        stored = self._table.read_near(days).selectExpr(*DAY_KEY, "true AS stored")
         matched = days.select(*DAY_KEY).distinct().join(stored, list(DAY_KEY), "left")
         counts = matched.selectExpr("count_if(stored IS NULL) AS rows_inserted", "count(stored) AS rows_replaced")
         return counts.first().asDict()

@@ -60,7 +60,7 @@ def upsert_with_actions(batch: DataFrame, table: KeyedTable) -> DataFrame:
     """Upsert days, and return the table with what happened to each row: inserted, replaced or kept."""
     keys = list(DAY_KEY)
     batch = pinned(batch)
-    before = table.read(table.parts_of(batch)).selectExpr(*keys, "'replaced' AS action")
+    before = table.read_near(batch).selectExpr(*keys, "'replaced' AS action")
     table.upsert(batch)
     actions = batch.select(*keys).join(before, keys, "left").fillna("inserted", "action")
     return table.read().join(actions, keys, "left").fillna("kept", "action").selectExpr(*keys, "action", *VALUE_COLUMNS)

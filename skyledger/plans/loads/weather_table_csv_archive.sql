@@ -1,5 +1,6 @@
 WITH days AS (
-    SELECT numbers.*, sunrise_iso, sunset_iso FROM ({{clean_stored}}) AS numbers JOIN ({{stored_days}}) USING (location_id, date)
+    SELECT numbers.*, sunrise_iso, sunset_iso
+    FROM ({{clean_stored}}) AS numbers JOIN ({{stored_days}}) USING (location_id, date)
 )
 SELECT date_trunc('month', date)::DATE AS month_start, count(*) AS row_count, count(DISTINCT location_id) AS locations,
        sum(len(string_split(to_json(days)::VARCHAR, ':null')) - 1)::BIGINT AS empty_fields,

@@ -66,10 +66,11 @@ def departures(locations: DataFrame, stored: DataFrame) -> DataFrame:
     on the place's latitude band where those are few.
     """
     bands = locations.where(is_placed()).selectExpr("location_id", f"floor(latitude / {_BAND_DEGREES}) AS band")
-    days = stored.select(*DAY_KEY, F.month("date").alias("month"), *(present(sql).alias(n) for n, sql in TRAITS.items()))
+    traits = {name: present(value) for name, value in TRAITS.items()}
+    days = stored.withColumns({"month": F.month("date"), **traits}).select(*DAY_KEY, "month", *traits)
     own = pinned(
         days.groupBy("location_id", "month")
-        .agg(*(F.expr(f"coalesce({total}({name}), 0) AS {name}_{total}") for name in TRAITS for total in ("sum", "count")))
+        .agg(*(F.expr(f"{total}({name}) AS {name}_{total}") for name in TRAITS for total in ("sum", "count")))
         .join(bands, "location_id", "left")
         .withColumn("band", F.expr("coalesce(string(band), 'unplaced')"))
     )
@@ -101,21 +102,15 @@ def score_days(locations: DataFrame, stored: DataFrame) -> DataFrame:
     days = pinned(departures(locations, stored))
     complete = days.where(f"known_traits = {len(traits)}")
     typical = moments(complete.where(_mahalanobis(moments(complete, traits)) <= _TYPICAL_DISTANCE), traits)
-    deviations = [f"({name} - {mean}D) / {spread}D" for name, mean, spread in zip(traits, typical.mean, _spread(typical))]
-    ranked = ", ".join(
-        f"struct(abs({deviation}) AS size, '{name}' AS trait, {deviation} AS deviation)"
-        for name, deviation in zip(traits, deviations)
-    )
     judged = F.col("known_traits") > 0
-    return days.withColumns(
-        {"score": F.when(judged, _mahalanobis(typical)), "leading": F.when(judged, F.expr(f"greatest({ranked})"))}
-    ).selectExpr(
+    verdict = {"score": F.when(judged, _mahalanobis(typical)), "oddest": F.when(judged, _oddest_trait(typical))}
+    return days.withColumns(verdict).selectExpr(
         *DAY_KEY,
         "known_traits",
         "score",
         f"coalesce(score > {_UNUSUAL_DISTANCE}, false) AS unusual",
-        "`leading`.trait AS leading_trait",
-        "`leading`.deviation AS leading_deviation",
+        "oddest.trait AS leading_trait",
+        "oddest.deviation AS leading_deviation",
     )
 
 
@@ -130,6 +125,14 @@ def _spread(fitted: Moments) -> np.ndarray:
     return np.sqrt(np.where(variance > 1e-12, variance, 1.0))
 
 
+def _oddest_trait(fitted: Moments) -> Column:
+    entries = []
+    for name, mean, spread in zip(TRAITS, fitted.mean, _spread(fitted)):
+        deviation = f"({name} - {mean}D) / {spread}D"
+        entries.append(f"struct(abs({deviation}) AS size, '{name}' AS trait, {deviation} AS deviation)")
+    return F.expr(f"greatest({', '.join(entries)})")
+
+
 def _mahalanobis(fitted: Moments) -> Column:
     spread = _spread(fitted)
     # The small ridge keeps traits that almost duplicate each other from magnifying noise.

@@ -8,7 +8,8 @@ WITH readings AS (
 SELECT grid.location_id, grid.time,
        CASE WHEN earlier.time = grid.time THEN earlier.value
             WHEN later.time - earlier.time <= 21600
-            THEN earlier.value + (later.value - earlier.value) * (grid.time - earlier.time) / (later.time - earlier.time)
+            THEN earlier.value
+                 + (later.value - earlier.value) * (grid.time - earlier.time) / (later.time - earlier.time)
        END AS temperature_c,
        CASE WHEN earlier.time = grid.time THEN 'read'
             WHEN later.time - earlier.time <= 21600 THEN 'interpolated' ELSE 'gap' END AS origin

@@ -78,7 +78,8 @@ def spikes(hours: DataFrame, reach: int = 3 * HOUR, min_readings: int = 4, leap_
         .withColumn("nearby", F.sort_array(F.collect_list("temperature_f").over(around)))
         .where(f"is_home AND size(nearby) >= {min_readings}")
         .withColumn("median_f", F.expr("(nearby[int((size(nearby) - 1) / 2)] + nearby[int(size(nearby) / 2)]) / 2"))
-        .selectExpr(*readings.columns, "median_f", "temperature_f - median_f AS deviation_f", "size(nearby) AS readings")
+        .withColumn("deviation_f", F.expr("temperature_f - median_f"))
+        .selectExpr(*readings.columns, "median_f", "deviation_f", "size(nearby) AS readings")
         .where(f"abs(deviation_f) > {leap_f} AND round(abs(deviation_f), 2) > {leap_f}")
     )
 

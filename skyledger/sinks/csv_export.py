@@ -17,6 +17,7 @@ class CsvExport:
     """A folder of CSV files, optionally in parts. Taken in name order, a part's files follow ``order``.
 
     A new file may begin wherever a column of ``split_by`` changes, by default any column of ``order``.
+    With none, each part is a single file, which suits only small exports.
     """
 
     def __init__(
@@ -26,7 +27,7 @@ class CsvExport:
         self._spark = spark
         self._schema = StructType.fromDDL(schema)
         self._order = order
-        self._split_by = split_by or order
+        self._split_by = order if split_by is None else split_by
 
     def write(self, rows: DataFrame, part: Column | None = None, keep_other_parts: bool = False) -> None:
         """Export the rows in place of the earlier export, or only of the parts that they fall into."""

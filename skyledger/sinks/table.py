@@ -11,6 +11,8 @@ from skyledger.schema import DAY_KEY, HOUR_KEY, WEATHER_SCHEMA
 from skyledger.sinks.versions import PART, Version, VersionedFolder
 from skyledger.workspace import pinned
 
+Resolver = Callable[[DataFrame], DataFrame]
+
 
 class KeyViolation(ValueError):
     """A batch holds a NULL key or the same key twice."""
@@ -40,6 +42,8 @@ class KeyedTable:
     the table.
     """
 
+    max_pieces = 32
+
     def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], partition: Column):
         self.spark = spark
         self.folder = VersionedFolder(spark, path)
@@ -51,13 +55,22 @@ class KeyedTable:
         """Whether anything, even an empty batch, has been committed."""
         return self.folder.latest().number > 0
 
-    def read(self, parts: Collection[str] | None = None) -> DataFrame:
-        """The rows as they are now, of all parts or the given ones. Later changes do not affect them."""
-        return self._read(self.folder.latest(), parts)
+    def read(self) -> DataFrame:
+        """The rows as they are now. Later changes do not affect the result."""
+        return self._read(self.folder.latest())
 
-    def parts_of(self, rows: DataFrame) -> set[str]:
-        """The parts into which the rows fall."""
-        return {row[PART] for row in rows.select(self._part.alias(PART)).distinct().collect()}
+    def read_near(self, rows: DataFrame) -> DataFrame:
+        """At least those stored rows that match any of ``rows`` in the key columns that both have.
+
+        Other parts are not opened, and files outside the rows' range of ids are skipped by their statistics.
+        """
+        ids = [name for name, kind in rows.dtypes if name in self.keys and kind == "bigint"]
+        ranges = (F.expr(f"array(coalesce(min({name}), 0), coalesce(max({name}), 0))") for name in ids)
+        parts, *bounds = rows.agg(F.collect_set(self._part), *ranges).first()
+        stored = self._read(self.folder.latest(), parts)
+        for name, (low, high) in zip(ids, bounds):
+            stored = stored.where(F.col(name).between(low, high))
+        return stored
 
     def create_if_absent(self, rows: DataFrame | None = None) -> None:
         """Start the table, empty or with rows whose keys are unique. An existing table is left alone."""
@@ -76,27 +89,23 @@ class KeyedTable:
         kept = self._read(base, parts).join(rows.select(*self.keys), self.keys, "left_anti")
         self.folder.publish(base, self._writer(rows.unionByName(kept)))
 
-    def merge(self, batch: DataFrame, resolve: Callable[[DataFrame], DataFrame]) -> set[str]:
-        """Let ``resolve`` reduce the stored and new rows to one per key. Returns the touched parts."""
+    def merge(self, batch: DataFrame, resolve: Resolver) -> None:
+        """Let ``resolve`` reduce the stored and the new rows to one per key."""
         base = self.folder.latest()
-        parts = self.parts_of(batch)
-        merged = resolve(self._conform(batch).unionByName(self._read(base, parts)))
-        self.folder.publish(base, self._writer(merged), replacing=parts)
-        return parts
+        parts = batch.agg(F.collect_set(self._part)).first()[0] if base.parts else []
+        self.folder.publish(base, self._writer(resolve(self._conform(batch).unionByName(self._read(base, parts)))))
 
-    def insert_new(self, batch: DataFrame, max_appends: int = 32) -> None:
-        """Append one row for each key that the table lacks.
-
-        Stored rows are rewritten only to gather a part that has already reached ``max_appends`` pieces.
-        """
+    def insert_new(self, batch: DataFrame) -> None:
+        """Append one row for each key that the table lacks."""
         base = self.folder.latest()
         fresh = batch.dropDuplicates(self.keys)
         if base.parts:
-            fresh = fresh.join(self._read(base, self.parts_of(batch)).select(*self.keys), self.keys, "left_anti")
-        self.folder.publish(base, self._writer(fresh), append=True)
-        if scattered := [part for part, folders in base.parts.items() if len(folders) >= max_appends]:
-            appended = self.folder.latest()
-            self.folder.publish(appended, self._writer(self._read(appended, scattered)))
+            fresh = fresh.join(self.read_near(batch).select(*self.keys), self.keys, "left_anti")
+        self._append(base, fresh, lambda rows: rows)
+
+    def append_versions(self, batch: DataFrame, resolve: Resolver) -> None:
+        """A cheaper ``merge`` for frequent batches: older versions stay, and readers apply ``resolve`` too."""
+        self._append(self.folder.latest(), resolve(self._conform(batch)), resolve)
 
     def replace(self, rows: DataFrame) -> None:
         """Make rows whose keys are unique the whole content."""
@@ -107,6 +116,13 @@ class KeyedTable:
         paths = self.folder.paths(version, parts)
         return self.spark.read.schema(self.schema).parquet(*paths) if paths else no_rows(self.spark, self.schema)
 
+    def _append(self, base: Version, rows: DataFrame, resolve: Resolver) -> None:
+        """Add rows beside the stored ones, then gather each part that is now in too many pieces."""
+        self.folder.publish(base, self._writer(rows), append=True)
+        appended = self.folder.latest()
+        if scattered := [part for part, folders in appended.parts.items() if len(folders) > self.max_pieces]:
+            self.folder.publish(appended, self._writer(resolve(self._read(appended, scattered))))
+
     def _conform(self, rows: DataFrame) -> DataFrame:
         return rows.selectExpr(*self.schema.names).to(self.schema)
 

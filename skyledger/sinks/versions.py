@@ -11,6 +11,7 @@ a commit record names it::
 Nothing is ever deleted, so running readers are safe. ``superseded`` lists what may be retired.
 """
 
+import logging
 import uuid
 from collections.abc import Collection
 from typing import NamedTuple
@@ -21,6 +22,8 @@ from skyledger.sinks.records import RecordFolder, list_folder
 
 PART = "part"
 
+_LOG = logging.getLogger(__name__)
+
 
 class Version(NamedTuple):
     """The content after one commit: the folders that make up each part. Version 0 is no content yet."""
@@ -60,10 +63,12 @@ class VersionedFolder:
         load = f"load-{number}-{uuid.uuid4().hex}"
         writer.partitionBy(PART).save(f"{self.root}/{load}")
         parts = {part: folders for part, folders in base.parts.items() if part not in replacing}
-        for folder in self._part_folders(load):
+        written = self._part_folders(load)
+        for folder in written:
             part = folder.partition("=")[2]
             parts[part] = [*parts.get(part, []), folder] if append else [folder]
         self._commits.add(f"{number:010d}", parts)
+        _LOG.info("committed version %d of %s with %d new part(s)", number, self.root, len(written))
 
     def superseded(self) -> list[str]:
         """The folders of replaced parts and failed writes. A write still under way is not listed."""

@@ -1,5 +1,7 @@
 """Streaming jobs that keep one row per location and day while its hours arrive and are revised."""
 
+from abc import ABC, abstractmethod
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -10,69 +12,91 @@ from skyledger.functions.units import metric
 from skyledger.operators.revisions import POLL_ORDER, is_forecast, newest, newest_with_earliest
 from skyledger.plans.daily.summaries import whole_days
 from skyledger.schema import AVERAGED, DAY_KEY, HOUR_KEY, TOTALLED, WHOLE_DAY_COLUMNS, typed
-from skyledger.sinks.table import KeyedTable, day_table, hour_table
+from skyledger.sinks.table import KeyedTable, day_table
 from skyledger.sources.tables import load
 from skyledger.streaming.replay import each_batch, replayed
+from skyledger.workspace import pinned
 
 FREEZING_F = 32
 
-_HOUR = "location_id bigint, time bigint, fetched_at timestamp, fetch_id bigint"
-_DAY = "location_id bigint, date date"
+# With the date in an hour's key, one shuffle by day serves the lookup, the newest version and the day's figures.
+_DATED_HOUR = (*DAY_KEY, "time")
 
 
-class DailyStatistics:
-    """Keeps whole-day means and totals current.
+class RevisedDays(ABC):
+    """The common course of these jobs.
 
-    A revision replaces an hour, which a running sum could not undo. So the newest version of every
-    hour is kept, and the days that a batch touches are worked out again from those.
+    A revision replaces an hour, which a running sum could not undo. So each batch's hours are
+    appended to a log, and the days that it touches are worked out again from their newest versions.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
-        self.hours = hour_table(spark, f"{folder}/hours", f"{_HOUR}, {typed(AVERAGED + TOTALLED, 'double')}")
-        self.table = day_table(spark, f"{folder}/days", f"{_DAY}, hours bigint, {typed(WHOLE_DAY_COLUMNS, 'double')}")
+    def __init__(self, spark: SparkSession, folder: str, hour_values: str, day_values: str):
+        day = "location_id bigint, date date"
+        hour = f"{day}, time bigint, fetched_at timestamp, fetch_id bigint, {hour_values}"
+        self.log = KeyedTable(spark, f"{folder}/hours", hour, _DATED_HOUR, F.trunc("date", "week"))
+        self.table = day_table(spark, f"{folder}/days", f"{day}, {day_values}")
 
     def writer(self, readings: DataFrame) -> DataStreamWriter:
         """The job over a stream of hourly readings."""
-        return each_batch(readings.select(*self.hours.schema.names), self._load)
+        return each_batch(readings.withColumn("date", utc_date("time")).select(*self.log.schema.names), self._load)
 
     def read(self) -> DataFrame:
         """One row per location and UTC date."""
         return self.table.read()
 
-    def _load(self, readings: DataFrame) -> None:
-        parts = self.hours.merge(readings, lambda rows: newest(rows, HOUR_KEY, POLL_ORDER))
-        self.table.upsert(whole_days(_hours_of_touched_days(self.hours, parts, readings)))
+    @abstractmethod
+    def _current(self, versions: DataFrame) -> DataFrame:
+        """One row per hour."""
+
+    @abstractmethod
+    def _days(self, hours: DataFrame) -> DataFrame:
+        """The rows for the table, from all current hours of some days."""
+
+    def _load(self, batch: DataFrame) -> None:
+        self.log.append_versions(batch, self._current)
+        touched = pinned(batch.select(*DAY_KEY).distinct())
+        versions = self.log.read_near(touched).join(touched, list(DAY_KEY), "left_semi")
+        self.table.upsert(self._days(self._current(versions)))
+
+
+class DailyStatistics(RevisedDays):
+    """Keeps whole-day means and totals current."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        statistics = f"hours bigint, {typed(WHOLE_DAY_COLUMNS, 'double')}"
+        super().__init__(spark, folder, typed(AVERAGED + TOTALLED, "double"), statistics)
+
+    def _current(self, versions: DataFrame) -> DataFrame:
+        return newest(versions, _DATED_HOUR, POLL_ORDER)
+
+    def _days(self, hours: DataFrame) -> DataFrame:
+        return whole_days(hours)
 
 
 def stream_daily_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whole-day means and totals, kept current from the hourly stream."""
-    return replayed(DailyStatistics, load(spark, data_dir, "hourly_readings"))
+    readings = load(spark, data_dir, "hourly_readings")
+    return replayed(DailyStatistics, readings.select(*HOUR_KEY, *POLL_ORDER, *AVERAGED, *TOTALLED))
 
 
-class FrostAlerts:
+class FrostAlerts(RevisedDays):
     """Raises an alert when a forecast first shows frost for a day, and withdraws it when newer ones do not."""
 
-    _ALERT = "raised_at timestamp, frost_hours bigint, min_temperature_c double, status string"
-
     def __init__(self, spark: SparkSession, folder: str):
-        self.hours = hour_table(spark, f"{folder}/forecasts", f"{_HOUR}, temperature_2m double, raised_at timestamp")
-        self.table = day_table(spark, f"{folder}/alerts", f"{_DAY}, {self._ALERT}")
+        alert = "raised_at timestamp, frost_hours bigint, min_temperature_c double, status string"
+        super().__init__(spark, folder, "temperature_2m double, raised_at timestamp", alert)
 
     def writer(self, readings: DataFrame) -> DataStreamWriter:
-        """The job over a stream of hourly readings."""
         forecasts = readings.where(is_forecast() & present("temperature_2m").isNotNull())
-        marked = forecasts.withColumn("raised_at", F.expr(f"if(temperature_2m <= {FREEZING_F}, fetched_at, NULL)"))
-        return each_batch(marked.select(*self.hours.schema.names), self._load)
+        raised_at = F.expr(f"if(temperature_2m <= {FREEZING_F}, fetched_at, NULL)")
+        return super().writer(forecasts.withColumn("raised_at", raised_at))
 
-    def read(self) -> DataFrame:
-        """One row for each location and UTC date that ever had an alert."""
-        return self.table.read()
+    def _current(self, versions: DataFrame) -> DataFrame:
+        return newest_with_earliest(versions, _DATED_HOUR, POLL_ORDER, "raised_at")
 
-    def _load(self, forecasts: DataFrame) -> None:
-        parts = self.hours.merge(forecasts, lambda rows: newest_with_earliest(rows, HOUR_KEY, POLL_ORDER, "raised_at"))
-        alerts = (
-            _hours_of_touched_days(self.hours, parts, forecasts)
-            .groupBy(*DAY_KEY)
+    def _days(self, hours: DataFrame) -> DataFrame:
+        return (
+            hours.groupBy(*DAY_KEY)
             .agg(
                 F.min("raised_at").alias("raised_at"),
                 F.expr(f"count_if(temperature_2m <= {FREEZING_F}) AS frost_hours"),
@@ -81,16 +105,9 @@ class FrostAlerts:
             .where("raised_at IS NOT NULL")
             .withColumn("status", F.expr("if(frost_hours > 0, 'standing', 'withdrawn')"))
         )
-        self.table.upsert(alerts)
 
 
 def stream_frost_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Standing and withdrawn frost alerts, kept current from the hourly stream."""
     readings = load(spark, data_dir, "hourly_readings")
     return replayed(FrostAlerts, readings.select(*HOUR_KEY, *POLL_ORDER, "temperature_2m"))
-
-
-def _hours_of_touched_days(hours: KeyedTable, parts: set[str], batch: DataFrame) -> DataFrame:
-    """All stored hours of the days that have a row in the batch. A day never straddles two parts."""
-    touched = batch.select("location_id", utc_date("time").alias("date")).distinct()
-    return hours.read(parts).withColumn("date", utc_date("time")).join(touched, list(DAY_KEY), "left_semi")

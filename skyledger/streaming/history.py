@@ -10,6 +10,7 @@ from skyledger.functions.units import to_metric
 from skyledger.operators.joins import lookup
 from skyledger.operators.revisions import VERSION_KEY, is_forecast
 from skyledger.operators.timeline import join_intervals
+from skyledger.schema import typed
 from skyledger.sinks.table import KeyedTable, id_ranges
 from skyledger.sources.tables import SCHEMAS, load, load_all
 from skyledger.streaming.replay import each_batch, replayed
@@ -78,14 +79,13 @@ class DaylightJoin:
 
     VARIABLES = ("temperature_2m", "rain")
 
-    _POLL = "location_id bigint, fetch_id bigint"
     _SIDES = "is_sun boolean, time bigint, temperature_2m double, rain double, sunrise bigint, sunset bigint"
     _DAYS = "day_time bigint, daylight_readings bigint, avg_temperature_2m_daylight double, total_rain_daylight double"
 
     def __init__(self, spark: SparkSession, folder: str):
-        part = id_ranges("fetch_id")
-        self.sides = KeyedTable(spark, f"{folder}/sides", f"{self._POLL}, {self._SIDES}", ["is_sun", *VERSION_KEY], part)
-        self.table = KeyedTable(spark, f"{folder}/days", f"{self._POLL}, {self._DAYS}", [*POLL_KEY, "day_time"], part)
+        poll, part = typed(POLL_KEY, "bigint"), id_ranges("fetch_id")
+        self.sides = KeyedTable(spark, f"{folder}/sides", f"{poll}, {self._SIDES}", ["is_sun", *VERSION_KEY], part)
+        self.table = KeyedTable(spark, f"{folder}/days", f"{poll}, {self._DAYS}", [*POLL_KEY, "day_time"], part)
 
     def writer(self, readings: DataFrame, sun: DataFrame) -> DataStreamWriter:
         """The job over a stream of hourly readings and a stream of sun rows."""
@@ -100,7 +100,7 @@ class DaylightJoin:
     def _load(self, arrivals: DataFrame) -> None:
         self.sides.insert_new(arrivals)
         polls = pinned(arrivals.select(*POLL_KEY).distinct())
-        rows = self.sides.read(self.sides.parts_of(polls)).join(polls, POLL_KEY, "left_semi")
+        rows = pinned(self.sides.read_near(polls).join(polls, POLL_KEY, "left_semi"))
         self.table.upsert(poll_daylight(rows.where("NOT is_sun"), rows.where("is_sun")))
 
 

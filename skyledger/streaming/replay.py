@@ -11,6 +11,8 @@ from pyspark.sql.types import StructType
 from skyledger.sinks.table import KeyedTable
 from skyledger.workspace import new_folder
 
+_ADAPTIVE = "spark.sql.adaptive.enabled"
+
 
 class StreamingJob(Protocol):
     """What all streaming jobs offer. ``table`` is the one they keep current."""
@@ -26,7 +28,20 @@ class StreamingJob(Protocol):
 
 def each_batch(stream: DataFrame, handle: Callable[[DataFrame], object]) -> DataStreamWriter:
     """A writer that hands every batch of new or changed rows to ``handle``."""
-    return stream.writeStream.outputMode("update").foreachBatch(lambda batch, _: handle(batch))
+    adaptive = stream.sparkSession.conf.get(_ADAPTIVE)
+
+    def run(batch: DataFrame, number: int) -> None:
+        # A stateful stream turns adaptive execution off in its own copy of the session. The handler's
+        # writes are plain batch jobs and need it to size their files.
+        settings = batch.sparkSession.conf
+        for_the_stream = settings.get(_ADAPTIVE)
+        settings.set(_ADAPTIVE, adaptive)
+        try:
+            handle(batch)
+        finally:
+            settings.set(_ADAPTIVE, for_the_stream)
+
+    return stream.writeStream.outputMode("update").foreachBatch(run)
 
 
 def catch_up(writer: DataStreamWriter, checkpoint: str) -> None:

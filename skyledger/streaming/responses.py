@@ -1,7 +1,8 @@
 """Streaming jobs over the answers of the forecast service."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -81,12 +82,12 @@ class ServiceHealth:
 
     def writer(self, responses: DataFrame) -> DataStreamWriter:
         """The job over a stream of responses."""
+        sized = responses.withColumn("body_bytes", F.expr("coalesce(octet_length(body), 0)")).drop("body")
+        calls = _thin_copies(sized)
         if self._lateness:
-            responses = responses.withWatermark("fetched_at", self._lateness)
+            calls = calls.withWatermark("fetched_at", self._lateness)
         windows = (
-            responses.withColumn("body_bytes", F.expr("coalesce(octet_length(body), 0)"))
-            .drop("body")
-            .dropDuplicates(["response_id", "fetched_at"])
+            calls.dropDuplicates(["response_id", "fetched_at"])
             .groupBy(F.window("fetched_at", "24 hours", "6 hours"))
             .agg(
                 F.count("*").alias("calls"),
@@ -108,3 +109,13 @@ class ServiceHealth:
 def stream_fetch_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """The health of the forecast service over sliding windows, from the stream of its responses."""
     return replayed(ServiceHealth, load(spark, data_dir, "forecast_responses"))
+
+
+def _thin_copies(stream: DataFrame) -> DataFrame:
+    """Drop the copies within each Arrow batch. On a stream, ``dropDuplicates`` would shuffle them all to one task."""
+
+    def distinct_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
+
+    return stream.mapInArrow(distinct_rows, stream.schema)

@@ -1,5 +1,6 @@
 WITH forecasts AS (
-    SELECT *, row_number() OVER (PARTITION BY location_id, time ORDER BY fetched_at DESC, fetch_id DESC) = 1 AS is_newest
+    SELECT *, row_number() OVER (PARTITION BY location_id, time ORDER BY fetched_at DESC, fetch_id DESC) = 1
+               AS is_newest
     FROM ({{clean_readings}}) WHERE lead_seconds > 0 AND temperature_2m IS NOT NULL
 )
 SELECT location_id, date, min(fetched_at) FILTER (temperature_2m <= 32) AS raised_at,

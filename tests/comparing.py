@@ -25,7 +25,8 @@ def run_sql(sql: str, data_dir: Path) -> pa.Table:
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Both sides have the same columns, types and rows, in any row order. NaN does not pass for NULL."""
     actual, expected = _plain(actual), _plain(expected)
-    assert list(zip(actual.schema.names, actual.schema.types)) == list(zip(expected.schema.names, expected.schema.types))
+    assert actual.schema.names == expected.schema.names
+    assert actual.schema.types == expected.schema.types
     assert actual.num_rows == expected.num_rows
     pd.testing.assert_frame_equal(_sorted(actual), _sorted(expected), rtol=1e-9, atol=1e-9)
     assert [column.null_count for column in actual.columns] == [column.null_count for column in expected.columns]

@@ -2,7 +2,6 @@
 
 import functools
 import json
-from pathlib import Path
 
 import pytest
 from pyspark.errors import AnalysisException
@@ -48,7 +47,9 @@ def test_get_fails_and_says_why_if_a_request_is_not_served(get, capsys):
     assert "1 request(s) not served: reversed" in capsys.readouterr().err
 
 
-@pytest.mark.parametrize(("command", "source"), [("refresh", "--responses"), ("backlog", "--responses"), ("watch", "--landing")])
+@pytest.mark.parametrize(
+    ("command", "source"), [("refresh", "--responses"), ("backlog", "--responses"), ("watch", "--landing")]
+)
 def test_fetched_responses_reach_the_table(spark, tmp_path, command, source):
     requests = ["--requests", f"{write_tables(tmp_path, forecast_requests=[request()])}/forecast_requests.parquet"]
     assert cli.main(["fetch", *requests, *ENDPOINT, "--landing", f"{tmp_path}/landing"]) == 0

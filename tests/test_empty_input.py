@@ -10,4 +10,5 @@ def test_only_reports_with_fixed_rows_return_any(spark, tmp_path):
     folder = str(write_tables(tmp_path))
     with ThreadPoolExecutor(max_workers=4) as pool:
         sizes = dict(zip(jobs(), pool.map(lambda job: len(job(spark, folder).collect()), jobs().values())))
-    assert {name: size for name, size in sizes.items() if size} == {"rain_forecast_skill": 3, "upsert_change_report": 36}
+    filled = {name: size for name, size in sizes.items() if size}
+    assert filled == {"rain_forecast_skill": 3, "upsert_change_report": 36}

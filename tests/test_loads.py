@@ -14,7 +14,20 @@ from skyledger.sinks.csv_export import NamedExports
 from skyledger.sinks.quarantine import Quarantine
 from skyledger.sinks.table import day_table, hour_table
 from skyledger.sources.tables import load_all
-from tests.builders import NAN, at, content, day, epoch, frame, reading, request, response, rows_of, stored, write_tables
+from tests.builders import (
+    NAN,
+    at,
+    content,
+    day,
+    epoch,
+    frame,
+    reading,
+    request,
+    response,
+    rows_of,
+    stored,
+    write_tables,
+)
 
 MEAN = "avg_temperature_2m_24h"
 REFRESHED = [
@@ -92,7 +105,11 @@ def test_a_backlog_stopped_after_an_unconfirmed_month_resumes_with_true_counts(s
     assert list(backlog().steps()) == [july, september]
     assert list(backlog().steps()) == []
     record = backlog().record()
-    assert rows_of(record, *record.columns) == [(june, 1, 1, 1, 1, 4), (july, 2, 1, 1, 1, 5), (september, 1, 0, 0, 0, 5)]
+    assert rows_of(record, *record.columns) == [
+        (june, 1, 1, 1, 1, 4),
+        (july, 2, 1, 1, 1, 5),
+        (september, 1, 0, 0, 0, 5),
+    ]
     assert rows_of(table.read(), "location_id", "date", MEAN) == REFRESHED
 
 

@@ -43,10 +43,11 @@ def test_runs_are_found_across_blocks(series, width, gap, min_rows):
         starts = [i for i, value in enumerate(values) if i == 0 or value - values[i - 1] > gap]
         for first, end in itertools.pairwise([*starts, len(values)]):
             run = values[first:end]
-            expected += [(key, run[0], run[-1], sum(run), values[first - 1] if first else None)] * (len(run) >= min_rows)
+            if len(run) >= min_rows:
+                expected.append((key, run[0], run[-1], sum(run), values[first - 1] if first else None))
 
-    continues = f"current.n - previous.n <= {gap}"
-    pieces = run_pieces(positions(series), ["key"], "n", width, continues, [F.sum("n").alias("total")], min_rows=min_rows)
+    continues, total = f"current.n - previous.n <= {gap}", F.sum("n").alias("total")
+    pieces = run_pieces(positions(series), ["key"], "n", width, continues, [total], min_rows=min_rows)
     runs = pieces.groupBy("key", "run_start").agg(
         F.max("piece_end"), F.sum("total"), F.max("previous_end"), F.sum("piece_rows").alias("size")
     )
@@ -66,7 +67,8 @@ def test_rows_know_their_place_and_neighbours_across_blocks(series):
 
 def test_merged_ranges_cover_exactly_the_same_dates():
     chance = random.Random(2)
-    spans = [(key, chance.randrange(-900, 900), chance.choice([0, 1, 30, 500])) for key in range(9) for _ in range(4 * key)]
+    owners = [key for key in range(9) for _ in range(4 * key)]
+    spans = [(key, chance.randrange(-900, 900), chance.choice([0, 1, 30, 500])) for key in owners]
     spans += [(9, -3, 2), (9, 0, 0), (9, 2, 0)]
     expected = []
     for key in range(10):
@@ -97,7 +99,8 @@ def test_the_reservoir_equals_a_day_by_day_walk(series):
             expected.append((key, date(n), level))
             level = min(max(level + change, 0), 10)
     days = frame("key int, date date, change double", rows)
-    assert rows_of(with_opening_level(days, ["key"], "change", 4, 10, block_days=5), "key", "date", "opening") == expected
+    levels = with_opening_level(days, ["key"], "change", 4, 10, block_days=5)
+    assert rows_of(levels, "key", "date", "opening") == expected
 
 
 def test_components_are_whole_when_no_task_sees_more_than_a_few_edges():

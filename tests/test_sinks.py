@@ -109,9 +109,10 @@ def test_inserting_adds_only_new_keys(spark, tmp_path):
 
 def test_a_part_with_many_appends_is_gathered(spark, tmp_path):
     table = day_table(spark, str(tmp_path))
+    table.max_pieces = 2
     pieces = []
     for row in BEFORE[1:]:
-        table.insert_new(days([row]), max_appends=2)
+        table.insert_new(days([row]))
         pieces.append(len(table.folder.paths(table.folder.latest())))
     assert pieces == [1, 2, 1, 2]
     assert_same_rows(table.read(), days(BEFORE[1:]))

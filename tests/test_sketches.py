@@ -29,7 +29,8 @@ def test_quantiles_are_within_one_point_of_their_rank(spark, data_dir, readings)
 
 def test_distinct_counts_are_within_five_percent(spark, data_dir, readings):
     found = {row.period: row for row in profiles.approx_distinct_coverage(spark, data_dir).collect()}
-    periods = pd.concat(readings.assign(period=readings.fetched_at.dt.strftime(f)) for f in ("%Y-%m-%d", "%Y-%m", "all"))
+    patterns = ("%Y-%m-%d", "%Y-%m", "all")
+    periods = pd.concat(readings.assign(period=readings.fetched_at.dt.strftime(pattern)) for pattern in patterns)
     assert set(found) == set(periods.period)
     for period, rows in periods.groupby("period"):
         hours = len(rows.drop_duplicates(["location_id", "time"]))

@@ -51,6 +51,7 @@ def test_nothing_is_lost_or_doubled(spark, odd_folder, tmp_path, monkeypatch, jo
     job = job_in(spark, str(tmp_path))
     deliver_roughly(job, str(tmp_path), load_all(spark, str(odd_folder), *sources), monkeypatch)
     assert_same_rows(job.read(), run_sql(statement(name), odd_folder))
+    assert len(job.table.read().inputFiles()) == len(job.table.folder.paths(job.table.folder.latest()))
 
 
 def test_the_continuous_refresh_keeps_the_newest_run_and_quarantines_once(spark, odd_folder, tmp_path, monkeypatch):

@@ -89,7 +89,8 @@ def week_sun() -> list[dict]:
 
 
 def week_summary(hours, sun):
-    return summarise_period(frame("hourly_readings", hours), frame("daily_sun", sun), day("2025-07-02"), day("2025-07-06"))
+    tables = frame("hourly_readings", hours), frame("daily_sun", sun)
+    return summarise_period(*tables, day("2025-07-02"), day("2025-07-06"))
 
 
 @pytest.mark.parametrize("missing", [None, NAN])
@@ -142,8 +143,8 @@ def test_the_day_basis_decides_which_sun_times_an_hour_meets(offset, sun_hours,
     midnights = [epoch("2025-07-01") - offset * HOUR + number * DAY for number in range(3)]
     hours = [reading(t + h * HOUR, temperature_2m=32 + 1.8 * h, rain=1, **zone) for t in midnights for h in range(24)]
     sun = [reading(t, sunrise=t + sun_hours[0] * HOUR, sunset=t + sun_hours[1] * HOUR, **zone) for t in midnights]
-    date = day("2025-07-02")
-    (row,) = summarise_period(frame("hourly_readings", hours), frame("daily_sun", sun), date, date, DayBasis(basis)).collect()
+    tables = frame("hourly_readings", hours), frame("daily_sun", sun)
+    (row,) = summarise_period(*tables, day("2025-07-02"), day("2025-07-02"), DayBasis(basis)).collect()
     assert (row.avg_temperature_2m_24h, row.total_rain_24h) == pytest.approx((11.5, 609.6))
     assert (row.avg_temperature_2m_daylight, row.temperature_2m_celsius) == pytest.approx((mean, last))
     assert row.total_rain_daylight == pytest.approx(lit_hours and lit_hours * 25.4)
