@@ -1,7 +1,7 @@
 """Finding what lies near a point, without pairing everything in a crowded place."""
 
 from collections.abc import Sequence
-from itertools import pairwise
+from itertools import accumulate, pairwise
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -15,6 +15,9 @@ from skyledger.workspace import pinned
 # diagonal is shorter than the radius. Below the last come the exact positions.
 _CELL_SIDES = (2, 1 / 2, 1 / 8, 1 / 32, 1 / 256)
 
+# The most searched cells that are ever broadcast, about 60 MB.
+BROADCAST_ROWS = 500_000
+
 
 class Neighbourhoods(NamedTuple):
     """Who lies within a radius of whom, stated in cells instead of pairs.
@@ -112,7 +115,17 @@ def nearby_candidates(
         .agg(F.expr(f"least(min(grid) FILTER (WHERE locations IS NOT NULL) + {widen}, {len(sides) - 1}) AS grid"))
         .selectExpr("probe.*", "grid", f"array({grids})[grid] / 2 AS searched")
     )
-    return _surrounding_cells(chosen, axes, "(2 * searched)").join(filed, cell).drop(*cell)
+    return _join_by_grid(pinned(_surrounding_cells(chosen, axes, "(2 * searched)")), filed, cell).drop(*cell)
+
+
+def _join_by_grid(searches: DataFrame, filed: DataFrame, cell: list[str]) -> DataFrame:
+    """Join searched cells to their points, shuffling the points only for the grids with many searches."""
+    demand = sorted((count, grid) for grid, count in searches.groupBy("grid").count().collect())
+    fitting = sum(total <= BROADCAST_ROWS for total in accumulate(count for count, _ in demand))
+    grids = [grid for _, grid in demand]
+    quiet, busy = F.col("grid").isin(grids[:fitting]), F.col("grid").isin(grids[fitting:])
+    in_place = filed.where(quiet).join(F.broadcast(searches.where(quiet)), cell)
+    return in_place.unionByName(filed.where(busy).join(searches.where(busy), cell))
 
 
 def _indexes(axes: Sequence[str]) -> list[str]:

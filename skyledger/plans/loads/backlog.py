@@ -3,7 +3,8 @@
 import datetime
 import logging
 from collections.abc import Iterator
-from itertools import islice
+from itertools import accumulate, islice
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +24,14 @@ RECORD_SCHEMA = (
 )
 
 
+class Batch(NamedTuple):
+    """The responses fetched in one UTC month, and the name of their record."""
+
+    name: str
+    month: datetime.date
+    responses: int
+
+
 class Backlog:
     """A resumable load. All its progress is kept in the folder ``ledger``.
 
@@ -40,15 +49,14 @@ class Backlog:
 
     def steps(self) -> Iterator[datetime.date]:
         """Load the open months, oldest first. Each is yielded once it is in the table, and confirmed after."""
-        for month, size in self.open_months():
-            name = month.isoformat()
+        for name, month, size in self.open_batches():
             start, end = month_bounds(month)
             responses = self._responses.where((F.col("fetched_at") >= start) & (F.col("fetched_at") < end))
             digest = Digest.of(responses).pinned()
             days = digest.requested_days(self._requests)
             if name not in self._begun.names():
-                runs = digest.runs(self._requests).count()
-                self._begun.add(name, {"batch_month": name, "responses": size, "runs": runs, **self._changes(days)})
+                counts = {"responses": size, "runs": digest.runs(self._requests).count(), **self._changes(days)}
+                self._begun.add(name, {"batch_month": month.isoformat(), **counts})
             self._table.upsert(newest_days(days))
             yield month
             self._done.add(name, {**self._begun.read(name), "table_rows": self._table.read().count()})
@@ -59,15 +67,21 @@ class Backlog:
             _LOG.info("loaded the responses of %s", f"{month:%Y-%m}")
 
     def record(self) -> DataFrame:
-        """One row for each finished month."""
+        """One row for each finished load of a month."""
         return self._done.frame(RECORD_SCHEMA)
 
-    def open_months(self) -> list[tuple[datetime.date, int]]:
-        """The unfinished months, each with its number of responses."""
-        done = self._done.names()
+    def open_batches(self) -> list[Batch]:
+        """The months still to load, oldest first.
+
+        A batch is named after its month and the number of responses up to its end. So responses
+        that arrive late reopen their month and all later ones, and the newest run still wins.
+        """
         months = self._responses.groupBy(F.trunc(instant_date("fetched_at"), "month"))
-        sizes = months.agg(F.count_distinct("response_id")).collect()
-        return sorted((month, size) for month, size in sizes if month.isoformat() not in done)
+        sizes = sorted(months.agg(F.count_distinct("response_id")).collect())
+        totals = accumulate(size for _, size in sizes)
+        batches = (Batch(f"{month:%Y-%m}-upto-{total}", month, size) for (month, size), total in zip(sizes, totals))
+        done = self._done.names()
+        return [batch for batch in batches if batch.name not in done]
 
     def _changes(self, days: DataFrame) -> dict[str, int]:
         """How many rows the days would add to the table, and how many they would replace."""
@@ -91,7 +105,7 @@ def range_refresh_resume(spark: SparkSession, data_dir: str, output: str | None
         return Backlog(requests, responses, table, f"{output}/ledger")
 
     interrupted = start()
-    halfway = len(interrupted.open_months()) // 2
+    halfway = len(interrupted.open_batches()) // 2
     next(islice(interrupted.steps(), halfway, None), None)
     restarted = start()
     restarted.run()

@@ -21,12 +21,14 @@ _TRACKED_LOCATIONS = 3000
 
 def profile_variables(readings: DataFrame) -> DataFrame:
     """Counts of NULL, NaN and values, and the values' range and spread, per day of fetching and variable."""
+    # Grouping by a variable's position is much faster than by its name.
+    cells = F.posexplode(F.array(*HOURLY_VARIABLES)).alias("slot", "delivered")
     return (
-        readings.withColumn("fetch_date", instant_date("fetched_at"))
-        .unpivot("fetch_date", list(HOURLY_VARIABLES), "variable_name", "delivered")
+        readings.select(instant_date("fetched_at").alias("fetch_date"), cells)
         .withColumn("value", present("delivered"))
-        .groupBy("fetch_date", "variable_name")
+        .groupBy("fetch_date", "slot")
         .agg(
+            F.lit(list(HOURLY_VARIABLES))[F.col("slot")].alias("variable_name"),
             F.expr("count(*) - count(delivered) AS null_count"),
             F.expr("count(delivered) - count(value) AS nan_count"),
             F.expr("count(value) AS value_count"),
@@ -35,6 +37,7 @@ def profile_variables(readings: DataFrame) -> DataFrame:
             F.expr("avg(value) AS mean_value"),
             F.expr("stddev_samp(value) AS stddev_value"),
         )
+        .drop("slot")
     )
 
 

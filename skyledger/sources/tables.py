@@ -1,6 +1,7 @@
 """The input tables and their declared schemas."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from skyledger.schema import VARIABLES_SCHEMA, WEATHER_SCHEMA
 
@@ -28,13 +29,15 @@ SCHEMAS = {
 
 
 def read_table(spark: SparkSession, path: str, name: str) -> DataFrame:
-    """Read a Parquet file or folder with the declared schema of the named table."""
+    """Read any Parquet path as the named table. Raises if it lacks a column, which Spark would fill with NULL."""
+    if absent := set(StructType.fromDDL(SCHEMAS[name]).names) - set(spark.read.parquet(path).columns):
+        raise ValueError(f"{path} is no {name} table: it lacks {', '.join(sorted(absent))}")
     return spark.read.schema(SCHEMAS[name]).parquet(path)
 
 
 def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read the table ``<data_dir>/<name>.parquet``."""
-    return read_table(spark, f"{data_dir}/{name}.parquet", name)
+    """Read the table ``<data_dir>/<name>.parquet``, a file or a folder, with its declared schema."""
+    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
 def load_all(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:

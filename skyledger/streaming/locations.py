@@ -6,9 +6,9 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from skyledger.functions.times import HOUR, MICROS, instant_date
 from skyledger.functions.units import to_metric
-from skyledger.operators.revisions import is_forecast
+from skyledger.operators.revisions import POLL_ORDER, is_forecast
 from skyledger.operators.summary import last_readings
-from skyledger.schema import LAST_READ, LAST_READING_COLUMNS, typed
+from skyledger.schema import HOUR_KEY, LAST_READ, LAST_READING_COLUMNS, typed
 from skyledger.sinks.table import KeyedTable, id_ranges
 from skyledger.sources.tables import load
 from skyledger.streaming.replay import each_batch, replayed
@@ -40,7 +40,8 @@ class LatestConditions:
 
 def stream_latest_conditions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each location's latest known readings, kept current from the hourly stream."""
-    return replayed(LatestConditions, load(spark, data_dir, "hourly_readings"))
+    readings = load(spark, data_dir, "hourly_readings")
+    return replayed(LatestConditions, readings.select(*HOUR_KEY, *POLL_ORDER, *LAST_READ))
 
 
 class FeedSilences:
@@ -84,4 +85,4 @@ class FeedSilences:
 
 def stream_feed_silences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Locations that went unpolled for more than a week, and when they resumed."""
-    return replayed(FeedSilences, load(spark, data_dir, "daily_sun"))
+    return replayed(FeedSilences, load(spark, data_dir, "daily_sun").select("location_id", "fetched_at"))

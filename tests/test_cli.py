@@ -63,6 +63,12 @@ def test_a_missing_input_raises(tmp_path):
         cli.main(["refresh", "--requests", absent, "--responses", absent, "--output", str(tmp_path)])
 
 
+def test_the_wrong_table_as_input_raises(tmp_path):
+    wrong = f"{write_tables(tmp_path)}/locations.parquet"
+    with pytest.raises(ValueError, match="is no forecast_requests table"):
+        cli.main(["refresh", "--requests", wrong, "--responses", wrong, "--output", str(tmp_path)])
+
+
 def test_a_summarised_period_can_be_read_from_the_listed_folders(spark, tmp_path, capsys):
     rows = [reading(epoch(f"2025-07-0{number}"), temperature_2m=50) for number in range(1, 5)]
     data = ["--data", str(write_tables(tmp_path, hourly_readings=rows, daily_sun=rows))]

@@ -96,8 +96,8 @@ def test_a_backlog_stopped_after_an_unconfirmed_month_resumes_with_true_counts(s
     table = day_table(spark, f"{tmp_path}/weather")
     table.create_if_absent(before)
 
-    def backlog():
-        return Backlog(requests, responses, table, f"{tmp_path}/ledger")
+    def backlog(late=()):
+        return Backlog(requests, responses.union(frame("forecast_responses", list(late))), table, f"{tmp_path}/ledger")
 
     june, july, september = day("2025-06-01"), day("2025-07-01"), day("2025-09-01")
     assert backlog().record().count() == 0
@@ -111,6 +111,8 @@ def test_a_backlog_stopped_after_an_unconfirmed_month_resumes_with_true_counts(s
         (september, 1, 0, 0, 0, 5),
     ]
     assert rows_of(table.read(), "location_id", "date", MEAN) == REFRESHED
+    reopened = backlog(late=[response(8, fetched_at=at("2025-07-20"))]).open_batches()
+    assert [batch.month for batch in reopened] == [july, september]
 
 
 @pytest.mark.parametrize("order", [(0, 1, 2), (2, 0, 1, 0)])

@@ -12,6 +12,7 @@ import statistics
 import pytest
 from pyspark.sql import functions as F
 
+from skyledger.operators import proximity
 from skyledger.operators.components import label_components
 from skyledger.operators.medians import with_neighbour_median
 from skyledger.operators.proximity import neighbourhoods
@@ -172,7 +173,9 @@ def test_neighbour_medians_are_exact_whether_listed_or_counted(list_limit):
     assert rows_of(found, "location_id", "date", "neighbours", "neighbour_median") == expected
 
 
-def test_nearest_neighbours_are_exact_at_every_density():
+@pytest.mark.parametrize("broadcast_rows", [0, 1000, proximity.BROADCAST_ROWS])
+def test_nearest_neighbours_are_exact_at_every_density(monkeypatch, broadcast_rows):
+    monkeypatch.setattr(proximity, "BROADCAST_ROWS", broadcast_rows)
     places = scattered(400, [0, 1e-6, 1e-5, 1e-4, 0.01, 0.3, 8])
     expected = []
     for here in places:

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.catalogue import jobs
+from skyledger.operators import proximity
 from skyledger.operators.joins import lookup
 from skyledger.plans.daily.summaries import summarise_period
 from skyledger.sources.tables import load_all
@@ -16,7 +17,8 @@ from tests.builders import day, setting
 @pytest.fixture(scope="module", autouse=True)
 def large_tables():
     """Plan as for tables that are too large to broadcast."""
-    with setting("spark.sql.autoBroadcastJoinThreshold", "-1"):
+    with setting("spark.sql.autoBroadcastJoinThreshold", "-1"), pytest.MonkeyPatch.context() as patch:
+        patch.setattr(proximity, "BROADCAST_ROWS", 0)
         yield
 
 
