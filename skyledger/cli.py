@@ -26,8 +26,8 @@ from skyledger.sinks.versions import VersionedFolder
 from skyledger.sources.requests import read_settings
 from skyledger.sources.service import HttpService, Landing
 from skyledger.sources.tables import load_all, read_table
-from skyledger.streaming.replay import catch_up
 from skyledger.streaming.responses import ContinuousRefresh
+from skyledger.streaming.running import catch_up
 
 SAVE_CHOICES = {"nowhere": "0", "csv": "1", "table": "2", "both": "3"}
 
@@ -136,12 +136,12 @@ def _backlog(arguments: argparse.Namespace) -> None:
 def _watch(arguments: argparse.Namespace) -> None:
     """Keep the weather table current as responses land."""
     job = ContinuousRefresh(_spark(), arguments.output, lambda: _requests(arguments))
-    writer = job.writer(Landing(_spark(), arguments.landing).stream())
-    progress = f"{arguments.output}/progress"
+    responses, progress = Landing(_spark(), arguments.landing).stream(), f"{arguments.output}/progress"
     if arguments.every:
-        writer.option("checkpointLocation", progress).trigger(processingTime=arguments.every).start().awaitTermination()
+        writer = job.writer(responses).option("checkpointLocation", progress)
+        writer.trigger(processingTime=arguments.every).start().awaitTermination()
     else:
-        catch_up(writer, progress)
+        catch_up(job, responses, progress=progress)
 
 
 def _summarise(arguments: argparse.Namespace) -> None:

@@ -5,5 +5,5 @@ rows by a watermark. Where the state is small, it lives in Spark's state store.
 large as the feed, it lives in keyed tables, of which a batch reads only the parts that it touches.
 Every write can be repeated, so a batch that is run again after a failure doubles nothing.
 
-Each job returns its ``DataStreamWriter``; the caller adds a checkpoint location and a trigger.
+Each job offers its ``writer``, to which the caller adds a checkpoint location and a trigger.
 """

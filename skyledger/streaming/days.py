@@ -14,7 +14,8 @@ from skyledger.plans.daily.summaries import whole_days
 from skyledger.schema import AVERAGED, DAY_KEY, HOUR_KEY, TOTALLED, WHOLE_DAY_COLUMNS, typed
 from skyledger.sinks.table import KeyedTable, day_table
 from skyledger.sources.tables import load
-from skyledger.streaming.replay import each_batch, replayed
+from skyledger.streaming.replay import replayed
+from skyledger.streaming.running import each_batch
 from skyledger.workspace import pinned
 
 FREEZING_F = 32

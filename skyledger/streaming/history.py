@@ -13,7 +13,8 @@ from skyledger.operators.timeline import join_intervals
 from skyledger.schema import typed
 from skyledger.sinks.table import KeyedTable, id_ranges
 from skyledger.sources.tables import SCHEMAS, load, load_all
-from skyledger.streaming.replay import each_batch, replayed
+from skyledger.streaming.replay import replayed
+from skyledger.streaming.running import each_batch
 from skyledger.workspace import pinned
 
 POLL_KEY = ["location_id", "fetch_id"]

@@ -11,7 +11,8 @@ from skyledger.operators.summary import last_readings
 from skyledger.schema import HOUR_KEY, LAST_READ, LAST_READING_COLUMNS, typed
 from skyledger.sinks.table import KeyedTable, id_ranges
 from skyledger.sources.tables import load
-from skyledger.streaming.replay import each_batch, replayed
+from skyledger.streaming.replay import replayed
+from skyledger.streaming.running import each_batch
 
 
 class LatestConditions:

@@ -1,57 +1,13 @@
 """Running a streaming job over a stored table, as if its rows were arriving."""
 
 from collections.abc import Callable
-from typing import Protocol
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.types import StructType
 
-from skyledger.sinks.table import KeyedTable
+from skyledger.streaming.running import StreamingJob, catch_up
 from skyledger.workspace import new_folder
 
-_ADAPTIVE = "spark.sql.adaptive.enabled"
-
-
-class StreamingJob(Protocol):
-    """What all streaming jobs offer. ``table`` is the one they keep current."""
-
-    table: KeyedTable
-
-    def writer(self, *streams: DataFrame) -> DataStreamWriter:
-        """The job over its input streams, ready for a checkpoint location and a trigger."""
-
-    def read(self) -> DataFrame:
-        """The result so far."""
-
-
-def each_batch(stream: DataFrame, handle: Callable[[DataFrame], object]) -> DataStreamWriter:
-    """A writer that hands every batch of new or changed rows to ``handle``."""
-    adaptive = stream.sparkSession.conf.get(_ADAPTIVE)
-
-    def run(batch: DataFrame, number: int) -> None:
-        # A stateful stream turns adaptive execution off in its own copy of the session. The handler's
-        # writes are plain batch jobs and need it to size their files.
-        settings = batch.sparkSession.conf
-        for_the_stream = settings.get(_ADAPTIVE)
-        settings.set(_ADAPTIVE, adaptive)
-        try:
-            handle(batch)
-        finally:
-            settings.set(_ADAPTIVE, for_the_stream)
-
-    return stream.writeStream.outputMode("update").foreachBatch(run)
-
-
-def catch_up(writer: DataStreamWriter, checkpoint: str) -> None:
-    """Start a job from its saved progress, let it work off what has arrived, and stop it."""
-    query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
-    try:
-        query.awaitTermination()
-    finally:
-        query.stop()
-
 
 class Replay:
     """Inboxes and saved progress for one streaming job, in a folder of its own."""
@@ -60,22 +16,26 @@ class Replay:
         self._job = job
         self._folder = folder
 
+    def run(self, *tables: DataFrame, deliveries: int = 3) -> None:
+        """Deliver whole tables in order of ``fetched_at``, with a stop and a restart between deliveries."""
+        for period in _periods(tables[0], deliveries):
+            self.deliver(*(table.where(period) for table in tables))
+
     def deliver(self, *arrivals: DataFrame) -> None:
         """Put rows into the inbox of each of the job's streams, and let the job work them off."""
         for number, rows in enumerate(arrivals):
-            rows.write.parquet(f"{self._folder}/inbox-{number}", mode="append")
-        self.resume(*(rows.schema for rows in arrivals))
+            rows.write.parquet(self._inbox(number), mode="append")
+        self.resume(*arrivals)
 
-    def resume(self, *schemas: StructType) -> None:
-        """Start the job on inboxes with these schemas, from its saved progress, and stop it once it has caught up."""
+    def resume(self, *tables: DataFrame) -> None:
+        """Let the job catch up with what has been delivered of these tables."""
         spark = self._job.table.spark
-        streams = [spark.readStream.schema(s).parquet(f"{self._folder}/inbox-{n}") for n, s in enumerate(schemas)]
-        catch_up(self._job.writer(*streams), f"{self._folder}/progress")
+        streams = [spark.readStream.schema(table.schema).parquet(self._inbox(n)) for n, table in enumerate(tables)]
+        tasks = max(spark.sparkContext.defaultParallelism, tables[0].rdd.getNumPartitions())
+        catch_up(self._job, *streams, progress=f"{self._folder}/progress", max_partitions=tasks)
 
-    def run(self, *tables: DataFrame, deliveries: int = 3) -> None:
-        """Deliver whole tables in order of ``fetched_at``, with a stop and a restart between deliveries."""
-        for period in _periods(tables[0], deliveries):
-            self.deliver(*(table.where(period) for table in tables))
+    def _inbox(self, number: int) -> str:
+        return f"{self._folder}/inbox-{number}"
 
 
 def replayed(job_in: Callable[[SparkSession, str], StreamingJob], *tables: DataFrame) -> DataFrame:

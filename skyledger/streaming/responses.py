@@ -16,7 +16,8 @@ from skyledger.sinks.quarantine import Quarantine
 from skyledger.sinks.table import KeyedTable, day_table
 from skyledger.sources.payloads import call_failed
 from skyledger.sources.tables import load, load_all
-from skyledger.streaming.replay import Replay, each_batch, replayed
+from skyledger.streaming.replay import Replay, replayed
+from skyledger.streaming.running import each_batch
 from skyledger.workspace import new_folder
 
 

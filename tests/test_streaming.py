@@ -12,7 +12,7 @@ from skyledger.streaming.history import DaylightJoin, HourlyHistory
 from skyledger.streaming.locations import FeedSilences, LatestConditions
 from skyledger.streaming.replay import Replay
 from skyledger.streaming.responses import ContinuousRefresh, ServiceHealth
-from tests.builders import at, epoch, frame, reading, response, rows_of
+from tests.builders import at, epoch, frame, reading, response, rows_of, setting
 from tests.comparing import assert_same_rows, run_sql
 
 
@@ -32,7 +32,7 @@ def deliver_roughly(job, folder: str, tables: list, monkeypatch) -> None:
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="power cut"):
         patch.setattr(VersionedFolder, "publish", publish_and_crash)
         replay.deliver(*(table.where(lot > 3) for table, lot in zip(tables, lots)))
-    replay.resume(*(table.schema for table in tables))
+    replay.resume(*tables)
 
 
 @pytest.mark.parametrize(
@@ -91,3 +91,10 @@ def test_a_limit_on_lateness_ignores_only_what_comes_later(spark, tmp_path):
         rows = [response(number, fetched_at=at(fetched)) for number, fetched in arrivals.items()]
         Replay(job, str(tmp_path)).deliver(frame("forecast_responses", rows))
     assert rows_of(job.read(), "calls") == [(1,)] * 8
+
+
+def test_a_small_replay_keeps_few_state_stores_and_leaves_the_session_as_it_was(spark, tmp_path):
+    with setting("spark.sql.shuffle.partitions", "5000"):
+        Replay(FeedSilences(spark, str(tmp_path)), str(tmp_path)).deliver(frame("daily_sun", [reading(0)]))
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "5000"
+    assert len(list(tmp_path.glob("progress/state/0/[0-9]*"))) == spark.sparkContext.defaultParallelism
