@@ -22,9 +22,9 @@ _SCORES = {
 }
 FEATURES = tuple(_SCORES.values())
 
-# Grids for the analogue search, in standard deviations. Days in one cell of the finest are as good
-# as equal, and the coarsest holds everything.
-_GRID_SIDES = (0.005, 0.015, 0.04, 0.1, 0.25, 0.6, 1.5, 4.0, 12.0, 1e9)
+# Grids for the analogue search, in standard deviations. The finest is about one stored decimal wide,
+# and the coarsest holds everything.
+_GRID_SIDES = (0.001, 0.005, 0.015, 0.04, 0.1, 0.25, 0.6, 1.5, 4.0, 12.0, 1e9)
 
 Centre = Sequence[float]
 
@@ -39,10 +39,9 @@ def analogues(days: DataFrame, count: int = 5) -> DataFrame:
 
     Distances are true, but a nearer day just outside the searched block of cells can be missed.
     """
-    # Among days that are as good as equal, twice ``count`` leave enough for any location's probe.
-    spot = [F.floor(F.col(name) / _GRID_SIDES[0]) for name in FEATURES]
-    per_location = top_rows(days, [*spot, "location_id"], ["date"], count, "turn")
-    distinct = pinned(top_rows(per_location, spot, ["turn", "location_id"], 2 * count, "seat").drop("turn", "seat"))
+    # Equal days tie. Taken from the locations in turn, twice ``count`` of them serve any probe as well as all.
+    per_location = top_rows(days, [*FEATURES, "location_id"], ["date"], count, "turn")
+    distinct = pinned(top_rows(per_location, FEATURES, ["turn", "location_id"], 2 * count, "seat").drop("turn", "seat"))
     probes = newest(days, ["location_id"], ["date"])
     pairs = (
         nearby_candidates(probes, distinct, FEATURES, _GRID_SIDES, crowd=count + 1)
