@@ -35,7 +35,9 @@ def response_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def body_hours(requests: DataFrame, responses: DataFrame) -> DataFrame:
     """Every hour in the usable answers to accepted requests, padding included, in raw units."""
-    return payloads.unnest_hours(_located_bodies(requests, responses)).withColumn("date", utc_date("time"))
+    # A body is smaller than its hours, so it is the one to shuffle.
+    decoded = payloads.decode_responses(_with_location(responses, requests))
+    return payloads.unnest_hours(decoded).withColumn("date", utc_date("time"))
 
 
 def hourly_unnest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,7 +55,7 @@ def body_sun_times(requests: DataFrame, responses: DataFrame) -> DataFrame:
     """Every day in the usable answers to accepted requests, with its UTC and local date and sun times."""
     dates = {"date": utc_date("time"), "local_date": utc_date("double(time) + utc_offset_seconds")}
     return (
-        payloads.unnest_days(_located_bodies(requests, responses))
+        _with_location(payloads.unnest_days(payloads.decode_responses(responses)), requests)
         .withColumns({**dates, **sun_columns()})
         .select("response_id", "location_id", *dates, "sunrise_iso", "sunset_iso", "daylight_hours")
     )
@@ -100,6 +102,6 @@ def payload_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return carried_variables(load(spark, data_dir, "forecast_responses"))
 
 
-def _located_bodies(requests: DataFrame, responses: DataFrame) -> DataFrame:
-    locations = accepted_requests(requests).select("request_id", "location_id")
-    return payloads.decode_responses(responses.join(locations, "request_id"))
+def _with_location(rows: DataFrame, requests: DataFrame) -> DataFrame:
+    """The rows of accepted requests, with their ``location_id``."""
+    return rows.join(accepted_requests(requests).select("request_id", "location_id"), "request_id")
