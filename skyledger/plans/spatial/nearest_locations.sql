@@ -2,7 +2,7 @@ SELECT pair.location_id,
        (row_number() OVER (PARTITION BY pair.location_id ORDER BY round(distance_km * 1000), other_id))::INT
            AS neighbour_rank,
        other_id AS neighbour_id, distance_km,
-       CASE WHEN NOT isnan(there.elevation - here.elevation) THEN there.elevation - here.elevation END
+       CASE WHEN (there.elevation - here.elevation) {{is_a_number}} THEN there.elevation - here.elevation END
            AS elevation_difference
 FROM ({{location_distances}}) AS pair
 JOIN locations AS here ON here.location_id = pair.location_id

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.functions.times import parse_day
+from skyledger.schema import typed
 
 # The only units and time format that the summary can convert.
 EXPECTED_UNITS = {"temperature_unit": "fahrenheit", "wind_speed_unit": "kn", "precipitation_unit": "inch"}
@@ -79,8 +80,9 @@ def read_settings(spark: SparkSession, path: str, **overrides: str | None) -> Da
     Members are named like the columns of ``forecast_requests``, and ``overrides`` replace them in
     every request. Without a ``location_id``, one is derived from the coordinates.
     """
-    texts = [*PARAMETERS[2:], "save_choice", "csv_name"]
-    schema = "location_id bigint, latitude double, longitude double, " + ", ".join(f"{name} string" for name in texts)
+    coordinates = ("latitude", "longitude")
+    texts = [name for name in (*PARAMETERS, "save_choice", "csv_name") if name not in coordinates]
+    schema = f"location_id bigint, {typed(coordinates, 'double')}, {typed(texts, 'string')}"
     settings = (
         spark.read.json(path, schema, multiLine=True, mode="FAILFAST")
         .withColumns({name: F.lit(value) for name, value in overrides.items() if value is not None})

@@ -31,7 +31,7 @@ class Replay:
         """Let the job catch up with what has been delivered of these tables."""
         spark = self._job.table.spark
         streams = [spark.readStream.schema(table.schema).parquet(self._inbox(n)) for n, table in enumerate(tables)]
-        tasks = max(spark.sparkContext.defaultParallelism, tables[0].rdd.getNumPartitions())
+        tasks = max(spark.sparkContext.defaultParallelism, len(tables[0].inputFiles()))
         catch_up(self._job, *streams, progress=f"{self._folder}/progress", max_partitions=tasks)
 
     def _inbox(self, number: int) -> str:
