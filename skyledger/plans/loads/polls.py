@@ -31,11 +31,14 @@ def merge_polls(readings: DataFrame, table: KeyedTable) -> None:
 
 
 def hourly_current_merge(
-    spark: SparkSession, data_dir: str, first_month: datetime.date = datetime.date(2024, 12, 1)
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    first_month: datetime.date = datetime.date(2024, 12, 1),
 ) -> DataFrame:
     """Build the table of current hours from one month's polls, then the later ones, then a late backfill."""
     readings = load(spark, data_dir, "hourly_readings")
-    table = hour_table(spark, new_folder(spark, "current-hours"), CURRENT_HOURS_SCHEMA)
+    table = hour_table(spark, output or new_folder(spark, "current-hours"), CURRENT_HOURS_SCHEMA)
     start, end = month_bounds(first_month)
     fetched_at = F.col("fetched_at")
     for period in ((fetched_at >= start) & (fetched_at < end), fetched_at >= end, fetched_at < start):
@@ -56,24 +59,27 @@ def summarise_touched_days(readings: DataFrame, sun: DataFrame, since: datetime.
     return summarise(attach_sun(current_hours(readings), days, ["location_id"]), ["location_id"])
 
 
-def upsert_with_actions(batch: DataFrame, table: KeyedTable) -> DataFrame:
-    """Upsert days, and return the table with what happened to each row: inserted, replaced or kept."""
+def with_actions(days: DataFrame, batch: DataFrame, before: DataFrame) -> DataFrame:
+    """The days after an upsert, each with what the batch did to it: inserted, replaced or kept."""
     keys = list(DAY_KEY)
-    batch = pinned(batch)
-    before = table.read_near(batch).selectExpr(*keys, "'replaced' AS action")
-    table.upsert(batch)
-    actions = batch.select(*keys).join(before, keys, "left").fillna("inserted", "action")
-    return table.read().join(actions, keys, "left").fillna("kept", "action").selectExpr(*keys, "action", *VALUE_COLUMNS)
+    known = before.selectExpr(*keys, "'replaced' AS action")
+    actions = batch.select(*keys).join(known, keys, "left").fillna("inserted", "action")
+    return days.join(actions, keys, "left").fillna("kept", "action").selectExpr(*keys, "action", *VALUE_COLUMNS)
 
 
 def summary_incremental_upsert(
-    spark: SparkSession, data_dir: str, since: datetime.datetime = datetime.datetime(2024, 12, 20, tzinfo=datetime.UTC)
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    since: datetime.datetime = datetime.datetime(2024, 12, 20, tzinfo=datetime.UTC),
 ) -> DataFrame:
     """Recompute only the days that recent polls touched, and upsert them into a copy of the stored days."""
     readings, sun, stored = load_all(spark, data_dir, "hourly_readings", "daily_sun", "stored_weather")
-    table = day_table(spark, new_folder(spark, "weather"))
+    table = day_table(spark, output or new_folder(spark, "weather"))
     table.create_if_absent(stored)
-    return upsert_with_actions(with_sun_instants(summarise_touched_days(readings, sun, since)), table)
+    batch = pinned(with_sun_instants(summarise_touched_days(readings, sun, since)))
+    table.upsert(batch)
+    return with_actions(table.read(), batch, stored)
 
 
 def compare_days(stored: DataFrame, fresh: DataFrame) -> DataFrame:

@@ -5,10 +5,16 @@ import itertools
 import pytest
 
 from skyledger.operators.revisions import current_hours
-from skyledger.plans.daily.ranges import Digest
+from skyledger.plans.daily.ranges import Digest, range_summary
 from skyledger.plans.loads import refresh
+from skyledger.plans.loads.archive import weather_table_csv_archive
 from skyledger.plans.loads.backlog import Backlog
-from skyledger.plans.loads.polls import CURRENT_HOURS_SCHEMA, merge_polls, summarise_touched_days
+from skyledger.plans.loads.polls import (
+    CURRENT_HOURS_SCHEMA,
+    merge_polls,
+    summarise_touched_days,
+    summary_incremental_upsert,
+)
 from skyledger.plans.quality.hours import limit_quarantine, limit_tables, offences, read_limits
 from skyledger.sinks.csv_export import NamedExports
 from skyledger.sinks.quarantine import Quarantine
@@ -28,6 +34,7 @@ from tests.builders import (
     stored,
     write_tables,
 )
+from tests.comparing import assert_same_rows
 
 MEAN = "avg_temperature_2m_24h"
 REFRESHED = [
@@ -73,6 +80,19 @@ def test_a_refresh_sets_rejects_aside_and_can_be_run_again(spark, folder, tmp_pa
     ]
 
 
+def test_summarising_without_saving_still_sets_broken_bodies_aside(spark, folder, tmp_path):
+    days = range_summary(spark, folder, quarantine=str(tmp_path))
+    assert rows_of(days, "response_id") == [(5,), (5,), (9,), (9,)]
+    assert rows_of(Quarantine(spark, str(tmp_path)).responses.read(), "response_id", "reason") == [(7, "not_json")]
+
+
+@pytest.mark.parametrize("job", [refresh.range_export_csv, summary_incremental_upsert, weather_table_csv_archive])
+def test_running_again_into_the_same_place_changes_nothing(spark, samples, tmp_path, job):
+    first, second = (job(spark, str(samples / "sf0.001"), str(tmp_path)).toArrow() for _ in range(2))
+    assert first.num_rows > 0
+    assert_same_rows(second, first)
+
+
 def test_a_rerun_without_days_empties_its_request_in_the_export(spark, tmp_path):
     responses = [response(1, content()), response(2, content(days=0)), response(3, content(), request_id=2)]
     export = refresh.request_export(spark, str(tmp_path))

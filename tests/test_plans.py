@@ -9,10 +9,14 @@ from pyspark.sql import functions as F
 from skyledger.catalogue import jobs
 from skyledger.operators import proximity
 from skyledger.operators.joins import lookup
+from skyledger.plans.daily.ranges import Digest
 from skyledger.plans.daily.summaries import summarise_period
+from skyledger.plans.ingest.bodies import body_hours
 from skyledger.sources.tables import load_all
 from tests.builders import day, setting
 
+SLOW_PATHS = "Cartesian|NestedLoop|Broadcast|Python|InArrow|InPandas"
+
 
 @pytest.fixture(scope="module", autouse=True)
 def large_tables():
@@ -50,10 +54,12 @@ def test_a_period_reaches_the_scans_and_unused_variables_are_not_read(spark, sam
     assert "weather_code" not in text
 
 
-@pytest.mark.parametrize("job", ["range_summary", "sun_unnest"])
-def test_a_body_is_decoded_once(plan, job):
-    text = plan(job, "formatted")
-    assert (text.count("from_json("), text.count("parseJson(")) == (1, 1)
+def test_a_body_is_decoded_once_and_inside_the_jvm(spark, samples, plan):
+    requests, responses = load_all(spark, str(samples / "sf0.001"), "forecast_requests", "forecast_responses")
+    for job in (Digest.of(responses).requested_days(requests), body_hours(requests, responses), "sun_unnest"):
+        text = plan(job, "formatted")
+        assert (text.count("from_json("), text.count("parseJson(")) == (1, 1)
+        assert not re.search(SLOW_PATHS, text)
 
 
 @pytest.mark.parametrize(
@@ -70,7 +76,7 @@ def test_a_body_is_decoded_once(plan, job):
     ],
 )
 def test_joins_are_by_key_with_no_forced_broadcast_and_no_python(plan, job):
-    assert not re.search("Cartesian|NestedLoop|Broadcast|Python|InArrow|InPandas", plan(job))
+    assert not re.search(SLOW_PATHS, plan(job))
 
 
 def test_a_lookup_of_own_aggregates_splits_a_hot_key(spark, plan):
