@@ -48,12 +48,14 @@ def words_of(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(WORD), 0)
 
 
+def ordered_id() -> Column:
+    """``doc_id`` as ``id``, with NULL after all others."""
+    return F.coalesce(F.col("doc_id").cast("long"), F.lit(LAST_ID)).alias("id")
+
+
 def row_key() -> list[Column]:
-    """Tells documents apart even if their ids repeat or are NULL. A NULL id sorts after all others."""
-    return [
-        F.coalesce(F.col("doc_id").cast("long"), F.lit(LAST_ID)).alias("id"),
-        F.xxhash64(text_or_empty()).alias("text_hash"),
-    ]
+    """Tells documents apart even if their ids repeat or are NULL."""
+    return [ordered_id(), F.xxhash64(text_or_empty()).alias("text_hash")]
 
 
 def boxed(rows: DataFrame, *working: Column | str) -> DataFrame:
