@@ -3,9 +3,18 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skyledger.llm.bpe import Vocabulary, decode, encode
 from skyledger.llm.frames import read_table
+from skyledger.llm.jaccard import group_near_duplicates
+from skyledger.llm.packing import plan_batches
+from skyledger.llm.quality import judge_documents, measure_texts
+from skyledger.llm.shingles import Similarity
 from skyledger.llm.substrings import remove_repeated_passages
 from skyledger.llm.suffix_dedup import remove_repeated_bytes
+from skyledger.llm.toxicity import is_held_out, score_toxicity, train_toxicity
+from skyledger.llm.urls import ALLOW, BLOCK, is_junk_page, judge_urls
+
+URL_RULES = {"org/": ALLOW, "example.org/es/": BLOCK, "example.org/en/1": BLOCK, "com/fr/": ALLOW, "com/de/": BLOCK}
 
 
 def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,5 +30,50 @@ def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return cut.select("doc_id", "n_bytes", "n_removed", n_spans, F.sha2("kept_bytes", 256).alias("kept_sha256"))
 
 
+def jaccard_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group, where documents link that share 90% of their three-word shingles."""
+    return group_near_duplicates(_texts(spark, data_dir), Similarity(shingle_words=3, percent=90)).drop("text")
+
+
+def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's token ids under the 50k vocabulary in ``$TOKENIZER_DIR``, and the bytes they decode to."""
+    vocabulary = Vocabulary.load()
+    tokens = decode(encode(_texts(spark, data_dir), vocabulary), vocabulary)
+    digests = F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")
+    return tokens.select("doc_id", "n_tokens", *digests)
+
+
+def host_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's quality counts, and whether it and its source pass the rules."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "source", "text")
+    judged = judge_documents(measure_texts(docs).drop("text"), host="source")
+    counts = "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"
+    return judged.select("doc_id", *counts, "base_failed", "kept", "host_failure_rate")
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each page's verdict by ``URL_RULES``, or else by whether pages of its path template tend to be junk."""
+    pages = read_table(spark, data_dir, "pages")
+    labelled = pages.select("url", is_junk_page(F.col("html")).alias("bad"))
+    return judge_urls(pages.select("page_id", "url"), URL_RULES, labelled)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity under a model that has not seen the labels of the held-out ones."""
+    docs = _texts(spark, data_dir)
+    scored = score_toxicity(docs, train_toxicity(docs, training_labels(spark, data_dir)))
+    return scored.select("doc_id", is_held_out(F.col("doc_id")).alias("held_out"), "score", "predicted")
+
+
+def length_bucket_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The batch of every sequence of up to 4,096 tokens of the documents, under the 50k vocabulary."""
+    return plan_batches(encode(_texts(spark, data_dir), Vocabulary.load()).select("doc_id", "n_tokens"))
+
+
+def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The labels that are not held out."""
+    return read_table(spark, data_dir, "labels").where(~is_held_out(F.col("doc_id")))
+
+
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "documents").select("doc_id", "text")
