@@ -1,6 +1,8 @@
 """A toxicity classifier over character n-grams, scaled by naive Bayes log-count ratios.
 
-The method is that of Wang and Manning (ACL 2012) with a logistic loss, so that scores are probabilities.
+The method is that of Wang and Manning (ACL 2012) with a logistic loss. N-grams lie within a word and the
+spaces around it. A feature's value is the square root of its rate in the text, so that a stray word in a
+long text counts for little.
 Both the counting and the fit run on Spark over all labelled rows; only the model leaves the cluster.
 """
 
@@ -12,62 +14,60 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct
-from pyspark.ml.linalg import Vectors
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import IntegerType, StructField, StructType
 
-from skyledger.llm.arrays import (
-    GOLDEN,
-    batch_slices,
-    differs_from_previous,
-    fits_in_text,
-    list_array,
-    offsets_of,
-    text_slices,
-)
+from skyledger.llm.arrays import GOLDEN, batch_slices, list_array, text_slices
 from skyledger.llm.frames import attach, boxed, settled, text_or_empty, unboxed
 
-GRAM_LENGTHS = (3, 4, 5)
-HASH_BITS = 22
+GRAM_LENGTHS = range(4, 9)
+HASH_BITS = 23
 
 # One value beyond all hashes, under which the documents themselves are counted.
 _ALL_DOCUMENTS = 1 << HASH_BITS
 # The G statistic that chance exceeds once in a thousand times.
 _SIGNIFICANT = 10.83
+# Rates are per so many characters, and a text counts as so much longer, lest a single word have a huge rate.
+_RATE_CHARS, _EXTRA_CHARS = 1000, 200
+# ASCII punctuation and control characters read as spaces.
+_SEPARATORS = bytes(byte if byte > 127 or chr(byte).isalnum() else ord(" ") for byte in range(256))
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The log-odds of a text are ``bias`` plus the weight of each n-gram hash that it holds, however often."""
+    """The log-odds of a text are ``bias`` plus, for each n-gram hash in ``features``, its value times its weight."""
 
     features: np.ndarray
     weights: np.ndarray
     bias: float
 
     def score(self, text: Column) -> Column:
-        """The probability that the whole text is toxic. It depends on the text alone; NULL counts as empty."""
+        """How likely the whole text is to be toxic, from 0 to 1. It depends on the text alone; NULL counts as empty."""
 
         def scores(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             columns = _column_table(self.features)
             for batch in batches:
                 log_odds = []
                 for texts in text_slices(batch):
-                    row, column = _present(texts, columns)
-                    log_odds.append(self.bias + np.bincount(row, self.weights[column], len(texts)))
+                    row, column, value = _feature_values(texts, columns)
+                    log_odds.append(self.bias + np.bincount(row, value * self.weights[column], len(texts)))
                 yield pa.array(np.exp(-np.logaddexp(0, -np.concatenate(log_odds))))
 
         return F.arrow_udf(scores, "double")(F.coalesce(text, F.lit("")).cast("binary"))
 
 
 def train_toxicity(
-    docs: DataFrame, labels: DataFrame, max_features: int = 4096, smoothing: float = 1.0, penalty: float = 1.0
+    docs: DataFrame, labels: DataFrame, max_features: int = 16_384, smoothing: float = 1.0, penalty: float = 10.0
 ) -> ToxicityModel:
     """Learn from the documents for whose ``doc_id`` the labels have a ``toxic`` of 0 or 1.
 
     Other labels, NULL among them, are ignored; where labels disagree, 1 wins. A repeated document row counts
-    each time. The model keeps the ``max_features`` n-grams that tell the classes apart most significantly.
-    If none does, as with no labels or one class, every text scores the smoothed share of toxic labels.
+    each time. The rarer class is weighted halfway, on a log scale, up to the other. The model keeps the
+    ``max_features`` n-grams that tell the classes apart most significantly. If none does, as with no labels or
+    one class, every text scores the smoothed share of toxic labels.
     """
     known = labels.where(F.col("toxic").isin(0, 1)).groupBy("doc_id").agg(F.max("toxic").cast("int").alias("label"))
     texts = docs.select("doc_id", text_or_empty().cast("binary").alias("content"))
@@ -85,8 +85,11 @@ def train_toxicity(
     # Smoothing in proportion to the class sizes gives an n-gram that was never seen the ratio 1.
     pseudo_share = smoothing / (n_clean + n_toxic)
     ratios = np.log((toxic / n_toxic + pseudo_share) / (clean / n_clean + pseudo_share))
-    regression = LogisticRegression(regParam=penalty / (n_clean + n_toxic), standardization=False, maxIter=40, tol=1e-4)
-    fitted = regression.fit(_scaled_vectors(labelled, features, ratios))
+    schema = StructType([StructField("label", IntegerType()), StructField("features", VectorUDT())])
+    vectors = settled(labelled.mapInArrow(partial(_vector_batches, features, ratios), schema).hint("rebalance"))
+    weighted = vectors.withColumn("weight", F.when(F.col("label") == 1, math.sqrt(n_clean / n_toxic)).otherwise(1.0))
+    regression = LogisticRegression(weightCol="weight", standardization=False, maxIter=40, tol=1e-4)
+    fitted = regression.setRegParam(penalty / (n_clean + math.sqrt(n_clean * n_toxic))).fit(weighted)
     return ToxicityModel(features, fitted.coefficients.toArray() * ratios, fitted.intercept)
 
 
@@ -120,65 +123,65 @@ def _g_statistic(n_clean: int, n_toxic: int) -> Column:
     return 2 * (apart - log_likelihood(F.lit(n_clean).cast("long"), F.lit(n_toxic).cast("long")))
 
 
-def _scaled_vectors(labelled: DataFrame, features: np.ndarray, ratios: np.ndarray) -> DataFrame:
-    """Sparse vectors that have an n-gram's log-count ratio where the text holds it."""
-    present = labelled.mapInArrow(partial(_column_batches, features), "label int, columns array<int>")
-    rows = settled(present.hint("rebalance")).withColumn("columns", F.col("columns").cast("array<string>"))
-    names = [str(column) for column in range(len(features))]
-    vectors = CountVectorizerModel.from_vocabulary(names, "columns", "present").transform(rows)
-    scaling = ElementwiseProduct(scalingVec=Vectors.dense(ratios), inputCol="present", outputCol="features")
-    return scaling.transform(vectors).select("label", "features")
-
-
-def _hashed_grams(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each n-gram length, the row and the hash of every n-gram of the lower-cased texts."""
-    padded = [f" {text.decode(errors='replace').lower()} " for text in texts.to_pylist()]
-    offsets = offsets_of([len(text) for text in padded])
-    rows = np.repeat(np.arange(len(padded)), np.diff(offsets))
-    # Line breaks, tabs and other control characters read as spaces.
-    characters = np.maximum(np.frombuffer("".join(padded).encode("utf-32-le"), "<u4"), 0x20).astype(np.uint64)
-    hashes = characters * np.uint64(GOLDEN)
+def _hashed_grams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The row and the hash of every n-gram of the lower-cased texts, and the length of each text."""
+    padded = [f" {text.translate(_SEPARATORS).decode(errors='replace').lower()} " for text in texts.to_pylist()]
+    lengths = np.array([len(text) for text in padded])
+    characters = np.frombuffer("".join(padded).encode("utf-32-le"), "<u4").astype(np.uint64)
+    solid = characters != ord(" ")
+    hashes, in_word, found = characters * np.uint64(GOLDEN), np.ones(len(characters) - 1, bool), []
     for length in range(2, max(GRAM_LENGTHS) + 1):
         hashes = (hashes[:-1] + characters[length - 1 :]) * np.uint64(GOLDEN)
         if length in GRAM_LENGTHS:
-            fits = fits_in_text(offsets, length)
-            yield rows[: len(fits)][fits], (hashes[fits] >> (64 - HASH_BITS)).view(np.int64)
+            starts = np.flatnonzero(in_word)
+            found.append((starts, hashes[starts] >> (64 - HASH_BITS)))
+        in_word = in_word[:-1] & solid[length - 1 : -1]
+    starts, features = map(np.concatenate, zip(*found))
+    return np.repeat(np.arange(len(padded)), lengths)[starts], features.view(np.int64), lengths
 
 
-def _distinct(pairs: Iterator[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct pairs of a row and a number of ``HASH_BITS`` bits, in order."""
-    packed = np.sort(np.concatenate([row << HASH_BITS | value for row, value in pairs]))
-    packed = packed[differs_from_previous(packed)]
-    return packed >> HASH_BITS, packed & (_ALL_DOCUMENTS - 1)
+def _tally(row: np.ndarray, number: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct pairs of a row and a number of ``HASH_BITS`` bits in order, and how often each occurs."""
+    packed, counts = np.unique(row << HASH_BITS | number, return_counts=True)
+    return packed >> HASH_BITS, packed & (_ALL_DOCUMENTS - 1), counts
 
 
 def _column_table(features: np.ndarray) -> np.ndarray:
     """From every hash to its place among the features, or to -1."""
-    columns = np.full(_ALL_DOCUMENTS, -1, np.int32)
+    columns = np.full(_ALL_DOCUMENTS, -1, np.min_scalar_type(-1 - len(features)))
     columns[features] = np.arange(len(features))
     return columns
 
 
-def _present(texts: pa.Array, columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each row with each feature that its text holds."""
-    found = ((row, columns[feature]) for row, feature in _hashed_grams(texts))
-    return _distinct((row[column >= 0], column[column >= 0]) for row, column in found)
+def _feature_values(texts: pa.Array, columns: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The row, the column and the value of each feature that a text holds."""
+    row, feature, lengths = _hashed_grams(texts)
+    known = np.flatnonzero(columns[feature] >= 0)
+    row, column, counts = _tally(row[known], columns[feature[known]])
+    return row, column, np.sqrt(counts * _RATE_CHARS / (lengths[row] + _EXTRA_CHARS))
 
 
 def _count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """In how many of a task's documents of each class every n-gram hash occurs."""
     counts = np.zeros((_ALL_DOCUMENTS + 1) * 2, np.int32)
     for batch in batch_slices(batches, "content"):
         labels = batch["label"].to_numpy()
-        row, feature = _distinct(_hashed_grams(batch["content"]))
+        row, feature, _ = _tally(*_hashed_grams(batch["content"])[:2])
         np.add.at(counts, np.concatenate([feature * 2 + labels[row], _ALL_DOCUMENTS * 2 + labels]), np.int32(1))
     clean, toxic = counts[::2], counts[1::2]
-    seen = np.flatnonzero(clean | toxic)
+    seen = np.flatnonzero(np.logical_or(clean, toxic))
     yield pa.record_batch({"feature": seen, "clean": np.int64(clean[seen]), "toxic": np.int64(toxic[seen])})
 
 
-def _column_batches(features: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    columns = _column_table(features)
+def _vector_batches(
+    features: np.ndarray, ratios: np.ndarray, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Spark ML's sparse vectors of the feature values, each scaled by its log-count ratio."""
+    columns, vector = _column_table(features), to_arrow_type(VectorUDT.sqlType())
     for batch in batch_slices(batches, "content"):
-        row, column = _present(batch["content"], columns)
-        lists = list_array(column.astype(np.int32), np.searchsorted(row, np.arange(len(batch) + 1)))
-        yield pa.record_batch({"label": batch["label"], "columns": lists})
+        row, column, value = _feature_values(batch["content"], columns)
+        bounds = np.searchsorted(row, np.arange(len(batch) + 1))
+        sparse_kind, size = np.zeros(len(batch), np.int8), np.full(len(batch), len(features), np.int32)
+        parts = [sparse_kind, size, list_array(np.int32(column), bounds), list_array(value * ratios[column], bounds)]
+        vectors = pa.StructArray.from_arrays(parts, vector.names).cast(vector)
+        yield pa.record_batch({"label": batch["label"], "features": vectors})
