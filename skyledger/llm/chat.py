@@ -41,7 +41,7 @@ class ChatFormat:
     control_strings: tuple[str, ...]
 
     def __post_init__(self) -> None:
-        if any(not re.search(r"^[^&#0-9;][^&]*$|^##", control) for control in self.control_strings):
+        if any(not re.fullmatch("(##|[^&#0-9;])[^&]*", control) for control in self.control_strings):
             raise ValueError("a control string must not be empty or overlap a reference like '&#60;'")
 
     def escape(self, text: str) -> str:

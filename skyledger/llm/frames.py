@@ -11,7 +11,7 @@ from skyledger.workspace import pinned
 WORD = r"[^\x20\x09-\x0D]+"
 LAST_ID = 2**63 - 1
 ROW_KEY = ("id", "text_hash")
-BROADCAST_ROWS = 500_000
+BROADCAST_BYTES = 16 << 20
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -22,13 +22,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def settled(rows: DataFrame) -> DataFrame:
     """Checkpoint the rows and free the shuffle files behind them, which nothing needs for recovery any more."""
     saved = pinned(rows)
-    rows._jdf.queryExecution().toRdd().cleanShuffleDependencies(True)
+    rows._jdf.queryExecution().toRdd().cleanShuffleDependencies(False)
     return saved
 
 
 def attach(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join a table of fixed-width rows: broadcast if a count shows it to be small, else with hot keys split."""
-    if table.count() <= BROADCAST_ROWS:
+    """Join a table with few rows per key: broadcast if it measures small, as JSON, and else with hot keys split."""
+    if (table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0) <= BROADCAST_BYTES:
         return rows.join(F.broadcast(table), list(keys), how)
     return lookup(rows, table, keys, how)
 

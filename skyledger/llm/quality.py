@@ -9,8 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.llm.frames import WORD, boxed, let, settled, text_or_empty, unboxed, words_of
-from skyledger.operators.joins import lookup
+from skyledger.llm.frames import WORD, attach, boxed, let, settled, text_or_empty, unboxed, words_of
 from skyledger.workspace import pinned
 
 SYMBOL = "[#*$%&|<>]"
@@ -77,7 +76,7 @@ def judge_documents(measured: DataFrame, host: str = "source", rules: QualityRul
     """Add ``base_failed``, ``kept`` and ``host_failure_rate`` to the result of ``measure_texts``.
 
     A document is kept if it passes the base rules and its host is kept. With a NULL host only the base rules
-    apply. Every row counts, repeated ones too. The rows are checkpointed, so drop the text first if it is not needed.
+    apply. Every row counts, repeated ones too. The rows are checkpointed, so first drop a text that is not needed.
     """
     judged = _judged(boxed(measured, *MEASURES), host, rules)
     return unboxed(judged, "base_failed", "kept", "host_failure_rate")
@@ -92,7 +91,7 @@ def _judged(measured: DataFrame, host: str, rules: QualityRules) -> DataFrame:
     rows = pinned(measured).withColumn("host", F.col("row").getField(host))
     verdicts = judge_hosts(rows, "host", rules).select("host", "host_failure_rate", "host_kept")
     kept = ~rules.fails_base() & F.coalesce("host_kept", F.lit(True))
-    return lookup(rows, verdicts, ["host"], "left").withColumns({"base_failed": rules.fails_base(), "kept": kept})
+    return attach(rows, verdicts, ["host"], "left").withColumns({"base_failed": rules.fails_base(), "kept": kept})
 
 
 def _beta_prior(hosts: DataFrame) -> tuple[float, float]:

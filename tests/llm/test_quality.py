@@ -3,6 +3,9 @@
 import random
 from collections import Counter
 
+import pytest
+
+from skyledger.llm import frames
 from skyledger.llm.quality import MEASURES, drop_low_quality, judge_documents, judge_hosts, measure_texts
 from tests.llm.corpora import awkward_rows, documents, keeps_clashing_columns, prose, with_clashing_columns, words
 
@@ -50,7 +53,9 @@ def test_a_bad_host_goes_whole_but_one_bad_page_does_not_condemn_a_host(spark):
     assert hosts["tiny"].host_failure_rate < 0.5 < hosts["spam"].host_failure_rate < 56 / 60
 
 
-def test_the_filter_returns_the_kept_rows_unchanged(spark):
+@pytest.mark.parametrize("broadcast_bytes", [0, frames.BROADCAST_BYTES])
+def test_the_filter_returns_the_kept_rows_unchanged(spark, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(frames, "BROADCAST_BYTES", broadcast_bytes)
     docs = with_clashing_columns(hosted(spark), "kept", "host", "n_words")
     kept = drop_low_quality(docs).collect()
     assert keeps_clashing_columns(kept)
