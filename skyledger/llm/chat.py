@@ -138,8 +138,8 @@ def audit_instruct(formatted: DataFrame) -> DataFrame:
     """
     parts = formatted.withColumn("conv_id", F.col("conv_id").cast("long"))
     divided = parts.where("n_parts > 1").repartition("conv_id").sortWithinPartitions("conv_id", "part")
-    schema = from_arrow_schema(_AUDIT)
-    return parts.where("n_parts = 1").mapInArrow(_audit_batches, schema).union(divided.mapInArrow(_audit_batches, schema))
+    whole, schema = parts.where("n_parts = 1"), from_arrow_schema(_AUDIT)
+    return whole.mapInArrow(_audit_batches, schema).union(divided.mapInArrow(_audit_batches, schema))
 
 
 def _audit_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

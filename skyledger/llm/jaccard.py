@@ -118,8 +118,8 @@ def _nodes(docs: DataFrame, similarity: Similarity) -> DataFrame:
     """One numbered row for each distinct text, with its least id, the size of its set and its signatures."""
     schema = "id long, text_key binary, size long, signatures array<long>"
     signed = _keyed_texts(docs).mapInArrow(partial(_sign_batches, similarity), schema)
-    distinct = signed.groupBy("text_key", "size").agg(F.min("id").alias("id"), F.first("signatures").alias("signatures"))
-    return settled(distinct.withColumn("node", F.monotonically_increasing_id()))
+    texts = signed.groupBy("text_key", "size").agg(F.min("id").alias("id"), F.first("signatures").alias("signatures"))
+    return settled(texts.withColumn("node", F.monotonically_increasing_id()))
 
 
 def _tile_members(nodes: DataFrame, similarity: Similarity) -> DataFrame:

@@ -107,7 +107,8 @@ def _shape(max_depth: int) -> Column:
     """The segments of ``path``, with what looks variable replaced by wildcards."""
     general = F.regexp_replace(F.regexp_replace(F.lower("path"), _IDENTIFIER, "<id>"), _NUMBER, "<n>")
     segments = F.array_remove(F.split(general, "/"), "")
-    return F.when(F.size(segments) > max_depth, F.array_append(F.slice(segments, 1, max_depth), "**")).otherwise(segments)
+    folded = F.array_append(F.slice(segments, 1, max_depth), "**")
+    return F.when(F.size(segments) > max_depth, folded).otherwise(segments)
 
 
 def _totals(rows: DataFrame, keys: list[str], prefix: str) -> DataFrame:

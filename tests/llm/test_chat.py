@@ -14,15 +14,17 @@ from tests.llm.corpora import prose, with_clashing_columns
 
 SCHEMA = "conv_id long, turn long, role string, text string"
 MESSAGES = [{"role": "user", "content": " Hi "}, {"role": "assistant", "content": "Yes"}]
-HOSTILE = st.lists(st.sampled_from([*INSTRUCT.control_strings, *"&#;<[/]>s\n😀", "&#60;", "&#38;", "INST"])).map("".join)
+FRAGMENTS = [*INSTRUCT.control_strings, *"&#;<[/]>s\n😀", "&#60;", "&#38;", "INST"]
+HOSTILE = st.lists(st.sampled_from(FRAGMENTS)).map("".join)
 
 
 @pytest.mark.parametrize(
     ("source", "expected"),
     [
-        ("{% for m in messages %}{{ loop.index }}{{ m.role | upper }}{{ ',' if not loop.last }}{% endfor %}", "1USER,2ASSISTANT"),
+        ("{% for m in messages %}{{ loop.index }}{{ ',' if not loop.last }}{% endfor %}", "1,2"),
+        ("{% for m in messages %}{{ m.role | upper }}{% endfor %}", "USERASSISTANT"),
         ("{{ '<' + messages[0]['content'] | trim + '>' ~ messages | length }}", "<Hi>2"),
-        ("{% if messages[-1].role in ['a', 'b'] %}x{% elif 5 % 2 == 1 and nothing or 2 - 1 %}y{% else %}z{% endif %}", "y"),
+        ("{% if messages[-1].role in ['a'] %}x{% elif 5 % 2 == 1 and nothing or 2 - 1 %}y{% else %}z{% endif %}", "y"),
         ("{% set a = 1 %}{% for m in messages %}{% set a = a + 1 %}{{ a }}{% endfor %}{{ a }}", "221"),
         ("a \n {#- it's a comment -#} \n b {{- '}}\\n' }} {{ messages[9].role | default('none') }}", "ab}}\n none"),
         ("{{ 'x' not in 'abc' }}{{ ['a', 'b'] | join('-') | replace('a', \"c\") }}", "Truec-b"),
@@ -41,7 +43,7 @@ def test_constants_are_folded_and_dead_branches_dropped():
 
 @pytest.mark.parametrize(
     "source",
-    ["{{ open('x') }}", "{{ 'a' * 9 }}", "{{ '%9d' % 1 }}", "{{ a | eval }}", "{% include 'x' %}", "{% if a %}", "{{ a"],
+    ["{{ open(x) }}", "{{ 'a' * 9 }}", "{{ '%9d' % 1 }}", "{{ a | eval }}", "{% include 'x' %}", "{% if a %}", "{{ a"],
 )
 def test_what_the_sandbox_lacks_is_refused(source):
     with pytest.raises(TemplateError):

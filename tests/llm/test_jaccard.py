@@ -28,7 +28,9 @@ def shingles(text, length):
 def linked_texts(texts, similarity):
     sets = {text: shingles(text, similarity.shingle_words) for text in texts if words(text)}
     return [
-        (a, b) for a, b in combinations(sets, 2) if 100 * len(sets[a] & sets[b]) >= similarity.percent * len(sets[a] | sets[b])
+        (a, b)
+        for a, b in combinations(sets, 2)
+        if 100 * len(sets[a] & sets[b]) >= similarity.percent * len(sets[a] | sets[b])
     ]
 
 
@@ -81,7 +83,7 @@ def test_linked_sets_share_more_signatures_than_they_may_ignore(similarity):
 
 
 def test_the_threshold_itself_links(spark):
-    ten, nine, eight = (" ".join(f"{prefix}{n}" for n in range(size)) for prefix, size in (("a", 10), ("a", 9), ("b", 8)))
+    ten, nine, eight = (" ".join(f"{stem}{n}" for n in range(size)) for stem, size in (("a", 10), ("a", 9), ("b", 8)))
     rows = [(1, ten), (2, nine), (3, eight), (4, f"{eight} b8")]
     found = group_near_duplicates(documents(spark, rows), Similarity(1, 90))
     assert dict(found.select("doc_id", "component_id").collect()) == {1: 1, 2: 1, 3: 3, 4: 4}

@@ -11,7 +11,7 @@ SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 
 
 def write_corpus(spark, folder, texts, labels):
-    rows = [(doc_id, text, None, f"host{n % 3}" if n else None, len(text or "")) for n, (doc_id, text) in enumerate(texts)]
+    rows = [(doc_id, text, None, (None, "a", "b")[n % 3], len(text or "")) for n, (doc_id, text) in enumerate(texts)]
     spark.createDataFrame(rows, SCHEMA).coalesce(2).write.parquet(str(folder / "documents.parquet"))
     spark.createDataFrame(labels, "doc_id long, toxic int").coalesce(1).write.parquet(str(folder / "labels.parquet"))
     return str(folder)
