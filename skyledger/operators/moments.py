@@ -17,16 +17,25 @@ class Moments(NamedTuple):
     covariance: np.ndarray
 
 
-def moments(rows: DataFrame, columns: Sequence[str]) -> Moments:
-    """The moments of columns that hold no missing values.
+def moments(rows: DataFrame, columns: Sequence[str], weight: str = "1D") -> Moments:
+    """The moments of columns, with each row counted by its ``weight``.
 
     They come from plain sums of products, which are several times faster than ``covar_pop`` for
-    every pair. Standardise first any column whose mean is large beside its spread.
+    every pair. Standardise first any column whose mean is large beside its spread. Values must not be missing.
     """
+    return _moments(rows, columns, f"try_divide(sum({weight} * {{}}), sum({weight}))")
+
+
+def pairwise_moments(rows: DataFrame, columns: Sequence[str]) -> Moments:
+    """The same for columns with NULLs: each figure is from the rows that have its columns, and 0 without any."""
+    return _moments(rows, columns, "avg({})")
+
+
+def _moments(rows: DataFrame, columns: Sequence[str], mean_of: str) -> Moments:
     products = [f"{a} * {b}" for a, b in combinations_with_replacement(columns, 2)]
-    sums = ", ".join(f"coalesce(sum({term}), 0D)" for term in (*columns, *products))
-    count, totals = rows.selectExpr("count(*)", f"array({sums}) AS totals").first()
-    mean, upper = np.split(np.array(totals) / max(count, 1), [len(columns)])
+    means = ", ".join(f"coalesce({mean_of.format(term)}, 0D)" for term in (*columns, *products))
+    count, figures = rows.selectExpr("count(*)", f"array({means}) AS means").first()
+    mean, upper = np.split(np.array(figures), [len(columns)])
     second = np.zeros((len(columns), len(columns)))
     second[np.triu_indices(len(columns))] = upper
     return Moments(count, mean, second + np.triu(second, 1).T - np.outer(mean, mean))
@@ -38,12 +47,32 @@ def weighted_sum(columns: Sequence[str], weights: Sequence[float], offset: float
     return F.expr(" + ".join([f"{float(offset)}D", *terms]))
 
 
-def fit_linear(rows: DataFrame, features: Sequence[str], target: str, penalty: float = 1.0) -> Column:
-    """Fit a ridge regression and return its prediction, which is 0 if there was nothing to learn from."""
-    count, mean, covariance = moments(rows, [*features, target])
-    ridge = np.eye(len(features)) * penalty / max(count, 1)
-    weights = np.linalg.solve(covariance[:-1, :-1] + ridge, covariance[:-1, -1])
-    return weighted_sum(features, weights, mean[-1] - weights @ mean[:-1])
+def fit_linear(rows: DataFrame, features: Sequence[str], target: str, penalty: float = 1.0, passes: int = 2) -> Column:
+    """Fit a robust ridge regression on all rows and return its prediction, which is 0 without any.
+
+    Each pass gives the rows Huber's weights by their distance from the median residual of the pass before.
+    A wild target then pulls no harder than an ordinary miss, while a large error that most rows share is learned.
+    """
+    prediction = F.lit(0.0)
+    for _ in range(passes):
+        missed = rows.withColumn("residual", F.col(target) - prediction)
+        low, median, high = _quartiles(missed, "residual").tolist()
+        # For normal errors the quartiles lie 1.35 standard deviations apart, which is Huber's usual limit.
+        limit = max(high - low, 1e-9)
+        weighted = missed.withColumn("weight", limit / F.greatest(F.abs(F.col("residual") - median), F.lit(limit)))
+        count, mean, covariance = moments(weighted, [*features, target], "weight")
+        ridge = np.eye(len(features)) * penalty / max(count, 1)
+        weights = np.linalg.solve(covariance[:-1, :-1] + ridge, covariance[:-1, -1])
+        prediction = weighted_sum(features, weights, mean[-1] - weights @ mean[:-1])
+    return prediction
+
+
+def _quartiles(rows: DataFrame, column: str) -> np.ndarray:
+    """Quartiles to about two digits, from counts in at most 142,000 logarithmic bins, whatever the order of rows."""
+    histogram = rows.groupBy(F.expr(f"rint(100 * signum({column}) * log1p(abs({column})))")).count().collect()
+    bins, counts = np.array(sorted(histogram) or [(0, 1)]).T
+    quartiles = bins[np.searchsorted(np.cumsum(counts), counts.sum() * np.array([0.25, 0.5, 0.75]))]
+    return np.sign(quartiles) * np.expm1(np.abs(quartiles) / 100)
 
 
 def standardise(rows: DataFrame, names: Mapping[str, str]) -> DataFrame:

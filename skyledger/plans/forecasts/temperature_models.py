@@ -1,7 +1,7 @@
 """Small regressions that improve and complete hourly temperatures.
 
-Each is fitted from one pass of covariances and applied as a column expression. Inputs are clipped
-and missing ones made neutral, so the feed's impossible values neither steer a fit nor break an estimate.
+Each is fitted robustly on all rows and applied as a column expression. Inputs are clipped and missing
+ones made neutral, so the feed's impossible values neither steer a fit nor break an estimate.
 """
 
 import datetime
@@ -23,8 +23,8 @@ from skyledger.workspace import pinned
 
 TRAINING_END = datetime.datetime(2024, 12, 25, tzinfo=datetime.UTC)
 
-# Differences beyond this many degrees Celsius are faults of the feed, not something to learn.
-_CREDIBLE_C = 8
+# As an input, a difference between air and soil says nothing more beyond this many degrees Celsius.
+_SOIL_CONTRAST_C = 8
 
 # A location's own bias gets half its weight at this many pairs. The errors within a poll move
 # together, so it takes several polls to tell a bias from one poll's luck.
@@ -50,11 +50,11 @@ def learn_bias(readings: DataFrame) -> BiasModel:
     pairs = pinned(
         forecasts_with_outcomes(readings, ["temperature_2m"])
         .withColumns({"error": F.expr("temperature_2m - outcome_temperature_2m"), **features})
-        .where(f"abs(error) <= {_CREDIBLE_C}")
+        .where("error IS NOT NULL")
         .select("location_id", "error", *features)
     )
     common = fit_linear(pairs, list(features), "error", penalty=_HALF_TRUST_PAIRS)
-    offset = F.sum(F.col("error") - common) / (F.count("*") + _HALF_TRUST_PAIRS)
+    offset = F.percentile_approx(F.col("error") - common, 0.5) * F.count("*") / (F.count("*") + _HALF_TRUST_PAIRS)
     return BiasModel(common, pairs.groupBy("location_id").agg(offset.alias("offset")))
 
 
@@ -81,8 +81,8 @@ def estimate_aloft(hours: DataFrame, training_end: datetime.datetime) -> DataFra
     surface = ["temperature_2m", "soil_temperature_0cm", "soil_temperature_6cm", "wind_speed_10m", "evapotranspiration"]
     calm = 1 / (1 + clipped("wind_speed_10m", 0, 30, otherwise=3) / 3)
     signs = {
-        "over_ground": clipped("temperature_2m - soil_temperature_0cm", -_CREDIBLE_C, _CREDIBLE_C),
-        "over_soil": clipped("temperature_2m - soil_temperature_6cm", -_CREDIBLE_C, _CREDIBLE_C),
+        "over_ground": clipped("temperature_2m - soil_temperature_0cm", -_SOIL_CONTRAST_C, _SOIL_CONTRAST_C),
+        "over_soil": clipped("temperature_2m - soil_temperature_6cm", -_SOIL_CONTRAST_C, _SOIL_CONTRAST_C),
         "drying": clipped("evapotranspiration", 0, 1),
         **_time_of_day(),
     }
@@ -93,7 +93,8 @@ def estimate_aloft(hours: DataFrame, training_end: datetime.datetime) -> DataFra
         .withColumns({"rise": F.expr("temperature_80m - temperature_2m"), **features})
     )
     earlier = f"time < {int(training_end.timestamp())}"
-    rise = fit_linear(used.where(f"{earlier} AND abs(rise) <= {_CREDIBLE_C}"), list(features), "rise")
+    examples = pinned(used.where(f"{earlier} AND rise IS NOT NULL").select(*features, "rise"))
+    rise = fit_linear(examples, list(features), "rise")
     return (
         used.where(f"temperature_80m IS NULL OR NOT {earlier}")
         .withColumn("estimate_c", F.col("temperature_2m") + rise)

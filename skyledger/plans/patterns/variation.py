@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.geo import is_placed
 from skyledger.functions.missing import present
-from skyledger.operators.moments import Moments, moments, standardise, weighted_sum
+from skyledger.operators.moments import Moments, moments, pairwise_moments, standardise, weighted_sum
 from skyledger.schema import AVERAGED, DAY_KEY, mean_name
 from skyledger.sources.tables import load, load_all
 from skyledger.workspace import pinned
@@ -60,7 +60,7 @@ def daily_principal_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def departures(locations: DataFrame, stored: DataFrame) -> DataFrame:
-    """Each day's traits less their normal for its place and month of the year; 0 where a trait is missing.
+    """Each day's traits less their normal for its place and month of the year; NULL where a trait is missing.
 
     The normal comes from the place's other days, so a fault cannot hide by shifting it, and leans
     on the place's latitude band where those are few.
@@ -80,7 +80,7 @@ def departures(locations: DataFrame, stored: DataFrame) -> DataFrame:
 
     def departure(name: str) -> str:
         others = f"{name}_sum - {name} + {_BAND_WEIGHT_DAYS} * {name}_band"
-        return f"coalesce({name} - ({others}) / ({name}_count - 1 + {_BAND_WEIGHT_DAYS}), 0D) AS {name}"
+        return f"{name} - ({others}) / ({name}_count - 1 + {_BAND_WEIGHT_DAYS}) AS {name}"
 
     known = " + ".join(f"int({name} IS NOT NULL)" for name in TRAITS)
     # There are at most 20 bands of 12 months.
@@ -96,12 +96,11 @@ def score_days(locations: DataFrame, stored: DataFrame) -> DataFrame:
     That distance is large for a mix of values that do not go together, even if each alone is
     plausible. The covariance is estimated twice, the second time without the first outliers.
     ``leading_trait`` is the trait farthest from normal and ``leading_deviation`` its signed distance
-    in standard deviations. A day without any trait gets no score.
+    in standard deviations. A missing trait counts as average, and a day without any gets no score.
     """
     traits = list(TRAITS)
     days = pinned(departures(locations, stored))
-    complete = days.where(f"known_traits = {len(traits)}")
-    typical = moments(complete.where(_mahalanobis(moments(complete, traits)) <= _TYPICAL_DISTANCE), traits)
+    typical = pairwise_moments(days.where(_mahalanobis(pairwise_moments(days, traits)) <= _TYPICAL_DISTANCE), traits)
     judged = F.col("known_traits") > 0
     verdict = {"score": F.when(judged, _mahalanobis(typical)), "oddest": F.when(judged, _oddest_trait(typical))}
     return days.withColumns(verdict).selectExpr(
@@ -135,7 +134,9 @@ def _oddest_trait(fitted: Moments) -> Column:
 
 def _mahalanobis(fitted: Moments) -> Column:
     spread = _spread(fitted)
-    # The small ridge keeps traits that almost duplicate each other from magnifying noise.
-    correlation = fitted.covariance / np.outer(spread, spread) + 0.02 * np.eye(len(spread))
-    whitening = np.linalg.inv(np.linalg.cholesky(correlation)) / spread
-    return F.sqrt(sum(weighted_sum(list(TRAITS), row, -row @ fitted.mean) ** 2 for row in whitening))
+    strengths, patterns = np.linalg.eigh(fitted.covariance / np.outer(spread, spread))
+    # Pairwise figures can give a pattern a negative strength. The small ridge also keeps traits that
+    # almost duplicate each other from magnifying noise.
+    whitening = (patterns / np.sqrt(np.maximum(strengths, 0) + 0.02)).T / spread
+    centred = [f"coalesce({name} - {mean}D, 0D)" for name, mean in zip(TRAITS, fitted.mean)]
+    return F.sqrt(sum(weighted_sum(centred, row) ** 2 for row in whitening))
