@@ -29,9 +29,10 @@ def chord_km(arc_km: float) -> float:
     return 2 * EARTH_RADIUS_KM * math.sin(arc_km / (2 * EARTH_RADIUS_KM))
 
 
-def distance_km(latitude: str, longitude: str, other_latitude: str, other_longitude: str) -> Column:
-    """The great-circle distance, by the haversine formula."""
-    north = f"pow(sin(radians({other_latitude} - {latitude}) / 2), 2)"
-    east = f"pow(sin(radians({other_longitude} - {longitude}) / 2), 2)"
-    haversine = f"{north} + cos(radians({latitude})) * cos(radians({other_latitude})) * {east}"
-    return F.expr(f"2 * {EARTH_RADIUS_KM} * asin(sqrt(least({haversine}, 1D)))")
+def distance_km(*coordinates: Column | str) -> Column:
+    """The great-circle distance from one latitude and longitude to another, by the haversine formula."""
+    latitude, longitude, to_latitude, to_longitude = (F.expr(c) if isinstance(c, str) else c for c in coordinates)
+    north = F.sin(F.radians(to_latitude - latitude) / 2) ** 2
+    east = F.sin(F.radians(to_longitude - longitude) / 2) ** 2
+    haversine = north + F.cos(F.radians(latitude)) * F.cos(F.radians(to_latitude)) * east
+    return 2 * EARTH_RADIUS_KM * F.asin(F.sqrt(F.least(haversine, F.lit(1.0))))

@@ -1,9 +1,13 @@
-"""The exact median of the values around a location.
+"""The exact median of the values around a location, selected from counts.
 
 Locations with the same circle form a *zone* and share its work. For each zone and date, the three
-values in the middle are enough to give every member the median of all but itself.
+values in the middle are enough to give every member the median of all but itself. They are found by
+adding up the histograms of the circle's cells and looking, in ever finer bins, only into the bins that
+hold the middle. No list of a circle's values is ever made.
 """
 
+from itertools import pairwise
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -12,31 +16,24 @@ from skyledger.operators.proximity import Neighbourhoods
 from skyledger.workspace import pinned
 
 _MIDDLES = range(3)
+# Nested bins: all values, whole units, 64ths of a unit, and single values.
+_BINS = ("0D", "double(floor(own))", "double(floor(own * 64))", "own")
 
 
-def with_neighbour_median(days: DataFrame, value: str, circles: Neighbourhoods, list_limit: int = 50_000) -> DataFrame:
+def with_neighbour_median(days: DataFrame, value: str, circles: Neighbourhoods) -> DataFrame:
     """Add the number of ``neighbours`` that have a row on the same date, and their ``neighbour_median``.
 
-    ``days`` has one ``value`` per location and date. Rows without neighbours are left out. A circle
-    of up to ``list_limit`` locations is sorted in memory; a larger one is counted out instead.
+    ``days`` has one ``value`` per location and date. Rows without neighbours are left out.
     """
     zones = pinned(
         circles.reach.groupBy("location_id")
-        .agg(F.expr("sort_array(collect_list(cell)) AS cells"), F.expr(f"sum(size) <= {list_limit} AS fits"))
+        .agg(F.expr("sort_array(collect_list(cell)) AS cells"))
         .withColumn("zone", F.expr("unhex(sha2(to_json(cells), 224))"))
     )
     dated = days.withColumns({"month": F.trunc("date", "month"), "own": F.col(value)})
     zoned = dated.join(zones.select("location_id", "zone"), "location_id")
-    wanted = (
-        zoned.select("zone", "month")
-        .distinct()
-        .join(zones.dropDuplicates(["zone"]), "zone")
-        .selectExpr("zone", "month", "fits", "explode(cells) AS cell")
-    )
     filed = dated.join(circles.members, "location_id")
-    middles = _sorted_middles(wanted.where("fits"), filed.where(f"size <= {list_limit}"))
-    if not zones.where("NOT fits").isEmpty():
-        middles = middles.unionByName(_counted_middles(wanted.where("NOT fits"), filed))
+    middles = _middles(zoned.select("zone", "month").distinct(), zones.dropDuplicates(["zone"]), filed)
 
     # Leaving a row's own value out moves every value from there on down by one place.
     lower, upper = (f"if(middle_{place} < own, middle_{place}, middle_{place + 1})" for place in (0, 1))
@@ -45,24 +42,25 @@ def with_neighbour_median(days: DataFrame, value: str, circles: Neighbourhoods,
     return surrounded.selectExpr(*days.columns, "neighbours", median)
 
 
-def _sorted_middles(wanted: DataFrame, filed: DataFrame) -> DataFrame:
-    lists = filed.groupBy("cell", "month", "date").agg(F.expr("collect_list(own) AS items"))
-    middles = (f"get(items, int(size(items) / 2) - 1 + {place}) AS middle_{place}" for place in _MIDDLES)
-    return (
-        wanted.join(lists, ["cell", "month"])
-        .groupBy("zone", "date")
-        .agg(F.expr("sort_array(flatten(collect_list(items))) AS items"))
-        .selectExpr("zone", "date", "size(items) - 1L AS neighbours", *middles)
-    )
-
-
-def _counted_middles(wanted: DataFrame, filed: DataFrame) -> DataFrame:
-    """Equal values of a cell travel as one row, and Spark's sort can spill the rest to disk."""
-    zone_day = Window.partitionBy("zone", "date")
-    middles = (F.expr(f"min(if(rank >= total DIV 2 + {place}, own, NULL)) AS middle_{place}") for place in _MIDDLES)
-    return (
-        wanted.join(filed.groupBy("cell", "month", "date", "own").count(), ["cell", "month"])
-        .withColumns({"rank": F.sum("count").over(zone_day.orderBy("own")), "total": F.sum("count").over(zone_day)})
-        .groupBy("zone", "date")
-        .agg(F.expr("max(total) - 1 AS neighbours"), *middles)
-    )
+def _middles(months: DataFrame, zones: DataFrame, filed: DataFrame) -> DataFrame:
+    """For each zone and date of the given months, its middle values and how many values there are besides one."""
+    chosen = months.selectExpr("zone", "month", "0D AS outer_bin", "0L AS below", "bigint(NULL) AS total")
+    siblings = Window.partitionBy("zone", "date", "outer_bin")
+    ranks = {
+        "upto": F.col("below") + F.sum("count").over(siblings.orderBy("bin")),
+        "total": F.coalesce("total", F.sum("count").over(siblings)),
+    }
+    for outer, inner in pairwise(_BINS):
+        bins = F.expr(f"{outer} AS outer_bin"), F.expr(f"{inner} AS bin")
+        histograms = filed.groupBy("cell", "month", "date", *bins).count()
+        asked = lookup(chosen, zones, ["zone"]).select(*chosen.columns, F.explode("cells").alias("cell"))
+        chosen = (
+            lookup(asked, histograms, [name for name in asked.columns if name in histograms.columns])
+            .groupBy("zone", "date", "outer_bin", "below", "total", "bin")
+            .agg(F.sum("count").alias("count"))
+            .withColumns(ranks)
+            .where(f"upto >= total DIV 2 AND upto - count < total DIV 2 + {_MIDDLES[-1]}")
+            .selectExpr("zone", "date", "bin AS outer_bin", "upto - count AS below", "total", "upto")
+        )
+    middles = (F.expr(f"min(if(upto >= total DIV 2 + {at}, outer_bin, NULL)) AS middle_{at}") for at in _MIDDLES)
+    return chosen.groupBy("zone", "date").agg(F.expr("max(total) - 1 AS neighbours"), *middles)

@@ -7,16 +7,14 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.functions.geo import AXES, cartesian, chord_km, is_placed
-from skyledger.operators.joins import lookup
+from skyledger.functions.geo import AXES, chord_km
+from skyledger.operators.cubes import box_of_points, cube_of, cubes_around, greatest_distance, least_distance, placed
+from skyledger.operators.joins import BROADCAST_ROWS, lookup
 from skyledger.workspace import pinned
 
 # Sides of the nested grid cubes, as multiples of the radius. The first only finds the second, whose
 # diagonal is shorter than the radius. Below the last come the exact positions.
-_CELL_SIDES = (2, 1 / 2, 1 / 8, 1 / 32, 1 / 256)
-
-# The most searched cells that are ever broadcast, about 60 MB.
-BROADCAST_ROWS = 500_000
+_CELL_SIDES = (2, 1 / 2, 1 / 8, 1 / 32, 1 / 256, 0)
 
 
 class Neighbourhoods(NamedTuple):
@@ -25,19 +23,13 @@ class Neighbourhoods(NamedTuple):
     The cells that a location reaches do not overlap, and their members are exactly the locations
     within the radius, itself included. Members of one cell are all within the radius of each other.
 
-    ``reach`` has ``location_id``, ``cell`` and the cell's ``size`` and least member, ``leader``.
-    ``members`` has ``location_id``, ``cell`` and ``size``.
+    ``reach`` has ``location_id``, ``cell`` and the cell's ``size``; ``members`` has the first two.
     """
 
     reach: DataFrame
     members: DataFrame
 
 
-def placed(locations: DataFrame) -> DataFrame:
-    """The locations with valid coordinates, with their position as ``x``, ``y`` and ``z``."""
-    return locations.where(is_placed()).withColumns(cartesian())
-
-
 def neighbourhoods(locations: DataFrame, radius_km: float) -> Neighbourhoods:
     """Describe the circle around every placed location by the grid cells that fill it.
 
@@ -46,54 +38,46 @@ def neighbourhoods(locations: DataFrame, radius_km: float) -> Neighbourhoods:
     """
     chord = chord_km(radius_km)
     sides = [chord * factor for factor in _CELL_SIDES]
-    path = [_cube(level, [f"floor({axis} / {side}D)" for axis in AXES]) for level, side in enumerate(sides)]
-    path.append(_cube(len(sides), AXES))
-    nesting = ", ".join(f"struct({parent} AS parent, {cube} AS cube)" for parent, cube in pairwise(path))
-    bounds = ", ".join(f"min({axis}) AS low_{axis}, max({axis}) AS high_{axis}" for axis in AXES)
-
+    nesting = (F.struct(cube_of(outer).alias("parent"), cube_of(side).alias("cube")) for outer, side in pairwise(sides))
     points = placed(locations).select("location_id", *AXES)
-    filed = points.selectExpr("*", f"inline(array({nesting}))")
+    filed = points.select("*", F.inline(F.array(*nesting)))
+    cells = filed.groupBy("parent", "cube").agg(F.count("*").alias("size"), box_of_points())
     # Pinning keeps the generated ids the same for every reader and every retry.
-    cells = pinned(
-        filed.groupBy("parent", "cube")
-        .agg(F.expr(f"struct(count(*) AS size, min(location_id) AS leader, {bounds}) AS box"))
-        .selectExpr("parent", "cube", "monotonically_increasing_id() AS cell", "box.*")
-    )
-    unsplit = ("true AS on_rim", "0L AS cell", "0L AS size", "0L AS leader")
-    around = _surrounding_cells(points, AXES, f"{sides[0]}D")
-    reach = around.selectExpr(*points.columns, f"{_cube(0, _indexes(AXES))} AS cube", *unsplit)
-    for level in range(len(sides)):
-        reach = _split_rim(reach, cells.where(f"parent.level = {level}"), chord)
-    reach = pinned(reach.select("location_id", "cell", "size", "leader"))
+    cells = pinned(cells.withColumn("cell", F.monotonically_increasing_id()))
+
+    around = points.withColumn("cube", F.explode(cubes_around(sides[0])))
+    reach = around.selectExpr("*", "true AS on_rim", "0L AS cell", "0L AS size")
+    for side in sides[:-1]:
+        reach = _split_rim(reach, cells.where(F.col("parent.side") == side), chord)
+    reach = pinned(reach.select("location_id", "cell", "size"))
     reached = cells.join(reach.select("cell").distinct(), "cell", "left_semi")
-    return Neighbourhoods(reach, lookup(filed, reached, ["cube"]).select("location_id", "cell", "size"))
+    return Neighbourhoods(reach, pinned(lookup(filed, reached, ["cube"]).select("location_id", "cell")))
 
 
 def _split_rim(reach: DataFrame, cells: DataFrame, chord: float) -> DataFrame:
     """Replace each cell on a location's rim by those of its children that are not wholly outside."""
-    nearest = " + ".join(f"pow(greatest(child.low_{a} - {a}, {a} - child.high_{a}, 0D), 2)" for a in AXES)
-    farthest = " + ".join(f"pow(greatest({a} - child.low_{a}, child.high_{a} - {a}), 2)" for a in AXES)
+    on_rim = F.col("on_rim")
     return (
         reach.join(cells.selectExpr("struct(*) AS child"), F.expr("on_rim AND cube = child.parent"), "left")
-        .where(f"NOT on_rim OR (child IS NOT NULL AND {nearest} <= {chord**2}D)")
-        .selectExpr(
+        .where(~on_rim | (F.isnotnull("child") & (least_distance("child.box") <= chord)))
+        .select(
             "location_id",
             *AXES,
-            *(f"coalesce(child.{name}, {name}) AS {name}" for name in ("cube", "cell", "size", "leader")),
-            f"on_rim AND {farthest} > {chord**2}D AS on_rim",
+            *(F.coalesce(f"child.{name}", name).alias(name) for name in ("cube", "cell", "size")),
+            (on_rim & (greatest_distance("child.box") > chord)).alias("on_rim"),
         )
     )
 
 
 def nearby_candidates(
-    probes: DataFrame, points: DataFrame, axes: Sequence[str], sides: Sequence[float], crowd: int, widen: int = 0
+    probes: DataFrame, points: DataFrame, axes: Sequence[str], sides: Sequence[float], crowd: int
 ) -> DataFrame:
     """Pair each probe with the points around it, looking less far where they lie dense.
 
     ``sides`` are the cell sizes of several grids, finest first. A probe takes the finest grid in
-    which its own cell holds points of ``crowd`` different locations, or else the coarsest, moves
-    ``widen`` grids up, and is paired with the block of cells around it. That block has every point
-    within half a side, which is returned as ``searched``. The point comes as the struct ``candidate``.
+    which its own cell holds points of ``crowd`` different locations, or else the coarsest, and is
+    paired with the block of cells around it. That block has every point within half a side,
+    which is returned as ``searched``. The point comes as the struct ``candidate``.
 
     Probes that look far are sparse, so a point is paired with a bounded number of them per grid.
     """
@@ -112,7 +96,7 @@ def nearby_candidates(
     chosen = (
         lookup(in_every_grid(probes, "probe"), crowded, cell, "left")
         .groupBy("probe")
-        .agg(F.expr(f"least(min(grid) FILTER (WHERE locations IS NOT NULL) + {widen}, {len(sides) - 1}) AS grid"))
+        .agg(F.expr(f"least(min(grid) FILTER (WHERE locations IS NOT NULL), {len(sides) - 1}) AS grid"))
         .selectExpr("probe.*", "grid", f"array({grids})[grid] / 2 AS searched")
     )
     return _join_by_grid(pinned(_surrounding_cells(chosen, axes, "(2 * searched)")), filed, cell).drop(*cell)
@@ -132,11 +116,6 @@ def _indexes(axes: Sequence[str]) -> list[str]:
     return [f"{axis}_index" for axis in axes]
 
 
-def _cube(level: int, indexes: Sequence[str]) -> str:
-    fields = ", ".join(f"double({index}) AS {axis}" for axis, index in zip(AXES, indexes))
-    return f"struct({level} AS level, {fields})"
-
-
 def _surrounding_cells(rows: DataFrame, axes: Sequence[str], side: str) -> DataFrame:
     """Repeat each row for the two nearest cells along every axis."""
     for axis, index in zip(axes, _indexes(axes)):

@@ -5,22 +5,19 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.missing import present
 from skyledger.operators.components import label_components
+from skyledger.operators.cubes import placed
 from skyledger.operators.joins import lookup
-from skyledger.operators.proximity import neighbourhoods
+from skyledger.operators.links import count_links, spanning_links
 from skyledger.schema import DAY_KEY
 from skyledger.sources.tables import load, load_all
 from skyledger.workspace import pinned
 
 
 def fetch_groups(locations: DataFrame, radius_km: float = 5) -> DataFrame:
-    """Group locations that chains of links of at most ``radius_km`` join, under their least id.
-
-    A cell's members are all linked with each other, so one edge to its leader stands for them all.
-    """
-    reach = neighbourhoods(locations, radius_km).reach
-    links = reach.groupBy("location_id").agg(F.expr("sum(size) - 1 AS links"))
-    nodes = locations.select("location_id").join(links, "location_id", "left").fillna(0)
-    labelled = label_components(nodes, "location_id", reach.selectExpr("location_id AS source", "leader AS target"))
+    """Group locations that chains of links of at most ``radius_km`` join, under their least id."""
+    points = placed(locations)
+    nodes = locations.select("location_id").join(count_links(points, radius_km), "location_id", "left").fillna(0)
+    labelled = label_components(nodes, "location_id", spanning_links(points, "location_id", radius_km))
     groups = labelled.groupBy("component").agg(F.expr("min(location_id) AS group_id"), F.expr("count(*) AS group_size"))
     return lookup(labelled, groups, ["component"]).select("location_id", "group_id", "group_size", "links")
 
@@ -35,12 +32,9 @@ def trace_rain(locations: DataFrame, stored: DataFrame, radius_km: float = 30, w
     wet_days = stored.select(*DAY_KEY, present("total_rain_24h").alias("rain")).where(f"rain >= {wet_mm}")
     # Pinning keeps the generated ids the same for every reader and every retry.
     wet = pinned(wet_days.withColumn("source", F.monotonically_increasing_id()))
-    reach, members = neighbourhoods(locations, radius_km)
-    # The wet days of one cell and date all touch each other, so one of them stands for the rest.
-    delegates = wet.join(members, "location_id").groupBy("cell", "date").agg(F.min("source").alias("target"))
-    sideways = lookup(wet.join(reach, "location_id"), delegates, ["cell", "date"])
+    sideways = spanning_links(wet.join(placed(locations), "location_id"), "source", radius_km, ["date"])
     onwards = wet.join(wet.selectExpr("location_id", "date - 1 AS date", "source AS target"), list(DAY_KEY))
-    edges = sideways.select("source", "target").union(onwards.select("source", "target"))
+    edges = sideways.union(onwards.select("source", "target"))
     return (
         label_components(wet, "source", edges)
         .groupBy("component")

@@ -1,47 +1,27 @@
 """Locations compared with those around them."""
 
-import math
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.functions.geo import AXES, distance_km
 from skyledger.functions.missing import nan_to_null
+from skyledger.operators.cubes import placed
 from skyledger.operators.medians import with_neighbour_median
-from skyledger.operators.proximity import nearby_candidates, neighbourhoods, placed
-from skyledger.operators.revisions import top_rows
+from skyledger.operators.nearest import with_nearest
+from skyledger.operators.proximity import neighbourhoods
 from skyledger.operators.summary import daily_temperatures
 from skyledger.sources.tables import load, load_all
 
-# Distances rank in whole metres. From cells of this size on, the search has a metre to spare.
-_FINEST_CELL_KM = 0.004
-
 
 def nearest_neighbours(locations: DataFrame, count: int = 3, radius_km: float = 50) -> DataFrame:
-    """The ``count`` nearest other locations within ``radius_km``, by whole metres and then by id.
-
-    The result is exact. If a location's own cell holds enough others, they lie within its diagonal,
-    and the search two grids up covers twice its side.
-    """
+    """Exactly the ``count`` nearest other locations within ``radius_km``, by whole metres and then by id."""
     points = nan_to_null(placed(locations), ["elevation"]).drop("location_name", "district")
-    # Of the locations that share their coordinates, only the first few can ever win a tie.
-    eligible = top_rows(points, ["latitude", "longitude"], ["location_id"], count + 1, "seat")
-    halvings = max(int(math.log2(2 * radius_km / _FINEST_CELL_KM)), 0)
-    sides = [2 * radius_km / 2**step for step in range(halvings, -1, -1)]
-    pairs = (
-        nearby_candidates(points, eligible, AXES, sides, crowd=count + 1, widen=2)
-        .withColumn("distance_km", distance_km("latitude", "longitude", "candidate.latitude", "candidate.longitude"))
-        .where("candidate.location_id <> location_id AND distance_km <= searched")
-        .selectExpr(
-            "location_id",
-            "candidate.location_id AS neighbour_id",
-            "distance_km",
-            "candidate.elevation - elevation AS elevation_difference",
-        )
-    )
-    order = [F.expr("floor(distance_km * 1000 + 0.5D)"), "neighbour_id"]
-    return top_rows(pairs, ["location_id"], order, count, "neighbour_rank").select(
-        "location_id", "neighbour_rank", "neighbour_id", "distance_km", "elevation_difference"
+    found = with_nearest(points, count, radius_km).selectExpr("*", "posexplode(nearest) AS (place, near)")
+    return found.selectExpr(
+        "location_id",
+        "place + 1 AS neighbour_rank",
+        "near.other.location_id AS neighbour_id",
+        "near.distance_km",
+        "near.other.elevation - elevation AS elevation_difference",
     )
 
 

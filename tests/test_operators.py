@@ -12,14 +12,18 @@ import statistics
 import pytest
 from pyspark.sql import functions as F
 
-from skyledger.operators import proximity
 from skyledger.operators.components import label_components
+from skyledger.operators.cubes import placed
+from skyledger.operators.links import count_links, spanning_links
 from skyledger.operators.medians import with_neighbour_median
+from skyledger.operators.nearest import with_nearest
 from skyledger.operators.proximity import neighbourhoods
 from skyledger.operators.reservoir import with_opening_level
 from skyledger.operators.timeline import count_off, merge_ranges, run_pieces, with_adjacent
+from skyledger.plans.spatial.groups import fetch_groups
 from skyledger.plans.spatial.neighbours import nearest_neighbours
 from tests.builders import day, frame, rows_of
+from tests.executed import joined_rows
 
 
 def date(number: int) -> datetime.date:
@@ -153,12 +157,12 @@ def test_a_crowd_is_reached_without_pairing_its_members():
     assert reach.agg(F.sum("size")).first()[0] == 3000**2
 
 
-@pytest.mark.parametrize("list_limit", [0, 70, 1000])
-def test_neighbour_medians_are_exact_whether_listed_or_counted(list_limit):
+@pytest.mark.parametrize("divisors", [[1, 70], [5000]])
+def test_neighbour_medians_are_exact_however_close_the_values_lie(divisors):
     chance = random.Random(6)
     places = scattered(150, [0, 0.02, 0.1, 0.4])
     rows = [
-        place | {"date": date(number), "value": chance.randint(-9, 9) / chance.choice([1, 70])}
+        place | {"date": date(number), "value": chance.randint(-9, 9) / chance.choice(divisors)}
         for place in places
         for number in (0, 1, 40)
         if chance.random() < 0.7
@@ -169,13 +173,11 @@ def test_neighbour_medians_are_exact_whether_listed_or_counted(list_limit):
         expected += [(row["location_id"], row["date"], len(others), statistics.median(others))] if others else []
 
     values = frame("location_id bigint, date date, value double", rows)
-    found = with_neighbour_median(values, "value", neighbourhoods(frame("locations", places), 5), list_limit)
+    found = with_neighbour_median(values, "value", neighbourhoods(frame("locations", places), 5))
     assert rows_of(found, "location_id", "date", "neighbours", "neighbour_median") == expected
 
 
-@pytest.mark.parametrize("broadcast_rows", [0, 1000, proximity.BROADCAST_ROWS])
-def test_nearest_neighbours_are_exact_at_every_density(monkeypatch, broadcast_rows):
-    monkeypatch.setattr(proximity, "BROADCAST_ROWS", broadcast_rows)
+def test_nearest_neighbours_are_exact_at_every_density():
     places = scattered(400, [0, 1e-6, 1e-5, 1e-4, 0.01, 0.3, 8])
     expected = []
     for here in places:
@@ -184,3 +186,40 @@ def test_nearest_neighbours_are_exact_at_every_density(monkeypatch, broadcast_ro
         expected += [(here["location_id"], rank, other) for rank, (_, other) in enumerate(near[:3], start=1)]
     found = nearest_neighbours(frame("locations", places))
     assert rows_of(found, "location_id", "neighbour_rank", "neighbour_id") == expected
+    short_lists = with_nearest(placed(frame("locations", places)), 3, 50, listed=4)
+    ranked = short_lists.selectExpr("location_id", "posexplode(nearest.id)").withColumn("pos", F.col("pos") + 1)
+    assert rows_of(ranked, *ranked.columns) == expected
+
+
+def test_groups_and_link_counts_match_all_pairs():
+    places = scattered(500, [0, 1e-4, 0.05, 0.6, 0.6, 0.9])
+    near = [{there["location_id"] for there in places if kilometres(here, there) <= 5} for here in places]
+    labels = list(range(len(places)))
+    while labels != (lowered := [min(labels[other] for other in others) for others in near]):
+        labels = lowered
+    found = fetch_groups(frame("locations", places))
+    assert len(set(labels)) > 20
+    assert rows_of(found, "location_id", "group_id", "links") == [
+        (number, label, len(others) - 1) for number, (label, others) in enumerate(zip(labels, near))
+    ]
+
+
+def medians_of_one_day(locations):
+    values = locations.selectExpr("location_id", "DATE '2025-01-01' AS date", "hash(location_id) % 300 / 100 AS value")
+    return with_neighbour_median(values, "value", neighbourhoods(locations, 50))
+
+
+@pytest.mark.parametrize("spread", [0.5, 5e-5], ids=["over a degree", "inside 11 metres"])
+@pytest.mark.parametrize(
+    ("job", "growth"),
+    [
+        (nearest_neighbours, 7),
+        (lambda locations: spanning_links(placed(locations), "location_id", 30), 5),
+        (lambda locations: count_links(placed(locations), 30), 10),
+        (medians_of_one_day, 10),
+    ],
+    ids=["nearest", "spanning links", "link counts", "medians"],
+)
+def test_four_times_the_crowd_joins_far_fewer_than_sixteen_times_the_rows(job, growth, spread):
+    few, many = (joined_rows(job, frame("locations", scattered(count, [spread]))) for count in (1000, 4000))
+    assert many <= growth * few
