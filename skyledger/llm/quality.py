@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.llm.frames import WORD, attach, boxed, let, settled, text_or_empty, unboxed, words_of
+from skyledger.llm.frames import WORD, attach, boxed, let, text_or_empty, unboxed, words_of
 from skyledger.workspace import pinned
 
 SYMBOL = "[#*$%&|<>]"
@@ -62,7 +62,7 @@ def measure_texts(docs: DataFrame) -> DataFrame:
 
 def judge_hosts(measured: DataFrame, host: str = "source", rules: QualityRules = DEFAULT_RULES) -> DataFrame:
     """One row for each ``host`` that is not NULL: ``n_docs``, ``n_failed``, ``host_failure_rate``, ``host_kept``."""
-    hosts = settled(
+    hosts = pinned(
         measured.where(F.col(host).isNotNull())
         .groupBy(F.col(host).alias("host"))
         .agg(F.count("*").alias("n_docs"), F.count_if(rules.fails_any()).alias("n_failed"))

@@ -12,8 +12,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.llm.frames import WORD, boxed, let, settled, text_or_empty, unboxed
+from skyledger.llm.frames import WORD, boxed, let, text_or_empty, unboxed
 from skyledger.operators.joins import lookup
+from skyledger.workspace import pinned
 
 ALLOW, BLOCK = "allow", "block"
 
@@ -118,7 +119,7 @@ def _totals(rows: DataFrame, keys: list[str], prefix: str) -> DataFrame:
 def _with_templates(shapes: DataFrame, settings: TreeSettings) -> DataFrame:
     """Grow each shape's ``template`` from the root down, so that the subtrees of merged branches merge too."""
     parent, branch = ["host", "template"], ["host", "template", "segment"]
-    shapes = settled(shapes.withColumn("template", F.lit("")))
+    shapes = pinned(shapes.withColumn("template", F.lit("")))
     for depth in range(shapes.agg(F.max(F.size("shape"))).first()[0] or 0):
         level = shapes.withColumn("segment", F.get("shape", depth))
         branches = _totals(level.where("segment IS NOT NULL"), branch, "")
@@ -126,7 +127,7 @@ def _with_templates(shapes: DataFrame, settings: TreeSettings) -> DataFrame:
         named = families.where(_stands_apart(settings)).select(*branch, F.col("segment").alias("name"))
         wildcard = F.when(F.col("segment") == "**", "**").when(F.col("segment").isNotNull(), "*")
         template = F.concat_ws("/", "template", F.coalesce("name", wildcard))
-        shapes = settled(lookup(level, named, branch, "left").withColumn("template", template).select(*shapes.columns))
+        shapes = pinned(lookup(level, named, branch, "left").withColumn("template", template).select(*shapes.columns))
     return shapes.replace("", "/", "template")
 
 
