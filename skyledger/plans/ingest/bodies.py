@@ -22,7 +22,8 @@ BODY_HOURS_SCHEMA = (
 def screen_responses(responses: DataFrame, quarantine: Quarantine) -> DataFrame:
     """Put unusable responses into quarantine, and return the verdict on every response."""
     lengths = {"hour_count": F.expr("array_size(hourly['time'])"), "day_count": F.expr("array_size(daily['time'])")}
-    verdicts = pinned(payloads.decode_responses(responses).withColumns(lengths).drop("hourly", "daily"))
+    decoded = payloads.decode_responses(responses).withColumns(lengths).drop("hourly", "daily")
+    verdicts = pinned(decoded.distinct())
     quarantine.responses.insert_new(verdicts.where("reason IS NOT NULL"))
     return verdicts.selectExpr("response_id", "request_id", "reason IS NULL AS accepted", "reason", *lengths)
 
@@ -36,7 +37,7 @@ def response_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 def body_hours(requests: DataFrame, responses: DataFrame) -> DataFrame:
     """Every hour in the usable answers to accepted requests, padding included, in raw units."""
     # A body is smaller than its hours, so it is the one to shuffle.
-    decoded = payloads.decode_responses(_with_location(responses, requests))
+    decoded = payloads.decode_responses(_with_location(payloads.distinct_responses(responses), requests))
     return payloads.unnest_hours(decoded).withColumn("date", utc_date("time"))
 
 
@@ -55,7 +56,7 @@ def body_sun_times(requests: DataFrame, responses: DataFrame) -> DataFrame:
     """Every day in the usable answers to accepted requests, with its UTC and local date and sun times."""
     dates = {"date": utc_date("time"), "local_date": utc_date("double(time) + utc_offset_seconds")}
     return (
-        _with_location(payloads.unnest_days(payloads.decode_responses(responses)), requests)
+        _with_location(payloads.unnest_days(payloads.decode_responses(responses)).distinct(), requests)
         .withColumns({**dates, **sun_columns()})
         .select("response_id", "location_id", *dates, "sunrise_iso", "sunset_iso", "daylight_hours")
     )
@@ -77,7 +78,7 @@ def carried_variables(responses: DataFrame) -> DataFrame:
     )
     arrays = (
         payloads.distinct_responses(responses)
-        .withColumn("content", payloads.body_variant())
+        .withColumn("content", payloads.body_variant(responses.sparkSession))
         .selectExpr("fetched_at", f"inline(array({series}))")
         .selectExpr("fetched_at", "series", "units", "explode(members) AS (variable_name, member)")
         .withColumns({"kind": F.schema_of_variant("member"), "unit": F.expr("units[variable_name]")})

@@ -2,12 +2,13 @@
 
 A body holds two series, ``hourly`` and ``daily``, each an object of parallel arrays. Nearly all
 bodies fit the declared schema and are decoded in one pass. The rest are read again as variants,
-which is several times slower but shows exactly what does not fit.
+which is several times slower but shows exactly what does not fit. Where a member's name repeats, its
+last member alone counts.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.functions.times import DAY, DayBasis, date_on
@@ -36,8 +37,12 @@ def is_stray(element: str) -> str:
     return f"NOT (is_variant_null({element}) OR {is_number(element)})"
 
 
-def body_variant() -> Column:
-    """``body`` as a variant; NULL unless it is exactly one complete JSON value."""
+def body_variant(spark: SparkSession) -> Column:
+    """``body`` as a variant; NULL unless it is exactly one complete JSON value.
+
+    Spark takes repeated member names only under a session setting, which this turns on.
+    """
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     sealed = "try_variant_get(frame, '$.items[1].seal', 'bigint') = xxhash64(body)"
     return F.expr(f"try_variant_get(get(filter(array(try_parse_json({_FRAME})), frame -> {sealed}), 0), '$.items[0]')")
 
@@ -53,22 +58,30 @@ def distinct_responses(responses: DataFrame) -> DataFrame:
 
 
 def decode_responses(responses: DataFrame) -> DataFrame:
-    """One row per response with its ``hourly`` and ``daily`` arrays by name and its offset.
+    """Each row, copies too, with its body's ``hourly`` and ``daily`` arrays by name and its offset.
 
     ``reason`` says why a response is unusable and is NULL for a sound one. Sound rows have only the
     arrays and rejected rows only their ``body``, so nothing is ever half read. No body raises an error.
     """
-    parsed = (
-        distinct_responses(responses)
-        .withColumn("frame", F.from_json(F.when(~call_failed(), F.expr(_FRAME)), _FRAME_SCHEMA, _STRICT_JSON))
-        .withColumns(
-            {
-                "fitted": F.expr(
-                    "if(frame.misfit IS NULL AND get(frame.items, 1).seal = xxhash64(body), get(frame.items, 0), NULL)"
-                ),
-                "loose": F.when(F.isnotnull("frame.misfit"), body_variant()),
-            }
-        )
+    series = {name: F.expr(f"if(reason IS NULL, {name}, NULL)") for name in REQUIRED_ARRAYS}
+    return _judged(responses).withColumns({"body": F.expr("if(reason IS NULL, NULL, body)"), **series})
+
+
+def with_reason(responses: DataFrame) -> DataFrame:
+    """The responses unchanged, with the ``reason`` why each is unusable, or NULL."""
+    return _judged(responses).select(*responses.columns, "reason")
+
+
+def _judged(responses: DataFrame) -> DataFrame:
+    names = (f"map_keys(get(frame.items, 0).{series})" for series in REQUIRED_ARRAYS)
+    repeats_name = " OR ".join(f"array_size({keys}) > array_size(array_distinct({keys}))" for keys in names)
+    fits = f"(frame.misfit IS NULL AND ({repeats_name}) IS NOT TRUE)"
+    frame = F.from_json(F.when(~call_failed(), F.expr(_FRAME)), _FRAME_SCHEMA, _STRICT_JSON)
+    parsed = responses.withColumn("frame", frame).withColumns(
+        {
+            "fitted": F.expr(f"if({fits} AND get(frame.items, 1).seal = xxhash64(body), get(frame.items, 0), NULL)"),
+            "loose": F.when(~F.expr(fits), body_variant(responses.sparkSession)),
+        }
     )
     loose_offset = _number_or_null("try_variant_get(loose, '$.utc_offset_seconds')")
     decoded = parsed.selectExpr(
@@ -80,11 +93,9 @@ def decode_responses(responses: DataFrame) -> DataFrame:
     )
     # Spark moves later filters down through projections, where each would parse the body again.
     # It cannot move them through a generator.
-    verdicts = decoded.withColumn("reason", _rejection()).selectExpr(
+    return decoded.withColumn("reason", _rejection()).selectExpr(
         *responses.columns, "inline(array(struct(reason, utc_offset_seconds, hourly, daily)))"
     )
-    series = {name: F.expr(f"if(reason IS NULL, {name}, NULL)") for name in REQUIRED_ARRAYS}
-    return verdicts.withColumns({"body": F.expr("if(reason IS NULL, NULL, body)"), **series})
 
 
 def unnest_hours(decoded: DataFrame) -> DataFrame:
@@ -103,28 +114,42 @@ def unnest_hours_with_sun(decoded: DataFrame, basis: DayBasis = DayBasis.UTC) ->
     """The hours of decoded responses, with the ``date`` and sun times of their day in the daily series.
 
     These are NULL for an hour whose day is not there, and for the one row that a response without
-    hours leaves. Both series sit in the same row, so an hour finds its day by position; a join would
-    decode every body twice.
+    hours or days leaves. Both series sit in the same row, so an hour finds its day by position; a join
+    would decode every body twice. Each date also has rows without a ``time`` or values, just one of which
+    ``marks_day``, so that an aggregation can count how many copies of a response it has seen.
     """
     clock = DayBasis(basis).clock
     calendar = {f"all_{name}": F.expr(f"daily['{name}']") for name in DAILY_VARIABLES}
     calendar["all_days"] = F.expr(f"transform(daily['time'], midnight -> floor({clock('midnight')} / {DAY}))")
-    position = F.expr(f"int(array_position(all_days, floor({clock('time')} / {DAY}))) - 1")
+    # Days nearly always follow each other, so counting from either end spares the search through them.
+    own_day = f"floor({clock('time')} / {DAY})"
+    after, before = (f"try_cast(abs(double({own_day}) - try_element_at(all_days, {end})) AS int)" for end in (1, -1))
+    places = after, f"size(all_days) - 1 - {before}"
+    guesses = (f"WHEN get(all_days, {place}) = {own_day} THEN {place}" for place in places)
+    position = F.expr(f"CASE {' '.join(guesses)} ELSE int(array_position(all_days, {own_day})) - 1 END")
     day = {
         "date": F.when(F.expr("position >= 0"), date_on(basis)),
         "sunrise": F.expr("floor(get(all_sunrise, position))"),
         "sunset": F.expr("floor(get(all_sunset, position))"),
         "daylight_duration": F.expr("get(all_daylight_duration, position)"),
+        "marks_day": F.expr("day_place <=> position"),
+        "time": F.expr("if(day_place IS NULL, time, NULL)"),
+    }
+    with_days = {
+        "time": "concat(hourly['time'], daily['time'])",
+        "day_place": "concat(array_repeat(int(NULL), size(hourly['time'])), transform(all_days, (day, at) -> at))",
     }
-    hours = _unnest(decoded.withColumns(calendar), "hourly", REQUIRED_VARIABLES, "inline_outer")
-    return hours.withColumn("position", position).withColumns(day).drop("position", *calendar)
+    hours = _unnest(decoded.withColumns(calendar), "hourly", REQUIRED_VARIABLES, "inline_outer", **with_days)
+    return hours.withColumn("position", position).withColumns(day).drop("position", "day_place", *calendar)
 
 
-def _unnest(decoded: DataFrame, series: str, variables: Sequence[str], generator: str = "inline") -> DataFrame:
-    names = ("time", *variables)
-    arrays = ", ".join(f"coalesce({series}['{name}'], array())" for name in names)
+def _unnest(
+    decoded: DataFrame, series: str, variables: Sequence[str], generator: str = "inline", **more: str
+) -> DataFrame:
+    sources = {name: f"{series}['{name}']" for name in ("time", *variables)} | more
+    arrays = ", ".join(f"coalesce({source}, array())" for source in sources.values())
     others = [name for name in decoded.columns if name not in REQUIRED_ARRAYS]
-    rows = decoded.selectExpr(*others, f"{generator}(arrays_zip({arrays})) AS ({', '.join(names)})")
+    rows = decoded.selectExpr(*others, f"{generator}(arrays_zip({arrays})) AS ({', '.join(sources)})")
     return rows.withColumn("time", F.floor("time"))
 
 

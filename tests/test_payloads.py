@@ -148,3 +148,24 @@ def test_unknown_variables_and_units_are_discovered():
         ("daily", "x", "", 1, 0, 0, 0),
         ("hourly", "a.b c", "µg", 1, 4, 1, 2),
     ]
+
+
+def test_of_a_repeated_name_only_the_last_member_counts():
+    rain = json.dumps([2] * 24)
+    notes = SOUND.replace("{", '{"note": 1, "note": 2, ', 1)
+    reasons = {
+        notes: None,
+        SOUND.replace('"hourly": {', '"hourly": {"remark": "text", '): None,
+        notes.replace('"hourly": {', '"hourly": {"remark": "text", '): None,
+        SOUND.replace('"hourly": {', '"hourly": 5, "hourly": {'): None,
+        SOUND.replace('"hourly": {', '"hourly": {"rain": [1], '): None,
+        SOUND.replace('"hourly": {', f'"hourly": {{"rain": {rain}, '): None,
+        SOUND.replace('}, "daily"', ', "rain": [1]}, "daily"'): "unequal_lengths",
+        SOUND.replace('}, "daily"', ', "rain": null}, "daily"'): "missing_variable",
+    }
+    responses = frame("forecast_responses", [response(number, body) for number, body in enumerate(reasons)])
+    decoded = payloads.decode_responses(responses)
+    assert rows_of(decoded, "response_id", "reason") == list(enumerate(reasons.values()))
+    assert rows_of(payloads.unnest_hours(decoded), "rain") == [(50,)] * 6 * 24
+    carried = carried_variables(responses).where("variable_name = 'rain'")
+    assert rows_of(carried, "responses", "elements") == [(7, 6 * 24 + 1)]
