@@ -5,7 +5,8 @@ series besides its date; with no keys they summarise a single location.
 """
 
 import datetime
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
+from itertools import groupby
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -87,8 +88,20 @@ def around_dates(polled: DataFrame, first: datetime.date, last: datetime.date) -
     The bounds are put on raw ``time``, where they reach the Parquet statistics; a filter on the
     derived date would not.
     """
-    epoch = datetime.date(1970, 1, 1)
-    return polled.where(f"time >= {((first - epoch).days - 1) * DAY} AND time < {((last - epoch).days + 2) * DAY}")
+    return polled.where(f"time >= {(_day_number(first) - 1) * DAY} AND time < {(_day_number(last) + 2) * DAY}")
+
+
+def on_utc_dates(polled: DataFrame, dates: Collection[datetime.date]) -> DataFrame:
+    """The rows of just these UTC dates. Each year's span of them is also a bound on raw ``time``, for the scan."""
+    if not dates:
+        return polled.where("false")
+    years = ([_day_number(date) for date in own] for _, own in groupby(sorted(dates), lambda date: date.year))
+    spans = " OR ".join(f"(time >= {days[0] * DAY} AND time < {(days[-1] + 1) * DAY})" for days in years)
+    return polled.where(f"({spans}) AND floor(time / {DAY}) IN ({', '.join(str(_day_number(d)) for d in dates)})")
+
+
+def _day_number(date: datetime.date) -> int:
+    return (date - datetime.date(1970, 1, 1)).days
 
 
 def with_sun_instants(summary: DataFrame) -> DataFrame:

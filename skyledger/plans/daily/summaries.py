@@ -5,9 +5,10 @@ import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.functions.times import DAY, DayBasis, instant
+from skyledger.functions.times import DAY, DayBasis, instant, utc_date
 from skyledger.functions.units import metric, metric_name, to_metric
 from skyledger.operators import summary
+from skyledger.operators.joins import BROADCAST_ROWS
 from skyledger.operators.revisions import current_hours, current_sun
 from skyledger.operators.timeline import within_ranges
 from skyledger.schema import AVERAGED, DAY_KEY, LAST_READ, TOTALLED
@@ -25,8 +26,12 @@ def summarise_polls(readings: DataFrame, sun: DataFrame, basis: DayBasis = DayBa
 def summarise_period(
     readings: DataFrame, sun: DataFrame, first: datetime.date, last: datetime.date, basis: DayBasis = DayBasis.UTC
 ) -> DataFrame:
-    """The same for the dates from ``first`` to ``last``, reading only the rows around them."""
-    days = summarise_polls(summary.around_dates(readings, first, last), summary.around_dates(sun, first, last), basis)
+    """The same for the dates from ``first`` to ``last``, reading only the rows around them.
+
+    Each day also has its latest ``fetched_at``, by which the weather table ranks it against other runs.
+    """
+    hours = _hours_with_sun(summary.around_dates(readings, first, last), summary.around_dates(sun, first, last), basis)
+    days = summary.summarise(hours, _LOCATION, [F.expr("max(fetched_at) AS fetched_at")])
     return days.where(F.col("date").between(first, last))
 
 
@@ -43,6 +48,7 @@ def daily_summary_local(spark: SparkSession, data_dir: str) -> DataFrame:
 def summarise_requested(readings: DataFrame, sun: DataFrame, requests: DataFrame) -> DataFrame:
     """The summary of the polled days that lie in any accepted request's range for their location."""
     ranges = accepted_requests(requests).selectExpr("location_id", "start_day AS range_start", "end_day AS range_end")
+    readings, sun = _near_ranges(ranges, readings, sun)
     days = within_ranges(current_sun(sun), ranges, _LOCATION)
     return summary.summarise(summary.attach_sun(current_hours(readings), days, _LOCATION), _LOCATION)
 
@@ -116,5 +122,17 @@ def last_reading(spark: SparkSession, data_dir: str) -> DataFrame:
     return closing_readings(current_hours(load(spark, data_dir, "hourly_readings")))
 
 
+def _near_ranges(ranges: DataFrame, *polled: DataFrame) -> list[DataFrame]:
+    """Drop, before any shuffle, the rows outside the span of all ranges and, if cheap, of their location's."""
+    spans = ranges.groupBy(*_LOCATION).agg(F.min("range_start").alias("first"), F.max("range_end").alias("last"))
+    locations, first, last = spans.selectExpr("count(*)", "min(first)", "max(last)").first()
+    bounded = [summary.around_dates(rows, first, last) if locations else rows.where("false") for rows in polled]
+    if locations > BROADCAST_ROWS:
+        return bounded
+    in_span = (F.col("location_id") == F.col("owner")) & utc_date("time").between(F.col("first"), F.col("last"))
+    spans = F.broadcast(spans.withColumnRenamed("location_id", "owner"))
+    return [rows.join(spans, in_span, "left_semi") for rows in bounded]
+
+
 def _hours_with_sun(readings: DataFrame, sun: DataFrame, basis: DayBasis = DayBasis.UTC) -> DataFrame:
     return summary.attach_sun(current_hours(readings, basis), current_sun(sun, basis), _LOCATION)
