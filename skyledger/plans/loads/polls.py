@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from skyledger.functions.missing import nan_to_null
 from skyledger.functions.times import month_bounds, utc_date
 from skyledger.operators.revisions import POLL_ORDER, current_hours, current_sun, newest_with_earliest
-from skyledger.operators.summary import around_dates, attach_sun, summarise, with_sun_instants
+from skyledger.operators.summary import attach_sun, on_utc_dates, summarise, with_sun_instants
 from skyledger.plans.daily.summaries import summarise_polls
 from skyledger.schema import DAY_KEY, HOUR_KEY, NUMERIC_COLUMNS, VALUE_COLUMNS, VARIABLES_SCHEMA
 from skyledger.sinks.table import KeyedTable, day_table, hour_table
@@ -51,8 +51,8 @@ def summarise_touched_days(readings: DataFrame, sun: DataFrame, since: datetime.
     arrivals = readings.select(*HOUR_KEY, "fetched_at").unionByName(sun.select(*HOUR_KEY, "fetched_at"))
     fresh = arrivals.where(F.col("fetched_at") >= since)
     touched = pinned(fresh.select("location_id", utc_date("time").alias("date")).distinct())
-    first, last = touched.selectExpr("min(date)", "max(date)").first()
-    readings, sun = (around_dates(rows, first, last) if first else rows.where("false") for rows in (readings, sun))
+    dates = touched.agg(F.collect_set("date")).first()[0]
+    readings, sun = on_utc_dates(readings, dates), on_utc_dates(sun, dates)
     # Hours drop out with the sun row of their day. Joining them to the touched days as delivered would
     # send every copy of a row to one task.
     days = current_sun(sun).join(touched, list(DAY_KEY), "left_semi")
@@ -77,8 +77,7 @@ def summary_incremental_upsert(
     readings, sun, stored = load_all(spark, data_dir, "hourly_readings", "daily_sun", "stored_weather")
     table = day_table(spark, output or new_folder(spark, "weather"))
     table.create_if_absent(stored)
-    batch = pinned(with_sun_instants(summarise_touched_days(readings, sun, since)))
-    table.upsert(batch)
+    batch = table.upsert(with_sun_instants(summarise_touched_days(readings, sun, since)))
     return with_actions(table.read(), batch, stored)
 
 

@@ -7,23 +7,31 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from skyledger.functions.missing import nan_to_null
+from skyledger.sinks.files import literal
+from skyledger.sinks.stable import StableFolder
 from skyledger.sinks.table import KeyedTable, no_rows
-from skyledger.sinks.versions import PART, VersionedFolder
+from skyledger.sinks.versions import PART
 
 DEFAULT_NAME = "weather.csv"
 
 
 class CsvExport:
-    """A folder of CSV files, optionally in parts. Taken in name order, a part's files follow ``order``.
+    """A fixed folder of CSV files, optionally in parts. Taken in name order, a part's files follow ``order``.
 
     A new file may begin wherever a column of ``split_by`` changes, by default any column of ``order``.
     With none, each part is a single file, which suits only small exports.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: str, order: Sequence[str], split_by: Sequence[str] | None = None
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        order: Sequence[str],
+        split_by: Sequence[str] | None = None,
+        part_prefix: str = f"{PART}=",
     ):
-        self.folder = VersionedFolder(spark, path)
+        self.folder = StableFolder(spark, path, part_prefix)
         self._spark = spark
         self._schema = StructType.fromDDL(schema)
         self._order = order
@@ -31,45 +39,48 @@ class CsvExport:
 
     def write(self, rows: DataFrame, part: Column | None = None, keep_other_parts: bool = False) -> None:
         """Export the rows in place of the earlier export, or only of the parts that they fall into."""
-        base = self.folder.latest()
-        labelled = rows.withColumn(PART, F.lit("all") if part is None else part.cast("string"))
+        labelled = rows.withColumn(PART, F.lit("") if part is None else part.cast("string"))
         # Ranges keep the files ordered and even in size, however many rows one part or location has.
         arranged = (
             nan_to_null(labelled.selectExpr(PART, *self._schema.names))
             .repartitionByRange(PART, *self._split_by)
             .sortWithinPartitions(PART, *self._order)
         )
-        writer = arranged.write.format("csv").option("header", True)
-        self.folder.publish(base, writer, replacing=() if keep_other_parts else base.parts)
+        writer = arranged.drop(PART).write if part is None else arranged.write.partitionBy(PART)
+        self.folder.write(writer.format("csv").option("header", True), replacing=() if keep_other_parts else None)
 
     def paths(self) -> list[str]:
-        """The folders that hold the current files."""
-        return self.folder.paths(self.folder.latest())
+        """The folders that hold the files."""
+        return [self.folder.path(part) for part in self.folder.files()]
 
     def read(self) -> DataFrame:
         """The exported rows and their ``part``. A file that does not fit the schema raises."""
-        paths = self.paths()
+        paths = list(map(literal, self.paths()))
         if not paths:
             return no_rows(self._spark, self._schema).withColumn(PART, F.expr("string(NULL)"))
         rows = self._spark.read.csv(paths, self._schema, header=True, enforceSchema=False, mode="FAILFAST")
-        return rows.withColumn(PART, F.regexp_extract("_metadata.file_path", f"/{PART}=([^/]+)/[^/]+$", 1))
+        return rows.withColumn(PART, F.regexp_extract("_metadata.file_path", f"/{self.folder.prefix}([^/]+)/[^/]+$", 1))
 
 
 class NamedExports:
     """Any number of CSV exports whose names come from the data, written in one pass.
 
-    A name can be any text, so it never becomes a path. Its folder is labelled with its plain
-    characters and a hash, and a small table maps labels back to names.
+    An export with a plain name, like ``july.csv``, is the subfolder of that name. Any other text never
+    becomes a path: its folder is labelled with its plain characters and a hash, and a small table maps
+    labels back to names.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str, order: Sequence[str]):
-        self.files = CsvExport(spark, path, schema, order)
-        self._names = KeyedTable(spark, f"{path}/names", "label string, target string", ["label"], F.lit("all"))
+        self.files = CsvExport(spark, path, schema, order, part_prefix="")
+        names = f"{self.files.folder.work_folder}/names"
+        self._names = KeyedTable(spark, names, "label string, target string", ["label"], F.lit("all"))
 
     def write(self, rows: DataFrame) -> None:
         """Export each row under the name in its ``target`` column, replacing earlier exports of those names."""
-        readable = "left(regexp_replace(target, '[^A-Za-z0-9._-]+', '_'), 60)"
-        labelled = rows.withColumn("label", F.expr(f"{readable} || '-' || sha2(target, 224)"))
+        is_plain = F.col("target").rlike(r"\A[A-Za-z0-9][A-Za-z0-9._-]{0,99}\z")
+        readable = "left(regexp_replace(target, '[^A-Za-z0-9]+', '-'), 60)"
+        label = F.when(is_plain, F.col("target")).otherwise(F.expr(f"{readable} || '~' || sha2(target, 224)"))
+        labelled = rows.withColumn("label", label)
         self._names.insert_new(labelled.select("label", "target").distinct())
         self.files.write(labelled, F.col("label"), keep_other_parts=True)
 

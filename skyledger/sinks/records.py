@@ -2,9 +2,12 @@
 
 import json
 import uuid
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from skyledger.sinks.files import list_folder, literal, locate, move
+
 
 class RecordFolder:
     """A folder of named records. A record appears whole or not at all, and never changes."""
@@ -13,51 +16,35 @@ class RecordFolder:
         self.folder = folder
         self._spark = spark
 
+    def path(self, name: str) -> str:
+        """The file of one record."""
+        return f"{self.folder}/{name}.json"
+
     def names(self) -> list[str]:
         """The names of all records, sorted."""
         files = list_folder(self._spark, self.folder)
         return [name.removesuffix(".json") for name in files if name.endswith(".json")]
 
-    def last_name(self) -> str | None:
-        """The greatest name, found without fetching the others from the JVM."""
-        file_system, pattern = _locate(self._spark, f"{self.folder}/*.json")
-        in_order = file_system.globStatus(pattern)
-        return in_order[-1].getPath().getName().removesuffix(".json") if in_order else None
-
     def read(self, name: str) -> dict:
         """The content of one record."""
-        file_system, path = _locate(self._spark, f"{self.folder}/{name}.json")
+        file_system, path = locate(self._spark, self.path(name))
         stream = file_system.open(path)
         try:
             return json.loads(stream.readAllBytes())
         finally:
             stream.close()
 
-    def frame(self, schema: str) -> DataFrame:
-        """All records as rows."""
-        return self._spark.read.json([f"{self.folder}/{name}.json" for name in self.names()], schema)
+    def frame(self, names: Iterable[str], schema: str) -> DataFrame:
+        """The named records as rows."""
+        return self._spark.read.json([literal(self.path(name)) for name in names], schema)
 
     def add(self, name: str, content: dict) -> None:
         """Write a new record. Raises ``FileExistsError`` if the name is taken."""
-        file_system, path = _locate(self._spark, f"{self.folder}/{name}.json")
-        _, draft = _locate(self._spark, f"{self.folder}/_draft-{uuid.uuid4().hex}")
-        stream = file_system.create(draft, False)
+        draft = f"{self.folder}/_draft-{uuid.uuid4().hex}"
+        file_system, path = locate(self._spark, draft)
+        stream = file_system.create(path, False)
         try:
             stream.write(json.dumps(content).encode())
         finally:
             stream.close()
-        if file_system.exists(path) or not file_system.rename(draft, path):
-            raise FileExistsError(f"another writer has already added {name} to {self.folder}")
-
-
-def list_folder(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names in a folder; none if it does not exist."""
-    file_system, path = _locate(spark, folder)
-    if not file_system.exists(path):
-        return []
-    return sorted(status.getPath().getName() for status in file_system.listStatus(path))
-
-
-def _locate(spark: SparkSession, location: str):
-    path = spark._jvm.org.apache.hadoop.fs.Path(location)
-    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
+        move(self._spark, draft, self.path(name))

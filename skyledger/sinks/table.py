@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from skyledger.functions.times import utc_date
+from skyledger.operators.revisions import RUN_ORDER, newest
 from skyledger.schema import DAY_KEY, HOUR_KEY, WEATHER_SCHEMA
-from skyledger.sinks.versions import PART, Version, VersionedFolder
+from skyledger.sinks.files import literal
+from skyledger.sinks.versions import EDIT, LOAD, PART, Version, VersionedFolder
 from skyledger.workspace import pinned
 
 Resolver = Callable[[DataFrame], DataFrame]
@@ -18,14 +20,11 @@ class KeyViolation(ValueError):
     """A batch holds a NULL key or the same key twice."""
 
 
-def check_keys(batch: DataFrame, keys: Sequence[str], part: Column | None = None) -> set[str]:
-    """Raise ``KeyViolation`` unless every key is filled and unique. Returns the values of ``part`` seen."""
+def check_keys(batch: DataFrame, keys: Sequence[str]) -> None:
+    """Raise ``KeyViolation`` unless every key is filled and unique."""
     faulty = " OR ".join(["count > 1", *(f"{key} IS NULL" for key in keys)])
-    per_key = batch.withColumn(PART, F.lit("all") if part is None else part).groupBy(*keys, PART).count()
-    per_part = per_key.groupBy(PART).agg(F.expr(f"count_if({faulty}) AS faults")).collect()
-    if faults := sum(row.faults for row in per_part):
-        raise KeyViolation(f"the batch has {faults} NULL or repeated values of ({', '.join(keys)})")
-    return {row[PART] for row in per_part}
+    if fault := batch.groupBy(*keys).count().where(faulty).drop("count").first():
+        raise KeyViolation(f"the batch has a NULL or repeated key: {fault.asDict()}")
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -38,26 +37,36 @@ class KeyedTable:
     """A partitioned Parquet table. Every change is all or nothing and safe to repeat.
 
     ``partition`` gives a row's part as a date or a number, and must be the same for all rows of a
-    key. A change reads and rewrites only the parts that its batch touches. The first change creates
-    the table.
+    key. An upsert writes only its batch, as a further piece of each part that it touches, and reading
+    picks each key's current row: that greatest in the columns ``precedence``, then the one written last.
+    A part is gathered into one piece again when it has too many. The first change creates the table.
     """
 
     max_pieces = 32
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], partition: Column):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        keys: Sequence[str],
+        partition: Column,
+        precedence: Sequence[str] = (),
+    ):
         self.spark = spark
         self.folder = VersionedFolder(spark, path)
         self.schema = StructType.fromDDL(schema)
         self.keys = list(keys)
         self._part = F.coalesce(partition.cast("string"), F.lit("none"))
+        self._precedence = precedence
 
     def exists(self) -> bool:
         """Whether anything, even an empty batch, has been committed."""
         return self.folder.latest().number > 0
 
-    def read(self) -> DataFrame:
-        """The rows as they are now. Later changes do not affect the result."""
-        return self._read(self.folder.latest())
+    def read(self, parts: Collection[str] | None = None) -> DataFrame:
+        """The rows as they are now, of all parts or of some. The next few changes do not affect the result."""
+        return self._read(self.folder.latest(), parts)
 
     def read_near(self, rows: DataFrame) -> DataFrame:
         """At least those stored rows that match any of ``rows`` in the key columns that both have.
@@ -78,16 +87,19 @@ class KeyedTable:
         if base.number == 0:
             self.folder.publish(base, self._writer(self._read(base) if rows is None else rows))
 
-    def upsert(self, batch: DataFrame) -> None:
-        """Add new keys and replace the rows of known keys whole, even a value by NULL.
+    def upsert(self, batch: DataFrame) -> DataFrame:
+        """Add new keys and replace the rows of known keys whole, even a value by NULL. Returns the computed batch.
 
         Raises ``KeyViolation`` and changes nothing if the batch has a NULL or repeated key.
         """
-        base = self.folder.latest()
         rows = pinned(self._conform(batch))
-        parts = check_keys(rows, self.keys, self._part)
-        kept = self._read(base, parts).join(rows.select(*self.keys), self.keys, "left_anti")
-        self.folder.publish(base, self._writer(rows.unionByName(kept)))
+        check_keys(rows, self.keys)
+        self.put(rows)
+        return rows
+
+    def put(self, rows: DataFrame) -> None:
+        """``upsert`` without the check, for rows whose keys cannot repeat, such as those of an aggregation."""
+        self._append(self.folder.latest(), rows, kind=EDIT)
 
     def merge(self, batch: DataFrame, resolve: Resolver) -> None:
         """Let ``resolve`` reduce the stored and the new rows to one per key."""
@@ -101,7 +113,7 @@ class KeyedTable:
         fresh = batch.dropDuplicates(self.keys)
         if base.parts:
             fresh = fresh.join(self.read_near(batch).select(*self.keys), self.keys, "left_anti")
-        self._append(base, fresh, lambda rows: rows)
+        self._append(base, fresh)
 
     def append_versions(self, batch: DataFrame, resolve: Resolver) -> None:
         """A cheaper ``merge`` for frequent batches: older versions stay, and readers apply ``resolve`` too."""
@@ -113,13 +125,23 @@ class KeyedTable:
         self.folder.publish(base, self._writer(rows), replacing=base.parts)
 
     def _read(self, version: Version, parts: Collection[str] | None = None) -> DataFrame:
-        paths = self.folder.paths(version, parts)
+        """Only parts that were edited since they were last gathered need a shuffle to find their current rows."""
+        wanted = set(version.parts) if parts is None else version.parts.keys() & set(parts)
+        edited = {part for part in wanted if any(piece.startswith(EDIT) for piece in version.parts[part][1:])}
+        plain = self._scan(version, wanted - edited)
+        if not edited:
+            return plain
+        written = F.expr("bigint(split_part(substring_index(_metadata.file_path, '/', -3), '-', 2))")
+        rows = self._scan(version, edited).withColumn("written", written)
+        return plain.union(newest(rows, self.keys, [*self._precedence, "written"]).drop("written"))
+
+    def _scan(self, version: Version, parts: Collection[str]) -> DataFrame:
+        paths = list(map(literal, self.folder.paths(version, parts)))
         return self.spark.read.schema(self.schema).parquet(*paths) if paths else no_rows(self.spark, self.schema)
 
-    def _append(self, base: Version, rows: DataFrame, resolve: Resolver) -> None:
+    def _append(self, base: Version, rows: DataFrame, resolve: Resolver = lambda rows: rows, kind: str = LOAD) -> None:
         """Add rows beside the stored ones, then gather each part that is now in too many pieces."""
-        self.folder.publish(base, self._writer(rows), append=True)
-        appended = self.folder.latest()
+        appended = self.folder.publish(base, self._writer(rows), append=True, kind=kind)
         if scattered := [part for part, folders in appended.parts.items() if len(folders) > self.max_pieces]:
             self.folder.publish(appended, self._writer(resolve(self._read(appended, scattered))))
 
@@ -132,14 +154,45 @@ class KeyedTable:
         return arranged.sortWithinPartitions(PART, *self.keys).write.format("parquet")
 
 
+class WeatherDays(KeyedTable):
+    """The weather table, in monthly parts.
+
+    Each row also remembers the ``fetched_at`` and ``response_id`` of its run, so whichever job loads a run,
+    and however late, it never overwrites a newer one. Rows that the table starts with give way to any run.
+    Upserted rows that name no run count as fetched at that moment.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        schema = f"{WEATHER_SCHEMA}, fetched_at timestamp, response_id bigint"
+        super().__init__(spark, path, schema, DAY_KEY, F.trunc("date", "month"), RUN_ORDER)
+
+    def read(self, parts: Collection[str] | None = None) -> DataFrame:
+        return super().read(parts).drop(*RUN_ORDER)
+
+    def read_with_runs(self) -> DataFrame:
+        """The days, each with the run that it came from."""
+        return super().read()
+
+    def create_if_absent(self, rows: DataFrame | None = None) -> None:
+        super().create_if_absent(None if rows is None else _with_run(rows, F.lit(None)))
+
+    def _conform(self, rows: DataFrame) -> DataFrame:
+        return super()._conform(_with_run(rows, F.current_timestamp()))
+
+
+def _with_run(days: DataFrame, fetched_at: Column) -> DataFrame:
+    run = {"fetched_at": fetched_at.cast("timestamp"), "response_id": F.lit(None).cast("bigint")}
+    return days.withColumns({name: value for name, value in run.items() if name not in days.columns})
+
+
 def id_ranges(column: str) -> Column:
     """Parts for a table without dates: ranges of ids, as near ids tend to change together. At most 1024."""
     return F.expr(f"shiftright({column}, 16) & 1023")
 
 
-def day_table(spark: SparkSession, path: str, schema: str = WEATHER_SCHEMA) -> KeyedTable:
+def day_table(spark: SparkSession, path: str, schema: str | None = None) -> KeyedTable:
     """A table with one row per location and date, in monthly parts. By default, the weather table."""
-    return KeyedTable(spark, path, schema, DAY_KEY, F.trunc("date", "month"))
+    return KeyedTable(spark, path, schema, DAY_KEY, F.trunc("date", "month")) if schema else WeatherDays(spark, path)
 
 
 def hour_table(spark: SparkSession, path: str, schema: str, keys: Sequence[str] = HOUR_KEY) -> KeyedTable:

@@ -1,26 +1,31 @@
-"""All-or-nothing publishing of Spark output.
+"""All-or-nothing changes to a folder of Spark output.
 
 Spark's overwrite mode deletes the old files before the new ones are in place, so a job that stops
-at the wrong moment loses data. Here each write goes to a new ``load-*`` folder and counts only once
-a commit record names it::
+at the wrong moment loses data. Here each write goes to a new folder and counts only once a commit
+record names it::
 
     weather/_commits/0000000002.json        {"2024-11-01": [...], "2024-12-01": [...]}
     weather/load-1-5f0c…/part=2024-11-01/
-    weather/load-2-91ab…/part=2024-12-01/
+    weather/edit-2-91ab…/part=2024-12-01/
 
-Nothing is ever deleted, so running readers are safe. ``superseded`` lists what may be retired.
+A writer removes its own folders and commits some versions after they were replaced, so a stream's
+files stay bounded and running readers have time to finish. What earlier runs wrote is never removed;
+``superseded`` lists it.
 """
 
 import logging
 import uuid
+from collections import deque
 from collections.abc import Collection
 from typing import NamedTuple
 
 from pyspark.sql import DataFrameWriter, SparkSession
 
-from skyledger.sinks.records import RecordFolder, list_folder
+from skyledger.sinks.files import list_folder, remove_own
+from skyledger.sinks.records import RecordFolder
 
 PART = "part"
+LOAD, EDIT = "load", "edit"
 
 _LOG = logging.getLogger(__name__)
 
@@ -35,14 +40,18 @@ class Version(NamedTuple):
 class VersionedFolder:
     """A folder of Spark output whose parts are replaced together. It takes one writer at a time."""
 
+    kept_versions = 8
+
     def __init__(self, spark: SparkSession, root: str):
         self.root = root.rstrip("/")
         self._spark = spark
         self._commits = RecordFolder(spark, f"{self.root}/_commits")
+        self._own_versions: deque[Version] = deque()
+        self._own_folders: set[str] = set()
 
     def latest(self) -> Version:
         """The current version."""
-        commit = self._commits.last_name()
+        commit = max(self._commits.names(), default=None)
         return Version(int(commit), self._commits.read(commit)) if commit else Version(0, {})
 
     def paths(self, version: Version, parts: Collection[str] | None = None) -> list[str]:
@@ -51,33 +60,53 @@ class VersionedFolder:
         return [f"{self.root}/{folder}" for part in sorted(wanted) for folder in version.parts.get(part, [])]
 
     def publish(
-        self, base: Version, writer: DataFrameWriter, replacing: Collection[str] = (), append: bool = False
-    ) -> None:
-        """Run a write and commit it on top of ``base``.
+        self,
+        base: Version,
+        writer: DataFrameWriter,
+        replacing: Collection[str] = (),
+        append: bool = False,
+        kind: str = LOAD,
+    ) -> Version:
+        """Run a write into a folder named after its ``kind``, and commit it on top of ``base``.
 
         The rows name their part in the column ``part``, as text that needs no escaping in a path.
         They replace that part, or join it with ``append``. The parts in ``replacing`` go even if no
         row falls into them. Raises ``FileExistsError`` if someone else has committed since ``base``.
         """
         number = base.number + 1
-        load = f"load-{number}-{uuid.uuid4().hex}"
+        load = f"{kind}-{number}-{uuid.uuid4().hex}"
+        self._own_folders.add(load)
         writer.partitionBy(PART).save(f"{self.root}/{load}")
         parts = {part: folders for part, folders in base.parts.items() if part not in replacing}
         written = self._part_folders(load)
         for folder in written:
             part = folder.partition("=")[2]
             parts[part] = [*parts.get(part, []), folder] if append else [folder]
+        if any(int(commit) >= number for commit in self._commits.names()):
+            raise FileExistsError(f"another writer has changed {self.root} since version {base.number}")
         self._commits.add(f"{number:010d}", parts)
         _LOG.info("committed version %d of %s with %d new part(s)", number, self.root, len(written))
+        self._own_folders.update(written)
+        self._own_versions.append(version := Version(number, parts))
+        self._retire()
+        return version
 
     def superseded(self) -> list[str]:
         """The folders of replaced parts and failed writes. A write still under way is not listed."""
         version = self.latest()
-        loads = [name for name in list_folder(self._spark, self.root) if name.startswith("load-")]
+        loads = [name for name in list_folder(self._spark, self.root) if name.startswith((f"{LOAD}-", f"{EDIT}-"))]
         settled = [load for load in loads if int(load.split("-")[1]) <= version.number]
         written = {f"{self.root}/{folder}" for load in settled for folder in self._part_folders(load)}
         return sorted(written - set(self.paths(version)))
 
+    def _retire(self) -> None:
+        while len(self._own_versions) > self.kept_versions:
+            remove_own(self._spark, self._commits.path(f"{self._own_versions.popleft().number:010d}"))
+        used = {folder for version in self._own_versions for folders in version.parts.values() for folder in folders}
+        for folder in self._own_folders - used - {folder.partition("/")[0] for folder in used}:
+            remove_own(self._spark, f"{self.root}/{folder}")
+            self._own_folders.remove(folder)
+
     def _part_folders(self, load: str) -> list[str]:
         names = list_folder(self._spark, f"{self.root}/{load}")
         return [f"{load}/{name}" for name in names if name.startswith(f"{PART}=")]

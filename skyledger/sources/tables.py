@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from skyledger.schema import VARIABLES_SCHEMA, WEATHER_SCHEMA
+from skyledger.sinks.files import literal
 
 _POLL = "location_id bigint, time bigint, fetch_id bigint, fetched_at timestamp, utc_offset_seconds int"
 
@@ -37,7 +38,7 @@ def read_table(spark: SparkSession, path: str, name: str) -> DataFrame:
 
 def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read the table ``<data_dir>/<name>.parquet``, a file or a folder, with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    return spark.read.schema(SCHEMAS[name]).parquet(literal(f"{data_dir}/{name}.parquet"))
 
 
 def load_all(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:

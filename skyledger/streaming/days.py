@@ -57,7 +57,7 @@ class RevisedDays(ABC):
         self.log.append_versions(batch, self._current)
         touched = pinned(batch.select(*DAY_KEY).distinct())
         versions = self.log.read_near(touched).join(touched, list(DAY_KEY), "left_semi")
-        self.table.upsert(self._days(self._current(versions)))
+        self.table.put(self._days(self._current(versions)))
 
 
 class DailyStatistics(RevisedDays):

@@ -102,7 +102,7 @@ class DaylightJoin:
         self.sides.insert_new(arrivals)
         polls = pinned(arrivals.select(*POLL_KEY).distinct())
         rows = pinned(self.sides.read_near(polls).join(polls, POLL_KEY, "left_semi"))
-        self.table.upsert(poll_daylight(rows.where("NOT is_sun"), rows.where("is_sun")))
+        self.table.put(poll_daylight(rows.where("NOT is_sun"), rows.where("is_sun")))
 
 
 def stream_daylight_join(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -32,7 +32,7 @@ class LatestConditions:
             .groupBy("location_id")
             .agg(F.max("time").alias("latest_time"), *last_readings("struct(time, fetched_at, fetch_id)"))
         )
-        return each_batch(latest, self.table.upsert)
+        return each_batch(latest, self.table.put)
 
     def read(self) -> DataFrame:
         """One row per location."""
@@ -69,7 +69,7 @@ class FeedSilences:
             .agg(F.min("fetched_at").alias("first_poll"), F.max("fetched_at").alias("last_poll"))
             .withColumn("window_start", F.col("window.start"))
         )
-        return each_batch(activity, self.table.upsert)
+        return each_batch(activity, self.table.put)
 
     def read(self) -> DataFrame:
         """One row per silence. One that still lasts is measured up to the latest poll of any location."""

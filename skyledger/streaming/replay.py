@@ -5,6 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skyledger.sinks.files import literal
 from skyledger.streaming.running import StreamingJob, catch_up
 from skyledger.workspace import new_folder
 
@@ -30,9 +31,9 @@ class Replay:
     def resume(self, *tables: DataFrame) -> None:
         """Let the job catch up with what has been delivered of these tables."""
         spark = self._job.table.spark
-        streams = [spark.readStream.schema(table.schema).parquet(self._inbox(n)) for n, table in enumerate(tables)]
-        tasks = max(spark.sparkContext.defaultParallelism, len(tables[0].inputFiles()))
-        catch_up(self._job, *streams, progress=f"{self._folder}/progress", max_partitions=tasks)
+        inboxes = (literal(self._inbox(number)) for number in range(len(tables)))
+        streams = [spark.readStream.schema(table.schema).parquet(inbox) for table, inbox in zip(tables, inboxes)]
+        catch_up(self._job, *streams, progress=f"{self._folder}/progress")
 
     def _inbox(self, number: int) -> str:
         return f"{self._folder}/inbox-{number}"

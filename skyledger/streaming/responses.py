@@ -8,12 +8,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from skyledger.functions.times import instant_date
-from skyledger.operators.revisions import RUN_ORDER, newest
-from skyledger.operators.summary import with_sun_instants
-from skyledger.plans.daily.ranges import Digest
-from skyledger.schema import DAY_KEY, VALUE_COLUMNS, WEATHER_SCHEMA
+from skyledger.plans.daily.ranges import Digest, newest_days
+from skyledger.schema import DAY_KEY, VALUE_COLUMNS
 from skyledger.sinks.quarantine import Quarantine
-from skyledger.sinks.table import KeyedTable, day_table
+from skyledger.sinks.table import KeyedTable, WeatherDays
 from skyledger.sources.payloads import call_failed
 from skyledger.sources.tables import load, load_all
 from skyledger.streaming.replay import Replay, replayed
@@ -29,15 +27,13 @@ class ContinuousRefresh:
     """
 
     def __init__(self, spark: SparkSession, folder: str, read_requests: Callable[[], DataFrame]):
-        schema = f"{WEATHER_SCHEMA}, fetched_at timestamp, response_id bigint"
-        self.table = day_table(spark, f"{folder}/weather", schema)
+        self.table = WeatherDays(spark, f"{folder}/weather")
         self.quarantine = Quarantine(spark, f"{folder}/quarantine")
         self._read_requests = read_requests
 
     def start_from(self, stored: DataFrame) -> None:
         """Fill a table that does not exist yet with stored days. Any run replaces them."""
-        without_run = stored.selectExpr("*", "timestamp(NULL) AS fetched_at", "bigint(NULL) AS response_id")
-        self.table.create_if_absent(without_run)
+        self.table.create_if_absent(stored)
 
     def writer(self, responses: DataFrame) -> DataStreamWriter:
         """The job over a stream of responses."""
@@ -45,13 +41,12 @@ class ContinuousRefresh:
 
     def read(self) -> DataFrame:
         """The days, each with the response that it came from."""
-        return self.table.read().selectExpr(*DAY_KEY, "response_id", *VALUE_COLUMNS)
+        return self.table.read_with_runs().selectExpr(*DAY_KEY, "response_id", *VALUE_COLUMNS)
 
     def _load(self, responses: DataFrame) -> None:
         digest = Digest.of(responses).pinned()
         self.quarantine.responses.insert_new(digest.rejected())
-        days = with_sun_instants(digest.requested_days(self._read_requests()))
-        self.table.merge(days, lambda rows: newest(rows, DAY_KEY, RUN_ORDER))
+        self.table.put(newest_days(digest.requested_days(self._read_requests())))
 
 
 def stream_range_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,7 +95,7 @@ class ServiceHealth:
             )
             .selectExpr("*", "window.start AS window_start", "failures / calls AS failure_rate")
         )
-        return each_batch(windows, self.table.upsert)
+        return each_batch(windows, self.table.put)
 
     def read(self) -> DataFrame:
         """One row per window, the unfinished ones included."""

@@ -1,6 +1,5 @@
 """What all streaming jobs share: how they handle a batch and how they are run."""
 
-import threading
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from typing import Protocol
@@ -11,8 +10,6 @@ from pyspark.sql.streaming import DataStreamWriter
 from skyledger.sinks.table import KeyedTable
 
 _ADAPTIVE = "spark.sql.adaptive.enabled"
-_PARTITIONS = "spark.sql.shuffle.partitions"
-_ONE_START_AT_A_TIME = threading.Lock()
 
 
 class StreamingJob(Protocol):
@@ -40,18 +37,12 @@ def each_batch(stream: DataFrame, handle: Callable[[DataFrame], object]) -> Data
     return stream.writeStream.outputMode("update").foreachBatch(run)
 
 
-def catch_up(job: StreamingJob, *streams: DataFrame, progress: str, max_partitions: int | None = None) -> None:
+def catch_up(job: StreamingJob, *streams: DataFrame, progress: str) -> None:
     """Start a job from its saved ``progress``, let it work off what has arrived, and stop it.
 
-    At its first start a stream takes one state store per shuffle partition of the session, and keeps
-    them even if they stay empty. ``max_partitions`` limits that for a stream known to be small.
+    At its first start a stateful stream takes one state store per shuffle partition of the session.
     """
-    spark = job.table.spark
-    writer = job.writer(*streams).option("checkpointLocation", progress).trigger(availableNow=True)
-    with _ONE_START_AT_A_TIME:
-        usual = int(spark.conf.get(_PARTITIONS))
-        with _setting(spark, _PARTITIONS, str(min(usual, max_partitions or usual))):
-            query = writer.start()
+    query = job.writer(*streams).option("checkpointLocation", progress).trigger(availableNow=True).start()
     try:
         query.awaitTermination()
     finally:

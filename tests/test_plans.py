@@ -14,6 +14,7 @@ from skyledger.plans.daily.summaries import summarise_period
 from skyledger.plans.ingest.bodies import body_hours
 from skyledger.sources.tables import load_all
 from tests.builders import day, setting
+from tests.executed import executed_plans
 
 SLOW_PATHS = "Cartesian|NestedLoop|Broadcast|Python|InArrow|InPandas"
 
@@ -54,6 +55,22 @@ def test_a_period_reaches_the_scans_and_unused_variables_are_not_read(spark, sam
     assert "weather_code" not in text
 
 
+def test_requested_ranges_bound_the_scans_of_the_polled_tables(plan):
+    text = plan("date_range_trim", "formatted")
+    assert len(re.findall(r"PushedFilters: .*GreaterThanOrEqual\(time,.*LessThan\(time,", text)) == 2
+
+
+def test_bodies_are_reduced_before_the_only_shuffle_of_their_digest(spark, samples, plan):
+    (responses,) = load_all(spark, str(samples / "sf0.001"), "forecast_responses")
+    _, before_shuffle = plan(Digest.of(responses).rows).split("Exchange")
+    assert "from_json(" in before_shuffle and "partial_avg" in before_shuffle
+
+
+def test_an_incremental_upsert_checkpoints_its_batch_once(spark, samples):
+    steps = executed_plans(jobs()["summary_incremental_upsert"], spark, str(samples / "sf0.001"))
+    assert sum("avg_temperature_2m_24h" in step.schema().toDDL() for step in steps[:-1]) == 1
+
+
 def test_a_body_is_decoded_once_and_inside_the_jvm(spark, samples, plan):
     requests, responses = load_all(spark, str(samples / "sf0.001"), "forecast_requests", "forecast_responses")
     for job in (Digest.of(responses).requested_days(requests), body_hours(requests, responses), "sun_unnest"):
@@ -75,8 +92,9 @@ def test_a_body_is_decoded_once_and_inside_the_jvm(spark, samples, plan):
         "approx_similar_days",
     ],
 )
-def test_joins_are_by_key_with_no_forced_broadcast_and_no_python(plan, job):
-    assert not re.search(SLOW_PATHS, plan(job))
+def test_joins_are_by_key_with_no_forced_broadcast_and_no_python(spark, samples, job):
+    for step in executed_plans(jobs()[job], spark, str(samples / "sf0.001")):
+        assert not re.search(SLOW_PATHS, step.toString())
 
 
 def test_a_lookup_of_own_aggregates_splits_a_hot_key(spark, plan):

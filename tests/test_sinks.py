@@ -3,6 +3,8 @@
 import csv
 from pathlib import Path
 
+import duckdb
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
@@ -11,7 +13,7 @@ from skyledger.schema import SUMMARY_SCHEMA, VALUE_COLUMNS
 from skyledger.sinks.csv_export import CsvExport, NamedExports
 from skyledger.sinks.database import Database, DatabaseTable, PostgreSql, StandardSql, embedded_database
 from skyledger.sinks.table import KeyViolation, day_table
-from tests.builders import NAN, at, frame, rows_of, stored
+from tests.builders import NAN, arrow_table, at, frame, rows_of, stored
 from tests.comparing import assert_same_rows
 
 BEFORE = [
@@ -66,18 +68,31 @@ def test_a_repeated_or_null_key_is_refused(table, intruder):
     assert_same_rows(table.read(), days(BEFORE))
 
 
-def test_an_upsert_rewrites_only_the_touched_months_and_removes_nothing(spark, tmp_path):
-    table = day_table(spark, str(tmp_path))
+def test_an_upsert_writes_only_its_batch_and_disturbs_no_reader(spark, tmp_path):
+    table = day_table(spark, str(tmp_path / "weather[1]"))
     table.create_if_absent(days(BEFORE))
-    june, july = table.folder.paths(table.folder.latest())
     earlier_reader, files = table.read(), set(tmp_path.rglob("*"))
-    table.upsert(days(BATCH))
-    assert june in table.folder.paths(table.folder.latest())
-    assert table.folder.superseded() == [july]
+    table.upsert(days(BATCH[:1]))
     assert files <= set(tmp_path.rglob("*"))
+    assert [pq.read_metadata(path).num_rows for path in set(tmp_path.rglob("*.parquet")) - files] == [1]
     assert_same_rows(earlier_reader, days(BEFORE))
 
 
+def test_files_and_commits_stay_bounded_and_only_the_writers_own_are_removed(spark, tmp_path):
+    day_table(spark, str(tmp_path)).create_if_absent(days(BEFORE))
+    earlier_run = set(tmp_path.rglob("*"))
+    table, sizes = day_table(spark, str(tmp_path)), []
+    table.max_pieces = table.folder.kept_versions = 2
+    _, july = table.folder.paths(table.folder.latest())
+    for rain in range(8):
+        table.upsert(days([stored(2, "2025-07-02", rain_mm=rain)]))
+        sizes.append(len(list(tmp_path.rglob("*"))))
+    assert max(sizes[4:]) <= max(sizes[:4])
+    assert earlier_run <= set(tmp_path.rglob("*"))
+    assert july in table.folder.superseded()
+    assert_same_rows(table.read(), days([*BEFORE[:4], stored(2, "2025-07-02", rain_mm=7)]))
+
+
 def test_a_write_that_fails_leaves_the_table_as_it_was(spark, tmp_path):
     table = day_table(spark, str(tmp_path))
     table.create_if_absent(days(BEFORE))
@@ -146,6 +161,16 @@ def test_the_postgresql_upsert_is_one_statement_that_sets_every_value():
     assert all(f'EXCLUDED."{name}"' in sql for name in VALUE_COLUMNS)
 
 
+def test_the_postgresql_upsert_runs_in_duckdb_and_lets_null_replace_a_value():
+    with duckdb.connect() as connection:
+        connection.from_arrow(arrow_table("stored_weather", BEFORE)).create("weather")
+        connection.from_arrow(arrow_table("stored_weather", BATCH * 2)).create("staged")
+        connection.execute("ALTER TABLE weather ADD PRIMARY KEY (location_id, date)")
+        for sql in PostgreSql().upsert("weather", "staged") * 2:
+            connection.execute(sql)
+        assert_same_rows(connection.table("weather").to_arrow_table(), days(AFTER))
+
+
 def test_database_settings_show_no_secrets_and_table_names_must_be_plain(spark):
     # The password is made up for the test.
     database = Database("jdbc:postgresql://db.invalid/weather", {"password": "not-a-real-one"})
@@ -182,4 +207,5 @@ def test_named_exports_stay_inside_their_folder_and_replace_only_their_own_name(
     for number, names in enumerate([["../../out", "a", "A"], ["a"]]):
         exports.write(frame("target string, n int", [{"target": name, "n": number} for name in names]))
     assert rows_of(exports.read(), "target", "n") == [("../../out", 0), ("A", 0), ("a", 1)]
-    assert [path.name for path in tmp_path.iterdir()] == ["exports"]
+    assert {path.name for path in tmp_path.iterdir()} == {"exports", "_exports.skyledger"}
+    assert {path.parent.parent.name for path in tmp_path.rglob("*.csv")} == {"exports"}

@@ -25,9 +25,10 @@ def deliver_roughly(job, folder: str, tables: list, monkeypatch) -> None:
     publish = VersionedFolder.publish
 
     def publish_and_crash(target, *arguments, **options):
-        publish(target, *arguments, **options)
+        version = publish(target, *arguments, **options)
         if target is job.table.folder:
             raise OSError("power cut")
+        return version
 
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="power cut"):
         patch.setattr(VersionedFolder, "publish", publish_and_crash)
@@ -93,8 +94,8 @@ def test_a_limit_on_lateness_ignores_only_what_comes_later(spark, tmp_path):
     assert rows_of(job.read(), "calls") == [(1,)] * 8
 
 
-def test_a_small_replay_keeps_few_state_stores_and_leaves_the_session_as_it_was(spark, tmp_path):
-    with setting("spark.sql.shuffle.partitions", "5000"):
+def test_a_stream_takes_one_state_store_for_each_shuffle_partition_whatever_its_size(spark, tmp_path):
+    partitions = spark.sparkContext.defaultParallelism + 3
+    with setting("spark.sql.shuffle.partitions", str(partitions)):
         Replay(FeedSilences(spark, str(tmp_path)), str(tmp_path)).deliver(frame("daily_sun", [reading(0)]))
-        assert spark.conf.get("spark.sql.shuffle.partitions") == "5000"
-    assert len(list(tmp_path.glob("progress/state/0/[0-9]*"))) == spark.sparkContext.defaultParallelism
+    assert len(list(tmp_path.glob("progress/state/0/[0-9]*"))) == partitions
