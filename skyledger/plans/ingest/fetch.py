@@ -1,26 +1,74 @@
 """Fetching requested ranges, and accounting for what each request got."""
 
+import logging
+import math
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.functions.times import DAY
-from skyledger.sources.payloads import decode_responses
+from skyledger.schema import RESPONSE_COLUMNS
+from skyledger.sinks.files import list_folder, literal
+from skyledger.sources.payloads import call_failed, decode_responses, with_reason
 from skyledger.sources.requests import accepted_requests, padded_range, service_calls
 from skyledger.sources.service import Landing, RecordedService, Service
 from skyledger.sources.tables import load_all
 from skyledger.workspace import new_folder, pinned
 
+_LOG = logging.getLogger(__name__)
+
+# A stop costs at most one wave of calls. Recorded answers cost next to nothing, so their waves can be large.
+WAVE_CALLS = 10_000
+_RECORDED_WAVE_CALLS = 50_000_000
+
 
-def fetch(requests: DataFrame, service: Service, landing: Landing, retry_failed: bool = False) -> None:
+def fetch(
+    requests: DataFrame, service: Service, landing: Landing, retry_failed: bool = False, wave_calls: int = WAVE_CALLS
+) -> None:
     """Call the service once for each accepted request that has not been called yet, and land the outcome.
 
-    A failed call is landed too and stops no other. With ``retry_failed`` it is made again.
+    A failed call is landed too and stops no other. With ``retry_failed``, every request without a usable
+    body is called once more, whatever its status was. Answers land in waves, which a restart does not repeat.
+    """
+    calls = _open_calls(requests, landing)
+    for wave in _waves(calls if retry_failed else calls.where("attempt = 1"), service, landing, wave_calls):
+        _LOG.info("landed %s", wave)
+
+
+def recovery_waves(
+    requests: DataFrame, service: Service, landing: Landing, max_attempts: int = 5, wave_calls: int = WAVE_CALLS
+) -> Iterator[str]:
+    """Call for each accepted request until it has a usable body or ``max_attempts`` answers, yielding after each wave.
+
+    All progress is in the landing folder, so the job can be stopped anywhere and started again.
     """
-    calls = service_calls(requests)
-    if not landing.is_empty():
-        settled = landing.read().where("http_status < 400") if retry_failed else landing.read()
-        calls = calls.join(settled.select("request_id").distinct(), "request_id", "left_anti")
-    landing.append(service(calls))
+    for attempt in range(1, max_attempts + 1):
+        yield from _waves(_open_calls(requests, landing).where(f"attempt = {attempt}"), service, landing, wave_calls)
+
+
+def _open_calls(requests: DataFrame, landing: Landing) -> DataFrame:
+    """The calls for the accepted requests that have no usable body yet, each with the number of its ``attempt``."""
+    usable = (F.isnull("reason") & ~call_failed()).alias("usable")
+    answers = landing.read_with_reasons().select("request_id", "response_id", usable).distinct()
+    so_far = answers.groupBy("request_id").agg(F.expr("count(*) AS answers"), F.expr("max(usable) AS served"))
+    calls = service_calls(requests).join(so_far, "request_id", "left").where("served IS NOT TRUE")
+    return calls.withColumn("attempt", F.expr("int(coalesce(answers, 0) + 1)")).drop("answers", "served")
+
+
+def _waves(calls: DataFrame, service: Service, landing: Landing, wave_calls: int) -> Iterator[str]:
+    """Write the calls down in waves, then make and land one wave at a time."""
+    spark, count = calls.sparkSession, calls.count()
+    if not count:
+        return
+    folder = new_folder(spark, "calls")
+    dealt = calls.withColumn("wave", F.expr(f"pmod(xxhash64(request_id), {math.ceil(count / wave_calls)})"))
+    dealt.hint("rebalance", "wave").write.parquet(folder, partitionBy="wave")
+    for wave in list_folder(spark, folder):
+        if wave.startswith("wave="):
+            answers = service(spark.read.schema(calls.schema).parquet(literal(f"{folder}/{wave}")))
+            landing.append(with_reason(answers.select(*RESPONSE_COLUMNS)))
+            yield wave
 
 
 def fetch_outcomes(requests: DataFrame, landed: DataFrame) -> DataFrame:
@@ -42,20 +90,57 @@ def forecast_fetch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fetch every accepted request from the recorded answers, and report what landed."""
     requests, recordings = load_all(spark, data_dir, "forecast_requests", "forecast_responses")
     landing = Landing(spark, new_folder(spark, "landing"))
-    fetch(requests, RecordedService(recordings), landing)
+    fetch(requests, RecordedService(recordings), landing, wave_calls=_RECORDED_WAVE_CALLS)
     return fetch_outcomes(requests, landing.read())
 
 
+def recovery_outcomes(requests: DataFrame, landing: Landing) -> DataFrame:
+    """For each accepted request: the answers that it got, how many had broken bodies, and what the last one was."""
+    answers = landing.read_with_reasons().withColumn("body", F.expr("if(reason IS NULL, sha2(body, 256), NULL)"))
+    attempts = answers.distinct().groupBy("request_id")
+    attempts = attempts.agg(
+        F.expr("int(count(*)) AS attempts"),
+        F.expr("int(count_if(reason <> 'http_error')) AS broken_bodies"),
+        F.expr("max(struct(fetched_at, response_id, reason, body)) AS last"),
+    )
+    known = accepted_requests(requests).join(attempts, "request_id", "left").fillna(0, ["attempts", "broken_bodies"])
+    return known.selectExpr(
+        "request_id",
+        "location_id",
+        "attempts",
+        "broken_bodies",
+        "CASE WHEN attempts = 0 THEN 'unanswered' WHEN last.reason IS NULL THEN 'usable' ELSE 'failed' END AS outcome",
+        "last.response_id",
+        "last.reason",
+        "last.body AS body_sha256",
+    )
+
+
+def fetch_recovery(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Retry every request until it has a usable body, from the recorded answers, with a stop and a restart."""
+    requests, recordings = load_all(spark, data_dir, "forecast_requests", "forecast_responses")
+    output = output or new_folder(spark, "landing")
+
+    def start() -> Iterator[str]:
+        service = RecordedService(recordings, times_out=False)
+        return recovery_waves(requests, service, Landing(spark, output), wave_calls=_RECORDED_WAVE_CALLS)
+
+    next(start(), None)
+    for wave in start():
+        _LOG.info("landed %s", wave)
+    return recovery_outcomes(requests, Landing(spark, output))
+
+
 def fulfilment(requests: DataFrame, responses: DataFrame) -> DataFrame:
     """For each accepted request: its calls, its usable answers, the days they hold and the wait."""
     days_in = [f"transform({series}['time'], time -> floor(time / {DAY}))" for series in ("hourly", "daily")]
-    answers = pinned(
-        decode_responses(responses).selectExpr(
-            "request_id",
-            "if(reason IS NULL, unix_seconds(fetched_at), NULL) AS answered_at",
-            f"array_intersect({', '.join(days_in)}) AS days",
-        )
+    decoded = decode_responses(responses).selectExpr(
+        "response_id",
+        "request_id",
+        "if(reason IS NULL, unix_seconds(fetched_at), NULL) AS answered_at",
+        f"array_intersect({', '.join(days_in)}) AS days",
     )
+    answers = pinned(decoded.distinct())
     wanted = accepted_requests(requests)
     calls = answers.groupBy("request_id").agg(
         F.expr("count(*) AS calls"), F.expr("count(answered_at) AS runs"), F.expr("min(answered_at) AS answered_at")

@@ -12,14 +12,16 @@ from datetime import UTC, datetime
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from skyledger.operators.revisions import top_rows
+from skyledger.operators.revisions import RUN_ORDER, top_rows
 from skyledger.schema import RESPONSE_COLUMNS
-from skyledger.sinks.records import list_folder
+from skyledger.sinks.files import list_folder, literal
+from skyledger.sinks.table import no_rows
 from skyledger.sources.requests import PARAMETERS
 from skyledger.sources.tables import SCHEMAS
 
-# A service turns rows of ``request_id`` and parameters into one ``forecast_responses`` row each.
+# A service turns rows of ``request_id``, ``attempt`` and parameters into at most one ``forecast_responses`` row each.
 Service = Callable[[DataFrame], DataFrame]
 
 
@@ -68,15 +70,22 @@ class HttpService:
 
 @dataclass(frozen=True)
 class RecordedService:
-    """A stand-in that answers each request with its earliest recorded response, or not at all."""
+    """A stand-in that answers a request's n-th call with its n-th recorded response.
+
+    A call with no recording left times out, or without ``times_out`` leaves no row at all.
+    """
 
     recordings: DataFrame
+    times_out: bool = True
 
     def __call__(self, calls: DataFrame) -> DataFrame:
-        earliest = top_rows(self.recordings, ["request_id"], ["fetched_at", "response_id"], 1, "attempt")
+        last_attempt = calls.agg(F.max("attempt")).first()[0] or 1
+        recorded = self.recordings.select("request_id", *RUN_ORDER).distinct()
+        in_turn = top_rows(recorded, ["request_id"], RUN_ORDER, last_attempt, "attempt").drop("fetched_at")
         return (
-            calls.select("request_id")
-            .join(earliest.drop("attempt"), "request_id", "left")
+            calls.select("request_id", "attempt")
+            .join(in_turn, ["request_id", "attempt"], "left" if self.times_out else "inner")
+            .join(self.recordings.dropDuplicates(["request_id", "response_id"]), ["request_id", "response_id"], "left")
             .withColumn("fetched_at", F.coalesce("fetched_at", F.current_timestamp()))
             .withColumn("response_id", F.coalesce("response_id", _new_response_id()))
         )
@@ -92,8 +101,9 @@ class Landing:
         self._spark = spark
 
     def append(self, responses: DataFrame) -> None:
-        """Land more responses."""
-        responses.select(*RESPONSE_COLUMNS).write.options(**self._OPTIONS).json(self.path, mode="append")
+        """Land more responses, with the ``reason`` for their rejection if they come with that column."""
+        verdict = ["reason"] if "reason" in responses.columns else []
+        responses.select(*RESPONSE_COLUMNS, *verdict).write.options(**self._OPTIONS).json(self.path, mode="append")
 
     def is_empty(self) -> bool:
         """Whether nothing has been written to the folder yet."""
@@ -101,12 +111,18 @@ class Landing:
 
     def read(self) -> DataFrame:
         """All landed responses."""
-        return self._spark.read.options(**self._OPTIONS).json(self.path, SCHEMAS["forecast_responses"])
+        return self._spark.read.options(**self._OPTIONS).json(literal(self.path), SCHEMAS["forecast_responses"])
+
+    def read_with_reasons(self) -> DataFrame:
+        """All landed responses, if any, with the ``reason`` that each was landed with."""
+        schema = StructType.fromDDL(f"{SCHEMAS['forecast_responses']}, reason string")
+        reader = self._spark.read.options(**self._OPTIONS)
+        return no_rows(self._spark, schema) if self.is_empty() else reader.json(literal(self.path), schema)
 
     def stream(self, files_per_batch: int = 2000) -> DataFrame:
         """The responses as they land. A backlog comes in several batches."""
         reader = self._spark.readStream.options(maxFilesPerTrigger=files_per_batch, **self._OPTIONS)
-        return reader.json(self.path, SCHEMAS["forecast_responses"])
+        return reader.json(literal(self.path), SCHEMAS["forecast_responses"])
 
 
 def _new_response_id() -> Column:

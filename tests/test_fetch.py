@@ -8,22 +8,25 @@ import urllib.request
 import uuid
 from pathlib import Path
 
-from skyledger.plans.ingest.fetch import fetch, fetch_outcomes
+import pytest
+
+from skyledger.plans.ingest.fetch import fetch, fetch_outcomes, fetch_recovery
 from skyledger.sources.service import HttpService, Landing, http_get
-from tests.builders import at, frame, request, response, rows_of
+from tests.builders import at, content, frame, request, response, rows_of, write_tables
 from tests.comparing import assert_same_rows
 
 
 def logging_service(log: Path) -> HttpService:
-    """Echoes the parameters and notes each call in ``log``. Latitude 1 times out and latitude 2 is refused."""
+    """Echoes the parameters in a sound body and notes each call. Latitude 1 times out and latitude 2 is refused."""
     log.mkdir()
+    sound = content()
 
     def transport(url, timeout):
         (log / uuid.uuid4().hex).write_text(url)
         parameters = dict(urllib.parse.parse_qsl(urllib.parse.urlsplit(url).query))
         if parameters["latitude"] == "1.0":
             raise TimeoutError
-        return (429, "later") if parameters["latitude"] == "2.0" else (200, json.dumps(parameters))
+        return (429, "later") if parameters["latitude"] == "2.0" else (200, json.dumps(sound | {"asked": parameters}))
 
     return HttpService("https://forecast.invalid/v1?plan=free", connections=2, transport=transport)
 
@@ -41,7 +44,7 @@ def test_each_accepted_request_is_called_and_a_failed_call_stops_no_other(spark,
         (2, None, "no_answer"),
         (3, 429, "http_error"),
     ]
-    assert json.loads(landing.read().where("request_id = 1").first().body) == {
+    assert json.loads(landing.read().where("request_id = 1").first().body)["asked"] == {
         "plan": "free",
         "latitude": "48.5",
         "longitude": "9.25",
@@ -66,6 +69,45 @@ def test_a_landed_request_is_not_called_again_unless_it_failed_and_a_retry_is_as
     assert landing.read().select("response_id").distinct().count() == 5
 
 
+def test_a_broken_body_is_retried_although_it_came_with_status_200(spark, tmp_path):
+    landing, requests = Landing(spark, str(tmp_path)), frame("forecast_requests", [request()])
+    for body in ("<html>", json.dumps(content()), "never asked for"):
+        service = HttpService("https://forecast.invalid", 1, transport=lambda url, timeout, body=body: (200, body))
+        fetch(requests, service, landing, retry_failed=True)
+    assert rows_of(landing.read_with_reasons(), "reason") == [(None,), ("not_json",)]
+
+
+def test_a_fetch_that_fails_midway_keeps_its_waves_and_the_restart_calls_only_the_rest(spark, tmp_path):
+    landing, service = Landing(spark, str(tmp_path / "landing")), logging_service(tmp_path / "calls")
+    requests = frame("forecast_requests", [request(number) for number in range(12)])
+
+    def fails_after_one_wave(calls):
+        if not landing.is_empty():
+            raise OSError("power cut")
+        return service(calls)
+
+    with pytest.raises(OSError, match="power cut"):
+        fetch(requests, fails_after_one_wave, landing, wave_calls=6)
+    assert 0 < landing.read().count() < 12
+    fetch(requests, service, landing)
+    assert landing.read().count() == len(list((tmp_path / "calls").iterdir())) == 12
+
+
+def test_recovery_ends_at_the_first_usable_or_the_fifth_answer_also_when_run_again(spark, tmp_path):
+    answers = [(1, None, None), (1, 200, "{"), (1, 200, content()), (1, 200, "{")]
+    answers += [*[(2, 200, "")] * 5, (2, 200, content())]
+    rows = [response(n, body, request_id=asked, http_status=status) for n, (asked, status, body) in enumerate(answers)]
+    write_tables(tmp_path, forecast_requests=[request(n) for n in (1, 2, 3)], forecast_responses=rows * 2)
+    for _ in range(2):
+        outcomes = fetch_recovery(spark, str(tmp_path), f"{tmp_path}/landing")
+        assert rows_of(outcomes, "request_id", "attempts", "broken_bodies", "outcome", "response_id") == [
+            (1, 3, 1, "usable", 2),
+            (2, 5, 5, "failed", 8),
+            (3, 0, 0, "unanswered", None),
+        ]
+    assert Landing(spark, f"{tmp_path}/landing").read().count() == 8
+
+
 def test_bodies_land_unchanged(spark, tmp_path):
     bodies = [None, "", " \r\n", '{"a": "\\u00b0"', "°F \x00   🌧", '"', "\\"]
     rows = [response(number, body, fetched_at=at("2024-03-10 02:30:00.123456")) for number, body in enumerate(bodies)]
