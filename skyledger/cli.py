@@ -18,10 +18,11 @@ from skyledger.plans.daily.summaries import summarise_period
 from skyledger.plans.ingest.fetch import fetch
 from skyledger.plans.loads.backlog import Backlog
 from skyledger.plans.loads.on_demand import serve_requests
+from skyledger.plans.loads.publication import publish
 from skyledger.plans.loads.refresh import CSV_CHOICES, WeatherTable, day_exports, refresh
 from skyledger.sinks.database import Database, DatabaseTable
 from skyledger.sinks.quarantine import Quarantine
-from skyledger.sinks.table import day_table
+from skyledger.sinks.table import WeatherDays
 from skyledger.sinks.versions import VersionedFolder
 from skyledger.sources.requests import read_settings
 from skyledger.sources.service import HttpService, Landing
@@ -71,7 +72,7 @@ def _parser() -> argparse.ArgumentParser:
     get.add_argument("--csv-name", help="name of the CSV export")
 
     fetching = add("fetch", _fetch, "--requests", "--endpoint", "--landing", "--connections")
-    fetching.add_argument("--retry-failed", action="store_true", help="call again where every call so far failed")
+    fetching.add_argument("--retry-failed", action="store_true", help="call again where no usable body has come")
 
     add("refresh", _refresh, "--requests", "--responses", "--output", "--database", "--day-basis")
     add("backlog", _backlog, "--requests", "--responses", "--output")
@@ -88,9 +89,9 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--save-as", metavar="PATH", help="new Parquet folder for the result; without it, show some rows")
 
     add("jobs", _jobs)
-    folders = add("folders", _folders)
-    folders.add_argument("path", help="a table or export")
-    folders.add_argument("--superseded", action="store_true", help="list the folders that may be retired instead")
+    publishing = add("publish", _publish, "--output")
+    publishing.add_argument("--to", required=True, metavar="PATH", help="folder that other tools read")
+    add("superseded", _superseded).add_argument("path", help="a table's folder")
     return parser
 
 
@@ -127,8 +128,9 @@ def _refresh(arguments: argparse.Namespace) -> None:
 
 def _backlog(arguments: argparse.Namespace) -> None:
     """Load many responses month by month, going on where an earlier run stopped."""
-    table = day_table(_spark(), f"{arguments.output}/weather")
-    backlog = Backlog(_requests(arguments), _responses(arguments), table, f"{arguments.output}/ledger")
+    output = arguments.output
+    table, quarantine = WeatherDays(_spark(), f"{output}/weather"), Quarantine(_spark(), f"{output}/quarantine")
+    backlog = Backlog(_requests(arguments), _responses(arguments), table, f"{output}/ledger", quarantine)
     backlog.run()
     backlog.record().orderBy("batch_month", ascending=False).show()
 
@@ -166,10 +168,14 @@ def _jobs(arguments: argparse.Namespace) -> None:
         print(f"{name:30}{inspect.getdoc(job).splitlines()[0]}")
 
 
-def _folders(arguments: argparse.Namespace) -> None:
-    """List the folders that hold the current files of a table or export."""
-    folder = VersionedFolder(_spark(), arguments.path)
-    for path in folder.superseded() if arguments.superseded else folder.paths(folder.latest()):
+def _publish(arguments: argparse.Namespace) -> None:
+    """Keep the weather table at a fixed path as plain Parquet, writing only the months that have changed."""
+    publish(WeatherDays(_spark(), f"{arguments.output}/weather"), arguments.to)
+
+
+def _superseded(arguments: argparse.Namespace) -> None:
+    """List the folders of a table that no longer hold current rows."""
+    for path in VersionedFolder(_spark(), arguments.path).superseded():
         print(path)
 
 
@@ -194,4 +200,4 @@ def _responses(arguments: argparse.Namespace) -> DataFrame:
 def _table(arguments: argparse.Namespace) -> WeatherTable:
     if arguments.database:
         return DatabaseTable(_spark(), Database(**json.loads(arguments.database.read_text(encoding="utf-8"))))
-    return day_table(_spark(), f"{arguments.output}/weather")
+    return WeatherDays(_spark(), f"{arguments.output}/weather")

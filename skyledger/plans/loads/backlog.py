@@ -3,17 +3,20 @@
 import datetime
 import logging
 from collections.abc import Iterator
-from itertools import accumulate, islice
+from itertools import islice
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.functions.times import instant_date, month_bounds
+from skyledger.operators.joins import lookup
 from skyledger.plans.daily.ranges import Digest, newest_days
 from skyledger.schema import DAY_KEY
+from skyledger.sinks.quarantine import Quarantine
 from skyledger.sinks.records import RecordFolder
 from skyledger.sinks.table import KeyedTable, day_table
+from skyledger.sources.requests import accepted_requests, rejected_requests
 from skyledger.sources.tables import load_all
 from skyledger.workspace import new_folder
 
@@ -40,19 +43,24 @@ class Backlog:
     could no longer be measured.
     """
 
-    def __init__(self, requests: DataFrame, responses: DataFrame, table: KeyedTable, ledger: str):
+    def __init__(
+        self, requests: DataFrame, responses: DataFrame, table: KeyedTable, ledger: str, quarantine: Quarantine
+    ):
         self._requests = requests
         self._responses = responses
         self._table = table
+        self._quarantine = quarantine
         self._begun = RecordFolder(table.spark, f"{ledger}/begun")
         self._done = RecordFolder(table.spark, f"{ledger}/done")
 
     def steps(self) -> Iterator[datetime.date]:
         """Load the open months, oldest first. Each is yielded once it is in the table, and confirmed after."""
+        self._quarantine.requests.insert_new(rejected_requests(self._requests))
         for name, month, size in self.open_batches():
             start, end = month_bounds(month)
             responses = self._responses.where((F.col("fetched_at") >= start) & (F.col("fetched_at") < end))
             digest = Digest.of(responses).pinned()
+            self._quarantine.responses.insert_new(digest.rejected())
             days = digest.requested_days(self._requests)
             if name not in self._begun.names():
                 counts = {"responses": size, "runs": digest.runs(self._requests).count(), **self._changes(days)}
@@ -67,19 +75,24 @@ class Backlog:
             _LOG.info("loaded the responses of %s", f"{month:%Y-%m}")
 
     def record(self) -> DataFrame:
-        """One row for each finished load of a month."""
-        return self._done.frame(RECORD_SCHEMA)
+        """One row for each finished month, from its latest load."""
+        latest = {name.partition("-upto-")[0]: name for name in self._done.names()}
+        return self._done.frame(latest.values(), RECORD_SCHEMA)
 
     def open_batches(self) -> list[Batch]:
         """The months still to load, oldest first.
 
-        A batch is named after its month and the number of responses up to its end. So responses
-        that arrive late reopen their month and all later ones, and the newest run still wins.
+        A batch is named after its month, the number of responses up to its end, and how many of them answer
+        an accepted request. So a response or a request that arrives late reopens its month and all later ones.
         """
-        months = self._responses.groupBy(F.trunc(instant_date("fetched_at"), "month"))
-        sizes = sorted(months.agg(F.count_distinct("response_id")).collect())
-        totals = accumulate(size for _, size in sizes)
-        batches = (Batch(f"{month:%Y-%m}-upto-{total}", month, size) for (month, size), total in zip(sizes, totals))
+        month_of = F.trunc(instant_date("fetched_at"), "month").alias("month")
+        calls = self._responses.select("response_id", "request_id", month_of).distinct()
+        accepted = accepted_requests(self._requests).selectExpr("request_id", "true AS accepted")
+        months = lookup(calls, accepted, ["request_id"], "left").groupBy("month").agg(F.count("*"), F.count("accepted"))
+        batches, responses, answers = [], 0, 0
+        for month, size, answering in sorted(months.collect()):
+            responses, answers = responses + size, answers + answering
+            batches.append(Batch(f"{month:%Y-%m}-upto-{responses:012d}-{answers:012d}", month, size))
         done = self._done.names()
         return [batch for batch in batches if batch.name not in done]
 
@@ -102,7 +115,7 @@ def range_refresh_resume(spark: SparkSession, data_dir: str, output: str | None
     def start() -> Backlog:
         table = day_table(spark, f"{output}/weather")
         table.create_if_absent(stored)
-        return Backlog(requests, responses, table, f"{output}/ledger")
+        return Backlog(requests, responses, table, f"{output}/ledger", Quarantine(spark, f"{output}/quarantine"))
 
     interrupted = start()
     halfway = len(interrupted.open_batches()) // 2

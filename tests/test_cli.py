@@ -39,6 +39,7 @@ def test_get_saves_a_range_to_csv_and_a_database(spark, tmp_path, get):
     (tmp_path / "database.json").write_text(json.dumps({"url": database.url}))
     assert cli.main([*get, "--save", "both", "--csv-name", "july.csv", "--database", f"{tmp_path}/database.json"]) == 0
     assert temperatures(day_exports(spark, f"{tmp_path}/out/exports").read().where("target = 'july.csv'")) == TWO_DAYS
+    assert spark.read.csv(f"{tmp_path}/out/exports/july.csv", header=True).count() == 2
     assert temperatures(DatabaseTable(spark, database).read()) == TWO_DAYS
 
 
@@ -69,12 +70,12 @@ def test_the_wrong_table_as_input_raises(tmp_path):
         cli.main(["refresh", "--requests", wrong, "--responses", wrong, "--output", str(tmp_path)])
 
 
-def test_a_summarised_period_can_be_read_from_the_listed_folders(spark, tmp_path, capsys):
+def test_a_summarised_period_can_be_published_for_any_reader(spark, tmp_path):
     rows = [reading(epoch(f"2025-07-0{number}"), temperature_2m=50) for number in range(1, 5)]
     data = ["--data", str(write_tables(tmp_path, hourly_readings=rows, daily_sun=rows))]
     cli.main(["summarise", *data, "--output", f"{tmp_path}/out", "--start", "2025-07-02", "--end", "2025-07-03"])
-    cli.main(["folders", f"{tmp_path}/out/weather"])
-    assert temperatures(spark.read.parquet(*capsys.readouterr().out.split())) == TWO_DAYS
+    cli.main(["publish", "--output", f"{tmp_path}/out", "--to", f"{tmp_path}/public"])
+    assert temperatures(spark.read.parquet(f"{tmp_path}/public")) == TWO_DAYS
 
 
 def test_any_listed_job_can_be_run_and_saved(spark, tmp_path, capsys):

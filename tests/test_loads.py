@@ -15,11 +15,14 @@ from skyledger.plans.loads.polls import (
     summarise_touched_days,
     summary_incremental_upsert,
 )
+from skyledger.plans.loads.repair import stored_temperature_repair
 from skyledger.plans.quality.hours import limit_quarantine, limit_tables, offences, read_limits
 from skyledger.sinks.csv_export import NamedExports
 from skyledger.sinks.quarantine import Quarantine
 from skyledger.sinks.table import day_table, hour_table
 from skyledger.sources.tables import load_all
+from skyledger.streaming.replay import Replay
+from skyledger.streaming.responses import ContinuousRefresh
 from tests.builders import (
     NAN,
     at,
@@ -117,7 +120,8 @@ def test_a_backlog_stopped_after_an_unconfirmed_month_resumes_with_true_counts(s
     table.create_if_absent(before)
 
     def backlog(late=()):
-        return Backlog(requests, responses.union(frame("forecast_responses", list(late))), table, f"{tmp_path}/ledger")
+        answers = responses.union(frame("forecast_responses", list(late)))
+        return Backlog(requests, answers, table, f"{tmp_path}/ledger", Quarantine(spark, f"{tmp_path}/quarantine"))
 
     june, july, september = day("2025-06-01"), day("2025-07-01"), day("2025-09-01")
     assert backlog().record().count() == 0
@@ -135,6 +139,54 @@ def test_a_backlog_stopped_after_an_unconfirmed_month_resumes_with_true_counts(s
     assert [batch.month for batch in reopened] == [july, september]
 
 
+def test_a_backlog_takes_up_late_requests_and_responses_and_records_each_month_once(spark, tmp_path):
+    table, quarantine = day_table(spark, f"{tmp_path}/weather"), Quarantine(spark, f"{tmp_path}/quarantine")
+    sound, broken = response(1, content()), response(2, "{")
+    for requests, responses, expected in [
+        ([], [sound], (1, 0, 0)),
+        ([request()], [sound], (1, 1, 2)),
+        ([request()], [sound, broken], (2, 1, 2)),
+    ]:
+        tables = frame("forecast_requests", requests), frame("forecast_responses", responses)
+        backlog = Backlog(*tables, table, f"{tmp_path}/ledger", quarantine)
+        backlog.run()
+        assert rows_of(backlog.record(), "responses", "runs", "table_rows") == [expected]
+    assert rows_of(quarantine.reasons(), "reason") == [("not_json",)]
+
+
+def test_a_late_older_run_changes_nothing_after_watching_and_refreshing_one_table(spark, tmp_path):
+    def answer(number, request_id, fetched, degrees):
+        row = response(number, content(value=degrees), request_id=request_id, fetched_at=at(fetched))
+        return frame("forecast_responses", [row])
+
+    requests = frame("forecast_requests", [request(1), request(7, location_id=7)])
+    watcher = ContinuousRefresh(spark, str(tmp_path), lambda: requests)
+    Replay(watcher, str(tmp_path)).deliver(answer(1, 1, "2025-07-09", 68))
+    table = day_table(spark, f"{tmp_path}/weather")
+    refresh.refresh(requests, answer(2, 7, "2025-07-10", 50), table, watcher.quarantine)
+    Replay(watcher, str(tmp_path)).deliver(answer(3, 1, "2025-07-05", 32).union(answer(4, 7, "2025-07-05", 32)))
+    assert set(rows_of(watcher.read(), "location_id", "response_id", MEAN)) == {(1, 1, 20), (7, 2, 10)}
+
+
+def test_a_doubly_converted_day_is_restored_once_and_its_old_values_are_kept(spark, tmp_path):
+    # The faults are made up: 23 degrees converted again, and a value that no conversion explains.
+    values = [21, 22, 23, 24, -5, -40]
+    write_tables(
+        tmp_path,
+        locations=[{"location_id": n, "latitude": 50, "longitude": 8} for n in range(6)],
+        stored_weather=[stored(n, "2025-07-01", rain_mm=1, **{MEAN: value}) for n, value in enumerate(values)],
+    )
+    for _ in range(2):
+        days = stored_temperature_repair(spark, str(tmp_path), f"{tmp_path}/out")
+        assert rows_of(days, "location_id", "action", MEAN, "rain_mm")[3:] == [
+            (3, "kept", 24, 1),
+            (4, "repaired", 23, 1),
+            (5, "unexplained", -40, 1),
+        ]
+    record = spark.read.parquet(f"{tmp_path}/out/before_repair", recursiveFileLookup=True)
+    assert rows_of(record, "location_id", MEAN) == [(4, -5), (5, -40)]
+
+
 @pytest.mark.parametrize("order", [(0, 1, 2), (2, 0, 1, 0)])
 def test_merged_polls_do_not_depend_on_the_order_of_loads(spark, tmp_path, order):
     loads = [
