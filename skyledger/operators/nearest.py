@@ -15,7 +15,7 @@ from skyledger.workspace import pinned
 _SLACK_KM = 1e-9
 
 
-def with_nearest(points: DataFrame, count: int, radius_km: float, listed: int = 48) -> DataFrame:
+def with_nearest(points: DataFrame, count: int, radius_km: float, listed: int = 128) -> DataFrame:
     """Add ``nearest`` to placed locations: up to ``count`` others within the radius, as ``distance_km`` and ``other``.
 
     Every cube lists the ``listed`` least ids in it. A location looks at the lists of the cubes around it, and
