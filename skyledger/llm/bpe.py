@@ -6,6 +6,7 @@ loaders map them into memory. Neither direction shuffles.
 
 import base64
 import os
+import struct
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -16,11 +17,12 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
+import tiktoken
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.llm.arrays import binary_array, byte_view, differs_from_previous, enumerate_runs, offsets_of, text_slices
-from skyledger.llm.frames import boxed, unboxed
+from skyledger.llm.frames import text_or_empty
 
 # The pattern that cuts text into the words inside which the public 50k vocabularies merge.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -96,8 +98,13 @@ class Vocabulary:
 
 def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Add ``token_ids`` and ``n_tokens`` to every row. There are no special tokens; a NULL text is empty."""
-    encoded = boxed(docs, token_ids(F.col("text"), vocabulary).alias("token_ids"))
-    return unboxed(encoded, "token_ids", (F.length("token_ids") / TOKEN_ID.itemsize).cast("long").alias("n_tokens"))
+    encoded = docs.withColumn("token_ids", _by_task(_Encoder, vocabulary, lambda ids: ids, "binary"))
+    return encoded.withColumn("n_tokens", _n_tokens(F.length("token_ids")))
+
+
+def count_tokens(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """Add the same ``n_tokens`` as ``encode``, but faster, for jobs that need no ids."""
+    return docs.withColumn("n_tokens", _n_tokens(_by_task(_CompiledEncoder, vocabulary, pc.binary_length, "int")))
 
 
 def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -113,17 +120,23 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     return encoded.withColumn("decoded", F.arrow_udf(decoded, "binary")("token_ids"))
 
 
-def token_ids(text: Column, vocabulary: Vocabulary) -> Column:
-    """The packed token ids of a text."""
+def _n_tokens(n_bytes: Column) -> Column:
+    return (n_bytes / TOKEN_ID.itemsize).cast("long")
+
+
+def _by_task(
+    kind: type["_Encoder"], vocabulary: Vocabulary, result_of: Callable[[pa.Array], pa.Array], result_type: str
+) -> Column:
+    """A result of the packed ids of ``text``, from one encoder for each task."""
     merges = vocabulary.merge_table()
 
     def encoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         with _database(merges=merges) as database:
-            encoder = _Encoder(vocabulary, database)
+            encoder = kind(vocabulary, database)
             for batch in batches:
-                yield _in_slices(encoder.encode, batch, _SPLIT_BYTES)
+                yield result_of(_in_slices(encoder.encode, batch, _SPLIT_BYTES))
 
-    return F.arrow_udf(encoded, "binary")(F.coalesce(text, F.lit("")).cast("binary"))
+    return F.arrow_udf(encoded, result_type)(text_or_empty().cast("binary"))
 
 
 def _database(**tables: pa.Table) -> duckdb.DuckDBPyConnection:
@@ -238,3 +251,24 @@ class _Encoder:
                 tokens.pop()
             tokens += (token for token in tail if token[0] >= splice)
         return np.array([token for _, token in tokens], TOKEN_ID).tobytes()
+
+
+class _CompiledEncoder(_Encoder):
+    """Gives ordinary stretches to tiktoken. Long ones, on which it can fail, and invalid UTF-8 go to the database."""
+
+    def __init__(self, vocabulary: Vocabulary, database: duckdb.DuckDBPyConnection) -> None:
+        super().__init__(vocabulary, database)
+        compiled = tiktoken.Encoding("", pat_str=SPLIT_PATTERN, mergeable_ranks=vocabulary.ranks, special_tokens={})
+        self._ids_of = compiled.encode_ordinary
+
+    def _encode_stretches(self, stretches: pa.Array) -> pa.Array:
+        def packed_ids(stretch: bytes) -> bytes | None:
+            text = stretch.decode(errors="replace")
+            if len(stretch) > _WINDOW_BYTES or "\N{REPLACEMENT CHARACTER}" in text:
+                return None
+            ids = self._ids_of(text)
+            return struct.pack(f"<{len(ids)}I", *ids)
+
+        found = pa.array(map(packed_ids, stretches.to_pylist()), pa.binary(), size=len(stretches))
+        left_over = found.is_null()
+        return pc.replace_with_mask(found, left_over, super()._encode_stretches(stretches.filter(left_over)))

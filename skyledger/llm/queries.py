@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.llm.bpe import Vocabulary, decode, encode
+from skyledger.llm.bpe import Vocabulary, count_tokens, decode, encode
 from skyledger.llm.frames import read_table
 from skyledger.llm.jaccard import group_near_duplicates
 from skyledger.llm.packing import plan_batches
@@ -67,7 +67,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def length_bucket_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The batch of every sequence of up to 4,096 tokens of the documents, under the 50k vocabulary."""
-    return plan_batches(encode(_texts(spark, data_dir), Vocabulary.load()).select("doc_id", "n_tokens"))
+    return plan_batches(count_tokens(_texts(spark, data_dir), Vocabulary.load()).select("doc_id", "n_tokens"))
 
 
 def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ import pytest
 import tiktoken
 from pyspark.errors import PythonException
 
-from skyledger.llm.bpe import SPLIT_PATTERN, TOKEN_ID, Vocabulary, decode, encode
+from skyledger.llm.bpe import SPLIT_PATTERN, TOKEN_ID, Vocabulary, count_tokens, decode, encode
 from tests.llm.corpora import awkward_rows, documents, keeps_clashing_columns, with_clashing_columns
 
 SINGLE_BYTES = {bytes([byte]): byte for byte in range(256)}
@@ -22,6 +22,8 @@ def assert_like_tiktoken(spark, rows, vocabulary):
     expected = tiktoken.Encoding("test", pat_str=SPLIT_PATTERN, mergeable_ranks=vocabulary.ranks, special_tokens={})
     found = decode(encode(documents(spark, rows), vocabulary), vocabulary).collect()
     assert len(found) == len(rows)
+    counted = count_tokens(documents(spark, rows), vocabulary).collect()
+    assert [row.n_tokens for row in counted] == [row.n_tokens for row in found]
     for row in found:
         ids = expected.encode_ordinary(row.text or "")
         assert (np.frombuffer(row.token_ids, TOKEN_ID).tolist(), row.n_tokens) == (ids, len(ids))
@@ -31,7 +33,8 @@ def assert_like_tiktoken(spark, rows, vocabulary):
 @pytest.mark.parametrize("name", ["byte_bpe_50k.tiktoken", "byte_bpe_multi_50k.tiktoken"])
 def test_awkward_texts(spark, name):
     rng = random.Random(1)
-    parts = [*" \n\t\r\x0b\x1c\x85\xa0\u2028\u3000\x00.!-é7٣漢😀\u0301", "  ", "'s", "'ll", "'", "a", "The", "<|endoftext|>"]
+    parts = [*" \n\t\r\x0b\x1c\x85\xa0\u2028\u3000\x00.!-é7٣漢😀\u0301"]
+    parts += ["  ", "'s", "'ll", "'", "a", "The", "<|endoftext|>"]
     jumbles = ["".join(rng.choices(parts, k=rng.randrange(30))) for _ in range(2000)]
     assert_like_tiktoken(spark, awkward_rows(rng) + list(enumerate(jumbles)), Vocabulary.load(name))
 
