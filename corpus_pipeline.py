@@ -7,7 +7,7 @@ the columns of ``documents``.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.llm.bpe import Vocabulary, encode
+from skyledger.llm.bpe import Vocabulary, count_tokens
 from skyledger.llm.frames import read_table
 from skyledger.llm.jaccard import drop_near_duplicates
 from skyledger.llm.packing import plan_batches
@@ -40,8 +40,8 @@ def suffix_array_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenise with the 50k vocabulary in ``$TOKENIZER_DIR`` and give every sequence its batch and slot."""
-    return plan_batches(encode(docs, Vocabulary.load()).select("doc_id", "n_tokens"))
+    """Count tokens under the 50k vocabulary in ``$TOKENIZER_DIR`` and give every sequence its batch and slot."""
+    return plan_batches(count_tokens(docs, Vocabulary.load()).select("doc_id", "n_tokens"))
 
 
 STAGES = [
