@@ -3,7 +3,7 @@
 The method is that of Wang and Manning (ACL 2012) with a logistic loss. N-grams lie within a word and the
 spaces around it. A feature's value is the square root of its rate in the text, so that a stray word in a
 long text counts for little.
-Both the counting and the fit run on Spark over all labelled rows; only the model leaves the cluster.
+Both the counting and the fit run on Spark over all labelled texts; only the model leaves the cluster.
 """
 
 import math
@@ -30,6 +30,11 @@ HASH_BITS = 23
 _ALL_DOCUMENTS = 1 << HASH_BITS
 # The G statistic that chance exceeds once in a thousand times.
 _SIGNIFICANT = 10.83
+# In a large corpus, common n-grams are significant even if they hardly differ between the classes. Scaled by
+# less than this they would add next to nothing, yet make up most entries of the vectors.
+_MIN_LOG_RATIO = 1.0
+# Every step of the fit gathers a gradient from each task, so tasks should be few and large.
+_VECTORS_PER_TASK = 25_000
 # Rates are per so many characters, and a text counts as so much longer, lest a single word have a huge rate.
 _RATE_CHARS, _EXTRA_CHARS = 1000, 200
 # ASCII punctuation and control characters read as spaces.
@@ -64,29 +69,32 @@ def train_toxicity(
 ) -> ToxicityModel:
     """Learn from the documents for whose ``doc_id`` the labels have a ``toxic`` of 0 or 1.
 
-    Other labels, NULL among them, are ignored; where labels disagree, 1 wins. A repeated document row counts
-    each time. The rarer class is weighted halfway, on a log scale, up to the other. The model keeps the
-    ``max_features`` n-grams that tell the classes apart most significantly. If none does, as with no labels or
-    one class, every text scores the smoothed share of toxic labels.
+    Other labels, NULL among them, are ignored. Of the documents with one text only the least id is learned from,
+    and where their labels disagree, 1 wins. The rarer class is weighted halfway, on a log scale, up to the other.
+    The model keeps the ``max_features`` n-grams that tell the classes apart most significantly. If none does, as
+    with no labels or one class, every text scores the smoothed share of toxic labels.
     """
     known = labels.where(F.col("toxic").isin(0, 1)).groupBy("doc_id").agg(F.max("toxic").cast("int").alias("label"))
     texts = docs.select("doc_id", text_or_empty().cast("binary").alias("content"))
-    labelled = attach(texts, known, ["doc_id"]).select("label", "content")
+    texts = texts.withColumn("text_hash", F.xxhash64("content"))
+    copies = attach(texts.drop("content"), known, ["doc_id"]).groupBy("text_hash")
+    examples = settled(copies.agg(F.min("doc_id").alias("doc_id"), F.max("label").alias("label")))
+    labelled = attach(texts, examples, ["doc_id", "text_hash"]).select("label", "content")
 
     partial_counts = labelled.mapInArrow(_count_batches, "feature long, clean long, toxic long")
     counts = settled(partial_counts.groupBy("feature").agg(*(F.sum(name).alias(name) for name in ("clean", "toxic"))))
     _, n_clean, n_toxic = counts.where(F.col("feature") == _ALL_DOCUMENTS).first() or (None, 0, 0)
-    telling = counts.withColumn("evidence", _g_statistic(n_clean, n_toxic)).where(F.col("evidence") >= _SIGNIFICANT)
-    chosen = telling.orderBy(F.desc("evidence"), "feature").limit(max_features).drop("evidence").collect()
+    telling = counts.select(
+        "feature", _log_ratio(n_clean, n_toxic, smoothing).alias("ratio"), _g_statistic(n_clean, n_toxic).alias("g")
+    ).where((F.col("g") >= _SIGNIFICANT) & (F.abs("ratio") >= _MIN_LOG_RATIO))
+    chosen = telling.orderBy(F.desc("g"), "feature").limit(max_features).collect()
     if not chosen:
         return ToxicityModel(np.empty(0, np.int64), np.empty(0), math.log((n_toxic + 0.5) / (n_clean + 1)))
 
-    features, clean, toxic = np.array(chosen).T
-    # Smoothing in proportion to the class sizes gives an n-gram that was never seen the ratio 1.
-    pseudo_share = smoothing / (n_clean + n_toxic)
-    ratios = np.log((toxic / n_toxic + pseudo_share) / (clean / n_clean + pseudo_share))
+    features, ratios, _ = map(np.array, zip(*chosen))
     schema = StructType([StructField("label", IntegerType()), StructField("features", VectorUDT())])
-    vectors = settled(labelled.mapInArrow(partial(_vector_batches, features, ratios), schema).hint("rebalance"))
+    vectors = settled(labelled.mapInArrow(partial(_vector_batches, features, ratios), schema))
+    vectors = vectors.coalesce(math.ceil((n_clean + n_toxic) / _VECTORS_PER_TASK))
     weighted = vectors.withColumn("weight", F.when(F.col("label") == 1, math.sqrt(n_clean / n_toxic)).otherwise(1.0))
     regression = LogisticRegression(weightCol="weight", standardization=False, maxIter=40, tol=1e-4)
     fitted = regression.setRegParam(penalty / (n_clean + math.sqrt(n_clean * n_toxic))).fit(weighted)
@@ -109,6 +117,12 @@ def is_held_out(doc_id: Column) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string")) % 5 == 0, F.lit(False))
 
 
+def _log_ratio(n_clean: int, n_toxic: int, smoothing: float) -> Column:
+    """How much likelier a toxic text is to hold an n-gram. The smoothing gives one that was never seen 0."""
+    pseudo_share = smoothing / max(n_clean + n_toxic, 1)
+    return F.log((F.col("toxic") / max(n_toxic, 1) + pseudo_share) / (F.col("clean") / max(n_clean, 1) + pseudo_share))
+
+
 def _g_statistic(n_clean: int, n_toxic: int) -> Column:
     """The likelihood-ratio test of whether holding an n-gram is independent of the label."""
 
