@@ -42,10 +42,10 @@ class ChatFormat:
 
     def __post_init__(self) -> None:
         if any(not re.fullmatch("(##|[^&#0-9;])[^&]*", control) for control in self.control_strings):
-            raise ValueError("a control string must not be empty or overlap a reference like '&#60;'")
+            raise ValueError("a control string must not be empty or overlap an entity like '&#60;'")
 
     def escape(self, text: str) -> str:
-        """Write ``&`` and the first character of each control string as a numeric reference."""
+        """Write ``&`` and the first character of each control string as a numeric entity."""
         opens_control = "|".join(map(re.escape, ("&", *self.control_strings)))
         return re.sub(f"(?s)(?={opens_control}).", lambda found: f"&#{ord(found[0])};", text)
 

@@ -7,10 +7,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
+from skyledger.llm.bpe import TOKEN_ID
 from skyledger.llm.frames import boxed, settled, unboxed
 from skyledger.operators.joins import lookup
 from skyledger.workspace import pinned
 
+_ID_BYTES = TOKEN_ID.itemsize
 _PLAN = ("part", "token_offset", "length", "bucket", "padded_length", "batch_id", "slot")
 
 
@@ -23,8 +25,8 @@ def plan_batches(docs: DataFrame, max_length: int = 4096, n_buckets: int = 16, t
     last batch may be short, and a hash of the id mixes the documents, whatever the input's partitioning.
 
     A row whose ``n_tokens`` is NULL or not positive comes back once, with length 0 and in no bucket or batch.
-    Repeated rows and NULL ids are planned like any others. The rows are checkpointed and shuffled, so drop
-    large columns that are not needed.
+    Repeated rows and NULL ids are planned like any others. Packed ``token_ids``, if the rows have them, are cut
+    down to each sequence's own. The rows are checkpointed and shuffled, so drop other large columns.
     """
     if not (0 < max_length <= token_budget and n_buckets > 0):
         raise ValueError("at least one bucket is needed, and a sequence of max_length must fit the token budget")
@@ -51,6 +53,20 @@ def plan_batches(docs: DataFrame, max_length: int = 4096, n_buckets: int = 16, t
     return unboxed(batched.unionByName(sequences.where("length = 0"), allowMissingColumns=True), *_PLAN)
 
 
+def padded_batches(plan: DataFrame, pad_id: int) -> DataFrame:
+    """One row for each batch of a plan that was made with ``token_ids``, as ``bpe.encode`` packs them.
+
+    Its ``token_ids`` are a matrix with a row of ``padded_length`` ids for each of its ``doc_ids`` and ``lengths``.
+    """
+    padding = F.lit(pad_id.to_bytes(_ID_BYTES, "little"))
+    ids = F.rpad("token_ids", (F.col("padded_length") * _ID_BYTES).cast("int"), padding).alias("ids")
+    in_slots = F.sort_array(F.collect_list(F.struct("slot", "doc_id", "length", ids))).alias("rows")
+    batches = plan.where("batch_id IS NOT NULL").groupBy("batch_id", "padded_length").agg(in_slots)
+    matrix = F.unhex(F.concat_ws("", F.transform("rows.ids", lambda row: F.hex(row)))).alias("token_ids")
+    listed = F.col("rows.doc_id").alias("doc_ids"), F.col("rows.length").alias("lengths")
+    return batches.select("batch_id", "padded_length", *listed, matrix)
+
+
 def optimal_boundaries(histogram: dict[int, int], n_buckets: int) -> list[int]:
     """The at most ``n_buckets`` padded lengths that hold sequences with these lengths and counts in the fewest tokens.
 
@@ -81,6 +97,10 @@ def _sequences(docs: DataFrame, max_length: int) -> DataFrame:
     offsets = F.sequence(F.lit(0), F.greatest(total - 1, F.lit(0)), F.lit(max_length))
     parts = boxed(docs).select("row", F.posexplode(offsets).alias("part", "token_offset"))
     length = F.least(total - F.col("token_offset"), F.lit(max_length))
+    if ("token_ids", "binary") in docs.dtypes:
+        start, size = ((count * _ID_BYTES).cast("int") for count in (F.col("token_offset"), length))
+        own_ids = F.col("row.token_ids").substr(start + 1, size)
+        parts = parts.withColumn("row", F.col("row").withField("token_ids", own_ids))
     return parts.withColumns({"length": length, "serial": F.monotonically_increasing_id()})
 
 

@@ -4,10 +4,12 @@ import random
 from collections import Counter, defaultdict
 from itertools import combinations
 
+import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from skyledger.llm.packing import optimal_boundaries, plan_batches
+from skyledger.llm.bpe import TOKEN_ID
+from skyledger.llm.packing import optimal_boundaries, padded_batches, plan_batches
 from tests.llm.corpora import keeps_clashing_columns, with_clashing_columns
 
 SCHEMA = "doc_id long, n_tokens long"
@@ -53,6 +55,17 @@ def test_every_token_is_in_one_batch_and_batches_are_full(spark):
     assert len(short) == len(set(short))
 
 
+def test_padded_batches_hold_every_token_in_order(spark):
+    ids = {1: [1, 2, 3, 4, 5, 6], 2: [7], 3: [], 4: [8, 9, 10, 11]}
+    rows = [(doc_id, len(own), np.array(own, TOKEN_ID).tobytes()) for doc_id, own in ids.items()]
+    plan = plan_batches(spark.createDataFrame(rows, f"{SCHEMA}, token_ids binary"), 4, n_buckets=2, token_budget=8)
+    found = []
+    for batch in padded_batches(plan, pad_id=999).orderBy("batch_id").collect():
+        matrix = np.frombuffer(batch.token_ids, TOKEN_ID).reshape(-1, batch.padded_length).tolist()
+        found.append(sorted(zip(batch.doc_ids, batch.lengths, matrix)))
+    assert found == [[(1, 2, [5, 6]), (2, 1, [7, 999])], [(1, 4, [1, 2, 3, 4]), (4, 4, [8, 9, 10, 11])]]
+
+
 def test_the_plan_does_not_depend_on_partitioning(spark):
     docs = spark.createDataFrame(lengths()[:600], SCHEMA)
     assert set(plan_batches(docs, **SETTINGS).collect()) == set(plan_batches(docs.repartition(5), **SETTINGS).collect())
