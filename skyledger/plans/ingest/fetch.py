@@ -49,6 +49,8 @@ def recovery_waves(
 
 def _open_calls(requests: DataFrame, landing: Landing) -> DataFrame:
     """The calls for the accepted requests that have no usable body yet, each with the number of its ``attempt``."""
+    if landing.is_empty():
+        return service_calls(requests).withColumn("attempt", F.lit(1))
     usable = (F.isnull("reason") & ~call_failed()).alias("usable")
     answers = landing.read_with_reasons().select("request_id", "response_id", usable).distinct()
     so_far = answers.groupBy("request_id").agg(F.expr("count(*) AS answers"), F.expr("max(usable) AS served"))
@@ -58,6 +60,7 @@ def _open_calls(requests: DataFrame, landing: Landing) -> DataFrame:
 
 def _waves(calls: DataFrame, service: Service, landing: Landing, wave_calls: int) -> Iterator[str]:
     """Write the calls down in waves, then make and land one wave at a time."""
+    landing.create_if_absent()
     spark, count = calls.sparkSession, calls.count()
     if not count:
         return

@@ -12,12 +12,10 @@ from datetime import UTC, datetime
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from skyledger.operators.revisions import RUN_ORDER, top_rows
 from skyledger.schema import RESPONSE_COLUMNS
-from skyledger.sinks.files import list_folder, literal
-from skyledger.sinks.table import no_rows
+from skyledger.sinks.files import list_folder, literal, locate
 from skyledger.sources.requests import PARAMETERS
 from skyledger.sources.tables import SCHEMAS
 
@@ -100,6 +98,11 @@ class Landing:
         self.path = path
         self._spark = spark
 
+    def create_if_absent(self) -> None:
+        """Make the folder, so that it can be read even if nothing ever lands."""
+        file_system, path = locate(self._spark, self.path)
+        file_system.mkdirs(path)
+
     def append(self, responses: DataFrame) -> None:
         """Land more responses, with the ``reason`` for their rejection if they come with that column."""
         verdict = ["reason"] if "reason" in responses.columns else []
@@ -111,13 +114,12 @@ class Landing:
 
     def read(self) -> DataFrame:
         """All landed responses."""
-        return self._spark.read.options(**self._OPTIONS).json(literal(self.path), SCHEMAS["forecast_responses"])
+        return self.read_with_reasons().drop("reason")
 
     def read_with_reasons(self) -> DataFrame:
-        """All landed responses, if any, with the ``reason`` that each was landed with."""
-        schema = StructType.fromDDL(f"{SCHEMAS['forecast_responses']}, reason string")
-        reader = self._spark.read.options(**self._OPTIONS)
-        return no_rows(self._spark, schema) if self.is_empty() else reader.json(literal(self.path), schema)
+        """All landed responses, with the ``reason`` that each was landed with."""
+        schema = f"{SCHEMAS['forecast_responses']}, reason string"
+        return self._spark.read.options(**self._OPTIONS).json(literal(self.path), schema)
 
     def stream(self, files_per_batch: int = 2000) -> DataFrame:
         """The responses as they land. A backlog comes in several batches."""

@@ -154,7 +154,7 @@ def test_a_duration_may_be_off_by_exactly_ten_minutes(report):
 
 def test_a_spike_needs_four_readings_and_more_than_ten_degrees(report):
     series = [{21: 50, 23: 52, 24: 61.5, 27: 50}, {21: 50, 23: 52, 24: 61, 27: 50}, {21: 0, 24: 99, 25: 0, 28: 0}]
-    hours = [hour(n, location_id=place, temperature_2m=f) for place, own in enumerate(series, 1) for n, f in own.items()]
+    hours = [hour(n, location_id=key, temperature_2m=f) for key, own in enumerate(series, 1) for n, f in own.items()]
     columns = "location_id time median_f deviation_f readings"
     assert report("temperature_spikes", columns, hourly_readings=hours) == [(1, START + DAY, 51, 10.5, 4)]
 
