@@ -78,20 +78,20 @@ def judge_documents(measured: DataFrame, host: str = "source", rules: QualityRul
     A document is kept if it passes the base rules and its host is kept. With a NULL host only the base rules
     apply. Every row counts, repeated ones too. The rows are checkpointed, so first drop a text that is not needed.
     """
-    judged = _judged(boxed(measured, *MEASURES), host, rules)
-    return unboxed(judged, "base_failed", "kept", "host_failure_rate")
+    rows = pinned(boxed(measured, *MEASURES)).withColumn("host", F.col("row").getField(host))
+    verdicts = judge_hosts(rows, "host", rules).select("host", "host_failure_rate", "host_kept")
+    kept = ~rules.fails_base() & F.coalesce("host_kept", F.lit(True))
+    judged = attach(rows, verdicts, ["host"], "left")
+    return unboxed(judged, rules.fails_base().alias("base_failed"), kept.alias("kept"), "host_failure_rate")
 
 
 def drop_low_quality(docs: DataFrame, host: str = "source", rules: QualityRules = DEFAULT_RULES) -> DataFrame:
-    """The rows that ``judge_documents`` keeps, with their own columns."""
-    return unboxed(_judged(_measured(docs), host, rules).where("kept"))
-
-
-def _judged(measured: DataFrame, host: str, rules: QualityRules) -> DataFrame:
-    rows = pinned(measured).withColumn("host", F.col("row").getField(host))
-    verdicts = judge_hosts(rows, "host", rules).select("host", "host_failure_rate", "host_kept")
-    kept = ~rules.fails_base() & F.coalesce("host_kept", F.lit(True))
-    return attach(rows, verdicts, ["host"], "left").withColumns({"base_failed": rules.fails_base(), "kept": kept})
+    """The rows that ``judge_documents`` keeps, with their own columns. Only digests of the texts are checkpointed."""
+    # As a struct, a NULL host joins like any other.
+    key = F.struct(F.unhex(F.sha2(text_or_empty(), 256)).alias("text"), F.col(host).alias("host")).alias("key")
+    measured = measure_texts(docs.select(key, F.col(host).alias("host"), "text")).drop("text")
+    rejected = pinned(judge_documents(measured, "host", rules).where("NOT kept").select("key").distinct())
+    return unboxed(attach(boxed(docs, key), rejected, ["key"], "left_anti"))
 
 
 def _beta_prior(hosts: DataFrame) -> tuple[float, float]:
