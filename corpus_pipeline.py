@@ -1,14 +1,15 @@
 """From raw documents to a plan of training batches: filter, deduplicate, tokenise and bucket.
 
 Each stage takes the session, what the stage before it kept, and the data folder. All but the last return
-the columns of ``documents``.
+the columns of ``documents``. Stages that run Python ask the session for small Arrow batches, to bound the
+memory that an executor needs beside its heap.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.llm.bpe import Vocabulary, count_tokens
-from skyledger.llm.frames import read_table
+from skyledger.llm.frames import prefer_small_batches, read_table
 from skyledger.llm.jaccard import drop_near_duplicates
 from skyledger.llm.packing import plan_batches
 from skyledger.llm.quality import drop_low_quality
@@ -21,6 +22,7 @@ from skyledger.workspace import new_folder
 
 def toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn from the folder's ``labels`` and drop the documents that score as toxic. Without labels all stay."""
+    prefer_small_batches(spark)
     return drop_toxic(docs, train_toxicity(docs, training_labels(spark, sf_dir)))
 
 
@@ -31,16 +33,19 @@ def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def ngram_jaccard_join(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row, that with the least id, of each group that shares 80% of its five-word shingles."""
+    prefer_small_batches(spark)
     return drop_near_duplicates(docs, Similarity(shingle_words=5, percent=80))
 
 
 def suffix_array_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out every string of 400 bytes that still repeats, drop what that empties, and count ``n_chars`` anew."""
+    prefer_small_batches(spark)
     return without_repeated_text(docs, min_bytes=400).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Count tokens under the 50k vocabulary in ``$TOKENIZER_DIR`` and give every sequence its batch and slot."""
+    prefer_small_batches(spark)
     return plan_batches(count_tokens(docs, Vocabulary.load()).select("doc_id", "n_tokens"))
 
 

@@ -65,7 +65,8 @@ GROUP BY text
 
 # A word of n bytes takes n steps over n rows, so longer words than this are merged in overlapping windows.
 _WINDOW_BYTES, _WINDOW_STEP = 256, 192
-_SPLIT_BYTES = 1 << 24
+# tiktoken's time can grow with the square of a word's length, and its pattern matcher fails on huge words.
+_COMPILED_BYTES = 1 << 12
 _QUERY_BYTES = 1 << 18
 _PACKED_LIMIT = 1 << 21
 
@@ -134,7 +135,7 @@ def _by_task(
         with _database(merges=merges) as database:
             encoder = kind(vocabulary, database)
             for batch in batches:
-                yield result_of(_in_slices(encoder.encode, batch, _SPLIT_BYTES))
+                yield result_of(_in_slices(encoder.encode, batch, encoder.split_bytes))
 
     return F.arrow_udf(encoded, result_type)(text_or_empty().cast("binary"))
 
@@ -173,6 +174,9 @@ def _in_slices(work: Callable[[pa.Array], pa.Array], values: pa.Array, limit: in
 class _Encoder:
     """Cuts texts into words and has the database merge each distinct word."""
 
+    # Large slices hold fewer distinct words per byte, but take about ten times their size in working memory.
+    split_bytes, query_bytes = 1 << 24, _QUERY_BYTES
+
     def __init__(self, vocabulary: Vocabulary, database: duckdb.DuckDBPyConnection) -> None:
         self._tokens = pa.array(vocabulary.ranks.keys(), pa.binary())
         self._ids = pa.array([rank.to_bytes(TOKEN_ID.itemsize, "little") for rank in vocabulary.ranks.values()])
@@ -199,7 +203,7 @@ class _Encoder:
             [pa.array([], pa.list_(pa.binary()))]
             + [pa.array(map(split, some), pa.list_(pa.binary())) for some in text_slices(stretches)]
         )
-        encode_words = partial(_in_slices, self._encode_words, limit=_QUERY_BYTES)
+        encode_words = partial(_in_slices, self._encode_words, limit=self.query_bytes)
         return _each_distinct(words.values, words.offsets.to_numpy(), encode_words)
 
     def _encode_words(self, words: pa.Array) -> pa.Array:
@@ -230,7 +234,7 @@ class _Encoder:
         """
         starts = range(0, len(word) - _WINDOW_BYTES + _WINDOW_STEP, _WINDOW_STEP)
         windows = list({word[start : start + _WINDOW_BYTES] for start in starts})
-        merged = dict(zip(windows, _in_slices(self._merge, pa.array(windows), _QUERY_BYTES).to_pylist()))
+        merged = dict(zip(windows, _in_slices(self._merge, pa.array(windows), self.query_bytes).to_pylist()))
 
         def placed(start: int, stop: int) -> list[tuple[int, int]]:
             if (window := word[start:stop]) not in merged:
@@ -256,6 +260,8 @@ class _Encoder:
 class _CompiledEncoder(_Encoder):
     """Gives ordinary stretches to tiktoken. Long ones, on which it can fail, and invalid UTF-8 go to the database."""
 
+    split_bytes, query_bytes = 1 << 21, 1 << 15
+
     def __init__(self, vocabulary: Vocabulary, database: duckdb.DuckDBPyConnection) -> None:
         super().__init__(vocabulary, database)
         compiled = tiktoken.Encoding("", pat_str=SPLIT_PATTERN, mergeable_ranks=vocabulary.ranks, special_tokens={})
@@ -264,11 +270,13 @@ class _CompiledEncoder(_Encoder):
     def _encode_stretches(self, stretches: pa.Array) -> pa.Array:
         def packed_ids(stretch: bytes) -> bytes | None:
             text = stretch.decode(errors="replace")
-            if len(stretch) > _WINDOW_BYTES or "\N{REPLACEMENT CHARACTER}" in text:
+            if len(stretch) > _COMPILED_BYTES or "\N{REPLACEMENT CHARACTER}" in text:
                 return None
             ids = self._ids_of(text)
             return struct.pack(f"<{len(ids)}I", *ids)
 
         found = pa.array(map(packed_ids, stretches.to_pylist()), pa.binary(), size=len(stretches))
+        if not found.null_count:
+            return found
         left_over = found.is_null()
         return pc.replace_with_mask(found, left_over, super()._encode_stretches(stretches.filter(left_over)))

@@ -12,6 +12,7 @@ WORD = r"[^\x20\x09-\x0D]+"
 LAST_ID = 2**63 - 1
 ROW_KEY = ("id", "text_hash")
 BROADCAST_BYTES = 16 << 20
+ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -19,6 +20,16 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
+def prefer_small_batches(spark: SparkSession, batch_bytes: int = 2_000_000) -> None:
+    """From now on send rows to Python in batches of about this size, unless the session has chosen a size.
+
+    A task holds several copies of its batch outside the JVM's heap, and Spark's default suits short rows,
+    not texts. A longer row still travels whole, so no result changes.
+    """
+    if spark.conf.get(ARROW_BATCH_SETTING, None) is None:
+        spark.conf.set(ARROW_BATCH_SETTING, str(batch_bytes))
+
+
 def settled(rows: DataFrame) -> DataFrame:
     """Checkpoint the rows and free the shuffle files behind them, which nothing needs for recovery any more."""
     saved = pinned(rows)

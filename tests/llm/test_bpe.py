@@ -39,6 +39,14 @@ def test_awkward_texts(spark, name):
     assert_like_tiktoken(spark, awkward_rows(rng) + list(enumerate(jumbles)), Vocabulary.load(name))
 
 
+def test_counts_hold_across_slices_and_for_a_text_longer_than_a_slice(spark, vocabulary):
+    texts = ["rain and more rain. " * 150_000, None, "b" * 4096, "b" * 4097, *["dry spell\n" * 90_000] * 3]
+    expected = tiktoken.Encoding("test", pat_str=SPLIT_PATTERN, mergeable_ranks=vocabulary.ranks, special_tokens={})
+    counted = count_tokens(documents(spark, list(enumerate(texts))).coalesce(1), vocabulary)
+    counts = dict(counted.select("doc_id", "n_tokens").collect())
+    assert counts == {n: len(expected.encode_ordinary(text or "")) for n, text in enumerate(texts)}
+
+
 def test_very_long_words(spark, vocabulary):
     rng = random.Random(2)
     texts = ["a" * 20_000, " " + "a" * 5000, "x " + "=" * 3001, " " * 4000, "0" * 2999, "-" * 257, "ÃÂ" * 700]
