@@ -7,13 +7,13 @@ windows with one anchor travel together as a *piece*, and text is fetched only f
 anchor occurs again.
 
 Two steps keep a passage that much of the corpus shares out of a single task. Identical pieces are
-counted by an aggregation, and only the first of them travels. An anchor that still has too many
-different pieces has them cut again under longer anchors, at last under the whole window, where all
-pieces of an anchor are identical.
+counted by an aggregation; only the first of them travels, and what is found in it is handed to the
+others. An anchor that still has too many different pieces has them cut again under longer anchors,
+at last under the whole window, where all pieces of an anchor are identical.
 """
 
 from collections.abc import Iterator
-from functools import partial, reduce
+from functools import partial
 from typing import NamedTuple, Protocol
 
 import numpy as np
@@ -34,6 +34,7 @@ _CUT_SCHEMA = (
     "id long, text_hash long, origin int, "
     "start array<int>, stop array<int>, seed array<int>, anchor array<long>, digest array<long>"
 )
+_SEARCHED_SCHEMA = "id long, text_hash long, origin int, piece_start int, start int, stop int"
 
 
 class Pieces(NamedTuple):
@@ -52,7 +53,10 @@ class RepeatSearch(Protocol):
     window: int
 
     def cut(self, data: np.ndarray, offsets: np.ndarray, anchor_length: int) -> Pieces:
-        """Deal every window of the texts to exactly one piece."""
+        """Deal every window of the texts to exactly one piece.
+
+        Unless the anchor is the whole window, pieces with one digest must be equal byte for byte.
+        """
 
     def is_repeated_copy(self, own_id: Column, first_id: Column, copies: Column) -> Column:
         """Whether a piece is a repeat because of the pieces that are identical with it."""
@@ -76,7 +80,7 @@ def with_repeats(docs: DataFrame, search: RepeatSearch, task_pieces: int) -> Dat
     """
     content = text_or_empty().cast("binary").alias("content")
     fragments = docs.select(*row_key(), F.lit(0).alias("origin"), content)
-    found = []
+    levels = []
     for anchor_length in _anchor_lengths(search.window):
         shared = _shared_pieces(fragments, search, anchor_length)
         variants = settled(
@@ -86,14 +90,16 @@ def with_repeats(docs: DataFrame, search: RepeatSearch, task_pieces: int) -> Dat
         )
         pieces = settled(_with_content(variants, fragments))
         crowded = (F.col("rivals") > task_pieces) & F.lit(anchor_length < search.window)
-        repeats = _repeated_copies(shared, variants, search).unionByName(_searched(pieces.where(~crowded), search))
-        found.append(settled(repeats))
+        copies = settled(_copies(shared, variants, search).unionByName(_as_own_source(pieces.where(crowded))))
+        levels.append((copies, settled(_searched(pieces.where(~crowded), search))))
         fragments = pieces.where(crowded).select(*ROW_KEY, F.col("start").alias("origin"), "content")
         if fragments.isEmpty():
             break
 
-    ranges = F.collect_set(F.struct("start", "stop")).alias("repeats")
-    by_document = reduce(DataFrame.unionByName, found).groupBy(*ROW_KEY).agg(ranges)
+    found = None
+    for copies, searched in reversed(levels):
+        found = _in_every_copy(copies, searched, found)
+    by_document = found.groupBy(*ROW_KEY).agg(F.collect_set(F.struct("start", "stop")).alias("repeats"))
     joined = lookup(boxed(docs, *row_key()), by_document, ROW_KEY, "left")
     return joined.select("row", text_or_empty("row.text").cast("binary").alias("content"), "repeats")
 
@@ -115,10 +121,35 @@ def _shared_pieces(fragments: DataFrame, search: RepeatSearch, anchor_length: in
     return settled(lookup(pieces, repeated, ["anchor"], "left_semi"))
 
 
-def _repeated_copies(shared: DataFrame, variants: DataFrame, search: RepeatSearch) -> DataFrame:
-    copied = variants.where("copies > 1").select(*_VARIANT_KEY, "copies", F.col("first.id").alias("first_id"))
-    is_repeat = search.is_repeated_copy(F.col("id"), F.col("first_id"), F.col("copies"))
-    return lookup(shared, copied, _VARIANT_KEY).where(is_repeat).select(*ROW_KEY, "start", "stop")
+def _source(start: str, prefix: str = "") -> Column:
+    """Names a piece that travels, by its document and the byte at which it starts there."""
+    return F.struct(*(F.col(prefix + name).alias(name) for name in ROW_KEY), F.col(prefix + start).alias("start"))
+
+
+def _copies(shared: DataFrame, variants: DataFrame, search: RepeatSearch) -> DataFrame:
+    """The places of identical pieces. Each is a repeat as a whole, or else has the repeats of its ``source``."""
+    copied = variants.where("copies > 1").select(*_VARIANT_KEY, "copies", _source("start", "first.").alias("first"))
+    is_repeat = search.is_repeated_copy(F.col("id"), F.col("first.id"), F.col("copies"))
+    places = lookup(shared, copied, _VARIANT_KEY).where(is_repeat | (_source("start") != F.col("first")))
+    return places.select(*_FRAGMENT_KEY, "start", "stop", F.when(~is_repeat, F.col("first")).alias("source"))
+
+
+def _as_own_source(pieces: DataFrame) -> DataFrame:
+    """The places of pieces that are cut again, so that the repeats found in their parts come back to them."""
+    return pieces.select(*_FRAGMENT_KEY, "start", "stop", _source("start").alias("source"))
+
+
+def _in_every_copy(copies: DataFrame, searched: DataFrame, cut_again: DataFrame | None) -> DataFrame:
+    """The repeats of each fragment, given those of the pieces that were searched or cut again."""
+    ranges = searched.select(_source("piece_start").alias("source"), "start", "stop")
+    if cut_again is not None:
+        ranges = ranges.unionByName(cut_again.select(_source("origin").alias("source"), "start", "stop"))
+    shift = (F.col("start") - F.col("source.start")).alias("shift")
+    waiting = copies.where("source IS NOT NULL").select(*_FRAGMENT_KEY, "source", shift)
+    shifted = {end: F.col(end) + F.col("shift") for end in ("start", "stop")}
+    handed = lookup(waiting, ranges, ["source"]).withColumns(shifted).drop("source", "shift")
+    whole = copies.where("source IS NULL").drop("source")
+    return whole.unionByName(searched.drop("piece_start")).unionByName(handed)
 
 
 def _with_content(variants: DataFrame, fragments: DataFrame) -> DataFrame:
@@ -135,12 +166,12 @@ def _with_content(variants: DataFrame, fragments: DataFrame) -> DataFrame:
         return piece.withField("content", content.substr(start - F.col("origin") + 1, stop - start))
 
     pieces = let(F.col("content"), lambda content: F.transform("wanted", lambda piece: filled(content, piece)))
-    return fragments.dropDuplicates(_FRAGMENT_KEY).join(wanted, _FRAGMENT_KEY).select(*ROW_KEY, F.inline(pieces))
+    return fragments.dropDuplicates(_FRAGMENT_KEY).join(wanted, _FRAGMENT_KEY).select(*_FRAGMENT_KEY, F.inline(pieces))
 
 
 def _searched(pieces: DataFrame, search: RepeatSearch) -> DataFrame:
     together = pieces.repartition("anchor").sortWithinPartitions("anchor", "id")
-    return together.mapInArrow(partial(_search_batches, search), "id long, text_hash long, start int, stop int")
+    return together.mapInArrow(partial(_search_batches, search), _SEARCHED_SCHEMA)
 
 
 def _cut_batches(
@@ -164,4 +195,5 @@ def _search_batches(search: RepeatSearch, batches: Iterator[pa.RecordBatch]) ->
         piece = np.searchsorted(offsets, starts, "right") - 1
         shift = pieces["start"].to_numpy()[piece] - offsets[piece]
         places = {"start": (starts + shift).astype(np.int32), "stop": (stops + shift).astype(np.int32)}
-        yield pa.record_batch({name: pieces[name].take(piece) for name in ROW_KEY} | places)
+        keys = {name: pieces[name].take(piece) for name in _FRAGMENT_KEY}
+        yield pa.record_batch(keys | {"piece_start": pieces["start"].take(piece)} | places)

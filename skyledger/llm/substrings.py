@@ -62,8 +62,10 @@ class _SeedAndExtend:
         chosen = (sliding_minimum(ranked, self.window - anchor_length + 1)[windows] & _PLACE).astype(np.int64)
         opens = differs_from_previous(chosen)
         seeds, first, end = chosen[opens], windows[opens], windows[np.roll(opens, -1)] + self.window
-        digests = digests_of(symbols, first, end)
-        return Pieces(words.starts[first], words.stops[end - 1], seeds - first, grams[seeds], digests)
+        starts, stops = words.starts[first], words.stops[end - 1]
+        # Copies take over byte ranges, so their white space must agree too. A single window only ever goes whole.
+        digests = digests_of(data, starts, stops) if anchor_length < self.window else digests_of(symbols, first, end)
+        return Pieces(starts, stops, seeds - first, grams[seeds], digests)
 
     def is_repeated_copy(self, own_id: Column, first_id: Column, copies: Column) -> Column:
         return own_id > first_id

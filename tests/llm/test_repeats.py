@@ -73,6 +73,28 @@ def test_passages_are_found_whichever_earlier_document_has_them(spark, length):
     assert results(found) == Counter(passages_by_brute_force(rows, length))
 
 
+def test_a_passage_goes_each_time_that_a_later_document_repeats_it(spark):
+    passage = prose(random.Random(6), 55)
+    rows = [(1, f"a {passage} b"), (2, " ".join([passage] * 13))]
+    found = results(remove_repeated_passages(documents(spark, rows)))
+    assert found == Counter(passages_by_brute_force(rows, 50))
+    assert (2, 715, 715, ((0, 715),), "") in found
+
+
+@pytest.mark.parametrize("task_pieces", [4096, 2, 1])
+def test_repetitions_under_one_id_go_however_they_are_spaced(spark, task_pieces):
+    rng = random.Random(7)
+    rows = []
+    for earlier, later in [(1, 11), (2, 12), (3, 13), (4, None)]:
+        passage = prose(rng, 55)
+        block = f"{prose(rng, 40)} {passage} {prose(rng, 40)} "
+        respaced = "".join(word + rng.choice([" ", "  ", "\n\t "]) for word in words(block * 3))
+        rows += [(earlier, f"a {passage} b"), (later, block * 3), (later, block * 3)]
+        rows += [(later, f"shifted {block}"), (later, respaced)]
+    found = remove_repeated_passages(documents(spark, rows), task_pieces=task_pieces)
+    assert results(found) == Counter(passages_by_brute_force(rows, 50))
+
+
 @pytest.mark.parametrize("task_pieces", [512, 3])
 def test_bytes_match_brute_force(spark, task_pieces):
     rows = awkward_rows(random.Random(2))
