@@ -8,6 +8,7 @@ bad, even after smoothing towards their host and the host towards the whole craw
 import string
 from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -29,13 +30,12 @@ class TreeSettings:
     """How eagerly branches merge and templates are blocked.
 
     A branch keeps its name if it has ``min_support`` labels and, where it has labelled siblings, its share
-    of bad URLs is ``min_z`` standard errors from theirs. Segments below ``max_depth`` become one ``**``.
+    of bad URLs is ``min_z`` standard errors from theirs. That holds at any depth.
     ``smoothing`` is the number of labels that a prior is worth.
     """
 
     min_support: int = 5
     min_z: float = 3.0
-    max_depth: int = 6
     smoothing: float = 4.0
     min_purity: float = 0.8
 
@@ -58,8 +58,8 @@ def judge_urls(
     """
     if any("/" not in rule or verdict not in (ALLOW, BLOCK) for rule, verdict in rules.items()):
         raise ValueError("a rule maps 'host/path' to 'allow' or 'block'")
-    urls = boxed(pages, *_host_and_path()).withColumn("shape", _shape(settings.max_depth))
-    votes = labelled.select(*_host_and_path(), "bad").select("host", _shape(settings.max_depth).alias("shape"), "bad")
+    urls = boxed(pages, *_host_and_path()).withColumn("shape", _shape())
+    votes = labelled.select(*_host_and_path(), "bad").select("host", _shape().alias("shape"), "bad")
     shapes = (
         votes.unionByName(urls.select("host", "shape"), allowMissingColumns=True)
         .groupBy("host", "shape")
@@ -104,12 +104,10 @@ def _longest_rule(rules: Mapping[str, str]) -> Column:
     return F.coalesce(*map(fitting, by_precedence), F.lit(None).cast("struct<rule: string, verdict: string>"))
 
 
-def _shape(max_depth: int) -> Column:
+def _shape() -> Column:
     """The segments of ``path``, with what looks variable replaced by wildcards."""
     general = F.regexp_replace(F.regexp_replace(F.lower("path"), _IDENTIFIER, "<id>"), _NUMBER, "<n>")
-    segments = F.array_remove(F.split(general, "/"), "")
-    folded = F.array_append(F.slice(segments, 1, max_depth), "**")
-    return F.when(F.size(segments) > max_depth, folded).otherwise(segments)
+    return F.array_remove(F.split(general, "/"), "")
 
 
 def _totals(rows: DataFrame, keys: list[str], prefix: str) -> DataFrame:
@@ -118,17 +116,43 @@ def _totals(rows: DataFrame, keys: list[str], prefix: str) -> DataFrame:
 
 def _with_templates(shapes: DataFrame, settings: TreeSettings) -> DataFrame:
     """Grow each shape's ``template`` from the root down, so that the subtrees of merged branches merge too."""
-    parent, branch = ["host", "template"], ["host", "template", "segment"]
-    shapes = pinned(shapes.withColumn("template", F.lit("")))
-    for depth in range(shapes.agg(F.max(F.size("shape"))).first()[0] or 0):
-        level = shapes.withColumn("segment", F.get("shape", depth))
-        branches = _totals(level.where("segment IS NOT NULL"), branch, "")
-        families = lookup(branches, _totals(branches, parent, "family_"), parent)
-        named = families.where(_stands_apart(settings)).select(*branch, F.col("segment").alias("name"))
-        wildcard = F.when(F.col("segment") == "**", "**").when(F.col("segment").isNotNull(), "*")
-        template = F.concat_ws("/", "template", F.coalesce("name", wildcard))
-        shapes = pinned(lookup(level, named, branch, "left").withColumn("template", template).select(*shapes.columns))
-    return shapes.replace("", "/", "template")
+    rooted = shapes.withColumns({"leaf": _digest("host", "shape"), "template": F.lit(""), "rest": F.col("shape")})
+    passes = [pinned(rooted)]
+    while not (growing := passes[-1].where("size(rest) > 0")).isEmpty():
+        passes.append(pinned(_down_to_next_fork(growing, settings)))
+    grown = reduce(DataFrame.unionByName, passes).where("size(rest) = 0")
+    return grown.drop("leaf", "rest").replace("", "/", "template")
+
+
+def _down_to_next_fork(shapes: DataFrame, settings: TreeSettings) -> DataFrame:
+    """Move segments from ``rest`` to ``template``, as far as the first that parts a shape from its family.
+
+    Until then the family keeps its labels, so all its levels are tested at once. A path thus takes a pass
+    for each fork on its way, not for each segment.
+    """
+    level, branch = ["node", "depth"], ["node", "depth", "segment"]
+    steps = shapes.withColumn("node", _digest("host", "template"))
+    steps = steps.select("leaf", "node", *_COUNTS, F.posexplode("rest").alias("depth", "segment"))
+    branches = _totals(steps.where("labelled > 0"), branch, "")
+    families = lookup(branches, _totals(branches, level, "family_"), level)
+    named = pinned(families.where(_stands_apart(settings) & (F.col("segment") != "*")))
+    named_levels = named.groupBy(*level).agg(F.bool_or(F.col("labelled") < F.col("family_labelled")).alias("forks"))
+    steps = lookup(steps, named.select(*branch, F.col("segment").alias("name")), branch, "left")
+    steps = lookup(steps, named_levels, level, "left")
+
+    # Even where all labels take one named branch, a shape without labels may turn off.
+    parts = F.col("forks") | (F.col("forks").isNotNull() & F.col("name").isNull())
+    names = F.sort_array(F.collect_list(F.struct("depth", F.coalesce("name", F.lit("*")).alias("name"))))["name"]
+    taken = F.coalesce(F.min(F.when(parts, F.col("depth"))), F.max("depth")) + 1
+    walked = shapes.join(steps.groupBy("leaf").agg(names.alias("names"), taken.alias("taken")), "leaf")
+    template = F.concat_ws("/", "template", F.slice("names", 1, F.col("taken")))
+    rest = F.slice("rest", F.col("taken") + 1, F.size("rest"))
+    return walked.withColumns({"template": template, "rest": rest}).select(*shapes.columns)
+
+
+def _digest(*parts: str) -> Column:
+    """A short key for a path, which would otherwise travel whole with each of its segments."""
+    return F.unhex(F.sha2(F.concat_ws("/", *parts), 256))
 
 
 def _stands_apart(settings: TreeSettings) -> Column:

@@ -1,9 +1,13 @@
 """URL parsing, rules and path templates, on made-up URLs."""
 
+import random
+from collections import defaultdict
+
+import pytest
 from pyspark.sql import functions as F
 
 from skyledger.llm.queries import URL_RULES
-from skyledger.llm.urls import is_junk_page, judge_urls
+from skyledger.llm.urls import DEFAULT_SETTINGS, is_junk_page, judge_urls
 from tests.llm.corpora import keeps_clashing_columns, with_clashing_columns
 
 
@@ -12,6 +16,31 @@ def judged(spark, urls, rules, votes=()):
     return judge_urls(pages, rules, spark.createDataFrame(list(votes), "url string, bad boolean")).collect()
 
 
+def stands_apart(own, family):
+    if len(own) < DEFAULT_SETTINGS.min_support:
+        return False
+    if not (others := len(family) - len(own)):
+        return True
+    share = sum(family) / len(family)
+    error = (share * (1 - share) * (1 / len(own) + 1 / others)) ** 0.5
+    return abs(sum(own) / len(own) - (sum(family) - sum(own)) / others) > DEFAULT_SETTINGS.min_z * error
+
+
+def templates_level_by_level(votes):
+    templates = {path: "" for path, _ in votes}
+    for depth in range(max(map(len, templates))):
+        families, branches = defaultdict(list), defaultdict(list)
+        for path, bad in votes:
+            if depth < len(path) and bad is not None:
+                families[templates[path]].append(bad)
+                branches[templates[path], path[depth]].append(bad)
+        for path, parent in templates.items():
+            if depth < len(path):
+                named = stands_apart(branches[parent, path[depth]], families[parent])
+                templates[path] = f"{parent}/{path[depth] if named else '*'}"
+    return templates
+
+
 def test_hosts_paths_and_the_longest_rule(spark):
     expected = {
         "https://WWW.Example.ORG/es/1?x=/y#z": ("www.example.org", "/es/1", "example.org/es/", "block"),
@@ -53,6 +82,31 @@ def test_templates_carry_labels_over_to_unseen_urls(spark):
     assert {row.url: (row.template, row.verdict) for row in found} == expected
 
 
+@pytest.mark.parametrize("depth", [6, 2000])
+def test_branches_stand_apart_at_any_depth(spark, depth):
+    trunk = "/p" * depth
+    spam, article = (f"http://deep.example{trunk}/{name}/x" for name in ("spam", "article"))
+    found = judged(spark, [spam, article], {}, [(spam, True), (article, False)] * 20)
+    expected = {spam: (f"{trunk}/spam/x", "block"), article: (f"{trunk}/article/x", "allow")}
+    assert {row.url: (row.template, row.verdict) for row in found} == expected
+
+
+def test_templates_match_a_descent_level_by_level(spark):
+    rng = random.Random(1)
+    votes = [(("loop",) * depth, True) for depth in range(1, 40)]
+    for _ in range(40):
+        pattern, bad = rng.choices(["p", "q", "*", None], [5, 2, 1, 2], k=rng.randint(1, 14)), rng.random() < 0.5
+        for _ in range(rng.randint(1, 30)):
+            path = [segment or "".join(rng.choices("rstuvw", k=3)) for segment in pattern]
+            votes.append((tuple(path), bad))
+            path[rng.randrange(len(path))] = "unseen"
+            votes.append(((*path, "p"), None))
+    urls = {path: "http://deep.example/" + "/".join(path) for path, _ in votes}
+    found = judged(spark, urls.values(), {}, [(urls[path], bad) for path, bad in votes])
+    expected = {urls[path]: template for path, template in templates_level_by_level(votes).items()}
+    assert {row.url: row.template for row in found} == expected
+
+
 def test_identifiers_become_one_wildcard(spark):
     votes = [(f"http://cdn.example/{n}f3a9c27-1b4d-4e8a-9c0f", True) for n in range(20)]
     (found,) = judged(spark, ["http://cdn.example/deadbeef00112233aabb"], {}, votes)
