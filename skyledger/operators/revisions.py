@@ -43,6 +43,15 @@ def newest_with_earliest(rows: DataFrame, keys: Sequence[str], order: Sequence[s
     return rows.groupBy(*keys).agg(version, F.min(earliest).alias(earliest)).select(*keys, "version.*", earliest)
 
 
+def one_per_key(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Any one row of each key, for wide rows of which few are copies.
+
+    ``dropDuplicates`` would first hold each task's whole share of the input files in a hash table. Here the
+    rows stream into the shuffle, and copies are dropped in its sorted partitions.
+    """
+    return top_rows(rows.repartition(*keys), keys, [F.lit(0)], 1, "copy_number").drop("copy_number")
+
+
 def distinct_versions(polled: DataFrame) -> DataFrame:
     """One row per location, time and poll: copies go, revisions stay."""
     return polled.dropDuplicates(list(VERSION_KEY))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from skyledger.functions.times import utc_date
-from skyledger.operators.revisions import RUN_ORDER, newest
+from skyledger.operators.revisions import RUN_ORDER, newest, one_per_key
 from skyledger.schema import DAY_KEY, HOUR_KEY, WEATHER_SCHEMA
 from skyledger.sinks.files import literal
 from skyledger.sinks.versions import EDIT, LOAD, PART, Version, VersionedFolder
@@ -110,7 +110,7 @@ class KeyedTable:
     def insert_new(self, batch: DataFrame) -> None:
         """Append one row for each key that the table lacks."""
         base = self.folder.latest()
-        fresh = batch.dropDuplicates(self.keys)
+        fresh = one_per_key(batch, self.keys)
         if base.parts:
             fresh = fresh.join(self.read_near(batch).select(*self.keys), self.keys, "left_anti")
         self._append(base, fresh)

@@ -27,6 +27,14 @@ def joined_rows(job: Callable, *arguments) -> int:
     return sum(join.metrics().apply("numOutputRows").value() for join in joins)
 
 
+def bytes_held_while_reading(job: Callable, *arguments) -> int:
+    """How much memory the sorts and hash tables of a job take before its rows are first shuffled."""
+    nodes = (node for plan in executed_plans(job, *arguments) for node in _nodes(plan))
+    holders = (node for node in nodes if node.metrics().contains("peakMemory"))
+    early = (node for node in holders if all(below.nodeName() != "Exchange" for below in _nodes(node)))
+    return sum(node.metrics().apply("peakMemory").value() for node in early)
+
+
 def _nodes(plan) -> Iterator:
     yield plan
     name = plan.nodeName()

@@ -15,6 +15,7 @@ from skyledger.sinks.database import Database, DatabaseTable, PostgreSql, Standa
 from skyledger.sinks.table import KeyViolation, day_table
 from tests.builders import NAN, arrow_table, at, frame, rows_of, stored
 from tests.comparing import assert_same_rows
+from tests.executed import bytes_held_while_reading
 
 BEFORE = [
     stored(1, "2025-06-30", rain_mm=7),
@@ -122,6 +123,17 @@ def test_inserting_adds_only_new_keys(spark, tmp_path):
     assert table.folder.superseded() == []
 
 
+def test_inserting_holds_no_rows_in_the_tasks_that_read_the_batch(spark, tmp_path, monkeypatch):
+    table, appended = day_table(spark, str(tmp_path)), []
+    monkeypatch.setattr(table, "_append", lambda base, rows: appended.append(rows))
+    table.insert_new(days(BEFORE * 2))
+    table.create_if_absent(days(BEFORE))
+    table.insert_new(days(BATCH * 2))
+    for fresh, expected in zip(appended, [BEFORE, BATCH[2:]], strict=True):
+        assert bytes_held_while_reading(fresh.select, "*") == 0
+        assert_same_rows(fresh, days(expected))
+
+
 def test_a_part_with_many_appends_is_gathered(spark, tmp_path):
     table = day_table(spark, str(tmp_path))
     table.max_pieces = 2
