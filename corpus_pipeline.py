@@ -38,9 +38,10 @@ def ngram_jaccard_join(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def suffix_array_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out every string of 400 bytes that still repeats, drop what that empties, and count ``n_chars`` anew."""
+    """Cut out every 400 bytes or 50 words that still repeat, drop what that empties, and count ``n_chars`` anew."""
     prefer_small_batches(spark)
-    return without_repeated_text(docs, min_bytes=400).withColumn("n_chars", F.length("text").cast("long"))
+    kept = without_repeated_text(docs, min_bytes=400, min_words=50)
+    return kept.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -12,8 +12,8 @@ others. An anchor that still has too many different pieces has them cut again un
 at last under the whole window, where all pieces of an anchor are identical.
 """
 
-from collections.abc import Iterator
-from functools import partial
+from collections.abc import Iterator, Sequence
+from functools import partial, reduce
 from typing import NamedTuple, Protocol
 
 import numpy as np
@@ -72,12 +72,19 @@ def digests_of(symbols: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np
     return np.array([xxhash.xxh3_64_intdigest(view[start:stop]) for start, stop in ranges], np.uint64)
 
 
-def with_repeats(docs: DataFrame, search: RepeatSearch, task_pieces: int) -> DataFrame:
-    """Each document as ``row``, with its bytes as ``content`` and its ``repeats``.
+def with_repeats(docs: DataFrame, searches: Sequence[RepeatSearch], task_pieces: int) -> DataFrame:
+    """Each document as ``row``, with its bytes as ``content`` and the ``repeats`` that any search finds in them.
 
     The repeats are byte ranges (``start``, ``stop``) that may overlap, or NULL. At most ``task_pieces``
     pieces of one anchor are searched together; that setting bounds memory and never changes the result.
     """
+    found = reduce(DataFrame.unionByName, [_repeated_ranges(docs, search, task_pieces) for search in searches])
+    by_document = found.groupBy(*ROW_KEY).agg(F.collect_set(F.struct("start", "stop")).alias("repeats"))
+    joined = lookup(boxed(docs, *row_key()), by_document, ROW_KEY, "left")
+    return joined.select("row", text_or_empty("row.text").cast("binary").alias("content"), "repeats")
+
+
+def _repeated_ranges(docs: DataFrame, search: RepeatSearch, task_pieces: int) -> DataFrame:
     content = text_or_empty().cast("binary").alias("content")
     fragments = docs.select(*row_key(), F.lit(0).alias("origin"), content)
     levels = []
@@ -99,9 +106,7 @@ def with_repeats(docs: DataFrame, search: RepeatSearch, task_pieces: int) -> Dat
     found = None
     for copies, searched in reversed(levels):
         found = _in_every_copy(copies, searched, found)
-    by_document = found.groupBy(*ROW_KEY).agg(F.collect_set(F.struct("start", "stop")).alias("repeats"))
-    joined = lookup(boxed(docs, *row_key()), by_document, ROW_KEY, "left")
-    return joined.select("row", text_or_empty("row.text").cast("binary").alias("content"), "repeats")
+    return found
 
 
 def _anchor_lengths(window: int) -> Iterator[int]:

@@ -42,30 +42,35 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 50, task_pieces:
     """
     if min_words < 1:
         raise ValueError("min_words must be at least 1")
-    found = with_repeats(docs, _SeedAndExtend(min_words), task_pieces)
+    found = with_repeats(docs, [_SeedAndExtend(min_words)], task_pieces)
     cut = found.select("row", F.arrow_udf(_without_words, _RESULT)("content", "repeats").alias("cut"))
     kept_text = F.col("cut.kept_text").cast("string").alias("kept_text")
     return unboxed(cut, "cut.n_words", "cut.n_removed", "cut.removed_spans", kept_text)
 
 
+def word_pieces(data: np.ndarray, offsets: np.ndarray, window: int, anchor_length: int) -> Pieces:
+    """Deal every ``window`` consecutive words of the texts to exactly one piece."""
+    words = find_words(data, offsets)
+    symbols = word_hashes(data, words)
+    grams = gram_hashes(symbols, anchor_length)
+    # With its place in the low bits, the least value names the leftmost of the least grams.
+    ranked = (grams & ~_PLACE) | np.arange(len(grams), dtype=np.uint64)
+    windows = np.flatnonzero(fits_in_text(words.offsets, window))
+    chosen = (sliding_minimum(ranked, window - anchor_length + 1)[windows] & _PLACE).astype(np.int64)
+    opens = differs_from_previous(chosen)
+    seeds, first, end = chosen[opens], windows[opens], windows[np.roll(opens, -1)] + window
+    starts, stops = words.starts[first], words.stops[end - 1]
+    # Copies take over byte ranges, so their white space must agree too. A single window only ever goes whole.
+    digests = digests_of(data, starts, stops) if anchor_length < window else digests_of(symbols, first, end)
+    return Pieces(starts, stops, seeds - first, grams[seeds], digests)
+
+
 @dataclass(frozen=True)
 class _SeedAndExtend:
     window: int
 
     def cut(self, data: np.ndarray, offsets: np.ndarray, anchor_length: int) -> Pieces:
-        words = find_words(data, offsets)
-        symbols = word_hashes(data, words)
-        grams = gram_hashes(symbols, anchor_length)
-        # With its place in the low bits, the least value names the leftmost of the least grams.
-        ranked = (grams & ~_PLACE) | np.arange(len(grams), dtype=np.uint64)
-        windows = np.flatnonzero(fits_in_text(words.offsets, self.window))
-        chosen = (sliding_minimum(ranked, self.window - anchor_length + 1)[windows] & _PLACE).astype(np.int64)
-        opens = differs_from_previous(chosen)
-        seeds, first, end = chosen[opens], windows[opens], windows[np.roll(opens, -1)] + self.window
-        starts, stops = words.starts[first], words.stops[end - 1]
-        # Copies take over byte ranges, so their white space must agree too. A single window only ever goes whole.
-        digests = digests_of(data, starts, stops) if anchor_length < self.window else digests_of(symbols, first, end)
-        return Pieces(starts, stops, seeds - first, grams[seeds], digests)
+        return word_pieces(data, offsets, self.window, anchor_length)
 
     def is_repeated_copy(self, own_id: Column, first_id: Column, copies: Column) -> Column:
         return own_id > first_id

@@ -3,6 +3,7 @@
 No machine could hold one suffix array of the corpus. Suffixes are therefore dealt to tasks by the
 anchor of their first ``min_bytes`` bytes (see ``anchors``), which keeps together all that could match.
 Each task sorts its suffixes in two stages and reads the repeats off the common prefixes of neighbours.
+Passages that are measured in words are found the same way, with words in the place of bytes.
 """
 
 from dataclasses import dataclass
@@ -18,13 +19,16 @@ from skyledger.llm.arrays import (
     byte_view,
     differs_from_previous,
     enumerate_runs,
+    find_words,
     fits_in_text,
     gram_hashes,
     merge_ranges,
     mix,
     sliding_minimum,
+    word_hashes,
 )
 from skyledger.llm.frames import unboxed
+from skyledger.llm.substrings import word_pieces
 from skyledger.llm.suffix_array import common_prefixes, sort_suffixes
 
 _BYTE_SYMBOLS = mix(np.arange(1, 257, dtype=np.uint64))
@@ -47,28 +51,38 @@ def remove_repeated_bytes(docs: DataFrame, min_bytes: int = 400, task_pieces: in
     return unboxed(cut, n_bytes.alias("n_bytes"), n_removed.alias("n_removed"), "cut.removed_spans", "cut.kept_bytes")
 
 
-def without_repeated_text(docs: DataFrame, min_bytes: int = 400, task_pieces: int = 512) -> DataFrame:
+def without_repeated_text(
+    docs: DataFrame, min_bytes: int = 400, task_pieces: int = 512, min_words: int | None = None
+) -> DataFrame:
     """The documents, with their own columns, after ``remove_repeated_bytes`` has cut their ``text``.
 
+    With ``min_words``, every passage of that many words that also starts anywhere else goes too, however few
+    bytes it has and whatever ASCII white space divides its words. Both rules judge the texts as they came in.
+
     A character that a cut divides goes whole, so texts stay valid UTF-8. A document that is cut down to
     white space goes too. One without repeats stays as it is, even if its text is NULL or empty.
     """
-    cut = _cut(docs, min_bytes, task_pieces, whole_characters=True)
+    cut = _cut(docs, min_bytes, task_pieces, whole_characters=True, min_words=min_words)
     untouched, kept = F.size("cut.removed_spans") == 0, F.col("cut.kept_bytes").cast("string")
     row = F.when(untouched, F.col("row")).when(kept.rlike(r"\S"), F.col("row").withField("text", kept))
     return cut.select(F.inline(F.array_compact(F.array(row))))
 
 
-def _cut(docs: DataFrame, min_bytes: int, task_pieces: int, whole_characters: bool) -> DataFrame:
+def _cut(
+    docs: DataFrame, min_bytes: int, task_pieces: int, whole_characters: bool, min_words: int | None = None
+) -> DataFrame:
     if min_bytes < 1:
         raise ValueError("min_bytes must be at least 1")
+    if min_words is not None and min_words < 1:
+        raise ValueError("min_words must be at least 1")
 
     def without_ranges(contents: pa.Array, repeats: pa.Array) -> pa.Array:
         span = pa.struct({"start": pa.int64(), "stop": pa.int64()})
         result = pa.struct({"removed_spans": pa.list_(span), "kept_bytes": pa.binary()})
         return pa.array(map(partial(_cut_bytes, whole_characters), contents, repeats), result, size=len(contents))
 
-    found = with_repeats(docs, _SuffixSearch(min_bytes), task_pieces)
+    by_words = [_WordSuffixSearch(min_words)] if min_words else []
+    found = with_repeats(docs, [_SuffixSearch(min_bytes), *by_words], task_pieces)
     return found.withColumn("cut", F.arrow_udf(without_ranges, _RESULT)("content", "repeats"))
 
 
@@ -95,16 +109,36 @@ class _SuffixSearch:
     def is_repeated_copy(self, own_id: Column, first_id: Column, copies: Column) -> Column:
         return copies > 1
 
+    def repeats(self, pieces: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+        return _repeated_windows(*byte_view(pieces["content"]), self.window)
+
+
+class _WordSuffixSearch(_SuffixSearch):
+    def cut(self, data: np.ndarray, offsets: np.ndarray, anchor_length: int) -> Pieces:
+        return word_pieces(data, offsets, self.window, anchor_length)
+
     def repeats(self, pieces: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
         data, offsets = byte_view(pieces["content"])
-        suffixes = sort_suffixes(data, self.window)
-        suffixes = suffixes[np.pad(fits_in_text(offsets, self.window), (0, self.window - 1))[suffixes]]
-        matching = np.flatnonzero(common_prefixes(data, suffixes, self.window) == self.window)
-        is_repeated = np.zeros(len(data), bool)
-        is_repeated[suffixes[matching]] = is_repeated[suffixes[matching + 1]] = True
-        repeated = np.flatnonzero(is_repeated)
-        opens = differs_from_previous(repeated - np.arange(len(repeated))) | np.isin(repeated, offsets)
-        return repeated[opens], repeated[np.roll(opens, -1)] + self.window
+        words = find_words(data, offsets)
+        vocabulary, ranks = np.unique(word_hashes(data, words), return_inverse=True)
+        starts, stops = _repeated_windows(ranks.astype(np.min_scalar_type(len(vocabulary))), words.offsets, self.window)
+        return words.starts[starts], words.stops[stops - 1]
+
+
+def _repeated_windows(symbols: np.ndarray, offsets: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
+    """The ranges of joined texts that repeated windows cover. A symbol may be several bytes wide."""
+    data, width = symbols.view(np.uint8), symbols.itemsize
+    depth = window * width
+    suffixes = sort_suffixes(data, depth)
+    begins_window = np.zeros(len(data), bool)
+    begins_window[::width] = np.pad(fits_in_text(offsets, window), (0, window - 1))
+    suffixes = suffixes[begins_window[suffixes]]
+    matching = np.flatnonzero(common_prefixes(data, suffixes, depth) == depth)
+    is_repeated = np.zeros(len(data), bool)
+    is_repeated[suffixes[matching]] = is_repeated[suffixes[matching + 1]] = True
+    repeated = np.flatnonzero(is_repeated[::width])
+    opens = differs_from_previous(repeated - np.arange(len(repeated))) | np.isin(repeated, offsets)
+    return repeated[opens], repeated[np.roll(opens, -1)] + window
 
 
 def _cut_bytes(

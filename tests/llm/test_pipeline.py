@@ -44,6 +44,16 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, tmp_path):
     assert docs.count() == docs.select("batch_id", "slot").dropna().distinct().count() == len(cut)
 
 
+def test_a_repeated_passage_of_fifty_words_goes_however_short_they_are(spark, tmp_path):
+    rng = random.Random(2)
+    passage, shorter = prose(rng, 50), prose(rng, 49)
+    assert len(passage.encode()) < 400
+    texts = {1: f"a {passage} b", 2: f"c {passage} d", 3: f"e {shorter} f", 4: f"g {shorter} h"}
+    folder = write_corpus(spark, tmp_path, [*texts.items(), (5, passage.replace(" ", "\n"))], [])
+    kept = corpus_pipeline.suffix_array_dedup(spark, spark.read.parquet(f"{folder}/documents.parquet"), folder)
+    assert {row.doc_id: row.text for row in kept.collect()} == texts | {1: "a  b", 2: "c  d"}
+
+
 @pytest.mark.parametrize("texts", [[], [(1, None), (None, "")]])
 def test_a_corpus_with_nothing_to_keep_gives_no_batches(spark, tmp_path, texts):
     assert corpus_pipeline.run(spark, write_corpus(spark, tmp_path, texts, [])).collect() == []

@@ -1,6 +1,7 @@
 """Both kinds of repeat removal against brute force."""
 
 import random
+import re
 from collections import Counter
 from itertools import groupby
 
@@ -48,6 +49,20 @@ def bytes_by_brute_force(rows, length):
         yield doc_id, len(data), len(data) - len(kept), spans, bytes(kept)
 
 
+def texts_by_brute_force(rows, n_bytes, n_words):
+    counts = Counter(window for _, text in rows for window in windows(tuple(words(text)), n_words))
+    for (doc_id, text), (*_, byte_spans, _) in zip(rows, bytes_by_brute_force(rows, n_bytes)):
+        data = (text or "").encode()
+        places = [word.span() for word in re.finditer(rb"\S+", data)]
+        passages = (n for n, window in enumerate(windows(tuple(words(text)), n_words)) if counts[window] > 1)
+        spans = [*byte_spans, *((places[n][0], places[n + n_words - 1][1]) for n in passages)]
+        gone = {place for span in spans for place in range(*span)}
+        runs = (run for removed, run in groupby(range(len(data)), gone.__contains__) if not removed)
+        kept = "".join(bytes(data[place] for place in run).decode(errors="ignore") for run in runs)
+        if not gone or words(kept):
+            yield doc_id, kept if gone else text
+
+
 def results(frame):
     rows = frame.drop("text").collect()
     return Counter((doc_id, n, removed, tuple(map(tuple, spans)), kept) for doc_id, n, removed, spans, kept in rows)
@@ -131,6 +146,15 @@ def test_cut_texts_stay_valid_and_emptied_documents_go(spark):
     assert keeps_clashing_columns(kept)
 
 
+@pytest.mark.parametrize(
+    ("rows", "n_bytes", "n_words", "task_pieces"),
+    [(awkward_rows(random.Random(4)), 400, 50, 20), (two_letter_rows(" ") + two_letter_rows("\n")[:9], 30, 12, 512)],
+)
+def test_texts_cut_by_bytes_and_by_words_match_brute_force(spark, rows, n_bytes, n_words, task_pieces):
+    kept = without_repeated_text(documents(spark, rows), n_bytes, task_pieces, min_words=n_words)
+    assert Counter(map(tuple, kept.collect())) == Counter(texts_by_brute_force(rows, n_bytes, n_words))
+
+
 @pytest.mark.parametrize("operator", [remove_repeated_passages, remove_repeated_bytes])
 def test_empty_tables_and_clashing_columns(spark, operator):
     assert operator(documents(spark, [])).count() == 0
