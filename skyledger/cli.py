@@ -149,7 +149,7 @@ def _watch(arguments: argparse.Namespace) -> None:
 def _summarise(arguments: argparse.Namespace) -> None:
     """Summarise a period of the polled feed and upsert it into the weather table."""
     readings, sun = load_all(_spark(), arguments.data, "hourly_readings", "daily_sun")
-    days = summarise_period(readings, sun, arguments.start, arguments.end, arguments.day_basis)
+    days = summarise_period(readings, sun, arguments.start, arguments.end, arguments.day_basis, with_fetched_at=True)
     _table(arguments).upsert(with_sun_instants(days))
 
 

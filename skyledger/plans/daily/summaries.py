@@ -24,14 +24,20 @@ def summarise_polls(readings: DataFrame, sun: DataFrame, basis: DayBasis = DayBa
 
 
 def summarise_period(
-    readings: DataFrame, sun: DataFrame, first: datetime.date, last: datetime.date, basis: DayBasis = DayBasis.UTC
+    readings: DataFrame,
+    sun: DataFrame,
+    first: datetime.date,
+    last: datetime.date,
+    basis: DayBasis = DayBasis.UTC,
+    with_fetched_at: bool = False,
 ) -> DataFrame:
     """The same for the dates from ``first`` to ``last``, reading only the rows around them.
 
-    Each day also has its latest ``fetched_at``, by which the weather table ranks it against other runs.
+    On request each day also has its latest ``fetched_at``, by which the weather table ranks it against other runs.
     """
     hours = _hours_with_sun(summary.around_dates(readings, first, last), summary.around_dates(sun, first, last), basis)
-    days = summary.summarise(hours, _LOCATION, [F.expr("max(fetched_at) AS fetched_at")])
+    extra = [F.expr("max(fetched_at) AS fetched_at")] if with_fetched_at else []
+    days = summary.summarise(hours, _LOCATION, extra)
     return days.where(F.col("date").between(first, last))
 
 
