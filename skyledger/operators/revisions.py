@@ -43,13 +43,17 @@ def newest_with_earliest(rows: DataFrame, keys: Sequence[str], order: Sequence[s
     return rows.groupBy(*keys).agg(version, F.min(earliest).alias(earliest)).select(*keys, "version.*", earliest)
 
 
-def one_per_key(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Any one row of each key, for wide rows of which few are copies.
+def one_per_key(rows: DataFrame, keys: Sequence[str], task_copies: int = 100_000) -> DataFrame:
+    """Any one row of each key, taken whole.
 
     ``dropDuplicates`` would first hold each task's whole share of the input files in a hash table. Here the
-    rows stream into the shuffle, and copies are dropped in its sorted partitions.
+    rows stream into the shuffle, and copies are dropped in its sorted partitions. Only if a key stands out by
+    more than ``task_copies`` rows are they also dropped before the shuffle, so that they never meet in one task.
     """
-    return top_rows(rows.repartition(*keys), keys, [F.lit(0)], 1, "copy_number").drop("copy_number")
+    buckets = rows.groupBy(F.pmod(F.xxhash64(*keys), 1024)).count()
+    crowded = buckets.agg(F.max("count") > F.lit(task_copies) + F.sum("count") * 2 / 1024).first()[0]
+    arranged = rows if crowded else rows.repartition(*keys)
+    return top_rows(arranged, keys, [F.lit(0)], 1, "copy_number").drop("copy_number")
 
 
 def distinct_versions(polled: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from skyledger.sinks.database import Database, DatabaseTable, PostgreSql, Standa
 from skyledger.sinks.table import KeyViolation, day_table
 from tests.builders import NAN, arrow_table, at, frame, rows_of, stored
 from tests.comparing import assert_same_rows
-from tests.executed import bytes_held_while_reading
+from tests.executed import bytes_held_while_reading, shuffled_rows
 
 BEFORE = [
     stored(1, "2025-06-30", rain_mm=7),
@@ -134,6 +134,15 @@ def test_inserting_holds_no_rows_in_the_tasks_that_read_the_batch(spark, tmp_pat
         assert_same_rows(fresh, days(expected))
 
 
+def test_inserting_keeps_a_crowd_of_copies_out_of_the_shuffle(spark, tmp_path, monkeypatch):
+    table, appended = day_table(spark, str(tmp_path)), []
+    monkeypatch.setattr(table, "_append", lambda base, rows: appended.append(rows))
+    copies = spark.range(150_000, numPartitions=4).crossJoin(F.broadcast(days(BEFORE[:1]))).drop("id")
+    table.insert_new(copies.union(days(BEFORE)))
+    assert shuffled_rows(appended[0].select, "*") == 4 + len(BEFORE)
+    assert_same_rows(appended[0], days(BEFORE))
+
+
 def test_a_part_with_many_appends_is_gathered(spark, tmp_path):
     table = day_table(spark, str(tmp_path))
     table.max_pieces = 2
