@@ -75,13 +75,21 @@ def digests_of(symbols: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np
 def with_repeats(docs: DataFrame, searches: Sequence[RepeatSearch], task_pieces: int) -> DataFrame:
     """Each document as ``row``, with its bytes as ``content`` and the ``repeats`` that any search finds in them.
 
-    The repeats are byte ranges (``start``, ``stop``) that may overlap, or NULL. At most ``task_pieces``
-    pieces of one anchor are searched together; that setting bounds memory and never changes the result.
+    The repeats are byte ranges (``start``, ``stop``) that may overlap, or NULL; ``repeats_by_search`` has them
+    in one list per search. At most ``task_pieces`` pieces of one anchor are searched together; that setting
+    bounds memory and never changes the result.
     """
-    found = reduce(DataFrame.unionByName, [_repeated_ranges(docs, search, task_pieces) for search in searches])
-    by_document = found.groupBy(*ROW_KEY).agg(F.collect_set(F.struct("start", "stop")).alias("repeats"))
+    found = [_repeated_ranges(docs, one, task_pieces).withColumn("search", F.lit(n)) for n, one in enumerate(searches)]
+    span = F.struct("start", "stop")
+    by_search = F.array(*(F.collect_set(F.when(F.col("search") == n, span)) for n in range(len(searches))))
+    by_document = (
+        reduce(DataFrame.unionByName, found)
+        .groupBy(*ROW_KEY)
+        .agg(F.collect_set(span).alias("repeats"), by_search.alias("repeats_by_search"))
+    )
     joined = lookup(boxed(docs, *row_key()), by_document, ROW_KEY, "left")
-    return joined.select("row", text_or_empty("row.text").cast("binary").alias("content"), "repeats")
+    content = text_or_empty("row.text").cast("binary").alias("content")
+    return joined.select("row", content, "repeats", "repeats_by_search")
 
 
 def _repeated_ranges(docs: DataFrame, search: RepeatSearch, task_pieces: int) -> DataFrame:

@@ -1,6 +1,6 @@
 """Each operator applied to the whole of its table in a data folder. Long outputs are reported as digests."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.llm.bpe import Vocabulary, count_tokens, decode, encode
@@ -24,10 +24,17 @@ def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each document keeps once all strings of 400 bytes that occur twice are removed."""
-    cut = remove_repeated_bytes(_texts(spark, data_dir), min_bytes=400)
-    n_spans = F.size("removed_spans").cast("long").alias("n_spans")
-    return cut.select("doc_id", "n_bytes", "n_removed", n_spans, F.sha2("kept_bytes", 256).alias("kept_sha256"))
+    """What each document keeps once all strings of 400 bytes that occur twice are removed.
+
+    The ``strict_`` columns say what it keeps if repeated passages of 50 words go too, however few bytes they have.
+    """
+    cut = remove_repeated_bytes(_texts(spark, data_dir), min_bytes=400, min_words=50)
+
+    def outcome(prefix: str) -> list[Column]:
+        n_spans = F.size(f"{prefix}removed_spans").cast("long").alias(f"{prefix}n_spans")
+        return [F.col(f"{prefix}n_removed"), n_spans, F.sha2(f"{prefix}kept_bytes", 256).alias(f"{prefix}kept_sha256")]
+
+    return cut.select("doc_id", "n_bytes", *outcome(""), *outcome("strict_"))
 
 
 def jaccard_components(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -35,20 +35,29 @@ _BYTE_SYMBOLS = mix(np.arange(1, 257, dtype=np.uint64))
 _RESULT = "removed_spans array<struct<start: long, stop: long>>, kept_bytes binary"
 
 
-def remove_repeated_bytes(docs: DataFrame, min_bytes: int = 400, task_pieces: int = 512) -> DataFrame:
+def remove_repeated_bytes(
+    docs: DataFrame, min_bytes: int = 400, task_pieces: int = 512, min_words: int | None = None
+) -> DataFrame:
     """Remove each byte within a string of ``min_bytes`` bytes that also starts anywhere else.
 
     Texts are read as UTF-8 and judged as they came in. A match never reaches across documents, but may lie
     in the same document and overlap itself. All its occurrences go, the first one too. Each row gains
     ``n_bytes``, ``n_removed``, ``removed_spans`` (maximal half-open byte ranges) and ``kept_bytes``.
 
+    A long passage of short words can have fewer bytes than that. With ``min_words``, each row also gains a
+    stricter cut, which in addition takes every passage of that many words that also starts anywhere else:
+    ``strict_n_removed``, ``strict_removed_spans`` and ``strict_kept_bytes``. The other columns do not change.
+
     A NULL or empty text has no bytes. Ids play no part, so they may be NULL or repeat, and a repeated row
     is a copy like any other. ``task_pieces`` bounds memory, not the result.
     """
-    cut = _cut(docs, min_bytes, task_pieces, whole_characters=False)
-    n_bytes = F.length("content").cast("long")
-    n_removed = n_bytes - F.length("cut.kept_bytes")
-    return unboxed(cut, n_bytes.alias("n_bytes"), n_removed.alias("n_removed"), "cut.removed_spans", "cut.kept_bytes")
+    found = _find_repeats(docs, min_bytes, task_pieces, min_words)
+    cuts = {"cut": _cut(F.col("repeats_by_search")[0], whole_characters=False)}
+    results = [F.length("content").cast("long").alias("n_bytes"), *_cut_columns()]
+    if min_words:
+        cuts["strict_cut"] = _cut(F.col("repeats"), whole_characters=False)
+        results += _cut_columns("strict_")
+    return unboxed(found.withColumns(cuts), *results)
 
 
 def without_repeated_text(
@@ -62,28 +71,36 @@ def without_repeated_text(
     A character that a cut divides goes whole, so texts stay valid UTF-8. A document that is cut down to
     white space goes too. One without repeats stays as it is, even if its text is NULL or empty.
     """
-    cut = _cut(docs, min_bytes, task_pieces, whole_characters=True, min_words=min_words)
+    found = _find_repeats(docs, min_bytes, task_pieces, min_words)
+    cut = found.withColumn("cut", _cut(F.col("repeats"), whole_characters=True))
     untouched, kept = F.size("cut.removed_spans") == 0, F.col("cut.kept_bytes").cast("string")
     row = F.when(untouched, F.col("row")).when(kept.rlike(r"\S"), F.col("row").withField("text", kept))
     return cut.select(F.inline(F.array_compact(F.array(row))))
 
 
-def _cut(
-    docs: DataFrame, min_bytes: int, task_pieces: int, whole_characters: bool, min_words: int | None = None
-) -> DataFrame:
+def _find_repeats(docs: DataFrame, min_bytes: int, task_pieces: int, min_words: int | None) -> DataFrame:
     if min_bytes < 1:
         raise ValueError("min_bytes must be at least 1")
     if min_words is not None and min_words < 1:
         raise ValueError("min_words must be at least 1")
+    by_words = [_WordSuffixSearch(min_words)] if min_words else []
+    return with_repeats(docs, [_SuffixSearch(min_bytes), *by_words], task_pieces)
 
+
+def _cut(ranges: Column, whole_characters: bool) -> Column:
     def without_ranges(contents: pa.Array, repeats: pa.Array) -> pa.Array:
         span = pa.struct({"start": pa.int64(), "stop": pa.int64()})
         result = pa.struct({"removed_spans": pa.list_(span), "kept_bytes": pa.binary()})
         return pa.array(map(partial(_cut_bytes, whole_characters), contents, repeats), result, size=len(contents))
 
-    by_words = [_WordSuffixSearch(min_words)] if min_words else []
-    found = with_repeats(docs, [_SuffixSearch(min_bytes), *by_words], task_pieces)
-    return found.withColumn("cut", F.arrow_udf(without_ranges, _RESULT)("content", "repeats"))
+    return F.arrow_udf(without_ranges, _RESULT)("content", ranges)
+
+
+def _cut_columns(prefix: str = "") -> list[Column]:
+    cut = F.col(f"{prefix}cut")
+    n_removed = F.length("content").cast("long") - F.length(cut["kept_bytes"])
+    columns = {"n_removed": n_removed, "removed_spans": cut["removed_spans"], "kept_bytes": cut["kept_bytes"]}
+    return [column.alias(prefix + name) for name, column in columns.items()]
 
 
 @dataclass(frozen=True)

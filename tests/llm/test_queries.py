@@ -2,6 +2,7 @@
 
 import hashlib
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
@@ -41,6 +42,19 @@ def test_suffix_array_dedup(spark, folder, docs):
     assert in_order(queries.suffix_array_dedup(spark, folder), *columns) == expected
 
 
+def test_suffix_array_dedup_cuts_a_passage_of_short_words_only_in_its_strict_columns(spark, tmp_path):
+    # The texts are made up for the test. The passage has 60 words, but only 239 bytes.
+    passage = " ".join(f"w{n:02}" for n in range(60))
+    texts = [f"a {passage} b", f"c {passage} d", "clean"]
+    pq.write_table(pa.table({"doc_id": [1, 2, 3], "text": texts}), tmp_path / "documents.parquet")
+    whole = [sha256(text.encode()) for text in texts]
+    assert in_order(queries.suffix_array_dedup(spark, str(tmp_path)), "*") == [
+        (1, 243, 0, 0, whole[0], 239, 1, sha256(b"a  b")),
+        (2, 243, 0, 0, whole[1], 239, 1, sha256(b"c  d")),
+        (3, 5, 0, 0, whole[2], 0, 0, whole[2]),
+    ]
+
+
 def test_jaccard_components(spark, folder, docs):
     found = in_order(queries.jaccard_components(spark, folder), "doc_id", "n_shingles", "component_id")
     assert found == sorted(components_by_brute_force(docs, Similarity(3, 90)))

@@ -63,6 +63,18 @@ def texts_by_brute_force(rows, n_bytes, n_words):
             yield doc_id, kept if gone else text
 
 
+def both_cuts_by_brute_force(rows, n_bytes, n_words):
+    counts = Counter(window for _, text in rows for window in windows(tuple(words(text)), n_words))
+    for (_, text), by_bytes in zip(rows, bytes_by_brute_force(rows, n_bytes)):
+        data = (text or "").encode()
+        places = [word.span() for word in re.finditer(rb"\S+", data)]
+        passages = (n for n, window in enumerate(windows(tuple(words(text)), n_words)) if counts[window] > 1)
+        spans = [*by_bytes[3], *((places[n][0], places[n + n_words - 1][1]) for n in passages)]
+        gone = {place for span in spans for place in range(*span)}
+        merged, kept = cut(range(len(data)), 1, gone.issuperset)
+        yield *by_bytes, len(gone), merged, bytes(data[place] for place in kept)
+
+
 def results(frame):
     rows = frame.drop("text").collect()
     return Counter((doc_id, n, removed, tuple(map(tuple, spans)), kept) for doc_id, n, removed, spans, kept in rows)
@@ -124,6 +136,17 @@ def test_short_byte_repeats_never_cross_documents(spark, length):
     assert results(found) == Counter(bytes_by_brute_force(rows, length))
 
 
+def test_the_strict_cut_matches_brute_force_and_leaves_the_cut_by_bytes_alone(spark):
+    # The passage is made up for the test: 50 words in 199 bytes.
+    short = [f"w{n:02}" for n in range(50)]
+    rows = awkward_rows(random.Random(8))
+    rows += [(-60, " ".join(short)), (-61, "\n".join(short)), (-62, " ".join(short[1:]))]
+    found = remove_repeated_bytes(documents(spark, rows), min_words=50).drop("text")
+    assert found.columns[5:] == ["strict_n_removed", "strict_removed_spans", "strict_kept_bytes"]
+    cuts = [tuple(tuple(value) if isinstance(value, list) else value for value in row) for row in found.collect()]
+    assert Counter(cuts) == Counter(both_cuts_by_brute_force(rows, 400, 50))
+
+
 @settings(deadline=None, max_examples=300)
 @given(st.lists(st.sampled_from([0, 1, 2, 255]), max_size=60).map(bytes), st.integers(1, 70))
 def test_suffixes_are_sorted_to_the_given_depth(text, depth):
