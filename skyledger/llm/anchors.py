suffix_array_dedup: stop shuffling the same data again

Symptom: Removing repeats shuffled 8.66 times its input, 4411 MB written and 4410 MB read for 0.51 GB of documents.
Evidence: The texts crossed five shuffles of about 567 MB, two per search to fetch pieces and one for the cut, and the found ranges travelled unmerged in two lists (120 and 113 MB).
Fix: Both searches fetch their pieces in one shuffle of the texts, keyed alike for dropping copies and for the join, and each document's ranges are collected once and merged before they meet it.
Effect: at 0.6 GB of input CPU 712 -> 752 s, shuffle 5.33 -> 3.11 GB, spill 0.00 -> 0.00 GB, read 3.02 -> 2.42 GB, longest task 7 -> 9 s, peak JVM execution memory of a task 170 -> 170 MB; at 6 GB of input CPU 4514 -> 4377 s, shuffle 54.07 -> 31.61 GB, spill 0.00 -> 0.00 GB, read 30.22 -> 24.18 GB, longest task 29 -> 27 s, peak JVM execution memory of a task 503 -> 503 MB; with hot keys, at 0.6 GB of input CPU 530 -> 509 s, shuffle 1.81 -> 1.12 GB, spill 0.00 -> 0.00 GB, read 0.89 -> 0.71 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 72 -> 72 MB.

@@ -79,44 +79,63 @@ def with_repeats(docs: DataFrame, searches: Sequence[RepeatSearch], task_pieces:
     in one list per search. At most ``task_pieces`` pieces of one anchor are searched together; that setting
     bounds memory and never changes the result.
     """
-    found = [_repeated_ranges(docs, one, task_pieces).withColumn("search", F.lit(n)) for n, one in enumerate(searches)]
-    span = F.struct("start", "stop")
-    by_search = F.array(*(F.collect_set(F.when(F.col("search") == n, span)) for n in range(len(searches))))
+    texts = docs.select(*row_key(), F.lit(0).alias("origin"), text_or_empty().cast("binary").alias("content"))
+    spans = (F.collect_set(F.when(F.col("search") == n, F.struct("start", "stop"))) for n in range(len(searches)))
     by_document = (
-        reduce(DataFrame.unionByName, found)
+        _numbered(_repeated_ranges(texts, searches, task_pieces))
         .groupBy(*ROW_KEY)
-        .agg(F.collect_set(span).alias("repeats"), by_search.alias("repeats_by_search"))
+        .agg(F.array(*map(_merged, spans)).alias("repeats_by_search"))
     )
     joined = lookup(boxed(docs, *row_key()), by_document, ROW_KEY, "left")
     content = text_or_empty("row.text").cast("binary").alias("content")
-    return joined.select("row", content, "repeats", "repeats_by_search")
-
-
-def _repeated_ranges(docs: DataFrame, search: RepeatSearch, task_pieces: int) -> DataFrame:
-    content = text_or_empty().cast("binary").alias("content")
-    fragments = docs.select(*row_key(), F.lit(0).alias("origin"), content)
-    levels = []
-    for anchor_length in _anchor_lengths(search.window):
-        shared = _shared_pieces(fragments, search, anchor_length)
-        variants = settled(
-            shared.groupBy(*_VARIANT_KEY).agg(
-                F.count("*").alias("copies"), F.min(F.struct(*_FRAGMENT_KEY, "start", "stop", "seed")).alias("first")
-            )
-        )
-        pieces = settled(_with_content(variants, fragments))
-        crowded = (F.col("rivals") > task_pieces) & F.lit(anchor_length < search.window)
-        copies = settled(_copies(shared, variants, search).unionByName(_as_own_source(pieces.where(crowded))))
-        levels.append((copies, settled(_searched(pieces.where(~crowded), search))))
-        fragments = pieces.where(crowded).select(*ROW_KEY, F.col("start").alias("origin"), "content")
-        if fragments.isEmpty():
-            break
-
-    found = None
-    for copies, searched in reversed(levels):
-        found = _in_every_copy(copies, searched, found)
+    return joined.select("row", content, F.flatten("repeats_by_search").alias("repeats"), "repeats_by_search")
+
+
+def _repeated_ranges(
+    fragments: DataFrame, searches: Sequence[RepeatSearch], task_pieces: int, level: int = 0
+) -> list[DataFrame]:
+    """What each search finds in whole documents or, above level 0, in crowded pieces of the level before.
+
+    Fetching the bytes of pieces shuffles all text, so the searches do that together.
+    """
+    anchor_lengths = [list(_anchor_lengths(search.window))[level] for search in searches]
+    copies, contested = zip(*map(partial(_copies_and_contested, fragments), searches, anchor_lengths))
+    # Whole documents have a constant origin. Spark would drop that from the keys of a join but not from those
+    # of an aggregation, and shuffle the text for each.
+    key = _FRAGMENT_KEY if level else list(ROW_KEY)
+    fetched = settled(_with_content(_numbered(contested), fragments, key))
+
+    found = []
+    for n, search in enumerate(searches):
+        pieces = fetched.where(F.col("search") == n).drop("search")
+        crowded = (F.col("rivals") > task_pieces) & F.lit(anchor_lengths[n] < search.window)
+        searched = settled(_searched(pieces.where(~crowded), search))
+        parts = pieces.where(crowded).select(*ROW_KEY, F.col("start").alias("origin"), "content")
+        places, cut_again = copies[n], None
+        if not parts.isEmpty():
+            places = places.unionByName(settled(_as_own_source(pieces.where(crowded))))
+            (cut_again,) = _repeated_ranges(parts, [search], task_pieces, level + 1)
+        found.append(_in_every_copy(places, searched, cut_again))
     return found
 
 
+def _numbered(by_search: Sequence[DataFrame]) -> DataFrame:
+    """The rows of all searches, each with the number of its ``search``."""
+    return reduce(DataFrame.unionByName, (rows.withColumn("search", F.lit(n)) for n, rows in enumerate(by_search)))
+
+
+def _merged(spans: Column) -> Column:
+    """``merge_ranges`` for a list in a column. A long repeat is found as many overlapping pieces."""
+
+    def between_gaps(ends: Column) -> Column:
+        starts, stops = ends["start"], ends["stop"]
+        opening = F.filter(starts, lambda start, n: (n == 0) | (start > F.get(stops, n - 1)))
+        closing = F.filter(stops, lambda stop, n: (n == F.size(stops) - 1) | (stop < F.get(starts, n + 1)))
+        return F.zip_with(opening, closing, lambda start, stop: F.struct(start.alias("start"), stop.alias("stop")))
+
+    return let(F.struct(*(F.sort_array(spans[end]).alias(end) for end in ("start", "stop"))), between_gaps)
+
+
 def _anchor_lengths(window: int) -> Iterator[int]:
     """A quarter of the window at first; then an eighth as many places for the anchor each time."""
     slack = window * 3 // 4
@@ -126,6 +145,21 @@ def _anchor_lengths(window: int) -> Iterator[int]:
     yield window
 
 
+def _copies_and_contested(
+    fragments: DataFrame, search: RepeatSearch, anchor_length: int
+) -> tuple[DataFrame, DataFrame]:
+    """The places of identical pieces, and of the different pieces that share an anchor; ``rivals`` says how many."""
+    shared = _shared_pieces(fragments, search, anchor_length)
+    variants = settled(
+        shared.groupBy(*_VARIANT_KEY).agg(
+            F.count("*").alias("copies"), F.min(F.struct(*_FRAGMENT_KEY, "start", "stop", "seed")).alias("first")
+        )
+    )
+    rivals = variants.groupBy("anchor").agg(F.count("*").alias("rivals")).where("rivals > 1")
+    contested = lookup(variants.select("anchor", "first.*"), rivals, ["anchor"])
+    return settled(_copies(shared, variants, search)), contested
+
+
 def _shared_pieces(fragments: DataFrame, search: RepeatSearch, anchor_length: int) -> DataFrame:
     """The places and hashes of the pieces whose anchor occurs more than once."""
     cut = pinned(fragments.mapInArrow(partial(_cut_batches, search, anchor_length), _CUT_SCHEMA))
@@ -165,21 +199,17 @@ def _in_every_copy(copies: DataFrame, searched: DataFrame, cut_again: DataFrame
     return whole.unionByName(searched.drop("piece_start")).unionByName(handed)
 
 
-def _with_content(variants: DataFrame, fragments: DataFrame) -> DataFrame:
-    """The bytes of each piece whose anchor has different pieces; ``rivals`` says how many."""
-    contested = variants.groupBy("anchor").agg(F.count("*").alias("rivals")).where("rivals > 1")
-    wanted = (
-        lookup(variants.select("anchor", "first.*"), contested, ["anchor"])
-        .groupBy(*_FRAGMENT_KEY)
-        .agg(F.collect_list(F.struct("anchor", "rivals", "start", "stop", "seed")).alias("wanted"))
-    )
+def _with_content(places: DataFrame, fragments: DataFrame, key: list[str]) -> DataFrame:
+    """The pieces at these places with their bytes. ``key`` tells the fragments apart."""
+    place = F.struct("search", "anchor", "rivals", "start", "stop", "seed")
+    wanted = places.groupBy(*key).agg(F.collect_list(place).alias("wanted"))
 
     def filled(content: Column, piece: Column) -> Column:
         start, stop = piece["start"], piece["stop"]
         return piece.withField("content", content.substr(start - F.col("origin") + 1, stop - start))
 
     pieces = let(F.col("content"), lambda content: F.transform("wanted", lambda piece: filled(content, piece)))
-    return fragments.dropDuplicates(_FRAGMENT_KEY).join(wanted, _FRAGMENT_KEY).select(*_FRAGMENT_KEY, F.inline(pieces))
+    return fragments.dropDuplicates(key).join(wanted, key).select(*_FRAGMENT_KEY, F.inline(pieces))
 
 
 def _searched(pieces: DataFrame, search: RepeatSearch) -> DataFrame:

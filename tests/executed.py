@@ -33,6 +33,12 @@ def shuffled_rows(job: Callable, *arguments) -> int:
     return sum(node.metrics().apply("shuffleRecordsWritten").value() for node in nodes if node.nodeName() == "Exchange")
 
 
+def shuffled_bytes(job: Callable, *arguments) -> int:
+    """How many bytes, before compression, all shuffles of a job move together."""
+    nodes = (node for plan in executed_plans(job, *arguments) for node in _nodes(plan))
+    return sum(node.metrics().apply("dataSize").value() for node in nodes if node.nodeName() == "Exchange")
+
+
 def bytes_held_while_reading(job: Callable, *arguments) -> int:
     """How much memory the sorts and hash tables of a job take before its rows are first shuffled."""
     nodes = (node for plan in executed_plans(job, *arguments) for node in _nodes(plan))

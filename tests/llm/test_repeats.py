@@ -12,8 +12,10 @@ from hypothesis import strategies as st
 
 from skyledger.llm.substrings import remove_repeated_passages
 from skyledger.llm.suffix_array import common_prefixes, sort_suffixes
-from skyledger.llm.suffix_dedup import remove_repeated_bytes, without_repeated_text
+from skyledger.llm.suffix_dedup import _find_repeats, remove_repeated_bytes, without_repeated_text
+from tests.builders import setting
 from tests.llm.corpora import awkward_rows, documents, keeps_clashing_columns, prose, with_clashing_columns, words
+from tests.executed import shuffled_bytes
 
 
 def windows(sequence, length):
@@ -147,6 +149,25 @@ def test_the_strict_cut_matches_brute_force_and_leaves_the_cut_by_bytes_alone(sp
     assert Counter(cuts) == Counter(both_cuts_by_brute_force(rows, 400, 50))
 
 
+def test_texts_are_shuffled_once_for_both_searches_and_once_for_the_cut(spark):
+    rng = random.Random(9)
+    passage = prose(rng, 100)
+    # Texts too short for any window add nothing to the shuffles but themselves.
+    rows = [(-1, f"a {passage} b"), (-2, f"c {passage} d"), *((n, rng.randbytes(1900).hex()) for n in range(200))]
+    with setting("spark.sql.autoBroadcastJoinThreshold", "-1"):
+        moved = shuffled_bytes(lambda: remove_repeated_bytes(documents(spark, rows), min_bytes=4000, min_words=50))
+    assert moved < 2.5 * sum(len(text) for _, text in rows)
+
+
+def test_a_long_repeat_reaches_its_document_as_one_range_for_each_search(spark):
+    text = prose(random.Random(10), 600)
+    rows = [(1, text), (1, text), (None, text), (1, "short"), (2, ""), (None, None)]
+    found = _find_repeats(documents(spark, rows), 400, 512, 50).collect()
+    whole = [(0, len(text.encode()))]
+    assert Counter(tuple(one.row) for one in found) == Counter(rows)
+    assert all(one.repeats_by_search == ([whole, whole] if one.row.text == text else None) for one in found)
+
+
 @settings(deadline=None, max_examples=300)
 @given(st.lists(st.sampled_from([0, 1, 2, 255]), max_size=60).map(bytes), st.integers(1, 70))
 def test_suffixes_are_sorted_to_the_given_depth(text, depth):
