stored_temperature_repair: find low days with fewer shuffles

Symptom: The repair wrote and read 372 MB of shuffle for 23 MB of input.
Evidence: Neighbour medians took 213 MB, since even a circle of two locations went through three rounds of histograms under a 28-byte zone key, and all stored rows were shuffled whole (53 MB) to record 676 low days.
Fix: Circles of up to 64 locations sort their values in one pass, crowded ones keep the histograms, and zones are named by a location id. The low days are counted first and broadcast only up to the existing bound of 500,000 rows.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 831 -> 548 s, shuffle 5.29 -> 1.66 GB, spill 0.00 -> 0.00 GB, read 0.73 -> 0.72 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 319 -> 252 MB; at 6 GB of input CPU 4153 -> 1826 s, shuffle 50.41 -> 12.89 GB, spill 0.78 -> 0.04 GB, read 4.14 -> 4.09 GB, longest task 83 -> 16 s, peak JVM execution memory of a task 914 -> 805 MB; with hot keys, at 1 GB of input CPU 802 -> 551 s, shuffle 5.29 -> 1.66 GB, spill 0.00 -> 0.00 GB, read 0.73 -> 0.72 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 319 -> 252 MB.

@@ -1,9 +1,10 @@
-"""The exact median of the values around a location, selected from counts.
+"""The exact median of the values around a location.
 
 Locations with the same circle form a *zone* and share its work. For each zone and date, the three
-values in the middle are enough to give every member the median of all but itself. They are found by
-adding up the histograms of the circle's cells and looking, in ever finer bins, only into the bins that
-hold the middle. No list of a circle's values is ever made.
+values in the middle are enough to give every member the median of all but itself. A circle of few
+locations simply sorts its values. In a crowded one they are found by adding up the histograms of the
+circle's cells and looking, in ever finer bins, only into the bins that hold the middle. No list of a
+crowd's values is ever made.
 """
 
 from itertools import pairwise
@@ -20,20 +21,26 @@ _MIDDLES = range(3)
 _BINS = ("0D", "double(floor(own))", "double(floor(own * 64))", "own")
 
 
-def with_neighbour_median(days: DataFrame, value: str, circles: Neighbourhoods) -> DataFrame:
+def with_neighbour_median(days: DataFrame, value: str, circles: Neighbourhoods, listed: int = 64) -> DataFrame:
     """Add the number of ``neighbours`` that have a row on the same date, and their ``neighbour_median``.
 
-    ``days`` has one ``value`` per location and date. Rows without neighbours are left out.
+    ``days`` has one ``value``, a number, per location and date. Rows without neighbours are left out.
+    Circles of up to ``listed`` locations list their values; that setting bounds memory, not the result.
     """
-    zones = pinned(
-        circles.reach.groupBy("location_id")
-        .agg(F.expr("sort_array(collect_list(cell)) AS cells"))
-        .withColumn("zone", F.expr("unhex(sha2(to_json(cells), 224))"))
-    )
+    zones, homes = _zones(circles.reach)
     dated = days.withColumns({"month": F.trunc("date", "month"), "own": F.col(value)})
-    zoned = dated.join(zones.select("location_id", "zone"), "location_id")
-    filed = dated.join(circles.members, "location_id")
-    middles = _middles(zoned.select("zone", "month").distinct(), zones.dropDuplicates(["zone"]), filed)
+    zoned = dated.join(homes, "location_id")
+    months = zoned.select("zone", "month", "population").distinct()
+    few = F.col("population") <= listed
+
+    def filed(wanted: DataFrame) -> DataFrame:
+        cells = wanted.select(F.explode("cells").alias("cell")).distinct()
+        members = lookup(circles.members, cells, ["cell"], "left_semi")
+        return dated.join(members, "location_id").select("cell", "month", "date", "own")
+
+    small, crowded = zones.where(few), zones.where(~few)
+    middles = _listed_middles(months.where(few), small, filed(small))
+    middles = middles.unionByName(_middles(months.where(~few), crowded, pinned(filed(crowded))))
 
     # Leaving a row's own value out moves every value from there on down by one place.
     lower, upper = (f"if(middle_{place} < own, middle_{place}, middle_{place + 1})" for place in (0, 1))
@@ -42,6 +49,29 @@ def with_neighbour_median(days: DataFrame, value: str, circles: Neighbourhoods)
     return surrounded.selectExpr(*days.columns, "neighbours", median)
 
 
+def _zones(reach: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The ``cells`` and ``population`` of each zone's circle, and each location's zone, named by its least id."""
+    own = pinned(
+        reach.groupBy("location_id")
+        .agg(F.expr("sort_array(collect_list(cell)) AS cells"), F.sum("size").alias("population"))
+        .withColumn("circle", F.expr("unhex(sha2(to_json(cells), 224))"))
+    )
+    named = own.groupBy("circle", "population").agg(F.min("location_id").alias("zone"), F.first("cells").alias("cells"))
+    zones = pinned(named)
+    homes = lookup(own, zones.select("circle", "zone"), ["circle"])
+    return zones.drop("circle"), homes.select("location_id", "zone", "population")
+
+
+def _listed_middles(months: DataFrame, zones: DataFrame, filed: DataFrame) -> DataFrame:
+    """What ``_middles`` gives, in one pass, for circles so small that a date's values fit into a list."""
+    asked = lookup(months, zones, ["zone"]).select("zone", "month", F.explode("cells").alias("cell"))
+    # Adding zero turns -0.0 into 0.0, as counting values in bins does.
+    values = F.expr("sort_array(collect_list(own + 0D)) AS ranked")
+    lists = lookup(asked, filed, ["cell", "month"]).groupBy("zone", "date").agg(values)
+    middles = (f"get(ranked, size(ranked) DIV 2 + {at} - 1) AS middle_{at}" for at in _MIDDLES)
+    return lists.selectExpr("zone", "date", "size(ranked) - 1L AS neighbours", *middles)
+
+
 def _middles(months: DataFrame, zones: DataFrame, filed: DataFrame) -> DataFrame:
     """For each zone and date of the given months, its middle values and how many values there are besides one."""
     chosen = months.selectExpr("zone", "month", "0D AS outer_bin", "0L AS below", "bigint(NULL) AS total")

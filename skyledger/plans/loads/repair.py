@@ -4,12 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.functions.missing import nan_to_null
+from skyledger.operators.joins import BROADCAST_ROWS
 from skyledger.operators.revisions import RUN_ORDER
 from skyledger.plans.spatial.neighbours import compare_with_neighbours
 from skyledger.schema import DAY_KEY, NUMERIC_COLUMNS, VALUE_COLUMNS
 from skyledger.sinks.table import WeatherDays, day_table
 from skyledger.sources.tables import load_all
-from skyledger.workspace import new_folder
+from skyledger.workspace import new_folder, pinned
 
 TEMPERATURE_COLUMNS = tuple(name for name in NUMERIC_COLUMNS if "temperature" in name or "dew_point" in name)
 
@@ -33,7 +34,10 @@ def repair_temperatures(locations: DataFrame, table: WeatherDays, record_path: s
     record = day_table(table.spark, record_path, f"{table.schema.toDDL()}, action string")
     if not record.exists():
         stored = table.read_with_runs()
-        record.create_if_absent(stored.join(judge_low_days(locations, stored), list(DAY_KEY)))
+        low = pinned(judge_low_days(locations, stored))
+        # Left to itself, Spark shuffles all stored rows, whole, before it learns how few of them are wanted.
+        wanted = F.broadcast(low) if low.count() <= BROADCAST_ROWS else low
+        record.create_if_absent(stored.join(wanted, list(DAY_KEY)))
     restored = {name: F.expr(_restored(name)) for name in TEMPERATURE_COLUMNS}
     table.put(nan_to_null(record.read().where("action = 'repaired'").withColumns(restored)))
     return record.read().drop(*RUN_ORDER)

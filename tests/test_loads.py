@@ -6,7 +6,7 @@ import pytest
 
 from skyledger.operators.revisions import current_hours
 from skyledger.plans.daily.ranges import Digest, range_summary
-from skyledger.plans.loads import refresh
+from skyledger.plans.loads import refresh, repair
 from skyledger.plans.loads.archive import weather_table_csv_archive
 from skyledger.plans.loads.backlog import Backlog
 from skyledger.plans.loads.polls import (
@@ -19,7 +19,7 @@ from skyledger.plans.loads.repair import stored_temperature_repair
 from skyledger.plans.quality.hours import limit_quarantine, limit_tables, offences, read_limits
 from skyledger.sinks.csv_export import NamedExports
 from skyledger.sinks.quarantine import Quarantine
-from skyledger.sinks.table import day_table, hour_table
+from skyledger.sinks.table import KeyedTable, day_table, hour_table
 from skyledger.sources.tables import load_all
 from skyledger.streaming.replay import Replay
 from skyledger.streaming.responses import ContinuousRefresh
@@ -34,10 +34,12 @@ from tests.builders import (
     request,
     response,
     rows_of,
+    setting,
     stored,
     write_tables,
 )
 from tests.comparing import assert_same_rows
+from tests.executed import shuffled_rows
 
 MEAN = "avg_temperature_2m_24h"
 REFRESHED = [
@@ -187,6 +189,26 @@ def test_a_doubly_converted_day_is_restored_once_and_its_old_values_are_kept(spa
     assert rows_of(record, "location_id", MEAN) == [(4, -5), (5, -40)]
 
 
+@pytest.mark.parametrize(("limit", "shuffled"), [(1, 0), (0, 7)])
+def test_stored_rows_are_shuffled_for_the_record_only_if_low_days_abound(spark, tmp_path, monkeypatch, limit, shuffled):
+    # The fault is made up for the test: 23 degrees converted again.
+    days = [stored(n, "2025-07-01", **{MEAN: value}) for n, value in enumerate([22, 23, 24, -5, None, NAN])]
+    locations = frame("locations", [{"location_id": n, "latitude": 50, "longitude": 8} for n in range(6)])
+    table, create, recorded = day_table(spark, f"{tmp_path}/weather"), KeyedTable.create_if_absent, []
+    table.create_if_absent(frame("stored_weather", days))
+
+    def recording(record, rows):
+        recorded.append(rows)
+        create(record, rows)
+
+    monkeypatch.setattr(KeyedTable, "create_if_absent", recording)
+    monkeypatch.setattr(repair, "BROADCAST_ROWS", limit)
+    with setting("spark.sql.autoBroadcastJoinThreshold", "-1"):
+        low = repair.repair_temperatures(locations, table, f"{tmp_path}/record")
+        assert shuffled_rows(recorded[0].select, "*") == shuffled
+    assert rows_of(low, "location_id", "action", MEAN) == [(3, "repaired", -5)]
+
+
 @pytest.mark.parametrize("order", [(0, 1, 2), (2, 0, 1, 0)])
 def test_merged_polls_do_not_depend_on_the_order_of_loads(spark, tmp_path, order):
     loads = [

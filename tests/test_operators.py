@@ -22,8 +22,8 @@ from skyledger.operators.reservoir import with_opening_level
 from skyledger.operators.timeline import count_off, merge_ranges, run_pieces, with_adjacent
 from skyledger.plans.spatial.groups import fetch_groups
 from skyledger.plans.spatial.neighbours import nearest_neighbours
-from tests.builders import day, frame, rows_of
-from tests.executed import joined_rows
+from tests.builders import day, frame, rows_of, setting
+from tests.executed import joined_rows, shuffled_rows
 
 
 def date(number: int) -> datetime.date:
@@ -177,6 +177,30 @@ def test_neighbour_medians_are_exact_however_close_the_values_lie(divisors):
     assert rows_of(found, "location_id", "date", "neighbours", "neighbour_median") == expected
 
 
+def test_listed_and_counted_medians_agree_on_odd_rows():
+    places = scattered(40, [0, 0.02, 0.1])
+    places += [places[0], places[1] | {"location_id": None}, places[2] | {"location_id": 4}, {"location_id": 99}]
+    odd = itertools.cycle([1.5, -2.0, math.inf, 1.5, -math.inf, 1e300, 7.25])
+    rows = [place | {"date": when, "value": next(odd)} for place in places for when in (date(0), date(40), None)]
+    rows += [place | {"date": date(1), "value": -0.0} for place in places[::2]]
+    values = frame("location_id bigint, date date, value double", rows + rows[:5])
+    circles = neighbourhoods(frame("locations", places), 5)
+    counted, mixed, listed = (
+        sorted(map(repr, with_neighbour_median(values, "value", circles, limit).collect())) for limit in (0, 10, 1000)
+    )
+    assert counted and counted == mixed == listed
+    assert with_neighbour_median(values.limit(0), "value", circles).isEmpty()
+
+
+def test_the_values_of_small_circles_are_shuffled_only_a_few_times():
+    places = [{"location_id": n, "latitude": n // 3, "longitude": 8 + n % 3 / 100} for n in range(12)]
+    rows = [place | {"date": date(number), "value": number / 7} for place in places for number in range(400)]
+    values = frame("location_id bigint, date date, value double", rows)
+    circles = neighbourhoods(frame("locations", places), 5)
+    with setting("spark.sql.autoBroadcastJoinThreshold", "-1"):
+        assert shuffled_rows(with_neighbour_median, values, "value", circles) < 7 * len(rows)
+
+
 def test_nearest_neighbours_are_exact_at_every_density():
     places = scattered(400, [0, 1e-6, 1e-5, 1e-4, 0.01, 0.3, 8])
     expected = []
