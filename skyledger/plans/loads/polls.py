hourly_current_merge: shuffle each load once instead of twice

Symptom: Merging three loads wrote and read 525 MB of shuffle for 60 MB of readings.
Evidence: Each load was shuffled by key to pick the newest rows (292 MB in all) and then again by week only to lay out the files (233 MB).
Fix: One shuffle by week and location and one sort now serve both steps. A narrow count finds locations with many versions of each hour, and these are thinned out first so that they do not meet in one task.
Effect: at 1 GB of input CPU 674 -> 650 s, shuffle 5.84 -> 2.82 GB, spill 0.00 -> 0.00 GB, read 1.62 -> 2.48 GB, longest task 15 -> 10 s, peak JVM execution memory of a task 638 -> 235 MB; at 6 GB of input CPU 2691 -> 2409 s, shuffle 37.31 -> 16.92 GB, spill 0.71 -> 0.00 GB, read 11.50 -> 14.89 GB, longest task 20 -> 17 s, peak JVM execution memory of a task 906 -> 470 MB; with hot keys, at 1 GB of input CPU 619 -> 661 s, shuffle 5.84 -> 2.82 GB, spill 0.00 -> 0.00 GB, read 1.62 -> 2.48 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 638 -> 235 MB.

@@ -27,7 +27,7 @@ CHANGE_TOLERANCE = 1e-6
 def merge_polls(readings: DataFrame, table: KeyedTable) -> None:
     """Merge readings into a table of current hours. Loads may come in any order and more than once."""
     arrivals = nan_to_null(readings).withColumn("first_fetched_at", F.col("fetched_at"))
-    table.merge(arrivals, lambda rows: newest_with_earliest(rows, HOUR_KEY, POLL_ORDER, "first_fetched_at"))
+    table.merge(arrivals, lambda rows: newest_with_earliest(rows, table.grouping(rows), POLL_ORDER, "first_fetched_at"))
 
 
 def hourly_current_merge(

@@ -15,6 +15,8 @@ from skyledger.workspace import pinned
 
 Resolver = Callable[[DataFrame], DataFrame]
 
+_NULL_PART = "none"
+
 
 class KeyViolation(ValueError):
     """A batch holds a NULL key or the same key twice."""
@@ -43,6 +45,8 @@ class KeyedTable:
     """
 
     max_pieces = 32
+    # A merge deals its rows out by hash as long as that leaves a task with at most this many files to write.
+    max_task_files = 16
 
     def __init__(
         self,
@@ -57,7 +61,8 @@ class KeyedTable:
         self.folder = VersionedFolder(spark, path)
         self.schema = StructType.fromDDL(schema)
         self.keys = list(keys)
-        self._part = F.coalesce(partition.cast("string"), F.lit("none"))
+        self._partition = partition
+        self._part = F.coalesce(partition.cast("string"), F.lit(_NULL_PART))
         self._precedence = precedence
 
     def exists(self) -> bool:
@@ -102,10 +107,27 @@ class KeyedTable:
         self._append(self.folder.latest(), rows, kind=EDIT)
 
     def merge(self, batch: DataFrame, resolve: Resolver) -> None:
-        """Let ``resolve`` reduce the stored and the new rows to one per key."""
-        base = self.folder.latest()
-        parts = batch.agg(F.collect_set(self._part)).first()[0] if base.parts else []
-        self.folder.publish(base, self._writer(resolve(self._conform(batch).unionByName(self._read(base, parts)))))
+        """Let ``resolve`` reduce the stored and the new rows to one per key, keeping all their columns.
+
+        The rows come with their ``part``, dealt out as they will be written. If ``resolve`` groups them by
+        ``grouping``, one shuffle and one sort serve both. Where the batch has many versions of each key,
+        ``resolve`` thins those out first, so that they neither swell that shuffle nor meet in one task.
+        """
+        base, rows = self.folder.latest(), self._conform(batch)
+        parts, crowded = self._parts_and_crowds(rows)
+        if crowded is not None:
+            rows = rows.where(~crowded).unionByName(resolve(rows.where(crowded)))
+        # Dates and numbers sort faster than their text, and give the same folder names unless they are NULL.
+        part = self._part if _NULL_PART in parts else self._partition
+        rows = rows.unionByName(self._read(base, parts)).withColumn(PART, part)
+        # Ranges keep each part in few tasks, but sampling them takes another scan.
+        deal = rows.repartition if len(parts) <= self.max_task_files else rows.repartitionByRange
+        merged = resolve(deal(PART, self.keys[0])).to(StructType([*self.schema, rows.schema[PART]]))
+        self.folder.publish(base, merged.sortWithinPartitions(PART, *self.keys).write.format("parquet"))
+
+    def grouping(self, rows: DataFrame) -> list[str]:
+        """The keys, led by ``part`` if the rows have it. The groups are the same, but in the order of writing."""
+        return [PART, *self.keys] if PART in rows.columns else self.keys
 
     def insert_new(self, batch: DataFrame) -> None:
         """Append one row for each key that the table lacks."""
@@ -139,6 +161,26 @@ class KeyedTable:
         paths = list(map(literal, self.folder.paths(version, parts)))
         return self.spark.read.schema(self.schema).parquet(*paths) if paths else no_rows(self.spark, self.schema)
 
+    def _parts_and_crowds(self, batch: DataFrame) -> tuple[set[str], Column | None]:
+        """The parts that a batch touches, and a filter for its rows that are worth thinning out, if any are.
+
+        Thinning shuffles a key twice, so only rows beyond two to a key count as surplus. It also scans the
+        batch again, which is not worth it for a surplus of less than one task's share of the rows.
+        """
+        tasks = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        bucket = F.pmod(F.xxhash64(self.keys[0]), tasks)
+        n_keys = F.approx_count_distinct(F.xxhash64(*self.keys)).alias("n_keys")
+        buckets = (
+            batch.groupBy(self._partition, bucket.alias("bucket"))
+            .agg(self._part.alias(PART), F.count("*").alias("n"), n_keys)
+            .groupBy("bucket")
+            .agg(F.collect_list(PART).alias("parts"), F.expr("sum(n) AS n"), F.expr("sum(n - 2 * n_keys) AS surplus"))
+            .collect()
+        )
+        crowded = {row.bucket: row.surplus for row in buckets if row.surplus > 0}
+        pays = sum(crowded.values()) > sum(row.n for row in buckets) / tasks
+        return {part for row in buckets for part in row.parts}, bucket.isin(*crowded) if pays else None
+
     def _append(self, base: Version, rows: DataFrame, resolve: Resolver = lambda rows: rows, kind: str = LOAD) -> None:
         """Add rows beside the stored ones, then gather each part that is now in too many pieces."""
         appended = self.folder.publish(base, self._writer(rows), append=True, kind=kind)

@@ -39,7 +39,7 @@ from tests.builders import (
     write_tables,
 )
 from tests.comparing import assert_same_rows
-from tests.executed import shuffled_rows
+from tests.executed import bytes_held_while_reading, shuffled_rows
 
 MEAN = "avg_temperature_2m_24h"
 REFRESHED = [
@@ -223,6 +223,63 @@ def test_merged_polls_do_not_depend_on_the_order_of_loads(spark, tmp_path, order
     assert rows_of(current, *current.columns) == [(3, None, epoch("2025-01-01"))]
 
 
+def recorded_writes(table, monkeypatch):
+    """A list that gains the rows of each of the table's writes."""
+    publish, writes = table.folder.publish, []
+
+    def recording(base, writer):
+        writes.append(writer._df)
+        return publish(base, writer)
+
+    monkeypatch.setattr(table.folder, "publish", recording)
+    return writes
+
+
+def test_a_merge_shuffles_each_row_once_and_sorts_none_while_reading(spark, tmp_path, monkeypatch):
+    table = hour_table(spark, str(tmp_path), CURRENT_HOURS_SCHEMA)
+    writes = recorded_writes(table, monkeypatch)
+    for fetch_id in (1, 2):
+        merge_polls(frame("hourly_readings", [reading(3600 * n, fetch_id=fetch_id) for n in range(300)]), table)
+    assert [shuffled_rows(rows.select, "*") for rows in writes] == [300, 600]
+    assert bytes_held_while_reading(writes[1].select, "*") == 0
+    assert rows_of(table.read(), "time", "fetch_id") == [(3600 * n, 2) for n in range(300)]
+
+
+def test_a_merge_keeps_a_crowd_of_versions_out_of_the_shuffle(spark, tmp_path, monkeypatch):
+    table = hour_table(spark, str(tmp_path), CURRENT_HOURS_SCHEMA)
+    writes = recorded_writes(table, monkeypatch)
+    hour = frame("hourly_readings", [reading(0)]).drop("fetch_id").hint("broadcast")
+    others = frame("hourly_readings", [reading(0, location_id=n) for n in range(2, 20)])
+    merge_polls(spark.range(150_000, numPartitions=4).toDF("fetch_id").crossJoin(hour).unionByName(others), table)
+    assert shuffled_rows(writes[0].select, "*") < 50
+    assert rows_of(table.read(), "location_id", "fetch_id") == [(1, 149_999), *((n, 1) for n in range(2, 20))]
+
+
+def test_a_merge_of_many_weeks_writes_about_one_file_for_each(spark, tmp_path):
+    table = hour_table(spark, str(tmp_path), CURRENT_HOURS_SCHEMA)
+    rows = [reading(week * 7 * 86400, location_id=n) for week in range(20) for n in range(30)]
+    with setting("spark.sql.adaptive.coalescePartitions.enabled", "false"):
+        merge_polls(frame("hourly_readings", rows), table)
+    assert table.read().count() == len(rows)
+    assert len(table.read().inputFiles()) < 20 + int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+@pytest.mark.parametrize("max_task_files", [16, 0], ids=["by hash", "by ranges"])
+def test_a_merge_keeps_null_keys_and_ignores_copies_and_empty_loads(spark, tmp_path, max_task_files):
+    table = hour_table(spark, str(tmp_path), CURRENT_HOURS_SCHEMA)
+    table.max_task_files = max_task_files
+    keys = [(None, None), (None, 0), (1, None), (1, 0)]
+    polls = [
+        [reading(time, location_id=place, fetched_at=at(date), rain=rain) for place, time in keys]
+        for date, rain in [("2025-01-01", 1), ("2025-01-02", 2), ("2025-01-03", NAN)]
+    ]
+    for load in ([], polls[1], (polls[0] + polls[2]) * 3, polls[1][-1:], []):
+        merge_polls(frame("hourly_readings", load), table)
+        assert table.exists()
+    current = table.read().selectExpr("location_id", "time", "rain", "unix_seconds(first_fetched_at) AS first")
+    assert rows_of(current, *current.columns) == [(*key, None, epoch("2025-01-01")) for key in keys]
+
+
 def test_only_touched_days_are_summarised_but_from_all_their_rows():
     first, second = epoch("2025-07-01"), epoch("2025-07-02")
     old, new = {"fetched_at": at("2025-07-01")}, {"fetched_at": at("2025-07-09")}
